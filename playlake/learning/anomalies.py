@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.events import SONG, is_member, present
-from playlake.functions.time import epoch_hour
 from playlake.workspace import materialize
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -42,28 +41,35 @@ def score_accounts(listens: DataFrame, logins: DataFrame, review_above: float =
 
 
 def _behaviour(listens: DataFrame, logins: DataFrame) -> DataFrame:
-    """Per member, the plays and one column per signal. Retried events count once."""
-    plays = listens.where(is_member() & present("ts")).select(
-        "user_id",
-        "ts",
-        F.xxhash64(*SONG).alias("track"),
-        F.when(present("city"), F.xxhash64("city")).alias("place"),
-    )
-    days = F.count_distinct(F.to_date("ts"))
-    listening = (
+    """Per member, the plays and one column per signal. Retried events count once.
+
+    Cities and failures are those of the worst day. Lifetime totals would make every loyal listener a suspect.
+    """
+    day = F.to_date("ts").alias("day")
+    plays = listens.where(is_member() & present("ts")).select("user_id", "ts", "city", F.xxhash64(*SONG).alias("track"))
+    habits = (
         plays.distinct()
-        .groupBy("user_id")
+        .groupBy("user_id", day)
         .agg(
             F.count("*").alias("plays"),
-            (F.count("*") / days).alias("plays_per_day"),
-            (F.count_distinct(epoch_hour("ts")) / days).alias("hours_per_day"),
-            (F.count("*") / F.count_distinct("track")).alias("plays_per_song"),
-            F.count_distinct("place").alias("cities"),
+            F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(ts))"))).alias("hours"),
+            F.count_distinct("city").alias("cities"),
+        )
+        .groupBy("user_id")
+        .agg(
+            F.sum("plays").alias("plays"),
+            F.avg("plays").alias("plays_per_day"),
+            F.avg("hours").alias("hours_per_day"),
+            F.max("cities").alias("cities"),
         )
     )
+    variety = plays.groupBy("user_id").agg(F.count_distinct("track").alias("songs"))
     failures = (
         logins.where(is_member() & present("ts"))
+        .groupBy("user_id", day)
+        .agg(F.count_distinct(F.when(~F.col("success"), F.col("ts"))).alias("failures"))
         .groupBy("user_id")
-        .agg(F.count_distinct(F.when(~F.col("success"), F.col("ts"))).alias("failed_logins"))
+        .agg(F.max("failures").alias("failed_logins"))
     )
-    return listening.join(failures, "user_id", "full").fillna(0)
+    listening = habits.join(variety, "user_id").withColumn("plays_per_song", F.col("plays") / F.col("songs"))
+    return listening.drop("songs").join(failures, "user_id", "full").fillna(0)

@@ -1,5 +1,6 @@
 """A folder of the service's tables, addressed by name."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,7 +31,13 @@ class Dataset:
 
     def require(self, name: str, columns: list[str]) -> None:
         """Raise MissingSource unless the stored table has these columns; `read` would fill them with nulls."""
-        stored = self._open(name, None).columns
+        try:
+            stored = self._open(name, None).columns
+        except AnalysisException as error:
+            # A partitioned table without rows has no file to take its columns from, and lacks nothing.
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return
+            raise
         missing = [column for column in columns if column not in stored]
         if missing:
             raise MissingSource(f"Table {name} in {self._folder.path} has no column {', '.join(missing)}")
