@@ -13,6 +13,9 @@ from playlake.workspace import materialize, materialize_measured
 
 _SOUND = ("tempo", "loudness", "duration", "key_confidence")
 
+# The share of songs that may be nearer to another cluster's mean when the clustering ends.
+_RESTLESS_SHARE = 0.02
+
 # The range in which a catalogue value is believed.
 _PLAUSIBLE = {
     "tempo": (1, 400),
@@ -41,29 +44,37 @@ def cluster_by_sound(songs: DataFrame, clusters: int = 8, seed: int = 1) -> Data
         return (F.col(name) - moments[f"mean_{name}"]) / spread if spread else F.lit(0.0)
 
     points = features.withColumns({name: standardised(name) for name in _SOUND})
-    assigned = points.withColumn("cluster_no", _nearest(_centres(points, clusters, seed))["cluster_no"])
-    means = assigned.groupBy("cluster_no").agg(*[F.avg(name).alias(f"mean_{name}") for name in _SOUND])
-    distance = F.sqrt(_squared_distance([F.col(f"mean_{name}") for name in _SOUND]))
-    return assigned.join(F.broadcast(means), "cluster_no").select("song_id", "cluster_no", distance.alias("distance"))
+    centres = sorted(map(list, points.select(*_SOUND).distinct().limit(clusters + 1).collect()))
+    if not centres:
+        return points.select("song_id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
+    if len(centres) <= clusters:
+        return _settle(points, centres, len(centres))
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.02).fit(
+        points.select(array_to_vector(F.array(*_SOUND)).alias("features"))
+    )
+    return _settle(points, [centre.tolist() for centre in model.clusterCenters()], clusters)
 
 
-def _centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """As many centres as asked for, or as there are distinct points; each is the nearest of some point."""
-    few_points = points.select(*_SOUND).distinct().limit(clusters + 1).collect()
-    if len(few_points) <= clusters:
-        return sorted(map(list, few_points)) or [[0.0] * len(_SOUND)]
+def _settle(points: DataFrame, centres: list[list[float]], clusters: int) -> DataFrame:
+    """Assign the songs to centres, iterating on until no cluster is empty and hardly a song would change sides.
 
-    vectors = points.select(array_to_vector(F.array(*_SOUND)).alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.02).fit(vectors)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    Spark ML stops when the centres barely move, which promises neither.
+    """
     while True:
-        nearest = _nearest(centres)
-        used, farthest = points.agg(
-            F.collect_set(nearest["cluster_no"]), F.max_by(F.array(*_SOUND), nearest["squared"])
-        ).first()
-        if len(used) == clusters:
-            return centres
-        centres = [*[centres[number] for number in sorted(used)], farthest]
+        assigned = points.withColumn("cluster_no", _nearest(centres)["cluster_no"])
+        means = [list(row[1:]) for row in sorted(assigned.groupBy("cluster_no").avg(*_SOUND).collect())]
+        restless, farthest = (
+            assigned.withColumn("nearest", _nearest(means))
+            .agg(
+                F.avg((F.col("nearest.cluster_no") != F.col("cluster_no")).cast("int")),
+                F.max_by(F.array(*_SOUND), "nearest.squared"),
+            )
+            .first()
+        )
+        if len(means) == clusters and restless <= _RESTLESS_SHARE:
+            distance = F.sqrt(F.array(*map(_squared_distance, means))[F.col("cluster_no")])
+            return assigned.select("song_id", "cluster_no", distance.alias("distance"))
+        centres = [*means, farthest][:clusters]
 
 
 def _nearest(centres: list[list[float]]) -> Column:
@@ -74,8 +85,8 @@ def _nearest(centres: list[list[float]]) -> Column:
     return F.array_min(F.array(*options))
 
 
-def _squared_distance(centre: list[float] | list[Column]) -> Column:
-    return sum((F.col(name) - value) ** 2 for name, value in zip(_SOUND, centre))
+def _squared_distance(centre: list[float]) -> Column:
+    return F.expr(" + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(_SOUND, centre)))
 
 
 def estimate_hotness(songs: DataFrame, listens: DataFrame) -> DataFrame:

@@ -32,8 +32,9 @@ def fit_value(examples: DataFrame, features: Sequence[Column], target: Column, d
 
 
 def _training_set(examples: DataFrame, features: Sequence[Column], label: Column) -> tuple[DataFrame, dict]:
+    values = F.array(*features).cast("array<double>")
     rows, labels = materialize_measured(
-        examples.select(F.array(*features).cast("array<double>").alias("features"), label.cast("double").alias("label")),
+        examples.select(values.alias("features"), label.cast("double").alias("label")),
         count=F.count("*"),
         total=F.sum("label"),
         least=F.min("label"),

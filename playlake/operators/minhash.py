@@ -18,7 +18,7 @@ _PIECE_SIZE = 1024
 def similar_sets(
     members: DataFrame, owner: str, item: Sequence[str], threshold: float, min_size: int = 1, miss_rate: float = 0.005
 ) -> DataFrame:
-    """Owners `first` < `second` whose sets have a Jaccard `similarity` of `threshold` or more, and their `shared` items.
+    """Owners `first` < `second` with a Jaccard `similarity` of `threshold` or more, and their `shared` items.
 
     `members` has distinct rows of `owner` and the `item` columns. The figures are exact and no pair is false.
     A pair right at the threshold is missed with a chance of `miss_rate`, a more similar one far less often.
@@ -34,9 +34,7 @@ def similar_sets(
     candidates = (
         tiled_self_join(buckets, ["bucket"], "set")
         .where(smaller / larger >= threshold)
-        .select(
-            F.col("first")[owner].alias("first"), F.col("second")[owner].alias("second"), (smaller + larger).alias("sizes")
-        )
+        .select(*[F.col(side)[owner].alias(side) for side in ("first", "second")], (smaller + larger).alias("sizes"))
         .distinct()
     )
 

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from playlake.operators.joins import skew_join
 from playlake.workspace import materialize, materialize_measured
 
+# The steps of one pass share a single shuffle of the links and a single write of the scores.
+_STEPS_PER_PASS = 3
+
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each `node` with its `score`, its long-run share of a random walk, to a relative error of `tolerance`.
@@ -14,36 +17,44 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     its weight; otherwise, and from a node without edges, it jumps to any node.
 
     The scores are linear in the mass that jumps bring to each node, with coefficients that are not negative.
-    So when a step changes no score by more than a fraction of that mass, each score is within that fraction of
-    its limit up to a common factor, which is within that fraction of 1.
+    So when a pass changes no score by more than a fraction of that mass, each score is within that fraction of
+    its limit, and their shares of the total are within twice that.
     """
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
     links = materialize(skew_join(edges, out_weights, ["source"]).select("source", "target", share))
 
-    stranded = F.sum(F.when(F.col("is_dead_end"), F.col("score")).otherwise(0.0))
+    totals = {"mass": F.sum("score"), "stranded": F.sum(F.col("score") * F.col("is_dead_end").cast("int"))}
     start = nodes.join(out_weights, F.col("node") == F.col("source"), "left").select(
         "node", F.lit(1.0).alias("score"), F.isnull("out_weight").alias("is_dead_end")
     )
-    scores, measured = materialize_measured(start, nodes=F.count("*"), stranded=stranded)
+    scores, measured = materialize_measured(start, nodes=F.count("*"), **totals)
     node_count = measured["nodes"]
 
     converged = node_count == 0
     while not converged:
-        jump = 1 - damping + damping * measured["stranded"] / node_count
-        flows = skew_join(links, scores.select(F.col("node").alias("source"), "score"), ["source"]).select(
-            F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("inflow")
-        )
-        score = jump + F.zeroifnull(F.sum("inflow"))
-        stepped = (
-            flows.unionByName(scores, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                score.alias("score"),
-                F.bool_or("is_dead_end").alias("is_dead_end"),
-                F.abs(score - F.max("score")).alias("change"),
-            )
+        # Scores are kept in units of that mass. Every pass then runs the same code, which Spark compiles once.
+        jump = ((1 - damping) * measured["mass"] + damping * measured["stranded"]) / node_count
+        stepped = at_start = scores.withColumn("score", F.col("score") / jump)
+        for _ in range(_STEPS_PER_PASS):
+            stepped = _step(links, stepped, at_start)
+        scores, measured = materialize_measured(stepped, change=F.max("change"), **totals)
+        converged = measured["change"] <= tolerance / (2 + tolerance)
+    return scores.select("node", (F.col("score") / F.lit(measured["mass"])).alias("score"))
+
+
+def _step(links: DataFrame, scores: DataFrame, at_start: DataFrame) -> DataFrame:
+    """The scores one step on, with their `change` since the start of the pass."""
+    flows = skew_join(links, scores.select(F.col("node").alias("source"), "score"), ["source"]).select(
+        F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("inflow")
+    )
+    score = 1 + F.zeroifnull(F.sum("inflow"))
+    return (
+        flows.unionByName(at_start, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            score.alias("score"),
+            F.bool_or("is_dead_end").alias("is_dead_end"),
+            F.abs(score - F.max("score")).alias("change"),
         )
-        scores, measured = materialize_measured(stepped, stranded=stranded, change=F.max("change"))
-        converged = measured["change"] <= jump * tolerance / (2 + tolerance)
-    return scores.select("node", (F.col("score") / max(node_count, 1)).alias("score"))
+    )

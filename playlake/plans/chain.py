@@ -8,7 +8,7 @@ from playlake.session import run_together
 from playlake.sources.lake import Lake
 from playlake.sources.topics import TopicSource
 from playlake.staging.lookups import load_song_catalog, load_state_codes
-from playlake.staging.tables import Staging
+from playlake.staging.tables import Staging, reload_stale_days
 from playlake.streaming.ingest import ingest_topics
 from playlake.streaming.runner import CATCH_UP
 
@@ -27,7 +27,7 @@ def run_chain(
 
     def stage_listens() -> None:
         ingest_topics(source, lake, [LISTENS], interval=CATCH_UP)
-        staging.load(LISTENS, lake.read(LISTENS))
+        reload_stale_days(lake, staging, LISTENS)
 
     loads = [
         stage_listens,

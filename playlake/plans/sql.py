@@ -46,7 +46,8 @@ level_changes AS (
 level_runs AS (
     SELECT * EXCLUDE (ts, changed), min(ts)::DATE AS row_activation_date
     FROM (
-        SELECT *, count(*) FILTER (changed) OVER (PARTITION BY user_id, first_name, last_name, gender ORDER BY ts) AS run
+        SELECT *,
+               count(*) FILTER (changed) OVER (PARTITION BY user_id, first_name, last_name, gender ORDER BY ts) AS run
         FROM level_changes
     )
     GROUP BY ALL

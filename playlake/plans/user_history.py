@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.events import GUEST_ID, present
 from playlake.functions.keys import surrogate_key
-from playlake.functions.time import epoch_hour
-from playlake.operators.joins import union_all
+from playlake.functions.time import SECONDS_PER_HOUR, epoch_hour
 
 OPEN_END = date(9999, 12, 31)
 
@@ -34,11 +33,7 @@ def build_dim_users(
     tracked = states.where(~F.col("user_id").isin(list(untracked_ids)))
     flat = states.where(F.col("user_id").isin(list(flat_ids)))
 
-    runs = _runs_by_hour(tracked)
-    is_enclosed = (F.col("hour_run") > 0) & (F.col("hour_run") < F.col("last_hour_run"))
-    versions = union_all(
-        [_enclosed_versions(runs.where(is_enclosed)), _joined_versions(runs.where(~is_enclosed)), flat_versions(flat)]
-    )
+    versions = _connect_hours(_runs_by_hour(tracked)).unionByName(flat_versions(flat))
     return versions.select(surrogate_key("user_id", "row_activation_date", "level").alias("user_key"), "*")
 
 
@@ -59,50 +54,55 @@ def flat_versions(states: DataFrame) -> DataFrame:
 
 
 def _runs_by_hour(states: DataFrame) -> DataFrame:
-    """Number the runs inside each hour of each identity, so that a very busy account spreads over many tasks.
+    """Find the runs inside each hour of each identity, so that a very busy account spreads over many tasks.
 
-    Run 0 is the one that the hour opens with. States at the same instant share a run.
+    `hour_run` 0 is the run that the hour opens with. States at the same instant share a run.
     """
-    hour = Window.partitionBy(*IDENTITY, "hour")
-    in_order = hour.orderBy("ts", *map(F.asc_nulls_last, _STATE))
-    whole_hour = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
+    in_order = Window.partitionBy("hour", *IDENTITY).orderBy("ts", *map(F.asc_nulls_last, _STATE))
+    by_instant = in_order.orderBy("ts")
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    changes = (
         states.distinct()
-        .withColumns({"hour": epoch_hour("ts"), "date": F.to_date("ts")})
-        .withColumn("changed", F.lag("level").over(in_order) != F.col("level"))
-        .withColumn("hour_run", F.count_if("changed").over(hour.orderBy("ts")))
-        .withColumns(
-            {
-                "last_hour_run": F.max("hour_run").over(whole_hour),
-                "opening_level": F.first("level").over(whole_hour),
-                "closing_level": F.last("level").over(whole_hour),
-            }
+        .withColumn("hour", epoch_hour("ts"))
+        .select(
+            "*",
+            (F.lag("level").over(in_order) != F.col("level")).alias("changed"),
+            F.first("level").over(in_order.rowsBetween(*whole)).alias("opening_level"),
+            F.last("level").over(in_order.rowsBetween(*whole)).alias("closing_level"),
         )
-        .drop("ts", "changed")
-        .distinct()
     )
+    runs = changes.select(
+        "*",
+        F.count_if("changed").over(by_instant).alias("hour_run"),
+        F.count_if("changed").over(by_instant.rowsBetween(*whole)).alias("last_hour_run"),
+    )
+    return runs.drop("ts", "changed").distinct()
 
 
-def _enclosed_versions(runs: DataFrame) -> DataFrame:
-    """A run that starts and is followed within one hour expires on its own date; no other hour matters."""
-    return _as_versions(runs, F.col("date"), F.lit(False))
-
+def _connect_hours(runs: DataFrame) -> DataFrame:
+    """Connect the first and last run of every hour into the versions of the whole history.
 
-def _joined_versions(runs: DataFrame) -> DataFrame:
-    """Connect the first and last run of every hour into runs of the whole history."""
-    history = Window.partitionBy(*IDENTITY)
+    A run between those two expires on the date it starts and is never current, whatever other hours hold. Such
+    runs stay with their hour, so an identity's window has two runs per hour at most.
+    """
+    is_enclosed = (F.col("hour_run") > 0) & (F.col("hour_run") < F.col("last_hour_run"))
+    history = Window.partitionBy(*IDENTITY, "enclosed_in")
     in_order = history.orderBy("hour", "hour_run")
     place = F.struct("hour", "hour_run")
     changed = (F.col("hour_run") > 0) | (F.lag("closing_level").over(in_order) != F.col("opening_level"))
-    first_of_its_run = F.lag(place).over(in_order) != place
     versions = (
-        runs.withColumn("starts", first_of_its_run & changed)
-        .withColumn("run", F.count_if("starts").over(in_order))
-        .groupBy(*IDENTITY, "run", *_STATE)
-        .agg(F.min("date").alias("date"))
+        runs.withColumn("enclosed_in", F.when(is_enclosed, F.col("hour")))
+        .withColumn("starts_run", changed & (F.lag(place).over(in_order) != place))
+        .withColumn("run", F.count_if("starts_run").over(in_order))
+        .groupBy(*IDENTITY, "enclosed_in", "run", *_STATE)
+        .agg(F.to_date(F.timestamp_seconds(F.min("hour") * SECONDS_PER_HOUR)).alias("date"))
     )
-    following = F.lead("date").over(history.orderBy("run", "date", *map(F.asc_nulls_last, _STATE)))
-    return _as_versions(versions, F.coalesce(following, F.lit(OPEN_END)), F.col("run") == F.max("run").over(history))
+
+    by_run = history.orderBy("run", "date", *map(F.asc_nulls_last, _STATE))
+    last_run = F.max("run").over(by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    expiration = F.when(present("enclosed_in"), F.col("date")).otherwise(F.lead("date").over(by_run))
+    is_current = F.isnull("enclosed_in") & (F.col("run") == last_run)
+    return _as_versions(versions, F.coalesce(expiration, F.lit(OPEN_END)), is_current)
 
 
 def _as_versions(rows: DataFrame, expiration: Column, is_current: Column) -> DataFrame:

@@ -7,7 +7,7 @@ from playlake import schemas
 from playlake.operators.joins import union_all
 from playlake.plans.dimensions import DEFAULT_CALENDAR, Calendar, Dimensions, build_dimensions
 from playlake.plans.facts import LINKS, build_fact, build_fact_one_per_listen
-from playlake.plans.wide import FACT_STREAMS, WIDE_STREAMS, wide_view_definition
+from playlake.plans.wide import FACT_STREAMS, WIDE_STREAMS, tally_wide_rows, wide_view_definition
 from playlake.session import configure, run_together
 from playlake.sources.dataset import Dataset
 from playlake.sources.table import EVENT_DATE, Table, sql_text, with_event_date
@@ -73,22 +73,22 @@ class Warehouse:
 
     def summary(self) -> DataFrame:
         """For each published model: its rows, its distinct rows and the distinct values of its first column."""
-        return union_all(self._measure(name) for name in (*TABLES, WIDE_STREAMS))
-
-    def _measure(self, name: str) -> DataFrame:
-        rows = self.spark.table(f"{self.schema}.{name}").drop(EVENT_DATE)
-        key = rows.columns[0]
-        per_key = (
-            rows.groupBy(*rows.columns)
-            .count()
-            .groupBy(key)
-            .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-        )
-        return per_key.agg(
-            F.lit(name).alias("model"),
-            F.lit("view" if name == WIDE_STREAMS else "table").alias("kind"),
-            *[F.zeroifnull(F.sum(column)).alias(column) for column in ("row_count", "distinct_rows")],
-            F.count(key).alias("distinct_keys"),
+        tables = {name: self.spark.table(f"{self.schema}.{name}").drop(EVENT_DATE) for name in TABLES}
+        tallies = {
+            name: rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"), F.lit(1).alias("distinct_rows"))
+            for name, rows in tables.items()
+        }
+        tallies[WIDE_STREAMS] = tally_wide_rows(tallies[FACT_STREAMS], tables)
+
+        counts = ("row_count", "distinct_rows")
+        return union_all(
+            tally.agg(
+                F.lit(name).alias("model"),
+                F.lit("view" if name == WIDE_STREAMS else "table").alias("kind"),
+                *[F.zeroifnull(F.sum(column)).alias(column) for column in counts],
+                F.count_distinct(tally.columns[0]).alias("distinct_keys"),
+            )
+            for name, tally in tallies.items()
         )
 
 

@@ -1,4 +1,4 @@
-"""The dashboard's wide view, and a way to count its rows without producing them."""
+"""The dashboard's wide view, and ways to count its rows without producing them."""
 
 from collections.abc import Sequence
 
@@ -41,6 +41,23 @@ def wide_view_definition(schema: str) -> str:
     return f"SELECT {', '.join(columns)}, fact.ts FROM {schema}.{FACT_STREAMS} AS fact {' '.join(joins)}"
 
 
+def tally_wide_rows(fact_tally: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Turn the `row_count` and `distinct_rows` of distinct fact rows into those of their rows in the view.
+
+    An account that changes level a thousand times a day multiplies each of its listens hundreds of times in the
+    view. Here that costs one multiplication.
+    """
+    for name, link in LINKS.items():
+        variants = dimensions[name].groupBy(link.key, *SHOWN[name].values()).count()
+        factors = variants.groupBy(link.key).agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
+        scaled = {
+            "row_count": F.col("row_count") * F.col("copies"),
+            "distinct_rows": F.col("distinct_rows") * F.col("variants"),
+        }
+        fact_tally = skew_join(fact_tally, factors, [link.key]).withColumns(scaled).drop("copies", "variants")
+    return fact_tally
+
+
 def fan_out(dimension: DataFrame, link: Link) -> DataFrame:
     """For each value of the link's criteria, how many `fact_rows` and `wide_rows` one matching listen gives."""
     copies = dimension.groupBy(link.key).agg(F.count("*").alias("copies"))

@@ -7,12 +7,12 @@ from playlake.functions.events import present
 from playlake.functions.time import minutes
 from playlake.operators.joins import stack
 from playlake.operators.ordered import with_previous
-from playlake.sources.payloads import declared_fields, decode, diagnose, json_object
+from playlake.sources.payloads import declared_fields, decode, faults, json_object
 
 Topics = dict[str, DataFrame]
 
-# The JSON type that each first character stands for; any other starts a number.
-_JSON_TYPES = {'"': "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
+# The JSON type behind each variant type, by the first letters of its name; all others are numbers.
+_JSON_TYPES = {"ST": "string", "BO": "boolean", "VO": "null", "AR": "array", "OB": "object"}
 
 # A broker partition is searched for gaps in stretches of 2^18 offsets.
 _OFFSET_SLICE_BITS = 18
@@ -20,18 +20,8 @@ _OFFSET_SLICE_BITS = 18
 
 def faulty_messages(topics: Topics) -> DataFrame:
     """The messages that decode badly, with their position and the first reason that applies."""
-    reason = (
-        F.when(F.coalesce("payload", F.lit("")) == "", "empty")
-        .when(~F.col("is_object"), "not_object")
-        .when(F.size("bad_fields") > 0, "bad_field")
-        .when(~F.col("has_ts"), "no_ts")
-    )
-    bad_fields = F.when(F.size("bad_fields") > 0, F.array_join("bad_fields", ","))
-    return (
-        stack({topic: diagnose(messages, topic) for topic, messages in topics.items()}, "topic")
-        .select("topic", "partition_no", "offset_no", reason.alias("reason"), bad_fields.alias("bad_fields"), "payload")
-        .where(present("reason"))
-    )
+    faulty = stack({topic: faults(messages, topic) for topic, messages in topics.items()}, "topic")
+    return faulty.select("topic", "partition_no", "offset_no", "reason", "bad_fields", "payload")
 
 
 def quarantine(topics: Topics, path: str) -> DataFrame:
@@ -49,8 +39,9 @@ def schema_drift(topics: Topics) -> DataFrame:
 def _fields_in_use(messages: DataFrame, topic: str) -> DataFrame:
     objects = messages.select("broker_ts", json_object(F.col("payload")).alias("object"))
     fields = objects.lateralJoin(messages.sparkSession.tvf.variant_explode(F.col("object").outer()))
-    type_by_opening = F.create_map(*[F.lit(text) for entry in _JSON_TYPES.items() for text in entry])
-    json_type = F.coalesce(F.try_element_at(type_by_opening, F.substring(F.to_json("value"), 1, 1)), F.lit("number"))
+    json_types = F.create_map(*[F.lit(text) for entry in _JSON_TYPES.items() for text in entry])
+    variant_type = F.substring(F.schema_of_variant("value"), 1, 2)
+    json_type = F.coalesce(F.try_element_at(json_types, variant_type), F.lit("number"))
     return (
         fields.select(F.col("key").alias("field_name"), json_type.alias("json_type"), "broker_ts")
         .groupBy("field_name", "json_type")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.operators.joins import stack
-from playlake.plans.dimensions import build_dimensions
+from playlake.plans.dimensions import build_dim_datetime, build_dimensions
 from playlake.plans.queries import stored_dimensions
 from playlake.quality import catalog, events, messages, star
 from playlake.sources.dataset import Dataset
@@ -55,6 +55,11 @@ def listen_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.match_audit(data.listens, stored_dimensions(data))
 
 
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listens in each hour of the calendar dimension, silent hours included."""
+    return star.calendar_coverage(Dataset(spark, data_dir).listens, build_dim_datetime(spark))
+
+
 def unmatched_song_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Played songs that miss the catalogue, with the closest catalogue song."""
     data = Dataset(spark, data_dir)

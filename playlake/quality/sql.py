@@ -128,6 +128,11 @@ FROM (
 ) audit
 """
 
+CALENDAR_COVERAGE_SQL = f"""
+{STAR_SQL}
+SELECT *, (SELECT count(*) FROM listens WHERE date_trunc('hour', ts) = date_hour) AS listens FROM dim_datetime
+"""
+
 # DuckDB measures edit distance in bytes, so each pair is first respelled in an alphabet of one-byte letters.
 UNMATCHED_SONG_SUGGESTIONS_SQL = f"""
 WITH catalog AS (SELECT {clean_name_sql("artist_name")} AS name, title, song_id FROM songs),

@@ -63,3 +63,9 @@ def match_audit(listens: DataFrame, dimensions: Dimensions) -> DataFrame:
         F.sum(fact_rows).alias("fact_rows"),
         F.zeroifnull(F.sum(wide_rows)).alias("wide_rows"),
     )
+
+
+def calendar_coverage(listens: DataFrame, dim_datetime: DataFrame) -> DataFrame:
+    """Every hour of the calendar with its `listens`. A zero amid busy hours points to an outage or a lost load."""
+    hourly = match_values(listens).groupBy("date_hour").agg(F.count("*").alias("listens"))
+    return dim_datetime.join(hourly, "date_hour", "left").select(*dim_datetime.columns, "listens").fillna(0)

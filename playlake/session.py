@@ -23,11 +23,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# By default Spark starts a task for every partition folder it lists, which costs more than the listing.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session that was created elsewhere, and return it."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
     return spark
 
 
@@ -37,6 +42,8 @@ def start_session(app_name: str = "playlake", settings: dict[str, str] | None =
         "spark.ui.enabled": "false",
         # Streams and iterative jobs run the same plans again and again; keep their compiled code.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # Recording the Python call site of every expression takes longer than planning most queries.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(app_name).config(map=defaults | (settings or {}))
     return configure(builder.getOrCreate())

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StructType
 
+from playlake.functions.planning import evaluated_once
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FIELD_AFTER_COMMA = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
@@ -45,8 +47,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     values = [_typed(F.get(fields, i), field.dataType).alias(field.name) for i, field in enumerate(schema)]
     return (
         lines.where((text != "") & ~is_header)
-        # A generator keeps later filters from being pushed below this point, where each would split again.
-        .withColumn("_fields", F.explode(F.array(split)))
+        .withColumn("_fields", evaluated_once(split))
         .select("line_no", "line_text", fault.alias("fault"), *values)
     )
 

@@ -27,6 +27,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from playlake.functions.planning import evaluated_once
 from playlake.functions.time import from_epoch_millis, time_parts
 from playlake.schemas import EVENT_SCHEMAS, LISTENS
 
@@ -67,24 +68,34 @@ def decode_for_lake(messages: DataFrame, topic: str) -> DataFrame:
     return decode(messages, topic).withColumns(time_parts("ts"))
 
 
-def diagnose(messages: DataFrame, topic: str) -> DataFrame:
-    """The messages with what is wrong with them.
+def faults(messages: DataFrame, topic: str) -> DataFrame:
+    """The messages that decode badly, with the first `reason` that applies.
 
-    `is_object` tells whether the payload is a complete JSON object, `bad_fields` lists in order the declared
-    fields that hold a value but decode to null, and `has_ts` tells whether the event has a time.
+    That is 'empty', 'not_object', 'bad_field' or 'no_ts'. A field is bad if it is declared and holds a value,
+    yet decodes to null; `bad_fields` names them all, sorted and joined by commas.
     """
-    values = _decoded_values(topic)
-    faults = []
-    for name, typed in sorted(_typed_values(topic).items()):
+    kinds, typed, values = declared_fields(topic), _typed_values(topic), _decoded_values(topic)
+
+    def is_bad(name: str) -> Column:
         loose = _loose_value(name)
-        has_value = F.when(loose.isNotNull(), ~F.is_variant_null(loose)).otherwise(typed.isNotNull())
-        faults.append(F.when(has_value & values[name].isNull(), F.lit(name)))
-    return _parse(messages, topic).select(
-        *messages.columns,
-        F.col("_typed").isNotNull().alias("is_object"),
-        F.array_compact(F.array(*faults)).alias("bad_fields"),
-        values["ts"].isNotNull().alias("has_ts"),
+        has_value = F.when(loose.isNotNull(), ~F.is_variant_null(loose)).otherwise(typed[name].isNotNull())
+        return has_value & values[name].isNull()
+
+    # Few messages are at fault, so a quick test comes before the field-by-field one.
+    doubles = [F.abs(typed[name]) for name, kind in kinds.items() if isinstance(kind, DoubleType)]
+    is_suspect = F.col("_loose").isNotNull() | values["ts"].isNull() | (F.greatest(*doubles) == math.inf)
+    names = F.concat_ws(",", *[F.when(is_bad(name), F.lit(name)) for name in sorted(kinds)])
+    suspects = _parse(messages, topic).where(is_suspect).withColumn("bad_fields", evaluated_once(names))
+
+    bad_fields = F.when(F.col("bad_fields") != "", F.col("bad_fields"))
+    reason = (
+        F.when(F.coalesce("payload", F.lit("")) == "", "empty")
+        .when(F.isnull("_typed"), "not_object")
+        .when(bad_fields.isNotNull(), "bad_field")
+        .when(values["ts"].isNull(), "no_ts")
     )
+    diagnosed = suspects.select(*messages.columns, reason.alias("reason"), bad_fields.alias("bad_fields"))
+    return diagnosed.where(F.col("reason").isNotNull())
 
 
 def json_object(payload: Column) -> Column:
@@ -122,8 +133,7 @@ def _parse(messages: DataFrame, topic: str) -> DataFrame:
     parsed = parsed.withColumn("_variant", F.when(complained, json_object(payload)))
     is_object = F.when(complained, F.col("_variant").isNotNull()).otherwise(_ends_with_first_value(payload))
     outcome = F.struct(F.when(is_object, F.col("_parsed")).alias("_typed"), F.col("_variant").alias("_loose"))
-    # A generator keeps later filters from being pushed below this point, where each would parse again.
-    return parsed.select(*messages.columns, F.inline(F.array(outcome)))
+    return parsed.withColumn("_outcome", evaluated_once(outcome)).select(*messages.columns, "_outcome.*")
 
 
 def _wire_type(kind: DataType) -> DataType:

@@ -2,7 +2,7 @@
 
 from pyspark.sql.types import StructField, StructType
 
-from playlake.schemas import EVENT_SCHEMAS, LISTENS, LOGINS, MESSAGE_TABLES, PAGE_VIEWS, SONG_SCHEMA, STATE_SCHEMA
+from playlake.schemas import EVENT_SCHEMAS, LISTENS, MESSAGE_TABLES, PAGE_VIEWS, SONG_SCHEMA, STATE_SCHEMA, TOPICS
 from playlake.sources.payloads import wire_names
 
 
@@ -40,6 +40,15 @@ def decoded_sql(topic: str) -> str:
     return f"SELECT partition_no, offset_no, broker_ts::TIMESTAMP AS broker_ts, {columns} FROM ({objects_sql(topic)})"
 
 
+def lake_rows_sql(topic: str) -> str:
+    """A topic's messages as the lake holds them."""
+    return f"""
+    SELECT * EXCLUDE (partition_no, offset_no, broker_ts),
+           year(ts)::INT AS year, month(ts)::INT AS month, day(ts)::INT AS day, hour(ts)::INT AS hour
+    FROM ({decoded_sql(topic)})
+    """
+
+
 def csv_rows_sql(table: str, schema: StructType) -> str:
     """The well-formed data lines of a table of CSV lines, typed, with their `line_no`."""
     one_field = '("(?:[^"]|"")*"|[^,"]*)'
@@ -78,13 +87,12 @@ def for_each_topic_sql(template: str) -> str:
     """The union of a statement over the three topics, with `{topic}` and `{decoded}` filled in."""
     statements = [
         template.replace("{topic}", topic).replace("{decoded}", f"({decoded_sql(topic)})")
-        for topic in (LISTENS, PAGE_VIEWS, LOGINS)
+        for topic in TOPICS
     ]
     return " UNION ALL ".join(f"({statement})" for statement in statements)
 
 
 DECODED_LISTENS_SQL = decoded_sql(LISTENS)
 DECODED_PAGE_VIEWS_SQL = decoded_sql(PAGE_VIEWS)
-DECODED_LOGINS_SQL = decoded_sql(LOGINS)
 DELIVERED_SONGS_SQL = csv_rows_sql("song_csv_lines", SONG_SCHEMA)
 DELIVERED_STATES_SQL = csv_rows_sql("state_csv_lines", STATE_SCHEMA)

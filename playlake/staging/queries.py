@@ -11,13 +11,14 @@ from playlake.schemas import EVENT_IDENTITY, LISTENS, LOGINS, PAGE_VIEWS, TOPICS
 from playlake.session import run_together
 from playlake.sources.dataset import Dataset
 from playlake.sources.lake import Lake
+from playlake.sources.payloads import decode, decode_for_lake
 from playlake.sources.table import EVENT_DATE, Table, with_event_date
 from playlake.staging.compaction import TARGET_FILE_BYTES, compact, file_report
 from playlake.staging.database import Database, append_day
 from playlake.staging.erasure import erase_closed_accounts
 from playlake.staging.inspection import partition_summary, preview
 from playlake.staging.lookups import load_song_catalog, load_state_codes, upsert_song_catalog
-from playlake.staging.tables import Staging, load_previous_day, merge_messages
+from playlake.staging.tables import Staging, load_previous_day, merge_messages, reload_stale_days
 from playlake.workspace import materialize, new_folder, unique_name
 
 RUN_DATE = date(2024, 12, 1)
@@ -29,6 +30,21 @@ DATABASE_URL_SETTING = "spark.playlake.database.url"
 _DETAIL = {LISTENS: "song", PAGE_VIEWS: "page", LOGINS: "success"}
 
 
+def decode_listen_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the archived listen topic in one batch, as for a backfill."""
+    return decode_for_lake(Dataset(spark, data_dir).messages(LISTENS), LISTENS)
+
+
+def decode_page_view_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the archived page-view topic in one batch, as for a backfill."""
+    return decode_for_lake(Dataset(spark, data_dir).messages(PAGE_VIEWS), PAGE_VIEWS)
+
+
+def decode_auth_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the archived login topic in one batch, as for a backfill."""
+    return decode_for_lake(Dataset(spark, data_dir).messages(LOGINS), LOGINS)
+
+
 def daily_staging_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, runs: int = 2) -> DataFrame:
     """Fill a lake, stage the day before `run_date` as a run and its retry would, and list the staged events."""
     lake, staging = _filled_lake(spark, data_dir), _new_staging(spark)
@@ -67,6 +83,15 @@ def staging_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select(EVENT_DATE, rows_before, "inserted", "skipped", "rows_after", "paid_rows")
 
 
+def stale_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the listens, then reload the days on which a lake that also holds the topic is ahead of staging."""
+    data, staging, lake = Dataset(spark, data_dir), _new_staging(spark), Lake(spark, new_folder(spark, "lake"))
+    staging.create([LISTENS])
+    staging.load(LISTENS, data.listens)
+    lake.backfill({LISTENS: data.listens.unionByName(decode(data.messages(LISTENS), LISTENS))})
+    return reload_stale_days(lake, staging, LISTENS)
+
+
 def song_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the song catalogue from its CSV delivery."""
     catalog = _new_table(spark, "songs")

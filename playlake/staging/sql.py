@@ -2,8 +2,14 @@
 
 from pyspark.sql.types import StringType
 
-from playlake.schemas import EVENT_SCHEMAS, SONG_SCHEMA, TOPICS
-from playlake.sources.sql import DECODED_LISTENS_SQL, DELIVERED_SONGS_SQL, DELIVERED_STATES_SQL, for_each_topic_sql
+from playlake.schemas import EVENT_SCHEMAS, LISTENS, LOGINS, PAGE_VIEWS, SONG_SCHEMA, TOPICS
+from playlake.sources.sql import (
+    DECODED_LISTENS_SQL,
+    DELIVERED_SONGS_SQL,
+    DELIVERED_STATES_SQL,
+    for_each_topic_sql,
+    lake_rows_sql,
+)
 
 
 def long_text_sql(topic: str) -> str:
@@ -12,6 +18,12 @@ def long_text_sql(topic: str) -> str:
     return f"greatest(0, {', '.join(lengths)}) > 255"
 
 
+DECODE_LISTEN_EVENTS_SQL = lake_rows_sql(LISTENS)
+
+DECODE_PAGE_VIEW_EVENTS_SQL = lake_rows_sql(PAGE_VIEWS)
+
+DECODE_AUTH_EVENTS_SQL = lake_rows_sql(LOGINS)
+
 DAILY_STAGING_LOAD_SQL = """
 SELECT topic, ts::TIMESTAMP AS ts, user_id, session_id, item_in_session, level, state, detail,
        month(ts)::INT AS month, day(ts)::INT AS day, hour(ts)::INT AS hour
@@ -61,6 +73,17 @@ WHERE ts IS NOT NULL
 GROUP BY 1
 """
 
+STALE_DAY_RELOAD_SQL = f"""
+SELECT ts::DATE AS event_date, count(*) FILTER (is_staged) AS rows_before, count(*) AS rows_after
+FROM (
+    SELECT ts::TIMESTAMP AS ts, true AS is_staged FROM listen_events
+    UNION ALL SELECT ts, false FROM ({DECODED_LISTENS_SQL})
+)
+WHERE ts IS NOT NULL
+GROUP BY 1
+HAVING rows_before < rows_after
+"""
+
 SONG_CATALOG_LOAD_SQL = f"SELECT * EXCLUDE (line_no) FROM ({DELIVERED_SONGS_SQL})"
 
 STATE_CODES_LOAD_SQL = f"SELECT * EXCLUDE (line_no) FROM ({DELIVERED_STATES_SQL})"

@@ -1,23 +1,19 @@
 """What each streaming job must end up with, stated as a batch query in DuckDB's SQL, with the time zone UTC."""
 
+from playlake.schemas import LISTENS, LOGINS, PAGE_VIEWS
 from playlake.sources.sql import (
     DECODED_LISTENS_SQL,
-    DECODED_LOGINS_SQL,
     DECODED_PAGE_VIEWS_SQL,
     clean_name_sql,
     for_each_topic_sql,
+    lake_rows_sql,
 )
 
-_LAKE_COLUMNS = """
-* EXCLUDE (partition_no, offset_no, broker_ts),
-year(ts)::INT AS year, month(ts)::INT AS month, day(ts)::INT AS day, hour(ts)::INT AS hour
-"""
-
-INGEST_LISTEN_STREAM_SQL = f"SELECT {_LAKE_COLUMNS} FROM ({DECODED_LISTENS_SQL})"
+INGEST_LISTEN_STREAM_SQL = lake_rows_sql(LISTENS)
 
-INGEST_PAGE_VIEW_STREAM_SQL = f"SELECT {_LAKE_COLUMNS} FROM ({DECODED_PAGE_VIEWS_SQL})"
+INGEST_PAGE_VIEW_STREAM_SQL = lake_rows_sql(PAGE_VIEWS)
 
-INGEST_AUTH_STREAM_SQL = f"SELECT {_LAKE_COLUMNS} FROM ({DECODED_LOGINS_SQL})"
+INGEST_AUTH_STREAM_SQL = lake_rows_sql(LOGINS)
 
 INGEST_FLAT_STREAM_SQL = f"""
 SELECT year, month, day, hour, count(*) AS row_count,

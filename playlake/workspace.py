@@ -42,7 +42,7 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`materialize`, with aggregates of the rows taken during the same write; iterative jobs steer by them."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))

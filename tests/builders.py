@@ -25,6 +25,8 @@ TABLE_SCHEMAS = {
     "state_csv_lines": schemas.LINE_SCHEMA,
 }
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 STATES = [{"state_code": "AA", "state_name": "Aland"}, {"state_code": "DC ", "state_name": "Deeland"}]
 
 
@@ -94,8 +96,8 @@ def _arrow(rows: list[dict], schema: StructType) -> pa.Table:
 
 _ANCHORS = ["11-23 23:50", "11-29 23:50", "11-30 23:50", "12-01 23:50", "12-07 23:50", "12-20 11:00", "12-31 00:50"]
 _OFFSETS_MS = [0, 1, 29_999, 30_000, 60_500, 120_000, 299_999, 300_000, 599_999, 600_000, 600_001, 2_400_001, 4_200_002]
-_ARTISTS = ["Ann", "Ann", '"Ann"', "A\\\\nn", "A\\nn", "ann ", "Bob", "Bob", "Zoë", "Zoë", "🎵", "～", "NA", ""]
-_TITLES = ["One", "One", "One", "Two", "Two", "one ", "Onee", "Tw🎵o", "Été", "Été", "NA", "", "x" * 256]
+_ARTISTS = ["Ann", "Ann", '"Ann"', r"A\\nn", r"A\nn", "ann ", "Bob", "Bob", "Zoë", "Zoe\u0308", "🎵", "～", "NA", ""]
+_TITLES = ["One", "One", "One", "Two", "Two", "one ", "Onee", "Tw🎵o", "Été", "E\u0301te\u0301", "NA", "", "x" * 256]
 _PAGES = ["NextSong"] * 4 + ["Home", "home", "Upgrade", "Submit Upgrade", ""]
 _PLACES = [
     *[("Aton", "AA", 40.0, -75.5)] * 4,
@@ -108,6 +110,7 @@ _PLACES = [
 ]
 _USER_AGENTS = ['"P/1 (Tab 9; x) (y)"', "P/2 (9 a) (Late)", "plain", "🎵" * 255]
 _NOT_OBJECTS = [None, "", " ", "null", "[]", "7", "text", '{"ts":17', '{"ts":1733000000000} x', "{'ts':1}"]
+_STATE_LINES = ['AA,"A, ""land"""', "DC ,Deeland", "NA,", 'a"a,x', "", "aa"]
 _ODD_FIELDS = [
     {"zip": "10001"},
     {"userId": ""},
@@ -188,7 +191,7 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
 
     events = {topic: with_copies([event() for _ in range(500)]) for topic in schemas.TOPICS}
     songs = with_copies([catalog_row() for _ in range(30)])
-    header = "﻿" + ",".join(schemas.SONG_SCHEMA.names)
+    header = BYTE_ORDER_MARK + ",".join(schemas.SONG_SCHEMA.names)
     edition = [*map(csv_line, [*[catalog_row() for _ in range(15)], *songs[:15]]), 'S1,"open' + "," * 12, "S2,few", ""]
     return write_tables(
         folder,
@@ -197,5 +200,5 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         songs=songs,
         state_codes=STATES,
         song_csv_lines=lines(header, *edition, header[1:]),
-        state_csv_lines=lines("﻿state_code,state_name", 'AA,"A, ""land"""', "DC ,Deeland", "NA,", 'a"a,x', "", "aa"),
+        state_csv_lines=lines(f"{BYTE_ORDER_MARK}state_code,state_name", *_STATE_LINES),
     )

@@ -61,7 +61,7 @@ def test_recommendations_are_unheard_varied_and_as_good_as_the_charts(spark, dat
     if len(heard) >= 100:
         chart = sorted(listeners, key=lambda title: (-listeners[title], title))
         popular = {user: set([title for title in chart if title not in heard[user]][:10]) for user in heard}
-        hits, chart_hits = (sum(len(lists[user] & later.get(user, set())) for user in lists) for lists in (ours, popular))
+        hits, chart_hits = (sum(len(tips[user] & later.get(user, set())) for user in tips) for tips in (ours, popular))
         assert hits >= 0.9 * chart_hits
         assert len(set().union(*ours.values())) >= 3 * len(set().union(*popular.values()))
 
