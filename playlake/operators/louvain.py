@@ -1,8 +1,8 @@
 """Community detection by the Louvain method (Blondel et al., 2008), with all nodes moving in parallel.
 
-In a sweep every node finds the neighbouring community that would raise modularity most. Only some of the nodes
-then move, chosen by hash, or neighbours would trade places for ever. When a level has settled, its communities
-become the nodes of the next.
+In a sweep every node finds the neighbouring community that would raise modularity most, and some of the nodes,
+chosen by hash, move there. Moves that are good alone can be bad together, so a sweep that lowers modularity is
+discarded and tried again with fewer. When a level has settled, its communities become the nodes of the next.
 """
 
 from itertools import count
@@ -14,8 +14,10 @@ from playlake.operators.components import connected_components
 from playlake.operators.joins import skew_join
 from playlake.workspace import materialize, materialize_measured
 
-_MOVING_PERCENT = 70
-_MAX_SWEEPS = 8
+_MAX_SWEEPS = 7
+
+# A change in modularity below this is floating-point error.
+_NOISE = 1e-12
 
 # A level has settled when the nodes that would rather move hold less than this share of all weight.
 _SETTLED_SHARE = 0.02
@@ -51,16 +53,41 @@ def _relabel(rows: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
 
 
 def _settle(graph: DataFrame, total_weight: float, level: int) -> DataFrame | None:
-    """The communities that sweeps lead to from singletons, or None if the singletons are settled as they are."""
-    nodes = _singletons(graph)
-    restless = F.sum(F.when(F.col("best") != F.col("community"), F.col("strength")).otherwise(0))
+    """The communities that sweeps lead to from singletons, or None if no sweep improves on the singletons."""
+
+    def assess(nodes: DataFrame) -> tuple[DataFrame, dict]:
+        # The gains of staying add up to the modularity, but for a constant.
+        return materialize_measured(
+            _best_communities(graph, nodes, total_weight),
+            modularity=F.sum("stay_gain") / total_weight,
+            restless=F.sum(F.when(F.col("best") != F.col("community"), F.col("strength")).otherwise(0)) / total_weight,
+        )
+
+    choices, measured = assess(_singletons(graph))
+    settled, boldness = None, 1.0
     for sweep in range(_MAX_SWEEPS):
-        choices, measured = materialize_measured(_best_communities(graph, nodes, total_weight), restless=restless)
-        if measured["restless"] < _SETTLED_SHARE * total_weight:
-            return choices.drop("best") if sweep else None
-        moves = F.pmod(F.xxhash64("node", F.lit(f"{level}/{sweep}")), 100) < _MOVING_PERCENT
-        nodes = choices.withColumn("community", F.when(moves, F.col("best")).otherwise(F.col("community"))).drop("best")
-    return nodes
+        if measured["restless"] < _SETTLED_SHARE:
+            break
+        tried, outcome = assess(_move(choices, level, sweep, boldness))
+        gain = outcome["modularity"] - measured["modularity"]
+        if gain > _NOISE:
+            choices, measured, settled = tried, outcome, tried.drop("best", "stay_gain")
+        elif gain < -_NOISE:
+            boldness /= 2
+    return settled
+
+
+def _move(choices: DataFrame, level: int, sweep: int, boldness: float) -> DataFrame:
+    """Move nodes up a random order of the communities, so that two neighbours merge and do not trade places.
+
+    On the first level nodes are small and such trades are harmless, so half of the others move as well.
+    """
+    salt = F.lit(f"{level}/{sweep}")
+    upward = F.xxhash64("best", salt) > F.xxhash64("community", salt)
+    chance = F.when(upward, boldness).otherwise(0.0 if level else boldness / 2)
+    moves = F.pmod(F.hash("node", salt), 1024) < 1024 * chance
+    community = F.when(moves, F.col("best")).otherwise(F.col("community"))
+    return choices.select("node", "strength", community.alias("community"))
 
 
 def _best_communities(graph: DataFrame, nodes: DataFrame, total_weight: float) -> DataFrame:
@@ -77,7 +104,10 @@ def _best_communities(graph: DataFrame, nodes: DataFrame, total_weight: float) -
     return (
         skew_join(skew_join(options, nodes, ["node"]), volumes, ["option"])
         .groupBy("node", "strength", "community")
-        .agg(F.max(F.struct(gain, stays, "option"))["option"].alias("best"))
+        .agg(
+            F.max(F.struct(gain, stays, "option"))["option"].alias("best"),
+            F.max(F.when(stays, gain)).alias("stay_gain"),
+        )
     )
 
 

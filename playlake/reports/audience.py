@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from playlake.functions.events import has_real_duration, is_member, present
 from playlake.functions.time import week_start
-from playlake.operators.joins import skew_join
 
 _ROLLING_DAYS = {"daily_users": 1, "weekly_users": 7, "monthly_users": 28}
 

@@ -30,13 +30,15 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that appears complete or not at all. Raises FileExistsError if the name is taken."""
+    def publish_text(self, name: str, text: str) -> bool:
+        """Create a file that appears complete or not at all. Returns False if the name is taken."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._fs.rename(draft, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        published = not self.exists(name) and self._fs.rename(draft, self._child(name))
+        if not published and not self.exists(name):
+            raise OSError(f"Could not create {self.path}/{name}")
+        return published

@@ -9,7 +9,7 @@ it is about to replace.
     songs/write=w_3f.../part-....parquet
     fact_streams/write=w_9a.../event_date=2024-11-30/part-....parquet
 
-A table has one writer at a time. A second one fails when it finds its commit number taken.
+Appends can run beside each other and beside a compaction. Of two jobs that replace the same rows, one fails.
 """
 
 import hashlib
@@ -39,6 +39,10 @@ def with_event_date(rows: DataFrame, ts: str = "ts") -> DataFrame:
     return rows.withColumn(EVENT_DATE, F.to_date(ts))
 
 
+class ConcurrentChange(RuntimeError):
+    """Two jobs tried to replace the same rows. The table holds the other job's result."""
+
+
 class Stamp(NamedTuple):
     """Marks a change, so that a retry can tell that it was applied: a writer's name and its rising number."""
 
@@ -152,14 +156,13 @@ class Table:
         if check:
             check(self._scan([self._location(write, value) for value in written], rows.schema))
 
-        stored = self._commit["partitions"]
-        replaced = stored if partitions is None else set(partitions)
-        content = {value: writes for value, writes in stored.items() if value not in replaced}
-        content |= {value: [*content.get(value, []), write] for value in written}
-        stamps = self._commit["stamps"] | ({stamp.writer: stamp.number} if stamp else {})
-        commit = self._commit | {"schema": rows.schema.jsonValue(), "partitions": content, "stamps": stamps}
-        self._folder.publish_text(_commit_file(self._version + 1), json.dumps(commit))
-        self._version, self._commit = self._version + 1, commit
+        superseded = set(self.folders(partitions))
+        while not self._try_commit(superseded, write, written, rows.schema, stamp):
+            self.reload()
+            if stamp and self.has_applied(stamp):
+                return
+            if partitions is None or not superseded <= set(self.folders()):
+                raise ConcurrentChange(f"Another job changed what this one replaces in {self.path}")
 
     def publish(self, name: str) -> None:
         """Make this version readable by `name` in the catalog.
@@ -187,6 +190,24 @@ class Table:
             self.spark.sql(f"{create} LOCATION {sql_text(self.folders()[0])}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {external}")
 
+    def _try_commit(
+        self, superseded: set[str], write: str, written: list[str], schema: StructType, stamp: Stamp | None
+    ) -> bool:
+        content = {
+            value: [old for old in writes if self._location(old, value) not in superseded]
+            for value, writes in self._commit["partitions"].items()
+        }
+        content |= {value: [*content.get(value, []), write] for value in written}
+        commit = self._commit | {
+            "schema": schema.jsonValue(),
+            "partitions": {value: writes for value, writes in content.items() if writes},
+            "stamps": self._commit["stamps"] | ({stamp.writer: stamp.number} if stamp else {}),
+        }
+        if not self._folder.publish_text(_commit_file(self._version + 1), json.dumps(commit)):
+            return False
+        self._version, self._commit = self._version + 1, commit
+        return True
+
     def _partitions_of(self, write: str) -> list[str]:
         if not self.partition_by:
             return [_WHOLE_TABLE]

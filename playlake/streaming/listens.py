@@ -21,7 +21,10 @@ _LISTEN = (*EVENT_IDENTITY, "artist", "song", "level")
 
 
 class DistinctListens(LiveTable):
-    """Each listen of the topic once, however often and however late producers send it again."""
+    """Each listen of the topic once, however often and however late producers send it again.
+
+    Every batch adds files, so run `playlake.staging.compaction.compact` on the table from time to time.
+    """
 
     def select(self, messages: DataFrame) -> DataFrame:
         return with_event_date(decode(messages, LISTENS).where(present("ts")).select(*_LISTEN))
@@ -34,7 +37,7 @@ class DistinctListens(LiveTable):
         days = table.partitions_in(batch)
         # A batch is far smaller than its days. Probing them with it first spares them the shuffle.
         landed = skew_join(table.read_like(batch, days), batch, batch.columns, "left_semi", nulls_match=True)
-        self._accumulate(table, skew_join(batch, landed, batch.columns, "left_anti", nulls_match=True), days, stamp)
+        table.append(skew_join(batch, landed, batch.columns, "left_anti", nulls_match=True), stamp=stamp)
 
 
 def enrich_listens(messages: DataFrame, songs: DataFrame, state_codes: DataFrame) -> DataFrame:

@@ -67,13 +67,6 @@ class LiveTable(ABC):
         """Merge one batch of selected rows."""
         self.merge(materialize(self.combine(batch), "batch"), Stamp("stream", batch_no))
 
-    def _accumulate(self, table: Table, rows: DataFrame, days: list[str], stamp: Stamp) -> None:
-        """Append rows to their days, and in the same step combine the days that have grown too many folders."""
-        crowded = [day for day in days if len(table.folders([day])) >= _MAX_APPENDS]
-        if crowded:
-            rows = self.combine(table.read(crowded).unionByName(rows))
-        table.replace(rows, crowded, stamp=stamp)
-
 
 class DerivedTable(LiveTable):
     """A live table whose rows cannot be updated from their old values alone, such as distinct counts.
@@ -100,3 +93,10 @@ class DerivedTable(LiveTable):
         # The table goes first: until it is committed, a retry must find the evidence without this batch.
         table.replace(others.unionByName(revised), partitions, stamp=stamp)
         self._accumulate(evidence, batch, days, stamp)
+
+    def _accumulate(self, evidence: Table, rows: DataFrame, days: list[str], stamp: Stamp) -> None:
+        """Append rows to their days, and in the same step combine the days that have grown too many folders."""
+        crowded = [day for day in days if len(evidence.folders([day])) >= _MAX_APPENDS]
+        if crowded:
+            rows = self.combine(evidence.read(crowded).unionByName(rows))
+        evidence.replace(rows, crowded, stamp=stamp)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.events import SESSION, is_member, present
 from playlake.functions.time import epoch_hour, minutes
+from playlake.operators.joins import skew_join
 from playlake.operators.ordered import with_running
 from playlake.sources.table import EVENT_DATE, with_event_date
 from playlake.streaming.live_table import DerivedTable
@@ -45,7 +46,7 @@ class LoginToListen(DerivedTable):
         marks = F.when(
             F.col("is_login"), F.create_map(F.lit(end_of_wait), ts + minutes(self.wait_minutes), F.lit(login), ts)
         ).otherwise(F.create_map(F.lit(listen), ts))
-        timeline = evidence.distinct().select("*", F.explode(marks).alias("mark", "at"))
+        timeline = self._near_logins(evidence).distinct().select("*", F.explode(marks).alias("mark", "at"))
 
         listen_ts = F.when(~F.col("is_login"), ts)
         readings = with_running(
@@ -67,6 +68,13 @@ class LoginToListen(DerivedTable):
             )
         )
 
+    def _near_logins(self, evidence: DataFrame) -> DataFrame:
+        """The logins, and the listens in the same slot of the clock as one of them or in the next; most are not."""
+        slotted = evidence.withColumn("slot", F.floor(F.unix_seconds("ts") / (60 * self.wait_minutes)))
+        this_and_next = F.explode(F.array("slot", F.col("slot") + 1)).alias("slot")
+        waits = slotted.where("is_login").select(*SESSION, this_and_next).distinct()
+        return skew_join(slotted, waits, waits.columns, "left_semi").drop("slot")
+
 
 class FailedLoginAlerts(DerivedTable):
     """Members with at least `min_failures` failed logins in ten minutes, checked every five."""

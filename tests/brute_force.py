@@ -32,8 +32,9 @@ def components(edges: Iterable[tuple]) -> dict:
     """Each node with the greatest node that it is connected to."""
     groups = {}
     for a, b in edges:
-        merged = groups.get(a, {a}) | groups.get(b, {b})
-        groups.update(dict.fromkeys(merged, merged))
+        if b not in groups.get(a, ()):
+            merged = groups.get(a, {a}) | groups.get(b, {b})
+            groups.update(dict.fromkeys(merged, merged))
     return {node: max(group) for node, group in groups.items()}
 
 

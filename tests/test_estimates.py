@@ -117,7 +117,7 @@ def test_flow_rank_is_within_a_thousandth_of_the_exact_limit(spark, data_dir):
     assert sum(row.score for row in rows) == pytest.approx(1)
 
 
-@on("awkward", "tiny", "small")
+@on("awkward", "tiny", "small", "medium")
 def test_communities_are_connected_and_as_modular_as_sequential_louvain(spark, data_dir):
     links = {(a, b): weight for a, b, weight, _ in fetch(data_dir, ARTIST_LINKS_SQL)}
     rows = discovery.artist_communities(spark, data_dir).collect()
@@ -125,11 +125,11 @@ def test_communities_are_connected_and_as_modular_as_sequential_louvain(spark, d
 
     inside = [(a, b if community[a] == community[b] else a) for a, b in links]
     parts = brute_force.components(inside)
-    expected = []
-    for artist, part in parts.items():
-        scene = [other for other in parts if parts[other] == part]
-        expected.append((artist, sum(w for (a, _), w in links.items() if a == artist), min(scene), len(scene)))
-    assert_rows(rows, expected)
+    strength, scenes = Counter(), defaultdict(set)
+    for (artist, _), weight in links.items():
+        strength[artist] += weight
+        scenes[parts[artist]].add(artist)
+    assert_rows(rows, [(a, strength[a], min(scene), len(scene)) for scene in scenes.values() for a in scene])
     assert brute_force.modularity(links, community) >= brute_force.modularity(links, brute_force.louvain(links)) - 0.05
 
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.sources.table import EVENT_DATE, NULL_PARTITION, Stamp, Table
+from playlake.sources.table import EVENT_DATE, NULL_PARTITION, ConcurrentChange, Stamp, Table
 from playlake.workspace import materialize, shared_folder, unique_name
 from tests.compare import assert_rows
 
@@ -57,11 +57,21 @@ def test_a_stamped_change_is_applied_once(spark, table):
 def test_a_second_writer_fails_and_loses_nothing_of_the_first(spark, table):
     rival = Table(spark, table.path)
     table.append(rows(spark, [(4, FIRST)]))
-    with pytest.raises(FileExistsError):
+    with pytest.raises(ConcurrentChange):
         rival.replace(rows(spark, []))
     assert_rows(reopened(table), [*START, (4, FIRST)])
 
 
+def test_rewriting_a_partition_keeps_what_was_appended_meanwhile_but_yields_to_another_rewrite(spark, table):
+    rewriter, rival = Table(spark, table.path), Table(spark, table.path)
+    table.append(rows(spark, [(4, FIRST)]))
+    rewriter.replace(rows(spark, [(9, FIRST)]), ["2024-01-01"])
+    table.append(rows(spark, [(5, FIRST)]))
+    with pytest.raises(ConcurrentChange):
+        rival.replace(rows(spark, [(8, FIRST)]), ["2024-01-01"])
+    assert_rows(reopened(table), [(9, FIRST), (4, FIRST), (5, FIRST), *START[1:]])
+
+
 def test_the_catalog_shows_the_version_that_was_published_last(spark, table):
     name = unique_name("published")
     table.publish(name)
