@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlake.functions.events import SONG, finite, present
 from playlake.functions.text import clean_artist_name
 from playlake.learning.linear import fit_value
-from playlake.operators.joins import skew_join
+from playlake.operators.joins import salted_join
 from playlake.workspace import materialize, materialize_measured
 
 _SOUND = ("tempo", "loudness", "duration", "key_confidence")
@@ -105,7 +105,7 @@ def estimate_hotness(songs: DataFrame, listens: DataFrame) -> DataFrame:
         return F.max(F.when(F.col(name).between(low, high), F.col(name)))
 
     profiles = materialize(
-        skew_join(catalog, plays, ["name", "title"], "left")
+        salted_join(catalog, plays, ["name", "title"], "left")
         .groupBy("song_id")
         .agg(
             greatest_within("song_hotness", 0, 1).alias("known_hotness"),

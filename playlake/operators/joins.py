@@ -16,6 +16,7 @@ def skew_join(
     *,
     where: Column | None = None,
     nulls_match: bool = False,
+    hot: Column | None = None,
 ) -> DataFrame:
     """Equi-join that lets Spark spread a hot key of `rows` over many tasks.
 
@@ -24,6 +25,9 @@ def skew_join(
     key would stay in one task. Joining on a hash of the keys as well gives the lookup a shuffle of its own.
     Spark still broadcasts a lookup whose measured size is under its threshold.
 
+    Spark judges a partition by its compressed size, so it overlooks a crowd of identical rows. Where `rows`
+    may hold one, pass `hot` from `hot_keys`: those keys are salted, and stay as spread as they were read.
+
     `how` is an inner, left, semi or anti join, and `where` is a further join condition. The keys must have
     the same name and type on both sides, and no other name may occur on both.
     """
@@ -32,6 +36,13 @@ def skew_join(
     if mistyped:
         raise TypeError(f"Join keys differ in type: {', '.join(mistyped)}")
 
+    if hot is not None:
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Unlike a random number, a row's partition is the same when a lost task is run again.
+        salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+        spread = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+        return skew_join(salted, spread, [*keys, "_salt"], how, where=where, nulls_match=nulls_match).drop("_salt")
+
     aliases = {key: f"_lookup_{key}" for key in keys}
     equal = F.equal_null if nulls_match else operator.eq
     conditions = [F.hash(*keys) == F.hash(*aliases.values())]
@@ -41,6 +52,30 @@ def skew_join(
     return rows.join(lookup.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
+def salted_join(events: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`skew_join` for stored events, copies and all. Unless the lookup is small, they are scanned for hot keys."""
+    hot = None if fits_broadcast(lookup) else hot_keys(events, {"join": keys})["join"]
+    return skew_join(events, lookup, keys, how, hot=hot)
+
+
+def hot_keys(rows: DataFrame, key_sets: dict[str, Sequence[str]], min_share: float = 0.01) -> dict[str, Column]:
+    """For each named set of key columns, a condition that holds for every key with `min_share` of the rows.
+
+    One pass serves all sets. It names at most 1 / `min_share` hashes for each, and some may not be hot.
+    """
+    if not key_sets:
+        return {}
+    hashes = {name: F.hash(*keys) for name, keys in key_sets.items()}
+    frequent = rows.select(*hashes.values()).toDF(*hashes).freqItems(list(hashes), min_share).first()
+    return {name: value.isin(found) for (name, value), found in zip(hashes.items(), frequent)}
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner's estimate of the size is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def tiled_self_join(rows: DataFrame, keys: Sequence[str], item: str, tile_size: int = 256) -> DataFrame:
     """Pair the values `first` < `second` of `item` that a filter has left under the same keys.
 

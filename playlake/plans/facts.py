@@ -1,16 +1,16 @@
 """The listen fact: how a listen finds its row in each dimension.
 
 Users, artists, songs and places all grow with the service, so no join is forced to broadcast. Spark does it
-for a dimension whose stored size allows, and otherwise splits the hot keys (guests, the top artist).
+for a dimension whose stored size allows. For a larger one, the hot keys (guests, the top artist) are salted.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.text import clean_artist_name
-from playlake.operators.joins import skew_join
+from playlake.operators.joins import fits_broadcast, hot_keys, skew_join
 from playlake.operators.ranking import top_per_group
 from playlake.plans.dimensions import (
     DIM_ARTISTS,
@@ -45,10 +45,10 @@ class Link:
         rows = dimension.where(is_nonempty_version()) if self.versioned else dimension
         return rows.select(*[F.col(self.match.get(name, name)).alias(name) for name in self.criteria], self.key)
 
-    def join(self, listens: DataFrame, candidates: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, listens: DataFrame, rows: DataFrame, how: str = "inner", hot: Column | None = None) -> DataFrame:
         """Join `match_values` of listens to rows that have the `criteria` columns."""
         on_the_day = is_valid_on(EVENT_DATE) if self.versioned else None
-        return skew_join(listens, candidates, list(self.match), how, where=on_the_day)
+        return skew_join(listens, rows, list(self.match), how, where=on_the_day, hot=hot)
 
 
 LINKS = {
@@ -73,14 +73,20 @@ def match_values(listens: DataFrame) -> DataFrame:
     )
 
 
+def hot_matches(listens: DataFrame, dimensions: Dimensions) -> dict[str, Column]:
+    """The `hot_keys` of the listens for each dimension that is too large to broadcast."""
+    large = {name: list(link.match) for name, link in LINKS.items() if not fits_broadcast(dimensions[name])}
+    return hot_keys(match_values(listens), large)
+
+
 def build_fact(listens: DataFrame, dimensions: Dimensions) -> DataFrame:
     """One row per listen and combination of matching dimension rows.
 
     No listen is lost: a dimension without a match gives a null key. Several matches multiply the listen.
     """
-    rows = match_values(listens)
+    rows, hot = match_values(listens), hot_matches(listens, dimensions)
     for name, link in LINKS.items():
-        rows = link.join(rows, link.candidates(dimensions[name]), "left")
+        rows = link.join(rows, link.candidates(dimensions[name]), "left", hot.get(name))
     return rows.select(*FACT_COLUMNS)
 
 
@@ -90,15 +96,15 @@ def build_fact_one_per_listen(listens: DataFrame, dimensions: Dimensions) -> Dat
     Each dimension is first reduced to one winner per match, so the listens need no row id and are never
     multiplied. The least key wins, and the unknown member stands in for a missing artist, song or place.
     """
-    rows = match_values(listens)
+    rows, hot = match_values(listens), hot_matches(listens, dimensions)
     user_day = ["user_id", EVENT_DATE, "level"]
     best_versions = _best_versions(rows.select(*user_day).distinct(), dimensions[DIM_USERS])
-    rows = skew_join(rows, best_versions, user_day, "left", nulls_match=True)
+    rows = skew_join(rows, best_versions, user_day, "left", nulls_match=True, hot=hot.get(DIM_USERS))
 
     for name, link in LINKS.items():
         if not link.versioned:
             winners = link.candidates(dimensions[name]).groupBy(*link.criteria).agg(F.min(link.key).alias(link.key))
-            rows = link.join(rows, winners, "left")
+            rows = link.join(rows, winners, "left", hot.get(name))
     fallbacks = {LINKS[name].key: F.coalesce(LINKS[name].key, unknown_key(name)) for name in UNKNOWN_MEMBERS}
     return rows.withColumns(fallbacks).select(*FACT_COLUMNS)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.events import present
-from playlake.operators.joins import skew_join, union_all
+from playlake.operators.joins import salted_join, skew_join, union_all
 from playlake.plans.dimensions import DIM_LOCATION, DIM_USERS, NOT_AVAILABLE, distinct_places, location_rows
 from playlake.plans.facts import LINKS, build_fact, match_values
 from playlake.plans.user_history import build_dim_users
@@ -73,7 +73,7 @@ def _named_users(delivery: DataFrame) -> DataFrame:
 
 
 def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    return skew_join(rows, users, ["user_id"], "left_semi")
+    return salted_join(rows, users, ["user_id"], "left_semi")
 
 
 def _days_with_other_versions(listens: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators.joins import skew_join
 from playlake.plans.dimensions import DIM_ARTISTS, DIM_DATETIME, DIM_LOCATION, DIM_SONGS, DIM_USERS, Dimensions
-from playlake.plans.facts import LINKS, Link, match_values
+from playlake.plans.facts import LINKS, Link, hot_matches, match_values
 
 FACT_STREAMS = "fact_streams"
 WIDE_STREAMS = "wide_streams"
@@ -77,13 +77,13 @@ def count_plays(listens: DataFrame, dimensions: Dimensions, columns: Sequence[st
     wanted = {name: [column for column in columns if column in shown] for name, shown in SHOWN.items()}
     wanted = {name: shown for name, shown in wanted.items() if shown}
 
-    rows = match_values(listens).withColumn("plays", F.lit(1))
+    rows, hot = match_values(listens).withColumn("plays", F.lit(1)), hot_matches(listens, dimensions)
     for name, link in LINKS.items():
         if name in wanted:
             weights = link.candidates(dimensions[name]).groupBy(*link.criteria, link.key).count()
         else:
             weights = fan_out(dimensions[name], link).select(*link.criteria, F.col("wide_rows").alias("count"))
-        rows = _weighted(link.join(rows, weights))
+        rows = _weighted(link.join(rows, weights, hot=hot.get(name)))
 
     rows = rows.groupBy(*[LINKS[name].key for name in wanted]).agg(F.sum("plays").alias("plays"))
     for name, shown in wanted.items():

@@ -14,8 +14,8 @@ Topics = dict[str, DataFrame]
 # The JSON type behind each variant type, by the first letters of its name; all others are numbers.
 _JSON_TYPES = {"ST": "string", "BO": "boolean", "VO": "null", "AR": "array", "OB": "object"}
 
-# A broker partition is searched for gaps in stretches of 2^18 offsets.
-_OFFSET_SLICE_BITS = 18
+# A broker partition is searched for gaps in stretches of 2^16 offsets.
+_OFFSET_SLICE_BITS = 16
 
 
 def faulty_messages(topics: Topics) -> DataFrame:

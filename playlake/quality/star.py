@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators.joins import skew_join, stack
 from playlake.plans.dimensions import DIM_ARTISTS, DIM_DATETIME, DIM_LOCATION, DIM_SONGS, DIM_USERS, Dimensions
-from playlake.plans.facts import LINKS, match_values
+from playlake.plans.facts import LINKS, hot_matches, match_values
 from playlake.plans.wide import fan_out
 from playlake.sources.table import EVENT_DATE
 
@@ -41,7 +41,7 @@ def match_audit(listens: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     A listen's rows in the fact and in the view are products of its matches per dimension, so neither is built.
     """
-    rows = match_values(listens)
+    rows, hot = match_values(listens), hot_matches(listens, dimensions)
     for name, link in LINKS.items():
         factors = fan_out(dimensions[name], link)
         names = {"fact_rows": f"{name}_fact", "wide_rows": f"{name}_wide"}
@@ -51,7 +51,7 @@ def match_audit(listens: DataFrame, dimensions: Dimensions) -> DataFrame:
             keys.append(EVENT_DATE)
             periods = link.join(match_values(listens).select(*keys).distinct(), factors)
             factors = periods.groupBy(*keys).agg(*[F.sum(column).alias(column) for column in names])
-        rows = skew_join(rows, factors.withColumnsRenamed(names), keys, "left")
+        rows = skew_join(rows, factors.withColumnsRenamed(names), keys, "left", hot=hot.get(name))
 
     fact_rows = math.prod(F.coalesce(f"{name}_fact", F.lit(1)) for name in LINKS)
     wide_rows = math.prod(F.col(f"{name}_wide") for name in LINKS)

@@ -110,15 +110,15 @@ def artist_audience_reach(listens: DataFrame, songs: DataFrame, local_km: float
         .groupBy(_artist_name("artist_name"))
         .agg(F.max("artist_latitude").alias("home_lat"), F.max("artist_longitude").alias("home_lon"))
     )
-    located = listens.where(is_valid_position("lat", "lon")).select(_artist_name("artist"), "lat", "lon")
+    located = listens.where(is_valid_position("lat", "lon")).groupBy(_artist_name("artist"), "lat", "lon").count()
     return (
         skew_join(located, homes, ["artist_name"])
         .withColumn("km", great_circle_km("home_lat", "home_lon", "lat", "lon"))
         .groupBy("artist_name")
         .agg(
-            F.count("*").alias("plays"),
-            F.count_if(F.col("km") <= local_km).alias("local_plays"),
-            F.avg("km").alias("mean_km"),
+            F.sum("count").alias("plays"),
+            F.sum(F.when(F.col("km") <= local_km, F.col("count")).otherwise(0)).alias("local_plays"),
+            (F.sum(F.col("km") * F.col("count")) / F.sum("count")).alias("mean_km"),
             F.max("km").alias("max_km"),
         )
     )

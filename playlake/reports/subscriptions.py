@@ -15,7 +15,7 @@ from playlake.functions.events import (
     present,
 )
 from playlake.functions.time import HOURS_PER_WEEK, SECONDS_PER_HOUR, epoch_hour, minutes, seconds_between, week_start
-from playlake.operators.joins import skew_join, union_all
+from playlake.operators.joins import salted_join, skew_join, union_all
 from playlake.operators.ordered import with_previous, with_running
 
 
@@ -60,7 +60,7 @@ def upgrade_funnel(page_views: DataFrame) -> DataFrame:
     )
     stages = {"entered": reached}
     for step, counts in later_steps.items():
-        attempts = views.where(counts).select("user_id", "ts")
+        attempts = views.where(counts).select("user_id", "ts").distinct()
         after = skew_join(attempts, reached, ["user_id"], where=F.col("ts") > F.col("reached_at"))
         reached = stages[step] = after.groupBy("user_id", "entered_at").agg(F.min("ts").alias("reached_at"))
 
@@ -87,7 +87,7 @@ def upgrade_last_song(page_views: DataFrame, listens: DataFrame) -> DataFrame:
         .distinct()
     )
     heard = listens.where(is_member() & present("ts", *SONG)).select("user_id", "ts", *SONG)
-    heard = skew_join(heard, upgrades.select("user_id").distinct(), ["user_id"], "left_semi").distinct()
+    heard = salted_join(heard, upgrades.select("user_id").distinct(), ["user_id"], "left_semi").distinct()
 
     # Both ends of the week include the plays at that very instant, hence this order among ties.
     week_opens, play, week_closes = range(3)

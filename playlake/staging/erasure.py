@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.events import CLOSE_ACCOUNT_PAGE, is_member
-from playlake.operators.joins import skew_join, stack
+from playlake.operators.joins import salted_join, skew_join, stack
 from playlake.schemas import PAGE_VIEWS, TOPICS
 from playlake.session import run_together
 from playlake.sources.table import EVENT_DATE, Table
@@ -42,7 +42,7 @@ def _erase_topic(staging: Staging, topic: str, accounts: DataFrame, proof: Table
     day = F.col(EVENT_DATE).cast("string")
     kept_by_day = dict(found.where(F.col("rows_removed") > 0).select(day, "rows_kept").collect())
     is_affected = F.coalesce(day, F.lit("")).isin([value or "" for value in kept_by_day])
-    staging.replace_days(topic, skew_join(staging.read(topic).where(is_affected), accounts, ["user_id"], "left_anti"))
+    staging.replace_days(topic, salted_join(staging.read(topic).where(is_affected), accounts, ["user_id"], "left_anti"))
     for value, kept in kept_by_day.items():
         if not kept:
             staging.empty_day(topic, value)
@@ -55,9 +55,11 @@ def _erase_topic(staging: Staging, topic: str, accounts: DataFrame, proof: Table
 
 
 def _tally(events: DataFrame, accounts: DataFrame) -> DataFrame:
-    marked = skew_join(events, accounts.withColumn("closed_id", F.col("user_id")), ["user_id"], "left")
+    per_user = events.groupBy(EVENT_DATE, "user_id").count()
+    marked = skew_join(per_user, accounts.withColumn("is_closed", F.lit(True)), ["user_id"], "left")
+    removed = F.sum(F.when(F.col("is_closed"), F.col("count")).otherwise(0))
     return marked.groupBy(EVENT_DATE).agg(
-        F.count("closed_id").alias("rows_removed"),
-        F.count_distinct("closed_id").alias("users_removed"),
-        F.count_if(F.col("closed_id").isNull()).alias("rows_kept"),
+        removed.alias("rows_removed"),
+        F.count("is_closed").alias("users_removed"),
+        (F.sum("count") - removed).alias("rows_kept"),
     )

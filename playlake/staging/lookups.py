@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.joins import skew_join
+from playlake.operators.joins import salted_join, skew_join
 from playlake.operators.ranking import top_per_group
 from playlake.schemas import SONG_SCHEMA, STATE_SCHEMA
 from playlake.sources.csv_lines import parse_lines
@@ -34,8 +34,9 @@ def upsert_song_catalog(lines: DataFrame, catalog: Table, quarantine: Table) ->
     delivered = materialize(top_per_group(songs, ["song_id"], [F.desc("line_no")], 1).select(*SONG_SCHEMA.names))
 
     stored = catalog.read()
-    catalog.replace(skew_join(stored, delivered.select("song_id"), ["song_id"], "left_anti").unionByName(delivered))
-    return skew_join(catalog.read(), _actions(stored, delivered), ["song_id"], "left").fillna({"action": "kept"})
+    catalog.replace(salted_join(stored, delivered.select("song_id"), ["song_id"], "left_anti").unionByName(delivered))
+    actions = materialize(_actions(stored, delivered))
+    return salted_join(catalog.read(), actions, ["song_id"], "left").fillna({"action": "kept"})
 
 
 def _set_faults_aside(parsed: DataFrame, quarantine: Table) -> DataFrame:
@@ -46,7 +47,7 @@ def _set_faults_aside(parsed: DataFrame, quarantine: Table) -> DataFrame:
 def _actions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     whole_row = F.struct(*SONG_SCHEMA.names)
     compared = (
-        skew_join(stored, delivered.select("song_id", whole_row.alias("delivered")), ["song_id"])
+        skew_join(stored.distinct(), delivered.select("song_id", whole_row.alias("delivered")), ["song_id"])
         .groupBy("song_id")
         .agg(F.bool_and(whole_row == F.col("delivered")).alias("same"))
     )

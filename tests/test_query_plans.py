@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.joins import skew_join
+from playlake.operators.joins import salted_join, skew_join
 from playlake.operators.ranking import top_per_group
 from playlake.plans.facts import build_fact
 from playlake.plans.queries import stored_dimensions
@@ -17,6 +17,7 @@ from playlake.schemas import LISTENS
 from playlake.sources.dataset import Dataset
 from playlake.sources.lake import Lake
 from playlake.sources.payloads import decode
+from tests.compare import assert_rows
 
 # Settings under which small inputs are planned like large ones.
 AS_IF_LARGE = {
@@ -49,6 +50,28 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(spark, sett
     assert "skew=true" in plan(split) and "skew=true" not in plan(plain)
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_crowd_of_identical_rows_is_salted_unless_the_lookup_is_broadcast(spark, settings, how):
+    rows = spark.range(60_000, numPartitions=16).select(F.when(F.col("id") % 3 > 0, F.col("id") % 5000).alias("key"))
+    lookup = spark.range(1000).select(F.col("id").alias("key"), F.lit("found").alias("value"))
+    assert "_salt" not in plan(salted_join(rows, lookup, ["key"], how))
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for crowded in (rows, rows.fillna(7)):
+        plain, salted = crowded.join(lookup, "key", how), salted_join(crowded, lookup, ["key"], how)
+        assert_rows(salted, plain)
+        assert max(row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()) < 10_000
+
+
+def test_the_salted_fact_equals_the_broadcast_one(spark, awkward_dir, settings):
+    data = Dataset(spark, awkward_dir)
+    dimensions = stored_dimensions(data)
+    expected = build_fact(data.listens, dimensions).collect()
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_rows(build_fact(data.listens.repartition(5), dimensions), expected)
+
+
 def test_the_fact_needs_only_equi_joins_and_forces_no_broadcast(data, settings):
     dimensions = stored_dimensions(data)
     settings(AS_IF_LARGE)
