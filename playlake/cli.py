@@ -17,9 +17,9 @@ from playlake.plans.warehouse import refresh_warehouse
 from playlake.schemas import SONGS, STATE_CODES, TOPICS
 from playlake.session import start_session
 from playlake.sources.csv_lines import read_lines
-from playlake.sources.lake import Lake
+from playlake.sources.lake import Lake, TableLake
 from playlake.sources.table import Table
-from playlake.sources.topics import ArchivedTopics, KafkaTopics
+from playlake.sources.topics import MAX_FILES_PER_BATCH, ArchivedTopics, KafkaTopics
 from playlake.staging.compaction import TARGET_FILE_BYTES, compact
 from playlake.staging.database import Database, append_day
 from playlake.staging.erasure import erase_closed_accounts
@@ -34,28 +34,32 @@ PASSWORD_VARIABLE = "PLAYLAKE_DATABASE_PASSWORD"
 _SHOWN_ROWS = 100
 
 
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    return TableLake(spark, args.lake) if args.format == "table" else Lake(spark, args.lake, args.format)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the topics in the lake."""
     if args.kafka:
         source = KafkaTopics(args.kafka, args.offsets, args.batch_limit)
     else:
-        source = ArchivedTopics(args.archive, args.offsets, args.batch_limit)
-    ingest_topics(source, Lake(spark, args.lake, args.format), args.topics, CATCH_UP if args.once else args.interval)
+        source = ArchivedTopics(args.archive, args.offsets, args.batch_limit or MAX_FILES_PER_BATCH)
+    ingest_topics(source, _lake(spark, args), args.topics, CATCH_UP if args.once else args.interval)
 
 
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Show the schema, size and first rows of each topic in the lake."""
-    preview(Lake(spark, args.lake, args.format)).show(_SHOWN_ROWS, truncate=False)
+    preview(_lake(spark, args)).show(_SHOWN_ROWS, truncate=False)
 
 
 def _load_day(spark: SparkSession, args: Namespace) -> None:
     """Stage the day before the run date."""
-    load_previous_day(Lake(spark, args.lake, args.format), Staging(spark, args.staging, args.schema), args.run_date)
+    load_previous_day(_lake(spark, args), Staging(spark, args.staging, args.schema), args.run_date)
 
 
 def _load_late(spark: SparkSession, args: Namespace) -> None:
     """Stage again the days that late events have reached since their load."""
-    lake, staging = Lake(spark, args.lake, args.format), Staging(spark, args.staging, args.schema)
+    lake, staging = _lake(spark, args), Staging(spark, args.staging, args.schema)
     staging.create()
     stack({topic: reload_stale_days(lake, staging, topic) for topic in TOPICS}, "topic").show(_SHOWN_ROWS)
 
@@ -76,7 +80,7 @@ def _export_day(spark: SparkSession, args: Namespace) -> None:
     """Append one day of the lake to a relational database."""
     credentials = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     database = Database(spark, args.url, {name: value for name, value in credentials.items() if value})
-    lake = Lake(spark, args.lake, args.format)
+    lake = _lake(spark, args)
     for topic in TOPICS:
         append_day(database, topic, lake.read_day(topic, args.day), args.day, args.rejects).orderBy("hour").show(24)
 
@@ -123,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             options.add_argument(f"--{path}", required=True, metavar="PATH")
         if "lake" in paths:
-            options.add_argument("--format", default="parquet", help="file format of the lake")
+            options.add_argument("--format", default="parquet", help="a file format, or 'table' for a compactable lake")
         return options
 
     options = command("ingest", _ingest, "lake")

@@ -67,3 +67,8 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 def minutes(count: int) -> Column:
     """An interval to add to or subtract from a timestamp."""
     return F.make_dt_interval(mins=F.lit(count))
+
+
+def hours(count: int | Column) -> Column:
+    """An interval to add to or subtract from a timestamp."""
+    return F.make_dt_interval(hours=F.lit(count))

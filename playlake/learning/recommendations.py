@@ -68,41 +68,44 @@ def recommend_songs(listens: DataFrame, cutoff: datetime, k: int = 10, neighbour
     """For each member, `k` songs that they had not heard by `cutoff`.
 
     The model holds, for each song, the `neighbours` that members most often play beside it. A song's `score` is
-    the chance of reaching it in one such step from a random play of the member's. Where that gives fewer than
-    `k` songs, the most popular unheard ones follow with a score of 0.
+    the chance of reaching it in one such step from a random play of the member's, plus its share of all
+    libraries. Every song is ranked by that score, but only those that could make the list are looked at.
     """
     history = listens.where(is_member() & present(*SONG) & (F.col("ts") < instant(cutoff)))
     heard = materialize(history.groupBy("user_id", *SONG).agg(F.count("*").alias("plays")))
     # A song's number is its rank by listeners, so the most popular n songs are simply the numbers 1 to n.
-    songs, measured = materialize_measured(
-        rank_by_count(heard.groupBy(*SONG).count(), "count", SONG, "node").drop("count"), songs=F.count("*")
+    songs, totals = materialize_measured(
+        rank_by_count(heard.groupBy(*SONG).count(), "count", SONG, "node"), songs=F.count("*"), entries=F.sum("count")
     )
-    library = materialize(skew_join(heard, songs, SONG).select("user_id", "node", "plays"))
-    members = library.groupBy("user_id").agg(F.count("*").alias("songs_heard"), F.sum("plays").alias("all_plays"))
-
-    def best_unheard(candidates: DataFrame) -> DataFrame:
-        totals = candidates.groupBy("user_id", "node").agg(F.sum("weight").alias("weight"))
-        unheard = skew_join(totals, library, ["user_id", "node"], "left_anti")
-        return top_per_group(unheard, ["user_id"], [F.desc("weight"), "node"], k)
-
-    model = _nearest_songs(numbered_steps(song_successions(history), songs), neighbours)
-    reached = skew_join(library.withColumnRenamed("node", "source"), model, ["source"]).select(
-        "user_id", F.col("target").alias("node"), (F.col("plays") * F.col("share")).alias("weight")
+    popularity = songs.select("node", (F.col("count") / F.lit(totals["entries"])).alias("popularity"))
+    members = heard.groupBy("user_id").agg(F.count("*").alias("songs_heard"), F.sum("plays").alias("all_plays"))
+    library = skew_join(skew_join(heard, songs, SONG), members, ["user_id"])
+    library = materialize(library.select("user_id", "node", (F.col("plays") / F.col("all_plays")).alias("taste")))
+
+    nearest = _nearest_songs(numbered_steps(song_successions(history), songs), neighbours)
+    model = materialize(skew_join(nearest, popularity, ["node"]))
+    reached = skew_join(library.withColumnRenamed("node", "source"), model.hint("merge"), ["source"]).select(
+        "user_id", "node", "popularity", (F.col("taste") * F.col("share")).alias("reach")
     )
-    personal = materialize(best_unheard(reached))
-
-    short_of_songs = members.join(personal.where(F.col("position") == k), "user_id", "left_anti")
-    chosen = best_unheard(personal.drop("position").unionByName(_popular_songs(short_of_songs, k, measured["songs"])))
-    return skew_join(chosen.join(members, "user_id"), songs, ["node"]).select(
-        "user_id", "position", *SONG, (F.col("weight") / F.col("all_plays")).alias("score")
+    popular = skew_join(_popular_songs(members, k, totals["songs"]), popularity, ["node"])
+    known = library.select("user_id", "node", F.lit(True).alias("is_heard"))
+
+    unheard = (
+        reached.unionByName(popular, allowMissingColumns=True)
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("user_id", "node")
+        .agg((F.zeroifnull(F.sum("reach")) + F.max("popularity")).alias("score"), F.count("is_heard").alias("heard"))
+        .where(F.col("heard") == 0)
     )
+    chosen = top_per_group(unheard, ["user_id"], [F.desc("score"), "node"], k)
+    return skew_join(chosen, songs, ["node"]).select("user_id", "position", *SONG, "score")
 
 
 def _nearest_songs(steps: DataFrame, neighbours: int) -> DataFrame:
     links = materialize(undirected(steps))
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     nearest = top_per_group(links, ["source"], [F.desc("weight"), "target"], neighbours).join(totals, "source")
-    return nearest.select("source", "target", (F.col("weight") / F.col("total")).alias("share"))
+    return nearest.select("source", F.col("target").alias("node"), (F.col("weight") / F.col("total")).alias("share"))
 
 
 def _popular_songs(members: DataFrame, k: int, song_count: int) -> DataFrame:
@@ -110,6 +113,4 @@ def _popular_songs(members: DataFrame, k: int, song_count: int) -> DataFrame:
     last = F.least(F.col("songs_heard") + k, F.lit(song_count))
     pieces = members.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, last))
-    return pieces.repartition("user_id", "first").select(
-        "user_id", F.explode(ranks).alias("node"), F.lit(0.0).alias("weight")
-    )
+    return pieces.repartition("user_id", "first").select("user_id", F.explode(ranks).alias("node"))

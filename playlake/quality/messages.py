@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.events import present
-from playlake.functions.time import minutes
+from playlake.functions.time import hours
 from playlake.operators.joins import stack
 from playlake.operators.ordered import with_previous
 from playlake.sources.payloads import declared_fields, decode, faults, json_object
@@ -81,7 +81,7 @@ def late_arrivals(topics: Topics, landing_ms: int = 120_000, load_hour: int = 1)
         "topic",
     )
     delay = F.unix_millis("broker_ts") - F.unix_millis("ts")
-    load_time = F.date_trunc("day", "ts") + minutes(60 * (24 + load_hour))
+    load_time = F.date_trunc("day", "ts") + hours(24 + load_hour)
     return (
         events.where(present("ts"))
         .groupBy("topic", F.to_date("ts").alias("event_date"))

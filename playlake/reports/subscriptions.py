@@ -14,7 +14,7 @@ from playlake.functions.events import (
     is_play,
     present,
 )
-from playlake.functions.time import HOURS_PER_WEEK, SECONDS_PER_HOUR, epoch_hour, minutes, seconds_between, week_start
+from playlake.functions.time import HOURS_PER_WEEK, SECONDS_PER_HOUR, epoch_hour, hours, seconds_between, week_start
 from playlake.operators.joins import salted_join, skew_join, union_all
 from playlake.operators.ordered import with_previous, with_running
 
@@ -64,13 +64,13 @@ def upgrade_funnel(page_views: DataFrame) -> DataFrame:
         after = skew_join(attempts, reached, ["user_id"], where=F.col("ts") > F.col("reached_at"))
         reached = stages[step] = after.groupBy("user_id", "entered_at").agg(F.min("ts").alias("reached_at"))
 
-    hours = seconds_between("entered_at", "reached_at") / SECONDS_PER_HOUR
+    elapsed = seconds_between("entered_at", "reached_at") / SECONDS_PER_HOUR
     return (
         union_all(members.withColumn("step", F.lit(step)) for step, members in stages.items())
         .groupBy(week_start("entered_at").alias("entry_week"))
         .agg(
             *[F.count_if(F.col("step") == step).alias(step) for step in stages],
-            F.avg(F.when(F.col("step") == "submitted", hours)).alias("mean_hours_to_submit"),
+            F.avg(F.when(F.col("step") == "submitted", elapsed)).alias("mean_hours_to_submit"),
         )
     )
 
@@ -95,7 +95,7 @@ def upgrade_last_song(page_views: DataFrame, listens: DataFrame) -> DataFrame:
         F.lit(play).alias("mark"), F.count("*").alias("plays"), F.min(F.struct("ts", *SONG)).alias("play")
     )
     upgrade_ts = F.col("upgrade_ts")
-    ends = F.create_map(F.lit(week_opens), upgrade_ts - minutes(60 * HOURS_PER_WEEK), F.lit(week_closes), upgrade_ts)
+    ends = F.create_map(F.lit(week_opens), upgrade_ts - hours(HOURS_PER_WEEK), F.lit(week_closes), upgrade_ts)
     timeline = plays.unionByName(upgrades.select("*", F.explode(ends).alias("mark", "ts")), allowMissingColumns=True)
     readings = with_running(
         timeline,
@@ -106,7 +106,7 @@ def upgrade_last_song(page_views: DataFrame, listens: DataFrame) -> DataFrame:
         maxima={"last_play": F.col("play")},
     )
 
-    last = F.max(F.when(F.col("last_play.ts") >= upgrade_ts - minutes(60 * 24), F.col("last_play")))
+    last = F.max(F.when(F.col("last_play.ts") >= upgrade_ts - hours(24), F.col("last_play")))
     return (
         readings.where(present("upgrade_ts"))
         .groupBy("user_id", "upgrade_ts")

@@ -1,21 +1,23 @@
-"""The lake: one folder of typed events per topic, partitioned by year, month and day."""
+"""The lake: one folder of typed events per topic, partitioned by date."""
 
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.functions.time import time_parts
 from playlake.schemas import EVENT_SCHEMAS, LAKE_SCHEMAS
 from playlake.session import run_together
+from playlake.sources.table import EVENT_DATE, Stamp, Table, with_event_date
 
 DATE_PARTS = ("year", "month", "day")
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Where and how events are stored. Events without a time go to the partition whose parts are null."""
+    """Plain files, partitioned by year, month and day. Events without a time have null for all three."""
 
     spark: SparkSession
     path: str
@@ -29,22 +31,52 @@ class Lake:
         return f"{self.path}/checkpoints/{topic}"
 
     def read(self, topic: str) -> DataFrame:
-        """All of a topic. If a stream writes the folder, Spark reads only the batches it has committed."""
-        schema = LAKE_SCHEMAS[topic]
-        return self.spark.read.format(self.file_format).schema(schema).load(self.folder(topic)).select(*schema.names)
+        """All of a topic. If a stream writes the folder, only the batches it has committed."""
+        return self.read_dated(topic).drop(EVENT_DATE)
 
     def read_day(self, topic: str, day: date) -> DataFrame:
         """One UTC day of a topic; the files of other days are not opened."""
-        return self.read(topic).where(
-            (F.col("year") == day.year) & (F.col("month") == day.month) & (F.col("day") == day.day)
-        )
+        return self.read_dated(topic).where(F.col(EVENT_DATE) == day).drop(EVENT_DATE)
+
+    def read_dated(self, topic: str) -> DataFrame:
+        """All of a topic with `event_date`; a filter on that column prunes partitions."""
+        schema = LAKE_SCHEMAS[topic]
+        events = self.spark.read.format(self.file_format).schema(schema).load(self.folder(topic))
+        return events.select(*schema.names, F.make_date(*DATE_PARTS).alias(EVENT_DATE))
+
+    def stream_writer(self, topic: str, events: DataFrame) -> DataStreamWriter:
+        """The sink that appends a stream of lake rows to a topic, each batch exactly once."""
+        writer = events.writeStream.format(self.file_format).partitionBy(*self.partition_by)
+        return writer.option("path", self.folder(topic))
 
     def backfill(self, events_by_topic: dict[str, DataFrame]) -> None:
-        """Start the lake from events that are decoded already. Fails if a topic's folder exists."""
+        """Start the lake from events that are decoded already."""
 
         def write(topic: str) -> None:
-            events = events_by_topic[topic].select(*EVENT_SCHEMAS[topic].names).withColumns(time_parts("ts"))
-            writer = events.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-            writer.format(self.file_format).save(self.folder(topic))
+            self._write(topic, events_by_topic[topic].select(*EVENT_SCHEMAS[topic].names).withColumns(time_parts("ts")))
 
         run_together(self.spark, write, events_by_topic)
+
+    def _write(self, topic: str, events: DataFrame) -> None:
+        writer = events.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        writer.format(self.file_format).save(self.folder(topic))
+
+
+class TableLake(Lake):
+    """A lake of Parquet `Table`s, partitioned by `event_date`.
+
+    Spark's file sink lists its files in a log of its own, so nothing else may add to or rewrite its folder. A
+    lake of tables can be backfilled and compacted as well as streamed into, but only this library can read it.
+    """
+
+    def table(self, topic: str) -> Table:
+        return Table(self.spark, self.folder(topic), EVENT_DATE)
+
+    def read_dated(self, topic: str) -> DataFrame:
+        return self.table(topic).read()
+
+    def stream_writer(self, topic: str, events: DataFrame) -> DataStreamWriter:
+        return events.writeStream.foreachBatch(lambda batch, number: self._write(topic, batch, Stamp("stream", number)))
+
+    def _write(self, topic: str, events: DataFrame, stamp: Stamp | None = None) -> None:
+        self.table(topic).append(with_event_date(events), stamp=stamp)

@@ -10,6 +10,7 @@ it is about to replace.
     fact_streams/write=w_9a.../event_date=2024-11-30/part-....parquet
 
 Appends can run beside each other and beside a compaction. Of two jobs that replace the same rows, one fails.
+This relies on a rename that never overwrites, as in HDFS; elsewhere, let only one job at a time write a table.
 """
 
 import hashlib

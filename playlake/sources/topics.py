@@ -17,6 +17,9 @@ from playlake.session import configure
 # The first offset to read, by topic and partition.
 Offsets = dict[str, dict[int, int]]
 
+# A long backlog is taken in batches of this many files, so that a failure does not lose all progress.
+MAX_FILES_PER_BATCH = 1000
+
 
 class TopicSource(Protocol):
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
@@ -57,7 +60,7 @@ class ArchivedTopics:
 
     path: str
     starting_offsets: Offsets = field(default_factory=dict)
-    max_files_per_batch: int | None = None
+    max_files_per_batch: int = MAX_FILES_PER_BATCH
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
         messages = stream_table(spark, self.path, MESSAGE_TABLES[topic], MESSAGE_SCHEMA, self.max_files_per_batch)
@@ -79,11 +82,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, schema: StructType, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet table `<name>.parquet` in `folder` as a stream."""
-    reader = configure(spark).readStream.schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = configure(spark).readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
     # The file source takes a directory or a pattern. This pattern fits a table of one file or of many.
     return reader.parquet(f"{folder}/{{{name}.parquet}}").select(*schema.names)

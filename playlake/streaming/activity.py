@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.events import SONG, is_error, is_play, present
+from playlake.functions.time import epoch_hour, hours
 from playlake.operators.ranking import top_per_group
 from playlake.sources.table import EVENT_DATE, with_event_date
 from playlake.streaming.live_table import DerivedTable
@@ -37,28 +38,40 @@ class HourlyActivity(DerivedTable):
 
 
 class TrendingSongs(DerivedTable):
-    """The most played songs of every 24 hours, starting every six."""
+    """The most played songs of every 24 hours, starting every six.
+
+    The evidence has one row per day and song, with a count for each of the four windows that start that day.
+    A listen thus goes into two rows at most, and not into four.
+    """
 
     partition_by = None
-    revised_by = ("window_start",)
+    revised_by = (EVENT_DATE,)
+
+    # The count columns, named after the hour at which their window starts.
+    _WINDOWS = ("00", "06", "12", "18")
 
     def __init__(self, spark: SparkSession, path: str, chart_size: int = 10):
         super().__init__(spark, path)
         self.chart_size = chart_size
 
     def select(self, listens: DataFrame) -> DataFrame:
-        windowed = listens.where(present("ts", *SONG)).select(F.window("ts", "24 hours", "6 hours"), *SONG)
-        rows = windowed.select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            *SONG,
-            F.lit(1).cast("bigint").alias("plays"),
+        first_day = F.to_date(F.col("ts") - hours(int(self._WINDOWS[-1])))
+        dated = listens.where(present("ts", *SONG)).withColumn(
+            EVENT_DATE, F.explode(F.array_distinct(F.array(first_day, F.to_date("ts"))))
         )
-        return with_event_date(rows, "window_start")
+        elapsed = epoch_hour("ts") - 24 * F.unix_date(EVENT_DATE)
+        counts = [elapsed.between(int(start), int(start) + 23).cast("bigint").alias(start) for start in self._WINDOWS]
+        return dated.select(EVENT_DATE, *SONG, *counts)
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(EVENT_DATE, "window_start", "window_end", *SONG).agg(F.sum("plays").alias("plays"))
+        return rows.groupBy(EVENT_DATE, *SONG).agg(*[F.sum(start).alias(start) for start in self._WINDOWS])
 
     def derive(self, evidence: DataFrame) -> DataFrame:
-        charts = top_per_group(self.combine(evidence), ["window_start"], [F.desc("plays"), *SONG], self.chart_size)
-        return charts.select("window_start", "window_end", "position", *SONG, "plays")
+        counts = self.combine(evidence).unpivot([EVENT_DATE, *SONG], list(self._WINDOWS), "start_hour", "plays")
+        played = counts.where(F.col("plays") > 0)
+        return top_per_group(played, [EVENT_DATE, "start_hour"], [F.desc("plays"), *SONG], self.chart_size)
+
+    def read(self) -> DataFrame:
+        start = F.col(EVENT_DATE).cast("timestamp") + hours(F.col("start_hour").cast("int"))
+        window = [start.alias("window_start"), (start + hours(24)).alias("window_end")]
+        return super().read().select(*window, "position", *SONG, "plays")

@@ -1,7 +1,7 @@
 """Landing the topics in the lake, each message exactly once.
 
 The streams are stateless and do not shuffle. A late event is never dropped: it joins the partition of its own
-time. The checkpoint and the file sink's commit log make a restart neither lose nor repeat a batch.
+time. The checkpoint and the sink's commit log make a restart neither lose nor repeat a batch.
 """
 
 from collections.abc import Iterable
@@ -24,8 +24,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start appending one topic's decoded events to its folder."""
     events = decode_for_lake(source.subscribe(lake.spark, topic), topic)
-    writer = events.writeStream.format(lake.file_format).option("path", lake.folder(topic))
-    return start(writer.partitionBy(*lake.partition_by), lake.checkpoint(topic), interval)
+    return start(lake.stream_writer(topic, events), lake.checkpoint(topic), interval)
 
 
 def ingest_topics(

@@ -77,7 +77,7 @@ def broker_subscription(spark: SparkSession, data_dir: str, starting_offsets: Of
     if servers:
         source = KafkaTopics(servers, offsets, max_messages_per_batch=10_000_000)
     else:
-        source = ArchivedTopics(data_dir, offsets, max_files_per_batch=1000)
+        source = ArchivedTopics(data_dir, offsets)
     progress = SubscriptionProgress(spark, new_folder(spark, "subscription"))
     return progress.catch_up(progress.subscribe(source))
 

@@ -1,11 +1,11 @@
 """Every job with one exact answer is compared with the plain SQL statement of that answer."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from playlake.jobs import JOBS
-from tests.builders import on
 from tests.compare import assert_matches_sql
 
 STATED_PACKAGES = ("streaming", "staging", "plans", "reports", "quality", "discovery")
@@ -17,17 +17,31 @@ STATEMENTS = {
     if name.endswith("_SQL")
 }
 
+# Jobs without a statement are tested elsewhere; here they only have to cope with empty tables.
+CASES = [
+    *[(name, tables) for name in JOBS if name in STATEMENTS for tables in ("awkward", "small")],
+    *[(name, "empty") for name in JOBS],
+]
 
-@on("awkward", "small")
-@pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
-def test_job_matches_its_sql(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
 
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, name, empty_dir):
-    result = JOBS[name](spark, empty_dir)
+def check(spark, name: str, data_dir: str) -> None:
+    result = JOBS[name](spark, data_dir)
     if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], empty_dir)
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
     else:
         assert result.collect() == []
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, under way side by side: on tables this small, one job leaves most cores idle."""
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    folders = {tables: request.getfixturevalue(f"{tables}_dir") for _, tables in selected}
+    pool = ThreadPoolExecutor(6)
+    yield {(name, tables): pool.submit(check, spark, name, folders[tables]) for name, tables in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_gives_the_stated_result(checks, case):
+    checks[case].result()

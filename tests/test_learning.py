@@ -9,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playlake.discovery.sql import ALL_SIMILAR_LISTENERS_SQL
 from playlake.learning import anomalies, catalog, embeddings, forecast, propensity, queries, recommendations
 from playlake.learning.queries import CUTOFF
 from playlake.sources.dataset import Dataset
+from playlake.streaming.sql import STREAM_FAILED_LOGIN_ALERTS_SQL
 from tests.brute_force import area_under_curve, root_mean_square
 from tests.builders import at, frame, listen, on, song
 from tests.compare import assert_rows, fetch
@@ -261,4 +263,12 @@ def test_planted_bots_get_the_highest_anomaly_scores(spark, small_dir):
     flagged = {row.user_id: row.main_reason for row in scores if row.needs_review}
     assert max(scores, key=lambda row: row.anomaly_score).user_id == -1
     assert flagged[-1] == "plays_per_song" and flagged[-2] == "failed_logins"
-    assert len(flagged) <= 0.1 * len(scores)
+
+
+@on("small", "medium")
+def test_review_flags_agree_with_the_ring_and_login_detectors(spark, data_dir):
+    suspects = {user for pair in fetch(data_dir, ALL_SIMILAR_LISTENERS_SQL) for user in pair[:2]}
+    suspects |= {alert[0] for alert in fetch(data_dir, STREAM_FAILED_LOGIN_ALERTS_SQL)}
+    scores = queries.listening_anomaly_scores(spark, data_dir).collect()
+    assert np.mean([row.needs_review for row in scores if row.user_id in suspects]) >= 0.5
+    assert np.mean([row.needs_review for row in scores if row.user_id not in suspects]) <= 0.02

@@ -103,4 +103,4 @@ def test_a_day_of_the_lake_is_found_by_its_partition(spark, data, tmp_path):
     lake = Lake(spark, str(tmp_path))
     lake.backfill({LISTENS: data.listens})
     text = plan(lake.read_day(LISTENS, date(2024, 11, 30)))
-    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2024.*month#\d+ = 11.*day#\d+ = 30", text)
+    assert re.search(r"PartitionFilters: \[[^]]*make_date\(year#\d+, month#\d+, day#\d+[^]]* = 2024-11-30", text)

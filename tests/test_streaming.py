@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from playlake.schemas import LISTENS, LOGINS, PAGE_VIEWS
 from playlake.sources.dataset import Dataset
-from playlake.sources.lake import Lake
+from playlake.sources.lake import Lake, TableLake
 from playlake.sources.topics import ArchivedTopics, stream_table
+from playlake.staging.compaction import compact, file_report
 from playlake.streaming import live_table, queries, sql
 from playlake.streaming.activity import HourlyActivity, TrendingSongs
 from playlake.streaming.ingest import ingest_topics
@@ -113,6 +114,17 @@ def test_the_lake_shows_each_message_once_and_only_committed_files(spark, awkwar
     assert_matches_sql(lake.read(LISTENS), sql.INGEST_LISTEN_STREAM_SQL, awkward_dir)
 
 
+def test_a_lake_of_tables_can_be_compacted_between_batches(spark, awkward_dir, tmp_path):
+    lake = TableLake(spark, str(tmp_path / "lake"))
+    for part in range(3):
+        deliver(awkward_dir, "listen_topic", tmp_path / "inbox", part)
+        ingest_topics(ArchivedTopics(str(tmp_path / "inbox")), lake, [LISTENS], CATCH_UP)
+        compact(lake.table(LISTENS))
+        forget_commit(Path(lake.checkpoint(LISTENS)), part)
+    assert {row.files for row in file_report(lake.table(LISTENS)).collect()} == {1}
+    assert_matches_sql(lake.read(LISTENS), sql.INGEST_LISTEN_STREAM_SQL, awkward_dir)
+
+
 def test_enrichment_resumes_from_its_checkpoint(spark, awkward_dir, tmp_path):
     data, source = Dataset(spark, awkward_dir), ArchivedTopics(str(tmp_path / "inbox"))
     for part in range(2):
