@@ -14,37 +14,65 @@ from playlake.jobs import JOBS
 from playlake.operators.joins import stack
 from playlake.plans.dimensions import DEFAULT_CALENDAR, Calendar
 from playlake.plans.warehouse import refresh_warehouse
-from playlake.schemas import SONGS, STATE_CODES, TOPICS
+from playlake.schemas import LISTENS, LOGINS, PAGE_VIEWS, SONGS, STATE_CODES, TOPICS
 from playlake.session import start_session
 from playlake.sources.csv_lines import read_lines
 from playlake.sources.lake import Lake, TableLake
+from playlake.sources.payloads import decode
 from playlake.sources.table import Table
-from playlake.sources.topics import MAX_FILES_PER_BATCH, ArchivedTopics, KafkaTopics
+from playlake.sources.topics import MAX_FILES_PER_BATCH, ArchivedTopics, KafkaTopics, TopicSource
 from playlake.staging.compaction import TARGET_FILE_BYTES, compact
 from playlake.staging.database import Database, append_day
 from playlake.staging.erasure import erase_closed_accounts
 from playlake.staging.inspection import preview
 from playlake.staging.lookups import load_song_catalog, load_state_codes, upsert_song_catalog
 from playlake.staging.tables import Staging, load_previous_day, reload_stale_days
+from playlake.streaming.activity import HourlyActivity, TrendingSongs
 from playlake.streaming.ingest import ingest_topics
-from playlake.streaming.runner import CATCH_UP, DEFAULT_INTERVAL
+from playlake.streaming.listens import DistinctListens
+from playlake.streaming.logins import FailedLoginAlerts, LoginToListen
+from playlake.streaming.members import CurrentUsers, Sittings
+from playlake.streaming.runner import CATCH_UP, DEFAULT_INTERVAL, supervise
 
 PASSWORD_VARIABLE = "PLAYLAKE_DATABASE_PASSWORD"
 
 _SHOWN_ROWS = 100
 
+# Each live table, the topics that it takes as raw messages, and those that it takes as decoded events.
+_LIVE_TABLES = {
+    "distinct-listens": (DistinctListens, [LISTENS], []),
+    "current-users": (CurrentUsers, [PAGE_VIEWS], []),
+    "hourly-activity": (HourlyActivity, [], [PAGE_VIEWS]),
+    "trending-songs": (TrendingSongs, [], [LISTENS]),
+    "sittings": (Sittings, [], [LISTENS]),
+    "login-to-listen": (LoginToListen, [], [LOGINS, LISTENS]),
+    "failed-logins": (FailedLoginAlerts, [], [LOGINS]),
+}
+
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return TableLake(spark, args.lake) if args.format == "table" else Lake(spark, args.lake, args.format)
 
 
+def _source(args: Namespace) -> TopicSource:
+    if args.kafka:
+        return KafkaTopics(args.kafka, args.offsets, args.batch_limit)
+    return ArchivedTopics(args.archive, args.offsets, args.batch_limit or MAX_FILES_PER_BATCH)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Land the topics in the lake."""
-    if args.kafka:
-        source = KafkaTopics(args.kafka, args.offsets, args.batch_limit)
-    else:
-        source = ArchivedTopics(args.archive, args.offsets, args.batch_limit or MAX_FILES_PER_BATCH)
-    ingest_topics(source, _lake(spark, args), args.topics, CATCH_UP if args.once else args.interval)
+    ingest_topics(_source(args), _lake(spark, args), args.topics, args.interval)
+
+
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live table current from the topics."""
+    job_class, raw_topics, decoded_topics = _LIVE_TABLES[args.name]
+    job, source = job_class(spark, args.output), _source(args)
+    streams = [source.subscribe(spark, topic) for topic in raw_topics]
+    streams += [decode(source.subscribe(spark, topic), topic) for topic in decoded_topics]
+    supervise([job.start(*streams, interval=args.interval)])
+    job.read().show(_SHOWN_ROWS, truncate=False)
 
 
 def _inspect(spark: SparkSession, args: Namespace) -> None:
@@ -117,6 +145,18 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
+def _with_stream_options(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    source = options.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", metavar="SERVERS")
+    source.add_argument("--archive", metavar="PATH")
+    options.add_argument("--offsets", type=json.loads, default={}, help='as JSON: {"topic": {"partition": offset}}')
+    options.add_argument("--batch-limit", type=int, help="most messages (Kafka) or files (archive) in a batch")
+    pace = options.add_mutually_exclusive_group()
+    pace.add_argument("--interval", default=DEFAULT_INTERVAL)
+    pace.add_argument("--once", dest="interval", action="store_const", const=CATCH_UP, help="stop when caught up")
+    return options
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("playlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -130,16 +170,10 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--format", default="parquet", help="a file format, or 'table' for a compactable lake")
         return options
 
-    options = command("ingest", _ingest, "lake")
-    source = options.add_mutually_exclusive_group(required=True)
-    source.add_argument("--kafka", metavar="SERVERS")
-    source.add_argument("--archive", metavar="PATH")
+    options = _with_stream_options(command("ingest", _ingest, "lake"))
     options.add_argument("--topics", nargs="+", choices=TOPICS, default=TOPICS)
-    options.add_argument("--offsets", type=json.loads, default={}, help='as JSON: {"topic": {"partition": offset}}')
-    options.add_argument("--batch-limit", type=int, help="most messages (Kafka) or files (archive) in a batch")
-    options.add_argument("--interval", default=DEFAULT_INTERVAL)
-    options.add_argument("--once", action="store_true", help="stop when caught up")
 
+    _with_stream_options(command("live", _live, "output")).add_argument("name", choices=_LIVE_TABLES)
     command("inspect", _inspect, "lake")
 
     options = command("load-day", _load_day, "lake", "staging")

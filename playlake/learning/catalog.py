@@ -33,17 +33,7 @@ def cluster_by_sound(songs: DataFrame, clusters: int = 8, seed: int = 1) -> Data
         *[finite(name, above=0).alias(name) for name in ("tempo", "duration")],
         *[finite(name).alias(name) for name in ("loudness", "key_confidence")],
     ).where(present("song_id", *_SOUND))
-    features, moments = materialize_measured(
-        usable.groupBy("song_id").agg(*[F.max(name).alias(name) for name in _SOUND]),
-        **{f"mean_{name}": F.avg(name) for name in _SOUND},
-        **{f"spread_{name}": F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in _SOUND},
-    )
-
-    def standardised(name: str) -> Column:
-        spread = moments[f"spread_{name}"]
-        return (F.col(name) - moments[f"mean_{name}"]) / spread if spread else F.lit(0.0)
-
-    points = features.withColumns({name: standardised(name) for name in _SOUND})
+    points = _standardised(usable.groupBy("song_id").agg(*[F.max(name).alias(name) for name in _SOUND]))
     centres = sorted(map(list, points.select(*_SOUND).distinct().limit(clusters + 1).collect()))
     if not centres:
         return points.select("song_id", F.lit(0).alias("cluster_no"), F.lit(0.0).alias("distance"))
@@ -55,6 +45,15 @@ def cluster_by_sound(songs: DataFrame, clusters: int = 8, seed: int = 1) -> Data
     return _settle(points, [centre.tolist() for centre in model.clusterCenters()], clusters)
 
 
+def _standardised(features: DataFrame) -> DataFrame:
+    """Features with mean 0 and deviation 1; a constant one is 0. Scaling first keeps the squares from overflowing."""
+    features, peaks = materialize_measured(features, **{name: F.max(F.abs(name)) for name in _SOUND})
+    scaled = features.withColumns({name: F.col(name) / (peaks[name] or 1.0) for name in _SOUND})
+    moments = scaled.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in _SOUND]).first()
+    scores = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(_SOUND, moments)]
+    return scaled.withColumns(dict(zip(_SOUND, scores)))
+
+
 def _settle(points: DataFrame, centres: list[list[float]], clusters: int) -> DataFrame:
     """Assign the songs to centres, iterating on until no cluster is empty and hardly a song would change sides.
 

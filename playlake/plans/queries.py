@@ -117,11 +117,6 @@ def topics_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_figures(one_play_per_row(warehouse.read(WIDE_STREAMS)))
 
 
-def stored_dimensions(data: Dataset) -> Dimensions:
-    """The five dimensions of a dataset, stored in a fresh warehouse for jobs that read them more than once."""
-    return _store(data.spark, build_dimensions(data.listens, data.songs, data.state_codes)).dimensions()
-
-
 def _store(spark: SparkSession, dimensions: Dimensions) -> Warehouse:
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
     warehouse.store_dimensions(dimensions)

@@ -11,6 +11,7 @@ from playlake.plans.wide import FACT_STREAMS, WIDE_STREAMS, tally_wide_rows, wid
 from playlake.session import configure, run_together
 from playlake.sources.dataset import Dataset
 from playlake.sources.table import EVENT_DATE, Table, sql_text, with_event_date
+from playlake.workspace import materialize
 
 TABLES = (*LINKS, FACT_STREAMS)
 
@@ -113,3 +114,9 @@ def refresh_warehouse(
     warehouse.store_fact(listens)
     warehouse.publish()
     return warehouse
+
+
+def stored_dimensions(data: Dataset) -> Dimensions:
+    """The five dimensions of a dataset as intermediate results, for jobs that read them more than once."""
+    dimensions = build_dimensions(data.listens, data.songs, data.state_codes)
+    return dict(zip(dimensions, run_together(data.spark, materialize, dimensions.values())))

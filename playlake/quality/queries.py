@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.operators.joins import stack
 from playlake.plans.dimensions import build_dim_datetime, build_dimensions
-from playlake.plans.queries import stored_dimensions
+from playlake.plans.warehouse import stored_dimensions
 from playlake.quality import catalog, events, messages, star
 from playlake.sources.dataset import Dataset
 from playlake.workspace import new_folder

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.plans.queries import stored_dimensions
+from playlake.plans.warehouse import stored_dimensions
 from playlake.plans.wide import count_plays
 from playlake.reports import audience, charts, dashboard, playback, sketches, subscriptions, visits
 from playlake.sources.dataset import Dataset

@@ -47,31 +47,33 @@ class TrendingSongs(DerivedTable):
     partition_by = None
     revised_by = (EVENT_DATE,)
 
-    # The count columns, named after the hour at which their window starts.
-    _WINDOWS = ("00", "06", "12", "18")
+    _START_HOURS = {"plays_from_00": 0, "plays_from_06": 6, "plays_from_12": 12, "plays_from_18": 18}
 
     def __init__(self, spark: SparkSession, path: str, chart_size: int = 10):
         super().__init__(spark, path)
         self.chart_size = chart_size
 
     def select(self, listens: DataFrame) -> DataFrame:
-        first_day = F.to_date(F.col("ts") - hours(int(self._WINDOWS[-1])))
+        first_day = F.to_date(F.col("ts") - hours(max(self._START_HOURS.values())))
         dated = listens.where(present("ts", *SONG)).withColumn(
             EVENT_DATE, F.explode(F.array_distinct(F.array(first_day, F.to_date("ts"))))
         )
         elapsed = epoch_hour("ts") - 24 * F.unix_date(EVENT_DATE)
-        counts = [elapsed.between(int(start), int(start) + 23).cast("bigint").alias(start) for start in self._WINDOWS]
-        return dated.select(EVENT_DATE, *SONG, *counts)
+        counts = {name: elapsed.between(start, start + 23) for name, start in self._START_HOURS.items()}
+        return dated.select(EVENT_DATE, *SONG, *[inside.cast("bigint").alias(name) for name, inside in counts.items()])
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(EVENT_DATE, *SONG).agg(*[F.sum(start).alias(start) for start in self._WINDOWS])
+        return rows.groupBy(EVENT_DATE, *SONG).agg(*[F.sum(name).alias(name) for name in self._START_HOURS])
 
     def derive(self, evidence: DataFrame) -> DataFrame:
-        counts = self.combine(evidence).unpivot([EVENT_DATE, *SONG], list(self._WINDOWS), "start_hour", "plays")
-        played = counts.where(F.col("plays") > 0)
-        return top_per_group(played, [EVENT_DATE, "start_hour"], [F.desc("plays"), *SONG], self.chart_size)
+        midnight = F.col(EVENT_DATE).cast("timestamp")
+        windows = [
+            F.struct((midnight + hours(start)).alias("window_start"), F.col(name).alias("plays"))
+            for name, start in self._START_HOURS.items()
+        ]
+        counts = self.combine(evidence).select(EVENT_DATE, *SONG, F.inline(F.array(*windows))).where(F.col("plays") > 0)
+        return top_per_group(counts, ["window_start"], [F.desc("plays"), *SONG], self.chart_size)
 
     def read(self) -> DataFrame:
-        start = F.col(EVENT_DATE).cast("timestamp") + hours(F.col("start_hour").cast("int"))
-        window = [start.alias("window_start"), (start + hours(24)).alias("window_end")]
-        return super().read().select(*window, "position", *SONG, "plays")
+        window_end = (F.col("window_start") + hours(24)).alias("window_end")
+        return super().read().select("window_start", window_end, "position", *SONG, "plays")

@@ -1,7 +1,7 @@
 """A day in the life of the service, through the command line."""
 
 from playlake.cli import main
-from playlake.schemas import MESSAGE_TABLES
+from playlake.schemas import LISTENS, LOGINS, MESSAGE_TABLES
 from playlake.sources.table import Table
 from playlake.workspace import unique_name
 from tests.builders import listen, messages, payload, write_tables
@@ -38,3 +38,10 @@ def test_from_archive_and_csv_files_to_the_dashboard(spark, tmp_path, capsys):
     playlake(f"erase --staging ~/staging --ledger ~/ledger --schema {staging}")
     playlake("run most_played_songs --tables ~/staging --output ~/top")
     assert_rows(Table(spark, str(tmp_path / "top")).read(), [(1, "Ann", "One", 2)])
+
+
+def test_a_live_table_from_raw_topics(spark, tmp_path, capsys):
+    login, play = payload(LOGINS, listen("11-30 09:00", success=True)), payload(LISTENS, listen("11-30 09:07"))
+    archive = write_tables(tmp_path / "archive", auth_topic=messages([login]), listen_topic=messages([play]))
+    main(["live", "login-to-listen", "--archive", archive, "--output", str(tmp_path / "live"), "--once"])
+    assert "|2024-11-30 09:00:00|2024-11-30 09:07:00|1 " in capsys.readouterr().out

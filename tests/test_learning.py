@@ -200,9 +200,10 @@ def test_sound_clusters_are_stable_and_tighter_than_tempo_bands(spark, data_dir)
     assert np.sum(own**2) <= sum(np.sum((band - band.mean(axis=0)) ** 2) for band in bands) + 1e-9
 
 
-def test_songs_with_few_distinct_sounds_get_one_cluster_per_sound(spark):
+@pytest.mark.parametrize("step", [1.0, 1e300])
+def test_songs_with_few_distinct_sounds_get_one_cluster_per_sound(spark, step):
     sound = {"loudness": -0.1, "duration": 200.0, "key_confidence": 0.1}
-    songs = [song(song_id=f"S{i}", tempo=100.0 + i % 3, **sound) for i in range(30)]
+    songs = [song(song_id=f"S{i}", tempo=100.0 + i % 3 * step, **sound) for i in range(30)]
     clusters = catalog.cluster_by_sound(frame(spark, "songs", songs))
     assert_rows(clusters, [(f"S{i}", i % 3, 0.0) for i in range(30)])
 

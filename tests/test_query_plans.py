@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from playlake.operators.joins import salted_join, skew_join
 from playlake.operators.ranking import top_per_group
 from playlake.plans.facts import build_fact
-from playlake.plans.queries import stored_dimensions
 from playlake.plans.user_history import build_dim_users
+from playlake.plans.warehouse import stored_dimensions
 from playlake.reports.audience import rolling_active_users
 from playlake.schemas import LISTENS
 from playlake.sources.dataset import Dataset
