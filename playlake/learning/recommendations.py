@@ -6,7 +6,7 @@ where scoring a factor model would pair every member with every song.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.discovery.flow import NEXT_SONG, numbered_steps, song_successions, undirected
@@ -58,7 +58,8 @@ def predict_next_songs(listens: DataFrame, cutoff: datetime, k: int = 5) -> Data
         ]
     )
     is_other_song = (F.col("artist") != F.col("next_artist")) | (F.col("song") != F.col("next_song"))
-    weights = evidence.where(is_other_song).groupBy(*SONG, *NEXT_SONG).agg(F.sum("count").alias("weight"))
+    weight = _steady(F.sum("count")).alias("weight")
+    weights = evidence.where(is_other_song).groupBy(*SONG, *NEXT_SONG).agg(weight)
     best = top_per_group(weights, SONG, [F.desc("weight"), *NEXT_SONG], k).join(starts, list(SONG))
     score = F.col("weight") / (F.col("steps") + _ARTIST_PRIOR + _POPULARITY_PRIOR)
     return best.select(*SONG, "position", *NEXT_SONG, score.alias("score"))
@@ -90,11 +91,12 @@ def recommend_songs(listens: DataFrame, cutoff: datetime, k: int = 10, neighbour
     popular = skew_join(_popular_songs(members, k, totals["songs"]), popularity, ["node"])
     known = library.select("user_id", "node", F.lit(True).alias("is_heard"))
 
+    score = _steady(F.zeroifnull(F.sum("reach")) + F.max("popularity"))
     unheard = (
         reached.unionByName(popular, allowMissingColumns=True)
         .unionByName(known, allowMissingColumns=True)
         .groupBy("user_id", "node")
-        .agg((F.zeroifnull(F.sum("reach")) + F.max("popularity")).alias("score"), F.count("is_heard").alias("heard"))
+        .agg(score.alias("score"), F.count("is_heard").alias("heard"))
         .where(F.col("heard") == 0)
     )
     chosen = top_per_group(unheard, ["user_id"], [F.desc("score"), "node"], k)
@@ -114,3 +116,8 @@ def _popular_songs(members: DataFrame, k: int, song_count: int) -> DataFrame:
     pieces = members.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, last))
     return pieces.repartition("user_id", "first").select("user_id", F.explode(ranks).alias("node"))
+
+
+def _steady(score: Column) -> Column:
+    """A score to twelve decimals, so that the order in which it was summed does not decide a tie."""
+    return F.rint(score * 1e12) / 1e12

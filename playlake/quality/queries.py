@@ -1,11 +1,15 @@
 """The audits, each run on a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.operators.joins import stack
 from playlake.plans.dimensions import build_dim_datetime, build_dimensions
+from playlake.plans.user_history import build_dim_users
 from playlake.plans.warehouse import stored_dimensions
 from playlake.quality import catalog, events, messages, star
+from playlake.quality.repair import repair
+from playlake.schemas import LISTENS
 from playlake.sources.dataset import Dataset
 from playlake.workspace import new_folder
 
@@ -15,6 +19,11 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.quarantine(Dataset(spark, data_dir).messages_by_topic, new_folder(spark, "quarantine"))
 
 
+def listen_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listens for which a lenient reading recovers a value, ready to be staged again."""
+    return repair(Dataset(spark, data_dir).messages(LISTENS), LISTENS).where(F.col("repaired") != "")
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that producers send, against the declared ones."""
     return messages.schema_drift(Dataset(spark, data_dir).messages_by_topic)
@@ -55,6 +64,12 @@ def listen_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.match_audit(data.listens, stored_dimensions(data))
 
 
+def level_attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many listens the user history credits to another level than they were played at."""
+    listens = Dataset(spark, data_dir).listens
+    return star.level_attribution(listens, build_dim_users(listens))
+
+
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listens in each hour of the calendar dimension, silent hours included."""
     return star.calendar_coverage(Dataset(spark, data_dir).listens, build_dim_datetime(spark))

@@ -1,9 +1,9 @@
 """The audits stated the plain way in DuckDB's SQL, with the time zone UTC."""
 
 from playlake.plans.sql import STAR_SQL
-from playlake.schemas import TOPICS
+from playlake.schemas import EVENT_SCHEMAS, LISTENS, TOPICS
 from playlake.sources.payloads import declared_fields
-from playlake.sources.sql import clean_name_sql, for_each_topic_sql, json_field_sql, objects_sql
+from playlake.sources.sql import DECODED_LISTENS_SQL, clean_name_sql, for_each_topic_sql, json_field_sql, objects_sql
 from playlake.staging.sql import long_text_sql
 
 
@@ -54,6 +54,40 @@ def _broken_rules(topic: str) -> str:
     """
 
 
+def _recovered(name: str, kind: str) -> str:
+    whole = rf"if(regexp_full_match(v, '\s*[+-]?\d+\s*'), TRY_CAST(v AS {kind}), NULL)"
+    value = {
+        "string": "v",
+        "double": "if(isfinite(TRY_CAST(v AS DOUBLE)), TRY_CAST(v AS DOUBLE), NULL)",
+        "timestamp": r"if(regexp_matches(v, '^\d{4}-\d\d-\d\d'), TRY_CAST(v AS TIMESTAMPTZ)::TIMESTAMP, NULL)",
+    }.get(kind, whole)
+    return f"if({name} IS NULL, min({value}) FILTER (lower(k) = '{name.replace('_', '')}'), NULL) AS fix_{name}"
+
+
+_LISTEN_FIELDS = {field.name: field.dataType.simpleString() for field in EVENT_SCHEMAS[LISTENS]}
+
+LISTEN_REPAIR_SQL = f"""
+WITH fields AS (
+    SELECT partition_no, offset_no, k, doc ->> ('/' || k) AS v
+    FROM (SELECT *, unnest(json_keys(doc)) AS k FROM ({objects_sql(LISTENS)}))
+),
+recovered AS (
+    SELECT e.*, {", ".join(_recovered(name, kind) for name, kind in _LISTEN_FIELDS.items())}
+    FROM ({DECODED_LISTENS_SQL}) e JOIN fields USING (partition_no, offset_no)
+    GROUP BY e.partition_no, e.offset_no, broker_ts, {", ".join(_LISTEN_FIELDS)}
+)
+SELECT broker_ts, partition_no, offset_no,
+       concat_ws(',', {", ".join(f"if(fix_{n} IS NULL, NULL, '{n}')" for n in sorted(_LISTEN_FIELDS))}) AS repaired,
+       {", ".join(f"coalesce(fix_{name}, {name}) AS {name}" for name in _LISTEN_FIELDS)}
+FROM (
+    SELECT * REPLACE (
+        if(abs(epoch_ms(ts) - floor(epoch(broker_ts))) <= 366 * 86400, epoch_ms(1000 * epoch_ms(ts)), fix_ts) AS fix_ts
+    )
+    FROM recovered
+)
+WHERE repaired <> ''
+"""
+
 PAYLOAD_QUARANTINE_SQL = " UNION ALL ".join(map(_faulty_messages, TOPICS))
 
 PAYLOAD_SCHEMA_DRIFT_SQL = " UNION ALL ".join(map(_fields_in_use, TOPICS))
@@ -128,6 +162,15 @@ FROM (
 ) audit
 """
 
+LEVEL_ATTRIBUTION_AUDIT_SQL = f"""
+{STAR_SQL}
+SELECT ts::DATE AS event_date, l.level, u.level AS credited_level, count(*) AS listens
+FROM listens l
+JOIN dim_users u ON u.user_id = l.user_id AND row_activation_date <= ts::DATE AND ts::DATE < row_expiration_date
+WHERE l.user_id <> 0
+GROUP BY ALL
+"""
+
 CALENDAR_COVERAGE_SQL = f"""
 {STAR_SQL}
 SELECT *, (SELECT count(*) FROM listens WHERE date_trunc('hour', ts) = date_hour) AS listens FROM dim_datetime

@@ -5,9 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.events import is_member
 from playlake.operators.joins import skew_join, stack
 from playlake.plans.dimensions import DIM_ARTISTS, DIM_DATETIME, DIM_LOCATION, DIM_SONGS, DIM_USERS, Dimensions
 from playlake.plans.facts import LINKS, hot_matches, match_values
+from playlake.plans.user_history import is_nonempty_version
 from playlake.plans.wide import fan_out
 from playlake.sources.table import EVENT_DATE
 
@@ -69,3 +71,16 @@ def calendar_coverage(listens: DataFrame, dim_datetime: DataFrame) -> DataFrame:
     """Every hour of the calendar with its `listens`. A zero amid busy hours points to an outage or a lost load."""
     hourly = match_values(listens).groupBy("date_hour").agg(F.count("*").alias("listens"))
     return dim_datetime.join(hourly, "date_hour", "left").select(*dim_datetime.columns, "listens").fillna(0)
+
+
+def level_attribution(listens: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """Per day, members' listens by their own `level` and the `credited_level` of a user version that they match.
+
+    Versions last whole days, so on the day of a change the dashboard credits every listen to the last level.
+    The rows whose two levels differ measure that error.
+    """
+    link = LINKS[DIM_USERS]
+    counts = match_values(listens).where(is_member()).groupBy("user_id", EVENT_DATE, "level").count()
+    versions = dim_users.where(is_nonempty_version()).select(*link.criteria, F.col("level").alias("credited_level"))
+    credited = link.join(counts, versions)
+    return credited.groupBy(EVENT_DATE, "level", "credited_level").agg(F.sum("count").alias("listens"))

@@ -25,6 +25,9 @@ MESSAGE_TABLES = {LISTENS: "listen_topic", PAGE_VIEWS: "page_view_topic", LOGINS
 # One request of one visit. The three topics report the same request under the same identity.
 EVENT_IDENTITY = ("ts", "user_id", "session_id", "item_in_session")
 
+# The order in which messages arrived.
+ARRIVAL = ("broker_ts", "partition_no", "offset_no")
+
 # A column has the same type wherever it occurs. Columns that are not listed hold text.
 _COLUMNS_BY_TYPE = {
     TimestampType(): "ts broker_ts",

@@ -28,10 +28,14 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES, partitions_per_
     Partitions are committed in groups, each after its row counts were found unchanged. A stop leaves every
     partition either old or new, and a rerun passes over those that are done.
     """
-    report = file_report(table).withColumn("value", table.partition_value()).collect()
-    fragmented = [entry for entry in report if entry.files > math.ceil(entry.bytes / target_bytes)]
-    for group in batched(sorted(fragmented, key=lambda entry: entry.value), partitions_per_commit):
-        _rewrite(table, group, target_bytes)
+    while True:
+        report = file_report(table).withColumn("value", table.partition_value()).collect()
+        fragmented = [entry for entry in report if entry.files > math.ceil(entry.bytes / target_bytes)]
+        for group in batched(sorted(fragmented, key=lambda entry: entry.value), partitions_per_commit):
+            _rewrite(table, group, target_bytes)
+        # Large files compress better, so a partition that was given several may turn out to need fewer.
+        if all(entry.bytes <= target_bytes for entry in fragmented):
+            return
 
 
 def _rewrite(table: Table, group: tuple[Row, ...], target_bytes: int) -> None:

@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from playlake.quality.repair import repair
 from playlake.schemas import LISTENS, LOGINS, MESSAGE_SCHEMA, SONG_SCHEMA, STATE_SCHEMA
 from playlake.sources.csv_lines import parse_lines, read_lines
 from playlake.sources.dataset import Dataset, MissingSource
@@ -63,6 +64,19 @@ def test_only_listens_accept_the_old_spelling_and_booleans_are_strict(spark):
     assert_rows(events.select("session_id", "success"), [(None, False), (None, None), (None, None)])
 
 
+def test_repair_recovers_what_is_unambiguous_and_nothing_else(spark):
+    noon = datetime(2024, 12, 27, 12)
+    cases = {
+        '{"ts":"2024-12-27T13:00:00+01:00","zip":"10001"}': ("ts,zip", noon, None, 10001, None),
+        '{"ts":1735300800,"UserID":7,"success":"true"}': ("success,ts,user_id", noon, 7, None, True),
+        '{"ts":3000,"userId":1,"UserID":7}': ("", datetime(1970, 1, 1, 0, 0, 3), 1, None, None),
+        '{"ts":"2024","userId":"","zip":1.5,"success":"y"}': ("", None, None, None, None),
+        '{"zip":"1"': ("", None, None, None, None),
+    }
+    events = repair(frame(spark, "auth_topic", messages(list(cases))), LOGINS)
+    assert_rows(events.select("repaired", "ts", "user_id", "zip", "success"), cases.values())
+
+
 def test_csv_lines_are_split_strictly(spark):
     good = {'a," b,""c"" "': ("a", ' b,"c" '), 'a\\,"b\\"': ("a\\", "b\\"), ',""': (None, None), "DC ,é": ("DC ", "é")}
     good['a,"' + '""' * 50_000 + '"'] = ("a", '"' * 50_000)
