@@ -32,7 +32,7 @@ def similar_sets(
 
     smaller, larger = F.least("first.size", "second.size"), F.greatest("first.size", "second.size")
     candidates = (
-        tiled_self_join(buckets, ["bucket"], "set")
+        tiled_self_join(materialize(_distinct_crowds(buckets)), ["bucket"], "set")
         .where(smaller / larger >= threshold)
         .select(*[F.col(side)[owner].alias(side) for side in ("first", "second")], (smaller + larger).alias("sizes"))
         .distinct()
@@ -59,3 +59,10 @@ def _band_buckets(members: DataFrame, owner: str, item: Sequence[str], bands: in
         .agg(F.xxhash64("band", *minima).alias("bucket"))
         .select("bucket", F.struct(owner, "size").alias("set"))
     )
+
+
+def _distinct_crowds(buckets: DataFrame) -> DataFrame:
+    """The shared buckets, each set of occupants once; copies of one set would otherwise meet in every band."""
+    rosters = buckets.groupBy("bucket").agg(F.count("*").alias("sets"), F.bit_xor(F.xxhash64("set")).alias("roster"))
+    chosen = rosters.where(F.col("sets") > 1).groupBy("sets", "roster").agg(F.min("bucket").alias("bucket"))
+    return skew_join(buckets, chosen, ["bucket"], "left_semi")

@@ -87,7 +87,7 @@ class Warehouse:
                 F.lit(name).alias("model"),
                 F.lit("view" if name == WIDE_STREAMS else "table").alias("kind"),
                 *[F.zeroifnull(F.sum(column)).alias(column) for column in counts],
-                F.count_distinct(tally.columns[0]).alias("distinct_keys"),
+                F.count_distinct(F.when(F.col("row_count") > 0, tally[0])).alias("distinct_keys"),
             )
             for name, tally in tallies.items()
         )

@@ -45,7 +45,7 @@ def tally_wide_rows(fact_tally: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Turn the `row_count` and `distinct_rows` of distinct fact rows into those of their rows in the view.
 
     An account that changes level a thousand times a day multiplies each of its listens hundreds of times in the
-    view. Here that costs one multiplication.
+    view. Here that costs one multiplication. Both counts become null for a fact row that the view drops.
     """
     for name, link in LINKS.items():
         variants = dimensions[name].groupBy(link.key, *SHOWN[name].values()).count()
@@ -54,7 +54,7 @@ def tally_wide_rows(fact_tally: DataFrame, dimensions: Dimensions) -> DataFrame:
             "row_count": F.col("row_count") * F.col("copies"),
             "distinct_rows": F.col("distinct_rows") * F.col("variants"),
         }
-        fact_tally = skew_join(fact_tally, factors, [link.key]).withColumns(scaled).drop("copies", "variants")
+        fact_tally = skew_join(fact_tally, factors, [link.key], "left").withColumns(scaled).drop("copies", "variants")
     return fact_tally
 
 

@@ -23,16 +23,18 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# By default Spark starts a task for every partition folder it lists, which costs more than the listing.
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was created elsewhere, and return it."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the required settings to a session, and some tuning where the session has none of its own."""
+    tuning = {
+        # Spark would start a task for every partition folder it lists, which costs more than the listing.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(spark.sparkContext.defaultParallelism, 8),
+        # A small result can still span many days, whose files one task would write one after another.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    }
+    unset = {name: value for name, value in tuning.items() if spark.conf.get(name, None) is None}
+    for name, value in (REQUIRED_SETTINGS | unset).items():
         spark.conf.set(name, value)
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, 8))
     return spark
 
 
