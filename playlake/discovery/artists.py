@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.events import SESSION, present
-from playlake.operators.baskets import frequent_pairs, frequent_sets
+from playlake.operators.baskets import closest_items, frequent_pairs, frequent_sets
 from playlake.operators.joins import skew_join
 from playlake.operators.louvain import louvain
-from playlake.operators.ranking import top_per_group
 from playlake.workspace import materialize
 
 
@@ -19,17 +18,8 @@ def session_artists(listens: DataFrame) -> DataFrame:
 
 def related_artists(listens: DataFrame, k: int = 10, min_sessions: int = 2) -> DataFrame:
     """Each artist's `k` closest partners, by the share of sessions with either that have both."""
-    members = session_artists(listens)
-    sessions = members.groupBy("item").count()
-    both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("artist", "related_artist")
-    pairs = frequent_pairs(members, SESSION, min_sessions).select(both_ways, F.col("baskets").alias("shared_sessions"))
-    for side in ("related_artist", "artist"):
-        pairs = skew_join(pairs, sessions.toDF(side, f"{side}_sessions"), [side])
-
-    either = F.col("artist_sessions") + F.col("related_artist_sessions") - F.col("shared_sessions")
-    scored = pairs.withColumn("similarity", F.col("shared_sessions") / either)
-    closest = top_per_group(scored, ["artist"], [F.desc("similarity"), "related_artist"], k)
-    return closest.select("artist", "position", "related_artist", "shared_sessions", "similarity")
+    closest = closest_items(session_artists(listens), SESSION, min_sessions, k)
+    return closest.toDF("artist", "position", "related_artist", "shared_sessions", "similarity")
 
 
 def frequent_artist_sets(listens: DataFrame, min_sessions: int = 10, max_size: int = 4) -> DataFrame:

@@ -7,7 +7,8 @@ the baskets set aside are then only asked about pairs that were found. A giant b
 candidate and not the square of its size.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from playlake.operators.ranking import top_per_group
 from playlake.workspace import materialize, materialize_measured
 
 SHORT_SIZE = 64
+GIANT_SIZE = 1024
 
 
 def frequent_pairs(
@@ -29,6 +31,38 @@ def frequent_pairs(
     return _frequent(_pair_occurrences(members, [], basket, min_baskets, short_size), [], min_baskets)
 
 
+def closest_items(
+    members: DataFrame,
+    basket: Sequence[str],
+    min_baskets: int,
+    k: int,
+    short_size: int = SHORT_SIZE,
+    giant_size: int = GIANT_SIZE,
+) -> DataFrame:
+    """For each `item`, the `k` best of its `frequent_pairs` by Jaccard `similarity`, as `partner` and `position`.
+
+    Ties go to the lesser partner. Several giant baskets can make nearly all pairs frequent, but among items that
+    lie in the same giants, the rarest are the most similar to anything. So of the pairs that share only giants,
+    just those with one of the k + 1 rarest are counted. No other could make a list.
+    """
+    frequencies = members.groupBy("item").count()
+
+    def leaders(in_giants: DataFrame) -> DataFrame:
+        kinds = in_giants.groupBy("item").agg(F.bit_xor(F.xxhash64(*basket)).alias("giants"))
+        return top_per_group(kinds.join(frequencies, "item"), ["giants"], ["count", "item"], k + 1).select("item")
+
+    occurrences = _pair_occurrences(members, [], basket, min_baskets, short_size, giant_size, leaders)
+    both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("item", "partner")
+    pairs = _frequent(occurrences, [], min_baskets).select(both_ways, "baskets")
+    for side in ("partner", "item"):
+        pairs = skew_join(pairs, frequencies.toDF(side, f"{side}_baskets"), [side])
+
+    either = F.col("item_baskets") + F.col("partner_baskets") - F.col("baskets")
+    scored = pairs.withColumn("similarity", F.col("baskets") / either)
+    closest = top_per_group(scored, ["item"], [F.desc("similarity"), "partner"], k)
+    return closest.select("item", "position", "partner", "baskets", "similarity")
+
+
 def frequent_sets(
     members: DataFrame, basket: Sequence[str], min_baskets: int, max_size: int, short_size: int = SHORT_SIZE
 ) -> DataFrame:
@@ -59,23 +93,38 @@ def _frequent(occurrences: DataFrame, prefix: Sequence[str], min_baskets: int) -
 
 
 def _pair_occurrences(
-    members: DataFrame, prefix: Sequence[str], basket: Sequence[str], min_baskets: int, short_size: int
+    members: DataFrame,
+    prefix: Sequence[str],
+    basket: Sequence[str],
+    min_baskets: int,
+    short_size: int,
+    giant_size: float = math.inf,
+    leaders: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """One row per basket and pair in it, complete for every pair that reaches `min_baskets` under its prefix."""
+    """One row per basket and pair in it, complete for every pair that reaches `min_baskets` under its prefix.
+
+    A pair that shares only baskets above `giant_size` is left out, unless `leaders` picks one of its items.
+    """
     group = [*prefix, *basket]
     sizes = members.groupBy(*group).agg(F.count("*").alias("size"))
-    long_baskets, measured = materialize_measured(sizes.where(F.col("size") > short_size), baskets=F.count("*"))
-    if not measured["baskets"]:
+    long_baskets, measured = materialize_measured(sizes.where(F.col("size") > short_size), longest=F.max("size"))
+    if not measured["longest"]:
         return _expand_short(members, group)
 
     in_long = skew_join(members, long_baskets, group)
     largest = top_per_group(in_long, [*prefix, "item"], [F.desc("size"), *basket], min_baskets - 1)
-    set_aside = materialize(largest.select(*members.columns))
-    probing = materialize(skew_join(in_long.drop("size"), set_aside, members.columns, "left_anti"))
+    in_long = materialize(skew_join(in_long, largest.drop("size"), members.columns, "left"))
+    is_largest, is_giant = F.col("position").isNotNull(), F.col("size") > giant_size
+    set_aside = in_long.where(is_largest | is_giant).select(*members.columns)
+    probing = in_long.where(~is_largest & ~is_giant).select(*members.columns)
 
     in_short = skew_join(members, long_baskets, group, "left_anti")
     found = _expand_short(in_short, group).unionByName(tiled_self_join(probing, group, "item"))
-    candidates = materialize(found.select(*prefix, "first", "second").distinct())
+    proposed = found
+    if measured["longest"] > giant_size:
+        led = _pair_with_leaders(in_long.where(~is_largest & is_giant), leaders(in_long.where(is_giant)), group)
+        proposed = found.unionByName(led)
+    candidates = materialize(proposed.select(*prefix, "first", "second").distinct())
 
     def missed(side: str, other_side: str, holding_other: DataFrame) -> DataFrame:
         asked = skew_join(candidates, set_aside.withColumnRenamed("item", side), [*prefix, side])
@@ -92,3 +141,10 @@ def _expand_short(members: DataFrame, group: Sequence[str]) -> DataFrame:
     return baskets.select("*", F.posexplode("items").alias("index", "first")).select(
         *group, "first", F.explode(later_items).alias("second")
     )
+
+
+def _pair_with_leaders(members: DataFrame, leaders: DataFrame, group: Sequence[str]) -> DataFrame:
+    leading = skew_join(members, leaders, ["item"], "left_semi").select(*group, F.col("item").alias("leader"))
+    pairs = skew_join(members.repartition("item"), leading, group, hot=F.lit(True))
+    ordered = [F.least("item", "leader").alias("first"), F.greatest("item", "leader").alias("second")]
+    return pairs.where(F.col("item") != F.col("leader")).select(*group, *ordered)

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playlake.operators.absorption import absorption
-from playlake.operators.baskets import frequent_pairs, frequent_sets
+from playlake.operators.baskets import closest_items, frequent_pairs, frequent_sets
 from playlake.operators.components import connected_components
 from playlake.operators.edit_distance import join_within_distance
 from playlake.operators.joins import skew_join, tiled_self_join
@@ -88,6 +88,26 @@ def test_a_giant_basket_counts_without_being_expanded(spark):
     assert_rows(frequent_pairs(giant.union(small), ["basket"], 2), [(5, 6, 3), (5, 7, 2), (6, 7, 2)])
 
 
+@pytest.mark.parametrize(("short_size", "giant_size"), [(0, 0), (4, 20), (4, 70), (100, 100)])
+def test_closest_items_are_exact_whichever_baskets_count_as_giants(spark, rng, short_size, giant_size):
+    baskets = [set(rng.sample(range(100), size)) for size in [2, 3, 4] * 8 + [7, 12, 15, 60, 80, 95]]
+    members = spark.createDataFrame([(b, i) for b, items in enumerate(baskets) for i in items], "basket int, item int")
+    holders = {item: {b for b, items in enumerate(baskets) if item in items} for item in range(100)}
+
+    expected = []
+    for item, own in holders.items():
+        partners = [(other, len(own & theirs), len(own | theirs)) for other, theirs in holders.items() if other != item]
+        ranked = sorted((-both / either, other, both) for other, both, either in partners if both >= 2)
+        expected += [(item, place, other, both, -score) for place, (score, other, both) in enumerate(ranked[:3], 1)]
+    assert_rows(closest_items(members, ["basket"], 2, 3, short_size, giant_size), expected)
+
+
+def test_closest_items_of_several_giant_baskets_need_not_all_their_pairs(spark):
+    members = spark.range(300_000).select((F.col("id") % 3).alias("basket"), F.floor(F.col("id") / 3).alias("item"))
+    partners = closest_items(members, ["basket"], 2, 2).groupBy("partner", "baskets", "similarity").count()
+    assert_rows(partners, [(0, 3, 1.0, 99_999), (1, 3, 1.0, 99_999), (2, 3, 1.0, 2)])
+
+
 def test_components_of_a_long_chain_and_a_hub(spark, rng):
     edges = [*pairwise(rng.sample(range(150), 150)), *[(200, leaf) for leaf in range(201, 300)], (400, 400)]
     expected = [(node, label) for node, label in brute_force.components(edges).items() if node != label]
