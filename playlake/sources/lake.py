@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from playlake.functions.time import time_parts
 from playlake.schemas import EVENT_SCHEMAS, LAKE_SCHEMAS
 from playlake.session import run_together
-from playlake.sources.table import EVENT_DATE, Stamp, Table, with_event_date
+from playlake.sources.table import EVENT_DATE, Table, with_event_date
 
 DATE_PARTS = ("year", "month", "day")
 
@@ -76,7 +76,11 @@ class TableLake(Lake):
         return self.table(topic).read()
 
     def stream_writer(self, topic: str, events: DataFrame) -> DataStreamWriter:
-        return events.writeStream.foreachBatch(lambda batch, number: self._write(topic, batch, Stamp("stream", number)))
+        def append(batch: DataFrame, batch_no: int) -> None:
+            table = self.table(topic)
+            table.append(with_event_date(batch), stamp=table.batch_stamp(batch_no))
 
-    def _write(self, topic: str, events: DataFrame, stamp: Stamp | None = None) -> None:
-        self.table(topic).append(with_event_date(events), stamp=stamp)
+        return events.writeStream.foreachBatch(append)
+
+    def _write(self, topic: str, events: DataFrame) -> None:
+        self.table(topic).append(with_event_date(events))

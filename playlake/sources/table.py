@@ -92,6 +92,12 @@ class Table:
     def has_applied(self, stamp: Stamp) -> bool:
         return self._commit["stamps"].get(stamp.writer, -1) >= stamp.number
 
+    def batch_stamp(self, batch_no: int) -> Stamp:
+        """The stamp for a stream's batch. Fails if the stream has started over, as its batches would be skipped."""
+        if self.has_applied(Stamp("stream", batch_no + 1)):
+            raise RuntimeError(f"{self.path} is ahead of its stream, whose checkpoint was lost or replaced")
+        return Stamp("stream", batch_no)
+
     def partitions_in(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` belong to."""
         distinct = rows.select(self.partition_by).distinct()

@@ -65,7 +65,7 @@ class LiveTable(ABC):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Merge one batch of selected rows."""
-        self.merge(materialize(self.combine(batch), "batch"), Stamp("stream", batch_no))
+        self.merge(materialize(self.combine(batch), "batch"), self.table().batch_stamp(batch_no))
 
 
 class DerivedTable(LiveTable):

@@ -54,6 +54,13 @@ def test_a_stamped_change_is_applied_once(spark, table):
     assert_rows(reopened(table), [*START, *[(number, FIRST) for number in range(4)]])
 
 
+def test_a_stream_may_repeat_its_last_batch_but_not_start_over(spark, table):
+    for batch_no in (0, 1, 1):
+        table.append(rows(spark, [(batch_no, FIRST)]), stamp=table.batch_stamp(batch_no))
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        table.batch_stamp(0)
+
+
 def test_a_second_writer_fails_and_loses_nothing_of_the_first(spark, table):
     rival = Table(spark, table.path)
     table.append(rows(spark, [(4, FIRST)]))
