@@ -126,14 +126,18 @@ def _pieces_with_shared_anchors(sources: DataFrame, window: int, anchor_length:
 def _cut_at_anchor_changes(batch: pa.RecordBatch, window: int, anchor_length: int) -> dict:
     """The pieces of bodies that are at least one window long. Each window is in exactly one piece."""
     data, offsets = unpack_bytes(batch["body"])
-    anchors = np.empty(len(data) - window + 1, np.uint64)
+    anchors, is_first = np.empty(len(data) - window + 1, np.uint64), np.empty(len(data) - window + 1, bool)
     for start in range(0, len(anchors), _WINDOWS_PER_STEP):
         stop = start + _WINDOWS_PER_STEP
-        anchors[start:stop] = _anchors(data[start : stop + window - 1], window, anchor_length)
+        anchors[start:stop], is_first[start:stop] = _anchors(data[start : stop + window - 1], window, anchor_length)
 
     window_ends = offsets[1:] - window + 1
     is_edge = np.append(changes(anchors), True)
     is_edge[offsets[:-1]] = is_edge[window_ends] = True
+    # A run can only repeat itself if its anchor stays although it has left the window. Such a run is cut in two, so
+    # that an anchor with a single piece never has a repeat.
+    renewals = np.flatnonzero(is_first & ~is_edge[1:]) + 1
+    is_edge[renewals[changes(np.searchsorted(np.flatnonzero(is_edge), renewals))]] = True
     edges = np.flatnonzero(is_edge)
     owners = np.searchsorted(offsets, edges[:-1], side="right") - 1
 
@@ -148,17 +152,20 @@ def _cut_at_anchor_changes(batch: pa.RecordBatch, window: int, anchor_length: in
     return {"source": batch["source"], "cuts": pack_lists(cuts, np.searchsorted(starts, offsets))}
 
 
-def _anchors(data: np.ndarray, window: int, anchor_length: int) -> np.ndarray:
-    """For each window, the smallest hash of its strings of `anchor_length`. Both are built up by doubling."""
+def _anchors(data: np.ndarray, window: int, anchor_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, the smallest hash of its strings of `anchor_length`, and whether the first string has it.
+
+    Both the hashes and their minima are built up by doubling.
+    """
     values, covered = data.astype(np.uint64), 1
     while covered < anchor_length:
         step = min(covered, anchor_length - covered)
         values, covered = scramble(values[:-step]) + values[step:], covered + step
-    values = scramble(values)
+    values = hashes = scramble(values)
     while covered < window:
         step = min(covered - anchor_length + 1, window - covered)
         values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
+    return values, values == hashes[: len(values)]
 
 
 def _search_shard(pieces: pa.RecordBatch, window: int) -> dict:
@@ -185,8 +192,10 @@ def _search_shard(pieces: pa.RecordBatch, window: int) -> dict:
 
 def _merge_ranges(found: DataFrame) -> DataFrame:
     """The `spans` of each source. With starts and ends sorted apart, a gap is an end before the next start."""
-    starts, ends = F.col("start"), F.col("end")
-    edges = found.groupBy("source").agg(*[F.sort_array(F.collect_list(edge)).alias(edge) for edge in ("start", "end")])
+    starts, ends = F.col("starts"), F.col("ends")
+    edges = found.groupBy("source").agg(
+        F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
+    )
     outer = edges.select(
         "source",
         F.filter(starts, lambda start, no: (no == 0) | (start > F.get(ends, no - 1))).alias("start"),

@@ -66,7 +66,8 @@ def assign_shards(
     keyed = rows.withColumn(key_name, key)
     routed = keyed.withColumn(part_name, _last_at_or_below([first.start for first in firsts], F.col(key_name)))
     in_part = F.row_number().over(Window.partitionBy(part).orderBy(f"{key_name}.group", f"{key_name}.member")) - 1
-    place = {"shard": F.floor(part / per_shard).cast("int"), "slot": array_literal(slots_before, "long")[part] + in_part}
+    slot = array_literal(slots_before, "long")[part] + in_part
+    place = {"shard": F.floor(part / per_shard).cast("int"), "slot": slot}
     return routed.repartitionById(parts, part).withColumns(place).drop(key_name, part_name)
 
 

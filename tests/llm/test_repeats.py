@@ -56,6 +56,14 @@ def test_odd_rows_and_the_exact_length(spark):
     assert_rows(found(find_repeats(documents(spark, [*rows, (None, short)]))), brute_force(rows, 200))
 
 
+@pytest.mark.parametrize("length", [1, 12])
+def test_periodic_texts_repeat_themselves(spark, length):
+    rng = random.Random(length)
+    periods = [prose(rng, 9)[: rng.randint(1, 14)] for _ in range(600)]
+    rows = list(enumerate(f"{prose(rng, 1)}{(period * 30)[: rng.randint(10, 30)]}{prose(rng, 1)}" for period in periods))
+    assert_rows(found(find_repeats(documents(spark, rows), length)), brute_force(rows, length))
+
+
 def test_a_common_line_is_split_by_longer_anchors(spark, monkeypatch):
     rng = random.Random(3)
     line, passage = prose(rng, 10)[:23], prose(rng, 12)
