@@ -22,6 +22,10 @@ _POPULARITY_PRIOR = 3.0
 
 _RANKS_PER_ROW = 1024
 
+# Links are filed in tiers by their share. Where the search starts affects its speed only.
+_TIER_RATIO = 4.0
+_FIRST_DEPTH = 2
+
 
 def predict_next_songs(listens: DataFrame, cutoff: datetime, k: int = 5) -> DataFrame:
     """The `k` likeliest successors of every song that was followed by another before `cutoff`.
@@ -65,12 +69,12 @@ def predict_next_songs(listens: DataFrame, cutoff: datetime, k: int = 5) -> Data
     return best.select(*SONG, "position", *NEXT_SONG, score.alias("score"))
 
 
-def recommend_songs(listens: DataFrame, cutoff: datetime, k: int = 10, neighbours: int = 30) -> DataFrame:
+def recommend_songs(listens: DataFrame, cutoff: datetime, k: int = 10) -> DataFrame:
     """For each member, `k` songs that they had not heard by `cutoff`.
 
-    The model holds, for each song, the `neighbours` that members most often play beside it. A song's `score` is
-    the chance of reaching it in one such step from a random play of the member's, plus its share of all
-    libraries. Every song is ranked by that score, but only those that could make the list are looked at.
+    The model links every two songs that members played one after the other. A song's `score` is the chance of
+    reaching it by one such link from a random play of the member's, plus its share of all libraries. The list is
+    exactly the best `k` by that score, though a hit's many weak links are followed only where they can matter.
     """
     history = listens.where(is_member() & present(*SONG) & (F.col("ts") < instant(cutoff)))
     heard = materialize(history.groupBy("user_id", *SONG).agg(F.count("*").alias("plays")))
@@ -79,40 +83,82 @@ def recommend_songs(listens: DataFrame, cutoff: datetime, k: int = 10, neighbour
         rank_by_count(heard.groupBy(*SONG).count(), "count", SONG, "node"), songs=F.count("*"), entries=F.sum("count")
     )
     popularity = songs.select("node", (F.col("count") / F.lit(totals["entries"])).alias("popularity"))
+    links = materialize(skew_join(_links(numbered_steps(song_successions(history), songs)), popularity, ["node"]))
+
     members = heard.groupBy("user_id").agg(F.count("*").alias("songs_heard"), F.sum("plays").alias("all_plays"))
     library = skew_join(skew_join(heard, songs, SONG), members, ["user_id"])
-    library = materialize(library.select("user_id", "node", (F.col("plays") / F.col("all_plays")).alias("taste")))
+    library = library.select("user_id", "node", F.col("plays") / F.col("all_plays")).toDF("user_id", "source", "taste")
+    last_tiers = links.groupBy("source").agg(F.max("tier").alias("last_tier"))
+    library = materialize(skew_join(library, last_tiers, ["source"], "left").fillna(0, "last_tier"))
+    popular = materialize(skew_join(_popular_songs(members, k, totals["songs"]), popularity, ["node"]))
 
-    nearest = _nearest_songs(numbered_steps(song_successions(history), songs), neighbours)
-    model = materialize(skew_join(nearest, popularity, ["node"]))
-    reached = skew_join(library.withColumnRenamed("node", "source"), model.hint("merge"), ["source"]).select(
-        "user_id", "node", "popularity", (F.col("taste") * F.col("share")).alias("reach")
+    chosen = _best_unheard(library, links, popular, k)
+    return skew_join(chosen, songs, ["node"]).select("user_id", "position", *SONG, "score")
+
+
+def _links(steps: DataFrame) -> DataFrame:
+    """Each link's `share` of its source's weight, and its `tier`: the shares of tier t are at most 1 / 4 ** t."""
+    links = materialize(undirected(steps))
+    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
+    share = F.col("weight") / F.col("total")
+    tier = F.floor(F.log(_TIER_RATIO, 1 / share)).cast("int")
+    return skew_join(links, totals, ["source"]).select(
+        "source", F.col("target").alias("node"), share.alias("share"), tier.alias("tier")
     )
-    popular = skew_join(_popular_songs(members, k, totals["songs"]), popularity, ["node"])
-    known = library.select("user_id", "node", F.lit(True).alias("is_heard"))
 
-    score = _steady(F.zeroifnull(F.sum("reach")) + F.max("popularity"))
-    unheard = (
+
+def _best_unheard(library: DataFrame, links: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+    """The exact top `k` in three passes, after Cao and Wang, "Efficient Top-K Query Calculation" (2004).
+
+    A member's tastes add up to 1, so the links beyond some tier add no more to a score than one of them could.
+    """
+    # The strong links show by how much the list's last score must lead any song that is neither linked nor popular.
+    others = popular.groupBy("user_id").agg(F.min("popularity").alias("others"))
+    first_scores = _scores(library.withColumn("depth", F.lit(_FIRST_DEPTH)), links, popular)
+    lead = F.greatest(F.col("last_score") - F.col("others"), F.lit(1e-30))
+    depth = F.greatest(F.ceil(F.log(_TIER_RATIO, 2 / lead)) - 1, F.lit(_FIRST_DEPTH)).cast("int")
+    depths = materialize(_last_scores(first_scores, k).join(others, "user_id").select("user_id", depth.alias("depth")))
+
+    # Links that are too weak to make up half of that lead cannot bring in a new song, only reorder the close ones.
+    library = skew_join(library, depths, ["user_id"])
+    scores = materialize(_scores(library, links, popular))
+    reach = F.col("score") + F.pow(F.lit(_TIER_RATIO), -1 - F.col("depth")) + 1e-11
+    limits = _last_scores(scores, k).join(depths, "user_id")
+    close = materialize(skew_join(scores, limits, ["user_id"], "left_semi", where=reach >= F.col("last_score")))
+
+    unfinished = library.where(F.col("last_tier") > F.col("depth"))
+    lookups = skew_join(unfinished, close.drop("score"), ["user_id"])
+    weak = skew_join(lookups, links, ["source", "node"], where=F.col("tier") > F.col("depth"))
+    parts = close.unionByName(weak.select("user_id", "node", (F.col("taste") * F.col("share")).alias("score")))
+    exact = parts.groupBy("user_id", "node").agg(_steady(F.sum("score")).alias("score"))
+    return top_per_group(exact, ["user_id"], [F.desc("score"), "node"], k)
+
+
+def _scores(library: DataFrame, links: DataFrame, popular: DataFrame) -> DataFrame:
+    """The `score` of each unheard song that is popular or linked, counting the tiers down to the member's `depth`."""
+    tiers = library.withColumn("tier", F.explode(F.sequence(F.lit(0), F.least("depth", "last_tier"))))
+    reached = skew_join(tiers, links.hint("merge"), ["source", "tier"]).select(
+        "user_id", "node", "popularity", (F.col("taste") * F.col("share")).alias("reach")
+    )
+    known = library.select("user_id", F.col("source").alias("node"), F.lit(True).alias("is_heard"))
+    return (
         reached.unionByName(popular, allowMissingColumns=True)
         .unionByName(known, allowMissingColumns=True)
         .groupBy("user_id", "node")
-        .agg(score.alias("score"), F.count("is_heard").alias("heard"))
+        .agg((F.zeroifnull(F.sum("reach")) + F.max("popularity")).alias("score"), F.count("is_heard").alias("heard"))
         .where(F.col("heard") == 0)
+        .drop("heard")
     )
-    chosen = top_per_group(unheard, ["user_id"], [F.desc("score"), "node"], k)
-    return skew_join(chosen, songs, ["node"]).select("user_id", "position", *SONG, "score")
 
 
-def _nearest_songs(steps: DataFrame, neighbours: int) -> DataFrame:
-    links = materialize(undirected(steps))
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
-    nearest = top_per_group(links, ["source"], [F.desc("weight"), "target"], neighbours).join(totals, "source")
-    return nearest.select("source", F.col("target").alias("node"), (F.col("weight") / F.col("total")).alias("share"))
+def _last_scores(scores: DataFrame, k: int) -> DataFrame:
+    best = top_per_group(scores, ["user_id"], [F.desc("score")], k)
+    return best.groupBy("user_id").agg(F.min("score").alias("last_score"))
 
 
 def _popular_songs(members: DataFrame, k: int, song_count: int) -> DataFrame:
-    """Enough of the most popular songs that `k` must be unheard, listed in pieces for the sake of huge libraries."""
-    last = F.least(F.col("songs_heard") + k, F.lit(song_count))
+    """Twice as many popular songs as it takes for `k` to be unheard, in pieces for the sake of huge libraries."""
+    last = F.least(2 * (F.col("songs_heard") + k), F.lit(song_count))
     pieces = members.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, last))
     return pieces.repartition("user_id", "first").select("user_id", F.explode(ranks).alias("node"))

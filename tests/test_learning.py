@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -29,6 +30,12 @@ WINDOW visit AS (PARTITION BY user_id, session_id ORDER BY ts, artist, song)
 """
 
 
+def can_judge(data_dir: str, has_enough_cases: bool) -> bool:
+    """Small tables have too few cases to judge a model by. The largest sample must have enough."""
+    assert has_enough_cases or not data_dir.endswith("sf0.1")
+    return has_enough_cases
+
+
 def ranked_lists(rows, owner, item) -> dict:
     """The items of each owner, after checking that positions count from 1 and scores never rise."""
     lists = defaultdict(list)
@@ -60,7 +67,7 @@ def test_recommendations_are_unheard_varied_and_as_good_as_the_charts(spark, dat
         assert len(titles) == min(10, len(listeners) - len(heard[user]))
         assert titles <= listeners.keys() and not titles & heard[user]
 
-    if len(heard) >= 100:
+    if can_judge(data_dir, len(heard) >= 100):
         chart = sorted(listeners, key=lambda title: (-listeners[title], title))
         popular = {user: set([title for title in chart if title not in heard[user]][:10]) for user in heard}
         hits, chart_hits = (sum(len(tips[user] & later.get(user, set())) for user in tips) for tips in (ours, popular))
@@ -68,6 +75,35 @@ def test_recommendations_are_unheard_varied_and_as_good_as_the_charts(spark, dat
         assert len(set().union(*ours.values())) >= 3 * len(set().union(*popular.values()))
 
 
+def test_recommendations_count_every_link_of_a_song_with_hundreds(spark):
+    rng = random.Random(1)
+    steps = [(user, "Hit", f"Song {int(300 * rng.random() ** 2)}") for user in range(1, 201) for _ in range(5)]
+    steps += [(user, *(f"Song {no}" for no in rng.sample(range(300), 2))) for user in range(1, 301)]
+    plays = [
+        listen(f"11-01 10:0{minute}", user_id=user, session_id=session, song=title)
+        for session, (user, *titles) in enumerate(steps)
+        for minute, title in enumerate(titles)
+    ]
+    heard, links = defaultdict(Counter), defaultdict(Counter)
+    for user, one, other in steps:
+        heard[user].update([one, other])
+        links[one][other] += 1
+        links[other][one] += 1
+    listeners = Counter(title for titles in heard.values() for title in titles)
+
+    expected = []
+    for user, titles in heard.items():
+        scores = {title: count / listeners.total() for title, count in listeners.items()}
+        for title, count in titles.items():
+            for other, weight in links[title].items():
+                scores[other] += count / titles.total() * weight / links[title].total()
+        best = sorted((score for title, score in scores.items() if title not in titles), reverse=True)[:10]
+        expected += [(user, position, score) for position, score in enumerate(best, 1)]
+    assert len(links["Hit"]) > 200
+    found = recommendations.recommend_songs(frame(spark, "listen_events", plays), CUTOFF)
+    assert_rows(found.select("user_id", "position", "score"), expected)
+
+
 @on("awkward", "small", "medium")
 def test_next_songs_beat_the_most_common_ones(spark, data_dir):
     rows = queries.next_song_prediction(spark, data_dir).collect()
@@ -80,7 +116,7 @@ def test_next_songs_beat_the_most_common_ones(spark, data_dir):
     assert all(len(titles) == 5 and titles <= known and title not in titles for title, titles in ours.items())
 
     unseen = [(title, following) for title, start, following, _ in steps if start >= CUTOFF and title in ours]
-    if len(unseen) >= 500:
+    if can_judge(data_dir, len(unseen) >= 500):
         endings = Counter(following for _, _, following, end in steps if end < CUTOFF)
         common = sorted(endings, key=lambda title: (-endings[title], title))[:5]
         hits = sum(following in ours[title] for title, following in unseen)
@@ -109,7 +145,7 @@ def test_songs_heard_together_later_have_close_embeddings(spark, data_dir):
 
     index = {(row.artist, row.song): i for i, row in enumerate(rows)}
     pairs = {(index[a], index[b]) for a, ts, b, _ in plays if ts >= CUTOFF and a != b and a in index and b in index}
-    if len(pairs) >= 500:
+    if can_judge(data_dir, len(pairs) >= 500):
         products = vectors @ vectors.T
         any_two = products[np.triu_indices(len(rows), 1)]
         assert area_under_curve([products[pair] for pair in pairs], any_two) >= 0.65
@@ -131,7 +167,7 @@ def test_churn_is_calibrated_and_ranks_as_well_as_recency(spark, data_dir):
 
     stayed = {user for (user,) in fetch(data_dir, f"SELECT user_id FROM listen_events WHERE {SOON_AFTER}")}
     left = {row.user_id for row in rows} - stayed
-    if 30 <= len(left) <= len(rows) - 30:
+    if can_judge(data_dir, 30 <= len(left) <= len(rows) - 30):
         by_recency = ranking_quality(rows, left, lambda row: -row.last_listen_ts.timestamp())
         assert ranking_quality(rows, left, lambda row: row.churn_probability) >= by_recency - 0.05
         assert np.mean([row.churn_probability for row in rows]) == pytest.approx(len(left) / len(rows), abs=0.2)
@@ -149,7 +185,7 @@ def test_upgrade_chance_is_calibrated_and_ranks_as_well_as_activity(spark, data_
 
     submitted = fetch(data_dir, f"SELECT user_id FROM page_view_events WHERE page = 'Submit Upgrade' AND {SOON_AFTER}")
     upgraded = {row.user_id for row in rows} & {user for (user,) in submitted}
-    if 30 <= len(upgraded) <= len(rows) - 30:
+    if can_judge(data_dir, 30 <= len(upgraded) <= len(rows) - 30):
         by_activity = ranking_quality(rows, upgraded, lambda row: row.recent_views)
         assert ranking_quality(rows, upgraded, lambda row: row.upgrade_probability) >= by_activity - 0.07
         assert 0.5 <= sum(row.upgrade_probability for row in rows) / len(upgraded) <= 2
@@ -168,7 +204,7 @@ def test_forecast_beats_repeating_last_week(spark, data_dir):
     assert all(0 <= row.forecast_plays < math.inf for row in rows)
 
     actual = np.array([plays[row.state, row.hour_start] for row in rows])
-    if actual.sum() >= 500:
+    if can_judge(data_dir, actual.sum() >= 500):
         naive_error = root_mean_square(actual - [row.last_week_plays for row in rows])
         assert root_mean_square(actual - [row.forecast_plays for row in rows]) <= 0.9 * naive_error
 
@@ -219,7 +255,7 @@ def test_hotness_estimate_beats_the_mean_on_held_out_songs(spark, data_dir):
 
     rated = [row for row in rows if row.known_hotness is not None]
     held_out = [row for row in rated if row.held_out]
-    if len(held_out) >= 50:
+    if can_judge(data_dir, len(held_out) >= 50):
         mean = np.mean([row.known_hotness for row in rated if not row.held_out])
         error = root_mean_square(row.known_hotness - row.estimated_hotness for row in held_out)
         ratio = error / root_mean_square(row.known_hotness - mean for row in held_out)
