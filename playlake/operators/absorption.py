@@ -1,70 +1,82 @@
 """Where random walks on a weighted graph end, and after how many moves (an absorbing Markov chain)."""
 
-import numpy as np
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import skew_join
 from playlake.workspace import materialize, materialize_measured
 
-# Up to this many states the equations fit a dense matrix of 2 MB, and are solved directly.
-MAX_DENSE_STATES = 500
+# The moves of one pass share a single shuffle of the links and a single write. Six spans cycles of two and three.
+_MOVES_PER_PASS = 6
+
+_OUTCOMES = ("probability", "expected_moves")
 
 
-def absorption(moves: DataFrame, goal: str, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def absorption(moves: DataFrame, goal: str, tolerance: float = 1e-11) -> DataFrame:
     """For each `state`: its total `weight`, the `probability` of stopping at `goal`, and the `expected_moves`.
 
     `moves` has distinct pairs of text `source` and `target`, with a `weight`. A walk picks a move in proportion
     to its weight and stops at `goal` or at a null target. Every state must be able to reach one of the two.
+
+    Each pass looks some moves further ahead and adds what they contribute. If all contributions shrank by a factor
+    between two bounds, so will all later ones, and the rest lies between two geometric series. The passes end when
+    those differ by less than `tolerance`, which depends on how fast walks forget their start and not on their length.
     """
     moves = materialize(moves)
-    states, measured = materialize_measured(
-        moves.groupBy("source").agg(F.sum("weight").alias("total")), states=F.count("*")
-    )
-    steps = skew_join(moves.where(F.col("source") != goal), states, ["source"]).select(
-        "source", "target", (F.col("weight") / F.col("total")).alias("share")
-    )
-    solve = _solve_directly if measured["states"] <= max_dense_states else _solve_by_iteration
-    return states.join(solve(steps, goal), "source", "left").select(
+    states = moves.groupBy("source").agg(F.sum("weight").alias("total"))
+    steps = skew_join(moves.where(F.col("source") != goal), states, ["source"])
+    steps = materialize(steps.select("source", "target", (F.col("weight") / F.col("total")).alias("share")))
+
+    # What the first move contributes; the first pass adds it in before every further move.
+    to_goal = F.sum(F.when(F.col("target") == goal, F.col("share")).otherwise(0.0))
+    first_move = {"probability_gain": to_goal, "expected_moves_gain": F.lit(1.0)}
+    gains = added = materialize(steps.groupBy("source").agg(*[gain.alias(name) for name, gain in first_move.items()]))
+    values = gains.select("source", *[F.lit(0.0).alias(name) for name in _OUTCOMES])
+    while True:
+        for _ in range(_MOVES_PER_PASS - (added is not None)):
+            gains = _one_move_earlier(steps, gains, added)
+        values, measured = _add_gains(values, gains)
+        rests = {name: [_series(measured[name][bound]) for bound in ("least", "most")] for name in _OUTCOMES}
+        is_bracketed = all((most - least) * measured[name].gain <= tolerance for name, (least, most) in rests.items())
+        if is_bracketed or measured["expected_moves"].gain <= tolerance:
+            break
+        gains, added = values, None
+
+    if is_bracketed:
+        values = values.withColumns({name: F.col(name) + rests[name][0] * F.col(f"{name}_gain") for name in _OUTCOMES})
+    return states.join(values, "source", "left").select(
         F.col("source").alias("state"),
         F.col("total").alias("weight"),
-        F.when(F.col("source") == goal, 1.0).otherwise(F.col("probability")).alias("probability"),
+        F.when(F.col("source") == goal, 1.0).otherwise(F.least("probability", F.lit(1.0))).alias("probability"),
         F.zeroifnull("expected_moves").alias("expected_moves"),
     )
 
 
-def _solve_directly(steps: DataFrame, goal: str) -> DataFrame:
-    shares = steps.collect()
-    index = {state: i for i, state in enumerate(sorted({step.source for step in shares}))}
-    system, to_goal = np.eye(len(index)), np.zeros(len(index))
-    for source, target, share in shares:
-        if target in index:
-            system[index[source], index[target]] -= share
-        elif target == goal:
-            to_goal[index[source]] = share
-    probabilities, lengths = np.linalg.solve(system, np.column_stack([to_goal, np.ones(len(index))])).T
-    solution = F.arrays_zip(
-        F.lit(list(index)).cast("array<string>"),
-        F.lit(probabilities.clip(0, 1).tolist()).cast("array<double>"),
-        F.lit(lengths.tolist()).cast("array<double>"),
-    )
-    return steps.sparkSession.tvf.inline(solution).toDF("source", "probability", "expected_moves")
+def _one_move_earlier(steps: DataFrame, gains: DataFrame, added: DataFrame | None) -> DataFrame:
+    names = [f"{name}_gain" for name in _OUTCOMES]
+    onward = skew_join(steps, gains.select(F.col("source").alias("target"), *names), ["target"])
+    weighted = onward.select("source", *[(F.col("share") * F.col(name)).alias(name) for name in names])
+    terms = weighted if added is None else weighted.unionByName(added)
+    return terms.groupBy("source").agg(*[F.sum(name).alias(name) for name in names])
 
 
-def _solve_by_iteration(steps: DataFrame, goal: str, tolerance: float = 1e-12) -> DataFrame:
-    """Look one move further ahead each time, until from no state more than `tolerance` of walks are under way."""
-    steps = materialize(steps)
-    zero = F.lit(0.0)
-    values = steps.select("source").distinct()
-    values = values.withColumns({"probability": zero, "expected_moves": zero, "under_way": F.lit(1.0)})
-    while True:
-        onward = skew_join(steps, values.withColumnRenamed("source", "target"), ["target"], "left").fillna(0.0)
-        after_move = {
-            "probability": F.when(F.col("target") == goal, 1.0).otherwise(F.col("probability")),
-            "expected_moves": F.col("expected_moves") + 1,
-            "under_way": F.col("under_way"),
-        }
-        means = [F.sum(F.col("share") * value).alias(name) for name, value in after_move.items()]
-        values, measured = materialize_measured(onward.groupBy("source").agg(*means), under_way=F.max("under_way"))
-        if (measured["under_way"] or 0) <= tolerance:
-            return values
+def _add_gains(values: DataFrame, gains: DataFrame) -> tuple[DataFrame, dict]:
+    """The new values, and for each outcome its greatest `gain` and the `least` and `most` that a gain was scaled by."""
+    previous = values.withColumnsRenamed({f"{name}_gain": f"{name}_before" for name in _OUTCOMES})
+    sums, measures = [], {}
+    for name in _OUTCOMES:
+        gain = F.zeroifnull(F.sum(f"{name}_gain"))
+        before = F.sum(f"{name}_before") if f"{name}_before" in previous.columns else F.lit(0.0)
+        factor = F.when(before > 0, gain / before).when(gain > 0, math.inf)
+        sums += [(F.sum(name) + gain).alias(name), gain.alias(f"{name}_gain"), factor.alias(f"{name}_factor")]
+        extremes = {"gain": F.max(f"{name}_gain"), "least": F.min(f"{name}_factor"), "most": F.max(f"{name}_factor")}
+        measures[name] = F.struct(*[F.zeroifnull(value).alias(label) for label, value in extremes.items()])
+    both = previous.unionByName(gains, allowMissingColumns=True)
+    return materialize_measured(both.groupBy("source").agg(*sums), **measures)
+
+
+def _series(factor: float) -> float:
+    """The sum of all powers of `factor` from the first."""
+    return factor / (1 - factor) if factor < 1 else math.inf

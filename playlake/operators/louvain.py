@@ -2,7 +2,8 @@
 
 In a sweep every node finds the neighbouring community that would raise modularity most, and some of the nodes,
 chosen by hash, move there. Moves that are good alone can be bad together, so a sweep that lowers modularity is
-discarded and tried again with fewer. When a level has settled, its communities become the nodes of the next.
+discarded and tried again with fewer. The node with most to gain always moves, so with few enough others a sweep must
+succeed. When a level has settled, its communities become the nodes of the next.
 """
 
 from itertools import count
@@ -14,8 +15,6 @@ from playlake.operators.components import connected_components
 from playlake.operators.joins import skew_join
 from playlake.workspace import materialize, materialize_measured
 
-_MAX_SWEEPS = 7
-
 # A change in modularity below this is floating-point error.
 _NOISE = 1e-12
 
@@ -60,24 +59,24 @@ def _settle(graph: DataFrame, total_weight: float, level: int) -> DataFrame | No
         return materialize_measured(
             _best_communities(graph, nodes, total_weight),
             modularity=F.sum("stay_gain") / total_weight,
+            keenest=F.max(F.struct(((F.col("best_gain") - F.col("stay_gain")) / total_weight).alias("gain"), "node")),
             restless=F.sum(F.when(F.col("best") != F.col("community"), F.col("strength")).otherwise(0)) / total_weight,
         )
 
     choices, measured = assess(_singletons(graph))
     settled, boldness = None, 1.0
-    for sweep in range(_MAX_SWEEPS):
-        if measured["restless"] < _SETTLED_SHARE:
-            break
-        tried, outcome = assess(_move(choices, level, sweep, boldness))
-        gain = outcome["modularity"] - measured["modularity"]
-        if gain > _NOISE:
-            choices, measured, settled = tried, outcome, tried.drop("best", "stay_gain")
-        elif gain < -_NOISE:
+    for sweep in count():
+        if measured["restless"] < _SETTLED_SHARE or measured["keenest"].gain <= _NOISE:
+            return settled
+        tried, outcome = assess(_move(choices, level, sweep, boldness, measured["keenest"].node))
+        if outcome["modularity"] - measured["modularity"] > _NOISE:
+            choices, measured, settled = tried, outcome, tried.select("node", "strength", "community")
+            boldness = min(1.5 * boldness, 1.0)
+        else:
             boldness /= 2
-    return settled
 
 
-def _move(choices: DataFrame, level: int, sweep: int, boldness: float) -> DataFrame:
+def _move(choices: DataFrame, level: int, sweep: int, boldness: float, keenest: object) -> DataFrame:
     """Move nodes up a random order of the communities, so that two neighbours merge and do not trade places.
 
     On the first level nodes are small and such trades are harmless, so half of the others move as well.
@@ -85,7 +84,7 @@ def _move(choices: DataFrame, level: int, sweep: int, boldness: float) -> DataFr
     salt = F.lit(f"{level}/{sweep}")
     upward = F.xxhash64("best", salt) > F.xxhash64("community", salt)
     chance = F.when(upward, boldness).otherwise(0.0 if level else boldness / 2)
-    moves = F.pmod(F.hash("node", salt), 1024) < 1024 * chance
+    moves = (F.pmod(F.xxhash64("node", salt), 2**40) + 1 <= 2**40 * chance) | (F.col("node") == keenest)
     community = F.when(moves, F.col("best")).otherwise(F.col("community"))
     return choices.select("node", "strength", community.alias("community"))
 
@@ -106,6 +105,7 @@ def _best_communities(graph: DataFrame, nodes: DataFrame, total_weight: float) -
         .groupBy("node", "strength", "community")
         .agg(
             F.max(F.struct(gain, stays, "option"))["option"].alias("best"),
+            F.max(gain).alias("best_gain"),
             F.max(F.when(stays, gain)).alias("stay_gain"),
         )
     )

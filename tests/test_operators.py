@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from playlake.operators import louvain as louvain_module
 from playlake.operators.absorption import absorption
 from playlake.operators.baskets import closest_items, frequent_pairs, frequent_sets
 from playlake.operators.components import connected_components
@@ -149,9 +150,27 @@ def test_louvain_separates_a_ring_of_cliques(spark):
     assert_rows(nodes.select("node", "community"), [(node, node // 6 * 6 + 5) for node in range(36)])
 
 
-@pytest.mark.parametrize("max_dense_states", [0, 500])
-def test_absorption_by_either_method(spark, max_dense_states):
+def test_louvain_sweeps_until_a_level_has_settled(spark, monkeypatch):
+    ends = [(node, node + 1) for node in range(144) if node % 12 < 11] + [(node, node + 12) for node in range(132)]
+    edges = spark.createDataFrame([(*pair, 1) for pair in ends], "source int, target int, weight long")
+    sweeps, move = [], louvain_module._move
+    monkeypatch.setattr(louvain_module, "_move", lambda *given: sweeps.append(given[2] + 1) or move(*given))
+    community = dict(louvain(edges).select("node", "community").collect())
+
+    grid = {pair: 1 for a, b in ends for pair in ((a, b), (b, a))}
+    assert max(sweeps) > 7
+    assert brute_force.modularity(grid, community) >= brute_force.modularity(grid, brute_force.louvain(grid)) - 0.05
+
+
+def test_absorption_worked_by_hand(spark):
     counts = [("a", "a", 1), ("a", "b", 66), ("a", None, 33), ("b", "goal", 1), ("b", None, 3), ("goal", "a", 2)]
     moves = spark.createDataFrame(counts, "source string, target string, weight long")
     expected = [("a", 100, 1 / 6, 166 / 99), ("b", 4, 0.25, 1.0), ("goal", 2, 1.0, 0.0)]
-    assert_rows(absorption(moves, "goal", max_dense_states), expected)
+    assert_rows(absorption(moves, "goal"), expected)
+
+
+def test_absorption_of_very_long_walks_through_many_states(spark):
+    ways_on = [(f"{state}", f"{(state + 1) % 600}", 9996) for state in range(600)]
+    ways_out = [(f"{state}", *end) for state in range(600) for end in (("goal", 1), (None, 3))]
+    moves = spark.createDataFrame(ways_on + ways_out, "source string, target string, weight long")
+    assert_rows(absorption(moves, "goal"), [(f"{state}", 10_000, 0.25, 2500.0) for state in range(600)])
