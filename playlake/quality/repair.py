@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, DoubleType, StructField, TimestampTyp
 
 from playlake.functions.events import present
 from playlake.functions.planning import evaluated_once
+from playlake.functions.time import from_epoch_millis
 from playlake.schemas import ARRIVAL, EVENT_SCHEMAS
 from playlake.sources.payloads import decode, json_object, wire_names
 
@@ -17,9 +18,9 @@ _YEAR_SECONDS = 366 * 86_400
 def repair(messages: DataFrame, topic: str) -> DataFrame:
     """One event per message, with its arrival and the comma-joined names of its `repaired` columns.
 
-    A null column is filled from a field whose name differs only in case, or that holds its number, boolean or
-    ISO time as text. A time is read as epoch seconds if that puts it within a year of its arrival. Nothing else
-    that decoded well is changed.
+    A null column is filled from a field whose name differs only in case, underscores, hyphens or blanks, or that
+    holds its number, boolean or time as text. An epoch time is read as seconds if that puts it within a year of its
+    arrival, and else as milliseconds. Nothing else that decoded well is changed.
     """
     fields = EVENT_SCHEMAS[topic].fields
     as_text = F.try_variant_get(json_object(F.col("payload")), "$", "map<string,string>")
@@ -27,7 +28,7 @@ def repair(messages: DataFrame, topic: str) -> DataFrame:
     events = decode(messages, topic, keep=(*ARRIVAL, "payload")).withColumn("_entries", evaluated_once(entries))
 
     fixes = {field.name: F.when(F.isnull(field.name), _lenient_value(topic, field)) for field in fields}
-    sent_number = F.unix_millis("ts")
+    sent_number = F.unix_millis(F.coalesce("ts", fixes["ts"]))
     is_in_seconds = F.abs(sent_number - F.unix_seconds("broker_ts")) <= _YEAR_SECONDS
     fixes["ts"] = F.when(is_in_seconds, F.timestamp_seconds(sent_number)).otherwise(fixes["ts"])
 
@@ -41,15 +42,15 @@ def repair(messages: DataFrame, topic: str) -> DataFrame:
 
 def _lenient_value(topic: str, field: StructField) -> Column:
     name = wire_names(topic, field.name)[0].lower()
-    spellings = F.filter("_entries", lambda entry: F.lower(entry["key"]) == name)
+    spellings = F.filter("_entries", lambda entry: F.translate(F.lower(entry["key"]), "_- ", "") == name)
     return F.array_min(F.transform(spellings, lambda entry: _from_text(entry["value"], field)))
 
 
 def _from_text(text: Column, field: StructField) -> Column:
     value = text.try_cast(field.dataType)
-    guards = {
-        BooleanType(): text.isin("true", "false"),
-        DoubleType(): F.abs(value) < math.inf,
-        TimestampType(): text.rlike(r"^\d{4}-\d\d-\d\d"),
-    }
+    if isinstance(field.dataType, TimestampType):
+        # Fewer digits could as well be a year or a date.
+        epoch = F.when(text.rlike(r"^\d{9,}\z"), from_epoch_millis(text.try_cast("bigint")))
+        return F.when(text.rlike(r"^\d{4}-\d\d-\d\d"), value).otherwise(epoch)
+    guards = {BooleanType(): text.isin("true", "false"), DoubleType(): F.abs(value) < math.inf}
     return F.when(guards.get(field.dataType, F.lit(True)), value)

@@ -5,14 +5,17 @@ The rules:
 * A column takes the field of its name in camelCase, matched case-sensitively. Other fields are ignored, and
   of a repeated field the last value counts.
 * A missing, null, mistyped or overflowing field is null and spares the rest of the message. A text column
-  keeps the JSON text of a value that is not a string.
+  keeps the JSON text of a value that is not a string: its tokens as they were sent, without white space between.
 * A payload that is not exactly one complete JSON object gives a row of nulls.
 
 A sound message is parsed once. Only those that the typed parser complains about are parsed a second time,
-without a schema, to see what is really in them.
+without a schema, to see what is really in them. That parser also respells numbers, so the few messages whose text
+fields may have held one are read token by token.
 """
 
 import math
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +44,10 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": _COMPLAINT,
 }
 
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|[^\s"{}\[\],:]++'
+# The first characters of the JSON values that can be or hold a number.
+_NUMBER_OPENINGS = "-0123456789[{"
+
 
 def wire_names(topic: str, column: str) -> list[str]:
     """The JSON fields that feed a column, in order of preference."""
@@ -120,7 +127,11 @@ def _ends_with_first_value(payload: Column) -> Column:
 
 
 def _parse(messages: DataFrame, topic: str) -> DataFrame:
-    """Add `_typed`, null unless the payload is an object, and `_loose`, null unless a field was mistyped."""
+    """Add three readings of the payload.
+
+    `_typed` is null unless it is an object, `_loose` unless a field was mistyped, and `_sent` unless a text field
+    may have held a number.
+    """
     fields = [(name, _wire_type(kind)) for name, kind in declared_fields(topic).items()]
     on_the_wire = StructType([StructField(name, kind) for name, kind in fields]).add(_COMPLAINT, StringType())
     # Fields are addressed by position, because Spark cannot tell names apart that differ only in case.
@@ -130,12 +141,33 @@ def _parse(messages: DataFrame, topic: str) -> DataFrame:
     payload = F.col("payload")
     parsed = messages.withColumn("_parsed", F.from_json(payload, on_the_wire, _STRICT_JSON).cast(by_position))
     complained = F.col("_parsed")[_COMPLAINT].isNotNull()
+    texts = [F.col(f"_parsed.f{i}") for i, (_, kind) in enumerate(fields) if isinstance(kind, StringType)]
+    # A number beyond the range of a double comes out as a quoted infinity.
+    may_be_respelled = reduce(operator.or_, [_opens_like_number(text) | text.endswith('Infinity"') for text in texts])
     parsed = parsed.withColumn("_variant", F.when(complained, json_object(payload)))
+    parsed = parsed.withColumn("_sent", F.when(may_be_respelled, _as_sent(payload)))
     is_object = F.when(complained, F.col("_variant").isNotNull()).otherwise(_ends_with_first_value(payload))
-    outcome = F.struct(F.when(is_object, F.col("_parsed")).alias("_typed"), F.col("_variant").alias("_loose"))
+    outcome = F.struct(F.when(is_object, F.col("_parsed")).alias("_typed"), F.col("_variant").alias("_loose"), "_sent")
     return parsed.withColumn("_outcome", evaluated_once(outcome)).select(*messages.columns, "_outcome.*")
 
 
+def _as_sent(payload: Column) -> Column:
+    """An object's fields, each as a line break, its quoted name, a tab and the tokens of its value."""
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        ends_field = (F.least(state["depth"], depth) == 0) | ((depth == 1) & (token == ","))
+        written = F.when(ends_field, "\n").when((depth == 1) & (token == ":"), "\t").otherwise(token)
+        return F.struct(depth.alias("depth"), F.concat(state["text"], written).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.regexp_extract_all(payload, F.lit(_JSON_TOKEN), 0), start, step)["text"]
+
+
+def _opens_like_number(text: Column) -> Column:
+    return (text != "") & F.lit(_NUMBER_OPENINGS).contains(F.substring(text, 1, 1))
+
+
 def _wire_type(kind: DataType) -> DataType:
     return LongType() if isinstance(kind, TimestampType) else kind
 
@@ -155,7 +187,8 @@ def _decoded_values(topic: str) -> dict[str, Column]:
 
 def _decoded_value(name: str, kind: DataType, typed: Column) -> Column:
     if isinstance(kind, StringType):
-        return typed
+        from_value_on = F.substring_index("_sent", f'\n"{name}"\t', -1)
+        return F.when(_opens_like_number(from_value_on), F.substring_index(from_value_on, "\n", 1)).otherwise(typed)
 
     # When the last value of a repeated field is mistyped, the typed parser is left holding an earlier one.
     last_type = F.schema_of_variant(_loose_value(name))

@@ -14,6 +14,7 @@ from playlake.sources.topics import KafkaTopics, from_kafka_records
 from tests.builders import BYTE_ORDER_MARK, frame, lines, messages
 from tests.compare import assert_rows
 
+LONG_DECIMAL = "12345678901234567890.123456789"
 BAD_ENDINGS = ["", ",}", "} x", "}}", "}]", "},{}", '},"a":1', "}{}"]
 
 # Each payload, the columns it decodes to that are not null, and why it is faulty.
@@ -31,6 +32,11 @@ LISTEN_CASES = [
     ('{"zip":2147483648,"userId":1.0,"lat":"NaN"}', {}, ("bad_field", "lat,userId,zip")),
     ('{"zip":{"song":"inner"},"city":"Aton"}', {"city": "Aton"}, ("bad_field", "zip")),
     ('{"song":12,"city":[1,true]}', {"song": "12", "city": "[1,true]"}, ("no_ts", None)),
+    ('{"song":1.50,"city":1e3,"auth":-0}', {"song": "1.50", "city": "1e3", "auth": "-0"}, ("no_ts", None)),
+    (f'{{"song": {LONG_DECIMAL} ,"zip":"1"}}', {"song": LONG_DECIMAL}, ("bad_field", "zip")),
+    ('{"song":1e999}', {"song": "1e999"}, ("no_ts", None)),
+    ('{"song":{"z":[1.0e1, "a, b"],"song":2.50}}', {"song": '{"z":[1.0e1,"a, b"],"song":2.50}'}, ("no_ts", None)),
+    ('{"song":1.50,"song":"7\\u0020:","city":2,"city":2.00}', {"song": "7 :", "city": "2.00"}, ("no_ts", None)),
     ('{"zip":"1","zip":2,"song":"a","song":null}', {"zip": 2}, ("no_ts", None)),
     ('{"zip":1,"zip":"1","userId":2,"userId":2.0}', {}, ("bad_field", "userId,zip")),
     ('{"zip":1,"zip":4294967297}', {}, ("bad_field", "zip")),
@@ -69,6 +75,8 @@ def test_repair_recovers_what_is_unambiguous_and_nothing_else(spark):
     cases = {
         '{"ts":"2024-12-27T13:00:00+01:00","zip":"10001"}': ("ts,zip", noon, None, 10001, None),
         '{"ts":1735300800,"UserID":7,"success":"true"}': ("success,ts,user_id", noon, 7, None, True),
+        '{"ts":"1735300800000","user_id":7}': ("ts,user_id", noon, 7, None, None),
+        '{"ts":"1735300800","User-Id":"7"}': ("ts,user_id", noon, 7, None, None),
         '{"ts":3000,"userId":1,"UserID":7}': ("", datetime(1970, 1, 1, 0, 0, 3), 1, None, None),
         '{"ts":"2024","userId":"","zip":1.5,"success":"y"}': ("", None, None, None, None),
         '{"zip":"1"': ("", None, None, None, None),
