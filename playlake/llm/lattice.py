@@ -93,10 +93,15 @@ class Lattice:
         sums[targets] = -np.inf
         for edges in np.split(order, np.flatnonzero(changes(turns[order]))[1:]):
             to = targets[edges]
-            sums[to] = np.logaddexp(sums.take(to, 0), sums.take(sources[edges], 0) + weights.take(edges, 0))
+            sums[to] = _log_of_sum(sums.take(to, 0), sums.take(sources[edges], 0) + weights.take(edges, 0))
         return sums[:-1]
 
 
+def _log_of_sum(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """`np.logaddexp` from functions that numpy vectorises. `other` is finite."""
+    return np.maximum(one, other) + np.log(1 + np.exp(np.maximum(-np.abs(one - other), -50)))
+
+
 def in_portions(words: pa.Array, portion_bytes: int) -> list[slice]:
     """Consecutive slices of the words that hold about `portion_bytes` each, and at least one slice."""
     portions = unpack_bytes(words)[1][:-1] // portion_bytes
