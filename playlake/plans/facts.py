@@ -98,8 +98,8 @@ def build_fact_one_per_listen(listens: DataFrame, dimensions: Dimensions) -> Dat
     """
     rows, hot = match_values(listens), hot_matches(listens, dimensions)
     user_day = ["user_id", EVENT_DATE, "level"]
-    best_versions = _best_versions(rows.select(*user_day).distinct(), dimensions[DIM_USERS])
-    rows = skew_join(rows, best_versions, user_day, "left", nulls_match=True, hot=hot.get(DIM_USERS))
+    versions = best_versions(rows.select(*user_day).distinct(), dimensions[DIM_USERS]).drop("version_level")
+    rows = skew_join(rows, versions, user_day, "left", nulls_match=True, hot=hot.get(DIM_USERS))
 
     for name, link in LINKS.items():
         if not link.versioned:
@@ -109,8 +109,11 @@ def build_fact_one_per_listen(listens: DataFrame, dimensions: Dimensions) -> Dat
     return rows.withColumns(fallbacks).select(*FACT_COLUMNS)
 
 
-def _best_versions(user_days: DataFrame, dim_users: DataFrame) -> DataFrame:
-    """Among the versions valid on a day, prefer the listen's own level, then the newest, then the least key."""
+def best_versions(user_days: DataFrame, dim_users: DataFrame) -> DataFrame:
+    """Add one `user_key` and its `version_level` to distinct rows with a user, a day and a level.
+
+    Among the versions valid on the day, prefer the listen's own level, then the newest, then the least key.
+    """
     link = LINKS[DIM_USERS]
     versions = dim_users.where(is_nonempty_version()).select(
         *link.criteria, link.key, F.col("level").alias("version_level")
@@ -118,4 +121,4 @@ def _best_versions(user_days: DataFrame, dim_users: DataFrame) -> DataFrame:
     same_level = F.coalesce(F.col("level") == F.col("version_level"), F.lit(False))
     preference = [same_level.desc(), F.desc("row_activation_date"), link.key]
     best = top_per_group(link.join(user_days, versions), user_days.columns, preference, 1)
-    return best.select(*user_days.columns, link.key)
+    return best.select(*user_days.columns, link.key, "version_level")

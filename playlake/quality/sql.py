@@ -56,12 +56,15 @@ def _broken_rules(topic: str) -> str:
 
 def _recovered(name: str, kind: str) -> str:
     whole = rf"if(regexp_full_match(v, '\s*[+-]?\d+\s*'), TRY_CAST(v AS {kind}), NULL)"
+    in_range = r"regexp_full_match(v, '\d{9,}') AND TRY_CAST(v AS BIGINT) <= 253402300799999"
+    epoch = f"epoch_ms(if({in_range}, TRY_CAST(v AS BIGINT), NULL))"
     value = {
         "string": "v",
         "double": "if(isfinite(TRY_CAST(v AS DOUBLE)), TRY_CAST(v AS DOUBLE), NULL)",
-        "timestamp": r"if(regexp_matches(v, '^\d{4}-\d\d-\d\d'), TRY_CAST(v AS TIMESTAMPTZ)::TIMESTAMP, NULL)",
+        "timestamp": rf"if(regexp_matches(v, '^\d{{4}}-\d\d-\d\d'), TRY_CAST(v AS TIMESTAMPTZ)::TIMESTAMP, {epoch})",
     }.get(kind, whole)
-    return f"if({name} IS NULL, min({value}) FILTER (lower(k) = '{name.replace('_', '')}'), NULL) AS fix_{name}"
+    is_spelling = f"translate(lower(k), '_- ', '') = '{name.replace('_', '')}'"
+    return f"if({name} IS NULL, min({value}) FILTER ({is_spelling}), NULL) AS fix_{name}"
 
 
 _LISTEN_FIELDS = {field.name: field.dataType.simpleString() for field in EVENT_SCHEMAS[LISTENS]}
@@ -81,9 +84,9 @@ SELECT broker_ts, partition_no, offset_no,
        {", ".join(f"coalesce(fix_{name}, {name}) AS {name}" for name in _LISTEN_FIELDS)}
 FROM (
     SELECT * REPLACE (
-        if(abs(epoch_ms(ts) - floor(epoch(broker_ts))) <= 366 * 86400, epoch_ms(1000 * epoch_ms(ts)), fix_ts) AS fix_ts
+        if(abs(sent - floor(epoch(broker_ts))) <= 366 * 86400, epoch_ms(1000 * sent), fix_ts) AS fix_ts
     )
-    FROM recovered
+    FROM (SELECT *, epoch_ms(coalesce(ts, fix_ts)) AS sent FROM recovered)
 )
 WHERE repaired <> ''
 """
@@ -164,10 +167,14 @@ FROM (
 
 LEVEL_ATTRIBUTION_AUDIT_SQL = f"""
 {STAR_SQL}
-SELECT ts::DATE AS event_date, l.level, u.level AS credited_level, count(*) AS listens
-FROM listens l
-JOIN dim_users u ON u.user_id = l.user_id AND row_activation_date <= ts::DATE AND ts::DATE < row_expiration_date
-WHERE l.user_id <> 0
+SELECT event_date, level, credited_level, count(*) AS listens
+FROM (
+    SELECT DISTINCT ON (listen_no) ts::DATE AS event_date, l.level, u.level AS credited_level
+    FROM listens l
+    JOIN dim_users u ON u.user_id = l.user_id AND row_activation_date <= ts::DATE AND ts::DATE < row_expiration_date
+    WHERE l.user_id <> 0
+    ORDER BY coalesce(u.level = l.level, false) DESC, row_activation_date DESC, user_key
+)
 GROUP BY ALL
 """
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from playlake.functions.events import is_member
 from playlake.operators.joins import skew_join, stack
 from playlake.plans.dimensions import DIM_ARTISTS, DIM_DATETIME, DIM_LOCATION, DIM_SONGS, DIM_USERS, Dimensions
-from playlake.plans.facts import LINKS, hot_matches, match_values
-from playlake.plans.user_history import is_nonempty_version
+from playlake.plans.facts import LINKS, best_versions, hot_matches, match_values
 from playlake.plans.wide import fan_out
 from playlake.sources.table import EVENT_DATE
 
@@ -74,13 +73,12 @@ def calendar_coverage(listens: DataFrame, dim_datetime: DataFrame) -> DataFrame:
 
 
 def level_attribution(listens: DataFrame, dim_users: DataFrame) -> DataFrame:
-    """Per day, members' listens by their own `level` and the `credited_level` of a user version that they match.
+    """Per day, members' listens by their own `level` and the `credited_level` of their user version.
 
     Versions last whole days, so on the day of a change the dashboard credits every listen to the last level.
-    The rows whose two levels differ measure that error.
+    The rows whose two levels differ measure that error. A listen that matches several versions counts once, under
+    the one that the fact with one row per listen gives it.
     """
-    link = LINKS[DIM_USERS]
     counts = match_values(listens).where(is_member()).groupBy("user_id", EVENT_DATE, "level").count()
-    versions = dim_users.where(is_nonempty_version()).select(*link.criteria, F.col("level").alias("credited_level"))
-    credited = link.join(counts, versions)
+    credited = best_versions(counts, dim_users).withColumnRenamed("version_level", "credited_level")
     return credited.groupBy(EVENT_DATE, "level", "credited_level").agg(F.sum("count").alias("listens"))
