@@ -1,8 +1,11 @@
-"""Bringing the stored star schema up to date without rebuilding it.
+"""Bringing the stored star schema up to date with new listens, without rebuilding it.
 
 Both jobs take `listens`, everything that is staged by now, and `delivery`, the part of it that is new. The
 delivery only says which users and days to revise; their rows are derived from `listens` again. So a late
 listen can rewrite the past, and applying a delivery twice or out of order does no harm.
+
+Beside the user dimension lie the hourly runs that it is connected from. The first merge derives them from the whole
+history. Every later one reads only the listens of the days that change.
 """
 
 from pyspark.sql import DataFrame
@@ -10,10 +13,11 @@ from pyspark.sql import functions as F
 
 from playlake.functions.events import present
 from playlake.operators.joins import salted_join, skew_join, union_all
-from playlake.plans.dimensions import DIM_LOCATION, DIM_USERS, NOT_AVAILABLE, distinct_places, location_rows
+from playlake.operators.periods import on_days_of
+from playlake.plans.dimensions import DIM_LOCATION, DIM_USERS, NOT_AVAILABLE, Dimensions, distinct_places, location_rows
 from playlake.plans.facts import LINKS, build_fact, match_values
-from playlake.plans.user_history import build_dim_users
-from playlake.plans.warehouse import Warehouse
+from playlake.plans.user_history import connect_runs, hourly_runs
+from playlake.plans.warehouse import Warehouse, runs_table
 from playlake.plans.wide import FACT_STREAMS
 from playlake.session import run_together
 from playlake.sources.table import EVENT_DATE, Table, with_event_date
@@ -24,73 +28,83 @@ _STALE_DAYS = "stale_days"
 
 def merge_user_history(dim_users: Table, listens: DataFrame, delivery: DataFrame) -> None:
     """Rebuild the history of the users that the delivery names, and keep everyone else's rows."""
-    users = _named_users(delivery)
-    others = skew_join(dim_users.read(), users, ["user_id"], "left_anti")
-    dim_users.replace(others.unionByName(build_dim_users(_of_users(listens, users))))
+    others = skew_join(dim_users.read(), _named_users(delivery), ["user_id"], "left_anti")
+    dim_users.replace(others.unionByName(connect_runs(_revise_runs(dim_users, listens, delivery))))
 
 
 def merge_listens(warehouse: Warehouse, listens: DataFrame, delivery: DataFrame, state_codes: DataFrame) -> list[str]:
     """Merge new users, versions and places, and rewrite the fact's days that change. Returns those days.
 
-    The days are noted in a table before the dimensions move on, since only the old dimensions can tell which
-    they are. A run that follows a stop finds the note and finishes them. Call `Warehouse.publish` afterwards
-    to show the result in the catalog.
+    Call `Warehouse.publish` afterwards to show the result in the catalog.
     """
-    spark = warehouse.spark
     users = _named_users(delivery)
-    their_listens = _of_users(listens, users)
+    their_runs = _revise_runs(warehouse.table(DIM_USERS), listens, delivery)
     old_users, old_places = warehouse.read(DIM_USERS), warehouse.read(DIM_LOCATION)
     # Both sides hold the unknown member, so it cancels out like the places that are known.
     unseen_places = location_rows(distinct_places(delivery, state_codes)).exceptAll(old_places)
-    revised, new_places = run_together(spark, materialize, [build_dim_users(their_listens), unseen_places])
+    revised, new_places = run_together(warehouse.spark, materialize, [connect_runs(their_runs), unseen_places])
 
-    stale = warehouse.table(_STALE_DAYS)
     affected = [
         with_event_date(delivery),
-        _days_with_other_versions(their_listens, _of_users(old_users, users), revised),
-        _days_with_new_places(listens, new_places),
+        _days_with_other_versions(their_runs, skew_join(old_users, users, ["user_id"], "left_semi"), revised),
+        days_with_second_places(listens, new_places),
     ]
-    stale.append(union_all(rows.select(EVENT_DATE) for rows in affected).distinct())
+    dimensions = {
+        DIM_USERS: skew_join(old_users, users, ["user_id"], "left_anti").unionByName(revised),
+        DIM_LOCATION: old_places.unionByName(new_places),
+    }
+    return revise(warehouse, listens, dimensions, affected)
+
+
+def revise(warehouse: Warehouse, listens: DataFrame, dimensions: Dimensions, affected: list[DataFrame]) -> list[str]:
+    """Replace some dimensions, and rebuild the fact for each `event_date` in `affected`. Returns the days rebuilt.
 
-    warehouse.store_dimensions(
-        {
-            DIM_USERS: skew_join(old_users, users, ["user_id"], "left_anti").unionByName(revised),
-            DIM_LOCATION: old_places.unionByName(new_places),
-        }
-    )
+    The days are noted in a table before the dimensions move on, since only the old dimensions can tell which
+    they are. A run that follows a stop finds the note and finishes them.
+    """
+    stale, fact = warehouse.table(_STALE_DAYS), warehouse.table(FACT_STREAMS)
+    stale.append(union_all(rows.select(EVENT_DATE) for rows in affected).distinct())
+    warehouse.store_dimensions(dimensions)
 
-    fact = warehouse.table(FACT_STREAMS)
     days = fact.partitions_in(stale.read())
-    # Staging has the date as its partition column; using that one lets Spark skip the other days.
-    dated = listens if EVENT_DATE in listens.columns else with_event_date(listens)
-    fact.replace(with_event_date(build_fact(dated.where(fact.belongs_to(days)), warehouse.dimensions())), days)
+    if days:
+        fact.replace(with_event_date(build_fact(on_days_of(listens, stale.read()), warehouse.dimensions())), days)
     stale.replace(stale.read().limit(0))
     return days
 
 
-def _named_users(delivery: DataFrame) -> DataFrame:
-    return delivery.where(present("ts", "user_id")).select("user_id").distinct()
+def days_with_second_places(listens: DataFrame, places: DataFrame) -> DataFrame:
+    """Days on which a listen matches one of the stored `places` although it came from another.
 
+    That takes a listen whose state is the very code that unlisted states are given, so mostly no listen is read.
+    """
+    link = LINKS[DIM_LOCATION]
+    unlisted = places.where(F.col("state_code") == NOT_AVAILABLE)
+    ambiguous = match_values(listens).where((F.col("state") == NOT_AVAILABLE) & F.lit(not unlisted.isEmpty()))
+    return link.join(ambiguous, link.candidates(unlisted), "left_semi")
+
+
+def _revise_runs(dim_users: Table, listens: DataFrame, delivery: DataFrame) -> DataFrame:
+    """Bring the stored hourly runs up to date, and return all those of the users that the delivery names."""
+    runs, users = runs_table(dim_users), _named_users(delivery)
+    if runs.folders():
+        touched = with_event_date(delivery.where(present("ts", "user_id")))
+        days = runs.partitions_in(touched)
+        theirs = hourly_runs(salted_join(on_days_of(listens, touched), users, ["user_id"], "left_semi"))
+        runs.replace(skew_join(runs.read(days), users, ["user_id"], "left_anti").unionByName(theirs), days)
+    else:
+        runs.replace(hourly_runs(listens))
+    return skew_join(runs.read(), users, ["user_id"], "left_semi")
 
-def _of_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    return salted_join(rows, users, ["user_id"], "left_semi")
+
+def _named_users(delivery: DataFrame) -> DataFrame:
+    return delivery.where(present("ts", "user_id")).select("user_id").distinct()
 
 
-def _days_with_other_versions(listens: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+def _days_with_other_versions(runs: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """Days on which some listen resolves to other user keys in the new history than in the old."""
     link = LINKS[DIM_USERS]
     signed = union_all(link.candidates(rows).withColumn("sign", F.lit(sign)) for rows, sign in ((old, -1), (new, 1)))
-    active_days = match_values(listens).select("user_id", EVENT_DATE).distinct()
+    active_days = runs.select("user_id", EVENT_DATE).distinct()
     balance = link.join(active_days, signed).groupBy(EVENT_DATE, link.key).agg(F.sum("sign").alias("change"))
     return balance.where(F.col("change") != 0)
-
-
-def _days_with_new_places(listens: DataFrame, new_places: DataFrame) -> DataFrame:
-    """Days on which an old listen matches a new place.
-
-    An old listen's own place is known. It can match a second one only if its state is the very code that
-    unlisted states are given.
-    """
-    link = LINKS[DIM_LOCATION]
-    ambiguous = match_values(listens).where(F.col("state") == NOT_AVAILABLE)
-    return link.join(ambiguous, link.candidates(new_places), "left_semi")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from playlake.functions.events import GUEST_ID, present
 from playlake.functions.keys import surrogate_key
 from playlake.functions.time import SECONDS_PER_HOUR, epoch_hour
+from playlake.sources.table import EVENT_DATE
 
 OPEN_END = date(9999, 12, 31)
 
@@ -20,20 +21,45 @@ OPEN_END = date(9999, 12, 31)
 IDENTITY = ("user_id", "first_name", "last_name", "gender")
 _STATE = ("level", "registration")
 
+UNTRACKED_IDS = (GUEST_ID,)
+FLAT_IDS = (GUEST_ID, 1)
+
 
 def build_dim_users(
-    listens: DataFrame, untracked_ids: Sequence[int] = (GUEST_ID,), flat_ids: Sequence[int] = (GUEST_ID, 1)
+    listens: DataFrame, untracked_ids: Sequence[int] = UNTRACKED_IDS, flat_ids: Sequence[int] = FLAT_IDS
 ) -> DataFrame:
     """One row per version of each user.
 
     `untracked_ids` get no history. `flat_ids` get one open-ended row for each level and registration they
     were ever seen with; an id that is in this list only has both kinds of row.
     """
-    states = listens.where(present("ts", "user_id")).select(*IDENTITY, "ts", *_STATE)
-    tracked = states.where(~F.col("user_id").isin(list(untracked_ids)))
-    flat = states.where(F.col("user_id").isin(list(flat_ids)))
+    tracked = _states(listens).where(~F.col("user_id").isin(list(untracked_ids)))
+    return _versions(_runs_by_hour(tracked), _states(listens).where(F.col("user_id").isin(list(flat_ids))))
+
+
+def hourly_runs(listens: DataFrame) -> DataFrame:
+    """All that the history needs to know of each user's hour, with its `event_date`. No hour depends on another."""
+    # Of an untracked id only the levels of each hour matter, so the crowd of guests shrinks before the shuffle.
+    ts = F.when(F.col("user_id").isin(*UNTRACKED_IDS), F.date_trunc("hour", "ts")).otherwise(F.col("ts"))
+    return _runs_by_hour(_states(listens).withColumn("ts", ts)).withColumn(EVENT_DATE, F.to_date(_hour_start()))
+
+
+def connect_runs(runs: DataFrame) -> DataFrame:
+    """What `build_dim_users` gives for some users, from all their `hourly_runs`."""
+    flat = runs.where(F.col("user_id").isin(*FLAT_IDS)).withColumn("ts", _hour_start())
+    return _versions(runs.where(~F.col("user_id").isin(*UNTRACKED_IDS)), flat)
+
+
+def _states(listens: DataFrame) -> DataFrame:
+    return listens.where(present("ts", "user_id")).select(*IDENTITY, "ts", *_STATE)
+
+
+def _hour_start() -> Column:
+    return F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR)
+
 
-    versions = _connect_hours(_runs_by_hour(tracked)).unionByName(flat_versions(flat))
+def _versions(tracked_runs: DataFrame, flat_states: DataFrame) -> DataFrame:
+    versions = _connect_hours(tracked_runs).unionByName(flat_versions(flat_states))
     return versions.select(surrogate_key("user_id", "row_activation_date", "level").alias("user_key"), "*")
 
 

@@ -1,20 +1,26 @@
 """The stored star schema and its full refresh."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake import schemas
-from playlake.operators.joins import union_all
-from playlake.plans.dimensions import DEFAULT_CALENDAR, Calendar, Dimensions, build_dimensions
+from playlake.operators.joins import fits_broadcast, union_all
+from playlake.plans.dimensions import DEFAULT_CALENDAR, DIM_USERS, Calendar, Dimensions, build_dimensions
 from playlake.plans.facts import LINKS, build_fact, build_fact_one_per_listen
-from playlake.plans.wide import FACT_STREAMS, WIDE_STREAMS, tally_wide_rows, wide_view_definition
+from playlake.plans.wide import FACT_STREAMS, WIDE_STREAMS, hot_wide_keys, tally_wide_rows, wide_view_definition
 from playlake.session import configure, run_together
 from playlake.sources.dataset import Dataset
 from playlake.sources.table import EVENT_DATE, Table, sql_text, with_event_date
-from playlake.workspace import materialize
+from playlake.workspace import materialize, unique_name
 
 TABLES = (*LINKS, FACT_STREAMS)
 
+_HOT_KEYS = "hot_keys"
+# No key of the wide view stays in one piece if it has more than one in this many of its rows.
+_VIEW_SLICES = 200
+
 # What a refresh reads from staging.
 _SOURCE_COLUMNS = {
     schemas.LISTENS: "ts user_id first_name last_name gender level registration artist song city state lat lon".split(),
@@ -34,12 +40,21 @@ class Warehouse:
         self.path = path
         self.schema = schema
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Warehouse":
+        """The latest state of a warehouse, from its location alone, published in a catalog schema of its own."""
+        warehouse = cls(spark, path, unique_name("warehouse"))
+        warehouse.publish()
+        return warehouse
+
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}", EVENT_DATE if name == FACT_STREAMS else None)
 
     def read(self, name: str) -> DataFrame:
-        """A stored table, or the published view."""
+        """A stored table, or the view, which is published first if this catalog does not know it."""
         if name == WIDE_STREAMS:
+            if not self.spark.catalog.tableExists(f"{self.schema}.{name}"):
+                self.publish()
             return self.spark.table(f"{self.schema}.{name}")
         return self.table(name).read().drop(EVENT_DATE)
 
@@ -65,12 +80,24 @@ class Warehouse:
         fact = build_fact_one_per_listen(listens, self.dimensions())
         self.table(FACT_STREAMS).replace(with_event_date(fact), check=check)
 
+    def store_hot_keys(self) -> None:
+        """Note the keys that the wide view must spread. Dimensions that are broadcast need none."""
+        dimensions = self.dimensions()
+        large = [name for name, rows in dimensions.items() if not fits_broadcast(rows)]
+        if large:
+            hot = hot_wide_keys(self.read(FACT_STREAMS), dimensions, _VIEW_SLICES)
+            self.table(_HOT_KEYS).replace(hot.where(F.col("dimension").isin(large)))
+
     def publish(self) -> None:
         """Point the catalog's names at the tables as they are now, and define the wide view over them."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {sql_text(self.path)}")
         for name in TABLES:
             self.table(name).publish(f"{self.schema}.{name}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema}.{WIDE_STREAMS} AS {wide_view_definition(self.schema)}")
+        noted, hot = self.table(_HOT_KEYS), defaultdict(dict)
+        for name, key_hash, salts in noted.read().collect() if noted.exists() else []:
+            hot[name][key_hash] = salts
+        definition = wide_view_definition(self.schema, hot)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema}.{WIDE_STREAMS} AS {definition}")
 
     def summary(self) -> DataFrame:
         """For each published model: its rows, its distinct rows and the distinct values of its first column."""
@@ -110,12 +137,26 @@ def refresh_warehouse(
 
     listens = staging.listens
     warehouse = Warehouse(spark, warehouse_path, schema)
+    forget_runs(warehouse.table(DIM_USERS))
     warehouse.store_dimensions(build_dimensions(listens, staging.songs, staging.state_codes, calendar))
     warehouse.store_fact(listens)
+    warehouse.store_hot_keys()
     warehouse.publish()
     return warehouse
 
 
+def runs_table(dim_users: Table) -> Table:
+    """Where merges keep the hourly runs behind a user dimension."""
+    return Table(dim_users.spark, f"{dim_users.path}_runs", EVENT_DATE)
+
+
+def forget_runs(dim_users: Table) -> None:
+    """Make the next merge derive the hourly runs afresh."""
+    runs = runs_table(dim_users)
+    if runs.folders():
+        runs.replace(runs.read([]))
+
+
 def stored_dimensions(data: Dataset) -> Dimensions:
     """The five dimensions of a dataset as intermediate results, for jobs that read them more than once."""
     dimensions = build_dimensions(data.listens, data.songs, data.state_codes)

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from playlake.operators.joins import skew_join
 from playlake.plans.dimensions import DIM_ARTISTS, DIM_DATETIME, DIM_LOCATION, DIM_SONGS, DIM_USERS, Dimensions
 from playlake.plans.facts import LINKS, Link, hot_matches, match_values
+from playlake.workspace import materialize_measured
 
 FACT_STREAMS = "fact_streams"
 WIDE_STREAMS = "wide_streams"
 
+# By dimension and by the hash of a key: the number of tasks that share the key's rows.
+HotKeys = dict[str, dict[int, int]]
+
 # What the view shows of each dimension after its key: the name in the view, and the name in the dimension.
 SHOWN = {
     DIM_USERS: {
@@ -29,18 +33,42 @@ SHOWN = {
 }
 
 
-def wide_view_definition(schema: str) -> str:
+def wide_view_definition(schema: str, hot: HotKeys) -> str:
     """The SELECT that joins the fact of a catalog schema back to its five dimensions.
 
-    A null key drops the fact row, and a key that repeats in its dimension multiplies it.
+    A null key drops the fact row, and a key that repeats in its dimension multiplies it. Users multiply most, so they
+    are joined last. The fact rows of a `hot` key are dealt out by time, to as many copies of its dimension rows.
     """
     columns, joins = [], []
     for name, link in LINKS.items():
         columns += [f"fact.{link.key}", *[f"{name}.{source} AS {shown}" for shown, source in SHOWN[name].items()]]
-        joins.append(f"JOIN {schema}.{name} ON fact.{link.key} = {name}.{link.key}")
+        rows, condition = f"{schema}.{name}", f"fact.{link.key} = {name}.{link.key}"
+        if hot.get(name):
+            cases = " ".join(f"WHEN {key_hash} THEN {salts}" for key_hash, salts in sorted(hot[name].items()))
+            own, of_fact = (f"CASE hash({key}) {cases} ELSE 1 END" for key in (link.key, f"fact.{link.key}"))
+            rows = f"(SELECT *, explode(sequence(0, {own} - 1)) AS salt FROM {rows})"
+            condition += f" AND pmod(hash(fact.ts), {of_fact}) = {name}.salt"
+        joins.insert(0, f"JOIN {rows} AS {name} ON {condition}")
     return f"SELECT {', '.join(columns)}, fact.ts FROM {schema}.{FACT_STREAMS} AS fact {' '.join(joins)}"
 
 
+def hot_wide_keys(fact: DataFrame, dimensions: Dimensions, slices: int) -> DataFrame:
+    """The keys with more than one in `slices` of the view's rows: their `dimension`, `key_hash` and number of `salts`.
+
+    It counts the rows that come out of the joins. Adaptive execution sees only those that go in.
+    """
+    keys = [link.key for link in LINKS.values()]
+    tally = fact.groupBy(*keys).agg(F.count("*").alias("row_count"), F.lit(1).alias("distinct_rows"))
+    weighted = tally_wide_rows(tally, dimensions).where(F.col("row_count").isNotNull())
+    hashes = F.map_from_arrays(F.lit(list(LINKS)), F.array(*map(F.hash, keys)))
+    by_key = weighted.select(F.explode(hashes).alias("dimension", "key_hash"), "row_count")
+    by_key, measured = materialize_measured(
+        by_key.groupBy("dimension", "key_hash").agg(F.sum("row_count").alias("rows")), rows=F.sum("rows") / len(keys)
+    )
+    salts = F.ceil(F.col("rows") / F.lit(measured["rows"]) * slices).alias("salts")
+    return by_key.select("dimension", "key_hash", salts).where(F.col("salts") > 1)
+
+
 def tally_wide_rows(fact_tally: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Turn the `row_count` and `distinct_rows` of distinct fact rows into those of their rows in the view.
 

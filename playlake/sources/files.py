@@ -1,4 +1,4 @@
-"""Small metadata operations on any file system that Spark can reach. Nothing here deletes anything."""
+"""Small metadata operations on any file system that Spark can reach."""
 
 import uuid
 
@@ -23,6 +23,10 @@ class Folder:
         """The last path element of everything that matches a glob pattern."""
         return sorted(status.getPath().getName() for status in self._fs.globStatus(self._child(pattern)) or [])
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._child("")).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

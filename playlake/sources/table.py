@@ -107,9 +107,9 @@ class Table:
         """The text that addresses a row's partition."""
         return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(NULL_PARTITION))
 
-    def belongs_to(self, partitions: Iterable[str]) -> Column:
-        """Whether a row belongs to one of the partitions."""
-        return self.partition_value().isin(list(partitions))
+    def folders_by_partition(self) -> dict[str, list[str]]:
+        """The folders of each partition, oldest first."""
+        return {value: self.folders([value]) for value in self._commit["partitions"]}
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The folders that hold the table, or the given partitions of it."""
@@ -125,9 +125,13 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the table, or of the given partitions; no other folder is even listed."""
+        return self.read_folders(self.folders(partitions))
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's `folders`."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        return self._scan(self.folders(partitions), StructType.fromJson(self._commit["schema"]))
+        return self._scan(folders, StructType.fromJson(self._commit["schema"]))
 
     def read_like(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> DataFrame:
         """As `read`, but a table that is not written yet gives no rows, with the columns of `rows`."""
@@ -152,23 +156,34 @@ class Table:
         raises to call the change off. With `rebalance`, Spark merges small partitions into one task and
         spreads a large one over many; turn it off if `rows` are laid out as the files should be.
         """
+        laid_out = rows.hint("rebalance", self.partition_by) if self.partition_by and rebalance else rows
+        folders = None if partitions is None else self.folders(partitions)
+        self.replace_folders(laid_out, folders, stamp=stamp, check=check)
+
+    def replace_folders(
+        self,
+        rows: DataFrame,
+        folders: list[str] | None,
+        *,
+        stamp: Stamp | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """As `replace`, for some of the table's `folders`, with rows that are laid out as the files should be."""
         if stamp and self.has_applied(stamp):
             return
         write = unique_name("w")
-        columns = [self.partition_by] if self.partition_by else []
-        laid_out = rows.hint("rebalance", *columns) if columns and rebalance else rows
-        laid_out.write.partitionBy(*columns).parquet(f"{self.path}/write={write}")
+        rows.write.parquet(f"{self.path}/write={write}", partitionBy=self.partition_by)
 
         written = self._partitions_of(write)
         if check:
             check(self._scan([self._location(write, value) for value in written], rows.schema))
 
-        superseded = set(self.folders(partitions))
+        superseded = set(self.folders() if folders is None else folders)
         while not self._try_commit(superseded, write, written, rows.schema, stamp):
             self.reload()
             if stamp and self.has_applied(stamp):
                 return
-            if partitions is None or not superseded <= set(self.folders()):
+            if folders is None or not superseded <= set(self.folders()):
                 raise ConcurrentChange(f"Another job changed what this one replaces in {self.path}")
 
     def publish(self, name: str) -> None:
@@ -176,6 +191,8 @@ class Table:
 
         The name is a view over an external table per version, so readers switch over in one step.
         """
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been written at {self.path}")
         stored = self._commit["partitions"]
         if any(len(writes) > 1 for writes in stored.values()):
             raise ValueError(f"Compact {self.path} first: a catalog partition can have only one folder")

@@ -17,8 +17,9 @@ from playlake.session import configure
 # The first offset to read, by topic and partition.
 Offsets = dict[str, dict[int, int]]
 
-# A long backlog is taken in batches of this many files, so that a failure does not lose all progress.
+# A long backlog is taken in batches of this many files or messages, so that a failure does not lose all progress.
 MAX_FILES_PER_BATCH = 1000
+MAX_MESSAGES_PER_BATCH = 10_000_000
 
 
 class TopicSource(Protocol):
@@ -71,6 +72,21 @@ class ArchivedTopics:
         return messages.where(F.col("offset_no") >= F.coalesce(F.try_element_at(starts, "partition_no"), "offset_no"))
 
 
+def open_topics(
+    servers: str | None = None,
+    archive: str | None = None,
+    starting_offsets: Offsets | None = None,
+    batch_limit: int | None = None,
+) -> TopicSource:
+    """The Kafka cluster at `servers` if one is named, else the `archive`.
+
+    `batch_limit` is the most that one batch takes of a topic: messages from Kafka, files from an archive.
+    """
+    if servers:
+        return KafkaTopics(servers, starting_offsets or {}, batch_limit or MAX_MESSAGES_PER_BATCH)
+    return ArchivedTopics(archive, starting_offsets or {}, batch_limit or MAX_FILES_PER_BATCH)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The records of Spark's Kafka source as messages."""
     return records.select(

@@ -15,6 +15,7 @@ class HourlyActivity(DerivedTable):
 
     partition_by = None
     revised_by = ("hour_start",)
+    evidence_time = row_time = "hour_start"
 
     def select(self, page_views: DataFrame) -> DataFrame:
         counted = {"views": F.lit(True), "plays": is_play(), "errors": is_error()}

@@ -14,7 +14,7 @@ from playlake.schemas import TOPICS
 from playlake.sources.lake import Lake
 from playlake.sources.payloads import decode_for_lake
 from playlake.sources.topics import TopicSource
-from playlake.streaming.runner import DEFAULT_INTERVAL, start, supervise
+from playlake.streaming.runner import DEFAULT_INTERVAL, StopCondition, start, supervise
 
 TRIAL_INTERVAL = "30 seconds"
 
@@ -28,10 +28,14 @@ def start_ingest(
 
 
 def ingest_topics(
-    source: TopicSource, lake: Lake, topics: Iterable[str] = TOPICS, interval: str | None = DEFAULT_INTERVAL
+    source: TopicSource,
+    lake: Lake,
+    topics: Iterable[str] = TOPICS,
+    interval: str | None = DEFAULT_INTERVAL,
+    until: StopCondition | None = None,
 ) -> None:
-    """Run one stream per topic side by side, until all have ended or one of them fails."""
-    supervise(start_ingest(source, lake, topic, interval) for topic in topics)
+    """Run one stream per topic side by side, until all have ended, one of them fails, or `until` holds."""
+    supervise((start_ingest(source, lake, topic, interval) for topic in topics), until)
 
 
 def try_source(source: TopicSource, lake: Lake, topic: str, interval: str | None = TRIAL_INTERVAL) -> StreamingQuery:

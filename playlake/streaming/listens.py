@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from playlake.functions.events import present
 from playlake.functions.text import clean_artist_name
 from playlake.operators.joins import skew_join
+from playlake.operators.periods import Periods
 from playlake.plans.dimensions import with_state_name
 from playlake.schemas import EVENT_IDENTITY, LISTENS
 from playlake.session import run_together
 from playlake.sources.payloads import decode
 from playlake.sources.table import EVENT_DATE, Stamp, with_event_date
 from playlake.streaming import runner
+from playlake.streaming.journal import Journal
 from playlake.streaming.live_table import LiveTable
 from playlake.workspace import materialize
 
@@ -21,10 +23,7 @@ _LISTEN = (*EVENT_IDENTITY, "artist", "song", "level")
 
 
 class DistinctListens(LiveTable):
-    """Each listen of the topic once, however often and however late producers send it again.
-
-    Every batch adds files, so run `playlake.staging.compaction.compact` on the table from time to time.
-    """
+    """Each listen of the topic once, however often and however late producers send it again."""
 
     def select(self, messages: DataFrame) -> DataFrame:
         return with_event_date(decode(messages, LISTENS).where(present("ts")).select(*_LISTEN))
@@ -34,10 +33,14 @@ class DistinctListens(LiveTable):
 
     def merge(self, batch: DataFrame, stamp: Stamp) -> None:
         table = self.table()
-        days = table.partitions_in(batch)
-        # A batch is far smaller than its days. Probing them with it first spares them the shuffle.
-        landed = skew_join(table.read_like(batch, days), batch, batch.columns, "left_semi", nulls_match=True)
-        table.append(skew_join(batch, landed, batch.columns, "left_anti", nulls_match=True), stamp=stamp)
+        stored = table.read_like(batch, table.partitions_in(batch)).where(Periods.around(batch, "ts").hold("ts"))
+        # Probing the stored rows with the smaller batch first spares them the shuffle.
+        landed = skew_join(stored, batch, batch.columns, "left_semi", nulls_match=True)
+        new = skew_join(batch, landed, batch.columns, "left_anti", nulls_match=True)
+        Journal(table, self.current, ["ts"]).add(new, stamp)
+
+    def current(self, stored: DataFrame) -> DataFrame:
+        return stored
 
 
 def enrich_listens(messages: DataFrame, songs: DataFrame, state_codes: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Stored tables that a stream keeps current.
 
 These jobs may never drop a late event, so no watermark could ever evict their state, and a state store would
-grow without end. They keep their state in tables partitioned by day instead. A batch reads and writes only
-the days that it has events for; old days cost nothing until a late event names them.
+grow without end. They keep their state in journals instead. A batch reads only the stretches of time that it has
+events for, and adds only what changes; old days cost nothing until a late event names them.
 
 Each change is stamped with its batch number, so a batch that Spark delivers again after a failure changes
 nothing. The checkpoint lives in the same folder as the tables, because the numbers mean nothing without it.
@@ -11,16 +11,16 @@ nothing. The checkpoint lives in the same folder as the tables, because the numb
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.operators.joins import skew_join
+from playlake.operators.periods import Periods
 from playlake.session import configure
 from playlake.sources.table import EVENT_DATE, Stamp, Table
 from playlake.streaming import runner
-from playlake.workspace import materialize
-
-# The number of appends after which a day is rewritten as one.
-_MAX_APPENDS = 16
+from playlake.streaming.journal import SIGN, Journal, net, revision, standing
+from playlake.workspace import Scratch
 
 
 class LiveTable(ABC):
@@ -41,17 +41,19 @@ class LiveTable(ABC):
         """Fewer rows with the same columns and meaning. It may be applied to its own results."""
 
     def merge(self, batch: DataFrame, stamp: Stamp) -> None:
-        """Bring the table up to date with a combined batch; by default, combine it with the stored rows."""
-        table = self.table()
-        partitions = table.partitions_in(batch) if self.partition_by else None
-        table.replace(self.combine(table.read_like(batch, partitions).unionByName(batch)), partitions, stamp=stamp)
+        """Bring the table up to date with a combined batch; by default, add it and leave the rest to `current`."""
+        Journal(self.table(), self.combine).add(batch, stamp)
+
+    def current(self, stored: DataFrame) -> DataFrame:
+        """The rows that the stored ones stand for."""
+        return self.combine(stored)
 
     def table(self) -> Table:
         return Table(self.spark, f"{self.path}/table", self.partition_by)
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        rows = self.table().read()
+        rows = self.current(self.table().read())
         return rows.drop(self.partition_by) if self.partition_by else rows
 
     def start(self, *streams: DataFrame, interval: str | None = runner.DEFAULT_INTERVAL) -> StreamingQuery:
@@ -65,38 +67,61 @@ class LiveTable(ABC):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         """Merge one batch of selected rows."""
-        self.merge(materialize(self.combine(batch), "batch"), self.table().batch_stamp(batch_no))
+        with Scratch(self.spark, "batch") as scratch:
+            self.merge(scratch.materialize(self.combine(batch)), self.table().batch_stamp(batch_no))
+
+
+class RevisedTable(LiveTable):
+    """A live table in which a batch can replace earlier rows. It is stored as a journal of signed rows."""
+
+    # The table's own time column, if its rows can be found by one.
+    row_time: str | None = None
+
+    def current(self, stored: DataFrame) -> DataFrame:
+        return standing(stored)
 
+    def _signed_rows(self, like: DataFrame, days: list[str]) -> DataFrame:
+        signed = like.withColumn(SIGN, F.lit(0))
+        return self.table().read_like(signed, days if self.partition_by else None)
 
-class DerivedTable(LiveTable):
+    def _revise(self, old: DataFrame, new: DataFrame, stamp: Stamp) -> None:
+        Journal(self.table(), net, [self.row_time]).add(revision(old, new), stamp)
+
+
+class DerivedTable(RevisedTable):
     """A live table whose rows cannot be updated from their old values alone, such as distinct counts.
 
     The selected rows are kept as evidence. For every group of `revised_by` that a batch touches, the table's
     rows are derived again from that group's evidence. A group lies within one `event_date`.
+
+    With an `evidence_time`, a row depends only on the evidence from its own `row_time` to `reach_minutes` later, and
+    a batch leaves the rest of the day alone.
     """
 
     revised_by: tuple[str, ...]
+    evidence_time: str | None = None
+    reach_minutes = 0
 
     @abstractmethod
     def derive(self, evidence: DataFrame) -> DataFrame:
         """The table's rows for complete groups of evidence, which need not be combined."""
 
     def merge(self, batch: DataFrame, stamp: Stamp) -> None:
-        table, evidence = self.table(), Table(self.spark, f"{self.path}/evidence", EVENT_DATE)
+        evidence = Table(self.spark, f"{self.path}/evidence", EVENT_DATE)
         days = evidence.partitions_in(batch)
         groups = batch.select(*self.revised_by).distinct()
-
-        earlier = skew_join(evidence.read_like(batch, days), groups, self.revised_by, "left_semi")
-        revised = self.derive(earlier.unionByName(batch))
-        partitions = days if self.partition_by else None
-        others = skew_join(table.read_like(revised, partitions), groups, self.revised_by, "left_anti")
+        is_affected = is_needed = F.lit(True)
+        if self.evidence_time:
+            affected = Periods.around(batch, self.evidence_time).widened(before_minutes=self.reach_minutes)
+            is_affected = affected.hold(self.row_time)
+            is_needed = affected.widened(after_minutes=self.reach_minutes).hold(self.evidence_time)
+
+        earlier = skew_join(evidence.read_like(batch, days).where(is_needed), groups, self.revised_by, "left_semi")
+        new = self.derive(earlier.unionByName(batch)).where(is_affected)
+        old = skew_join(self._signed_rows(new, days).where(is_affected), groups, self.revised_by, "left_semi")
         # The table goes first: until it is committed, a retry must find the evidence without this batch.
-        table.replace(others.unionByName(revised), partitions, stamp=stamp)
-        self._accumulate(evidence, batch, days, stamp)
-
-    def _accumulate(self, evidence: Table, rows: DataFrame, days: list[str], stamp: Stamp) -> None:
-        """Append rows to their days, and in the same step combine the days that have grown too many folders."""
-        crowded = [day for day in days if len(evidence.folders([day])) >= _MAX_APPENDS]
-        if crowded:
-            rows = self.combine(evidence.read(crowded).unionByName(rows))
-        evidence.replace(rows, crowded, stamp=stamp)
+        self._revise(standing(old), new, stamp)
+        self._accumulate(evidence, batch, stamp)
+
+    def _accumulate(self, evidence: Table, batch: DataFrame, stamp: Stamp) -> None:
+        Journal(evidence, self.combine, [self.evidence_time]).add(batch, stamp)

@@ -18,10 +18,11 @@ class LoginToListen(DerivedTable):
     """
 
     revised_by = (EVENT_DATE, *SESSION)
+    evidence_time, row_time = "ts", "login_ts"
 
     def __init__(self, spark: SparkSession, path: str, wait_minutes: int = 10):
         super().__init__(spark, path)
-        self.wait_minutes = wait_minutes
+        self.wait_minutes = self.reach_minutes = wait_minutes
 
     def select(self, logins: DataFrame, listens: DataFrame) -> DataFrame:
         known = present(*SESSION, "ts")
@@ -80,6 +81,7 @@ class FailedLoginAlerts(DerivedTable):
     """Members with at least `min_failures` failed logins in ten minutes, checked every five."""
 
     revised_by = ("user_id", "window_start")
+    evidence_time = row_time = "window_start"
 
     def __init__(self, spark: SparkSession, path: str, min_failures: int = 5):
         super().__init__(spark, path)

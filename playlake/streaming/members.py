@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from playlake.functions.events import is_member, is_paid, present
 from playlake.functions.time import minutes
 from playlake.operators.joins import skew_join
+from playlake.operators.periods import Periods
 from playlake.schemas import PAGE_VIEWS
 from playlake.sources.payloads import decode
 from playlake.sources.table import EVENT_DATE, NULL_PARTITION, Stamp
-from playlake.streaming.live_table import LiveTable
+from playlake.streaming.journal import standing
+from playlake.streaming.live_table import LiveTable, RevisedTable
 
 _DAY_MINUTES = 24 * 60
 
 
-class Sittings(LiveTable):
+class Sittings(RevisedTable):
     """Each member's stretches of listening, split where they pause for more than `gap_minutes`.
 
     A late listen may extend a sitting or join two. A sitting is stored under the day it starts, except that
@@ -22,6 +24,8 @@ class Sittings(LiveTable):
     around it or in that partition.
     """
 
+    row_time = "start_ts"
+
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 30):
         super().__init__(spark, path)
         self.gap_minutes = gap_minutes
@@ -40,19 +44,15 @@ class Sittings(LiveTable):
         return _summed(rows.withColumn("part", F.floor(F.unix_seconds("start_ts") / (60 * self.gap_minutes))))
 
     def merge(self, batch: DataFrame, stamp: Stamp) -> None:
-        table = self.table()
         first_day = F.to_date(F.col("start_ts") - minutes(_DAY_MINUTES + self.gap_minutes))
         last_day = F.to_date(F.col("end_ts") + minutes(self.gap_minutes))
         nearby = batch.select(F.explode(F.sequence(first_day, last_day)).alias(EVENT_DATE))
-        partitions = [*table.partitions_in(nearby), NULL_PARTITION]
+        stored = self._signed_rows(_filed(batch), [*self.table().partitions_in(nearby), NULL_PARTITION])
 
-        stored = table.read_like(batch, partitions).select(*batch.columns)
+        in_reach = Periods.around(batch, "start_ts", "end_ts").widened(self.gap_minutes, self.gap_minutes)
         members = batch.select("user_id").distinct()
-        theirs = self._stitch(skew_join(stored, members, ["user_id"], "left_semi").unionByName(batch))
-        sittings = skew_join(stored, members, ["user_id"], "left_anti").unionByName(theirs)
-
-        is_short = F.col("end_ts") <= F.col("start_ts") + minutes(_DAY_MINUTES)
-        table.replace(sittings.withColumn(EVENT_DATE, F.when(is_short, F.to_date("start_ts"))), partitions, stamp=stamp)
+        old = standing(skew_join(stored.where(in_reach.hold("start_ts", "end_ts")), members, ["user_id"], "left_semi"))
+        self._revise(old, _filed(self._stitch(old.drop(EVENT_DATE).unionByName(batch))), stamp)
 
     def _stitch(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("user_id").orderBy("start_ts")
@@ -61,6 +61,11 @@ class Sittings(LiveTable):
         return _summed(marked.withColumn("part", F.count_if("after_pause").over(in_order)))
 
 
+def _filed(sittings: DataFrame) -> DataFrame:
+    is_short = F.col("end_ts") <= F.col("start_ts") + minutes(_DAY_MINUTES)
+    return sittings.withColumn(EVENT_DATE, F.when(is_short, F.to_date("start_ts")))
+
+
 def _summed(pieces: DataFrame) -> DataFrame:
     totals = pieces.groupBy("user_id", "part").agg(
         F.min("start_ts").alias("start_ts"),
@@ -74,23 +79,17 @@ def _summed(pieces: DataFrame) -> DataFrame:
 class CurrentUsers(LiveTable):
     """One row per member with the level, name and place of their latest page view.
 
-    Messages dated after their own arrival are ignored, or a clock running ahead would freeze the row. Members
-    are hashed into `buckets` partitions, of which a batch rewrites those it touches; keep the number fixed
-    for the life of the table.
+    Messages dated after their own arrival are ignored, or a clock running ahead would freeze the row. A batch
+    stores rows for its own members only; a member's rows are combined on reading, and as their folders are merged.
     """
 
-    partition_by = "user_bucket"
+    partition_by = None
 
     _SHOWN = ("level", "last_name", "city", "state")
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        super().__init__(spark, path)
-        self.buckets = buckets
-
     def select(self, messages: DataFrame) -> DataFrame:
         views = decode(messages, PAGE_VIEWS, keep=("partition_no", "offset_no", "broker_ts"))
         return views.where(is_member() & (F.col("ts") <= F.col("broker_ts"))).select(
-            F.pmod(F.xxhash64("user_id"), self.buckets).cast("int").alias(self.partition_by),
             "user_id",
             F.struct("ts", "partition_no", "offset_no", *self._SHOWN).alias("latest"),
             F.col("ts").alias("first_ts"),
@@ -98,7 +97,7 @@ class CurrentUsers(LiveTable):
         )
 
     def combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self.partition_by, "user_id").agg(
+        return rows.groupBy("user_id").agg(
             F.max("latest").alias("latest"), F.min("first_ts").alias("first_ts"), F.sum("messages").alias("messages")
         )
 

@@ -1,16 +1,12 @@
 """The streaming jobs, each run over a folder of tables until it has caught up, into fresh storage."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playlake.operators.joins import stack
-from playlake.schemas import EVENT_SCHEMAS, LISTENS, LOGINS, MESSAGE_TABLES, PAGE_VIEWS, TOPICS
-from playlake.session import run_together
+from playlake.schemas import EVENT_SCHEMAS, LISTENS, LOGINS, PAGE_VIEWS, TOPICS
 from playlake.sources.dataset import Dataset
 from playlake.sources.lake import DATE_PARTS, Lake
-from playlake.sources.topics import ArchivedTopics, KafkaTopics, Offsets, stream_table
+from playlake.sources.topics import ArchivedTopics, Offsets, open_topics, stream_table
 from playlake.staging.inspection import partition_summary
 from playlake.streaming.activity import HourlyActivity, TrendingSongs
 from playlake.streaming.ingest import field_coverage, ingest_topics, try_source
@@ -18,7 +14,7 @@ from playlake.streaming.listens import DistinctListens, enrich_listens, start_ap
 from playlake.streaming.logins import FailedLoginAlerts, LoginToListen
 from playlake.streaming.members import CurrentUsers, Sittings
 from playlake.streaming.progress import SubscriptionProgress
-from playlake.streaming.runner import CATCH_UP, supervise
+from playlake.streaming.runner import CATCH_UP, has_committed, supervise
 from playlake.workspace import new_folder
 
 BROKER_SETTING = "spark.playlake.broker.servers"
@@ -46,38 +42,28 @@ def ingest_flat_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_coverage(lake.read(LISTENS))
 
 
-def ingest_all_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land all three topics with a restart halfway, and summarise the lake's partitions.
+def ingest_all_topics(spark: SparkSession, data_dir: str, batch_limit: int | None = None) -> DataFrame:
+    """Land all three topics with a restart on the way, and summarise the lake's partitions.
 
-    The archive is replayed through an inbox: the application lands the earlier half of each topic and ends,
-    and a second run resumes from the checkpoints once the rest has arrived.
+    The application is stopped as soon as any stream has committed a batch, wherever the others are. A second run
+    resumes from the checkpoints. A batch takes at most `batch_limit` files.
     """
-    data, inbox, lake = Dataset(spark, data_dir), new_folder(spark, "inbox"), Lake(spark, new_folder(spark, "lake"))
-
-    def deliver(topic: str, early: bool) -> None:
-        first, last = F.min("broker_ts"), F.max("broker_ts")
-        halfway = data.messages(topic).agg(first + (last - first) / 2).scalar()
-        half = data.messages(topic).where((F.col("broker_ts") <= halfway) == early)
-        half.write.mode("append").parquet(f"{inbox}/{MESSAGE_TABLES[topic]}.parquet")
-
-    for early in (True, False):
-        run_together(spark, partial(deliver, early=early), TOPICS)
-        ingest_topics(ArchivedTopics(inbox), lake, interval=CATCH_UP)
+    source, lake = open_topics(archive=data_dir, batch_limit=batch_limit), Lake(spark, new_folder(spark, "lake"))
+    ingest_topics(source, lake, interval=CATCH_UP, until=lambda streams: any(map(has_committed, streams)))
+    ingest_topics(source, lake, interval=CATCH_UP)
     landed = stack({topic: lake.read(topic).select(*DATE_PARTS, "user_id", "ts") for topic in TOPICS}, "topic")
     return partition_summary(landed, ["topic", *DATE_PARTS])
 
 
-def broker_subscription(spark: SparkSession, data_dir: str, starting_offsets: Offsets | None = None) -> DataFrame:
+def broker_subscription(
+    spark: SparkSession, data_dir: str, starting_offsets: Offsets | None = None, batch_limit: int | None = None
+) -> DataFrame:
     """Subscribe to all topics in bounded batches, and report per partition what was read and what was lost.
 
     The session setting `spark.playlake.broker.servers` names a Kafka cluster. Without it, the topics are read
-    from their archive in `data_dir`.
+    from their archive in `data_dir`. See `open_topics` for `batch_limit`.
     """
-    servers, offsets = spark.conf.get(BROKER_SETTING, None), starting_offsets or {}
-    if servers:
-        source = KafkaTopics(servers, offsets, max_messages_per_batch=10_000_000)
-    else:
-        source = ArchivedTopics(data_dir, offsets)
+    source = open_topics(spark.conf.get(BROKER_SETTING, None), data_dir, starting_offsets, batch_limit)
     progress = SubscriptionProgress(spark, new_folder(spark, "subscription"))
     return progress.catch_up(progress.subscribe(source))
 

@@ -1,6 +1,6 @@
 """Starting streams and watching over them."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import ExitStack
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,7 +10,10 @@ DEFAULT_INTERVAL = "2 minutes"
 # In place of an interval: process what has arrived so far, then stop.
 CATCH_UP = None
 
-_POLL_SECONDS = 0.5
+# Tells from all streams of an application whether it is time to stop them.
+StopCondition = Callable[[list[StreamingQuery]], bool]
+
+_POLL_SECONDS = 0.1
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -19,12 +22,21 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> St
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def supervise(streams: Iterable[StreamingQuery]) -> None:
-    """Wait until all streams have ended. If one fails, or fails to start, stop the rest and raise its error."""
+def has_committed(stream: StreamingQuery) -> bool:
+    """Whether the stream has finished a batch with rows since it was started."""
+    return any(progress.numInputRows for progress in stream.recentProgress)
+
+
+def supervise(streams: Iterable[StreamingQuery], until: StopCondition | None = None) -> None:
+    """Wait until all streams have ended, or stop them once `until` holds.
+
+    If one fails, or fails to start, stop the rest and raise its error.
+    """
     with ExitStack() as cleanup:
-        running = []
+        started = []
         for stream in streams:
             cleanup.callback(stream.stop)
-            running.append(stream)
-        while running:
+            started.append(stream)
+        running = started
+        while running and not (until and until(started)):
             running = [stream for stream in running if not stream.awaitTermination(_POLL_SECONDS)]

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from playlake.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,10 +38,7 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     This cuts the lineage like a checkpoint does. In addition, readers can prune columns, and the planner
     knows the true size when it decides whether to broadcast.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
@@ -47,3 +46,33 @@ def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
     observation = Observation()
     stored = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
     return stored, observation.get
+
+
+class Scratch(Folder):
+    """A fresh folder inside the shared one, and the only place where the library removes anything.
+
+    Used in a `with` statement, it is removed at the end.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, new_folder(spark, label))
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        return _write_and_read(rows, f"{self.path}/{unique_name('step')}")
+
+    def remove(self, path: str) -> None:
+        """Remove this folder or one below it. Any other path is refused."""
+        if not f"{path}/".startswith(f"{self.path}/") or ".." in path.removeprefix(self.path):
+            raise ValueError(f"{path} is not inside {self.path}")
+        self._fs.delete(self._path_class(path), True)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.remove(self.path)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,15 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import salted_join, skew_join
+from playlake.operators.periods import on_days_of
 from playlake.operators.ranking import top_per_group
 from playlake.plans.facts import build_fact
+from playlake.plans.incremental import merge_user_history
 from playlake.plans.user_history import build_dim_users
-from playlake.plans.warehouse import stored_dimensions
+from playlake.plans.warehouse import refresh_warehouse, stored_dimensions
 from playlake.reports.audience import rolling_active_users
 from playlake.schemas import LISTENS
 from playlake.sources.dataset import Dataset
 from playlake.sources.lake import Lake
 from playlake.sources.payloads import decode
+from playlake.sources.table import Table
+from playlake.workspace import unique_name
+from tests.builders import STATES, frame, listen, song, write_tables
 from tests.compare import assert_rows
 
 # Settings under which small inputs are planned like large ones.
@@ -104,3 +109,35 @@ def test_a_day_of_the_lake_is_found_by_its_partition(spark, data, tmp_path):
     lake.backfill({LISTENS: data.listens})
     text = plan(lake.read_day(LISTENS, date(2024, 11, 30)))
     assert re.search(r"PartitionFilters: \[[^]]*make_date\(year#\d+, month#\d+, day#\d+[^]]* = 2024-11-30", text)
+
+
+def test_days_of_an_unpartitioned_table_reach_the_scan_as_ranges(spark, data):
+    days = spark.createDataFrame([(date(2024, 11, day),) for day in (1, 2, 30)], "event_date date")
+    chosen = on_days_of(data.listens, days)
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", plan(chosen))[1]
+    assert re.findall(r"2024-(11-\d\d)", pushed) == ["11-01", "11-02", "11-30", "11-30"]
+    assert chosen.count() == data.listens.where(F.to_date("ts").isin([day for (day,) in days.collect()])).count() > 0
+
+
+def test_a_later_merge_needs_only_the_listens_of_its_own_days(spark, tmp_path):
+    past = [listen("01-01 09:00"), listen("01-09 09:00"), listen("01-02 09:00", user_id=0)]
+    late = [listen("01-05 09:00", level="paid"), listen("01-05 09:00", user_id=0)]
+    history, (earlier, delivery) = Table(spark, f"{tmp_path}/users"), (frame(spark, LISTENS, x) for x in (past, late))
+    history.replace(build_dim_users(earlier))
+    merge_user_history(history, earlier, earlier)
+    merge_user_history(history, delivery, delivery)
+    assert_rows(history.read(), build_dim_users(earlier.union(delivery)))
+
+
+def test_the_wide_view_spreads_an_account_that_multiplies(spark, tmp_path, settings):
+    fickle = [listen(f"01-01 09:{minute:02}", level=("free", "paid")[minute % 2]) for minute in range(40)]
+    steady = [listen("01-01 09:00", user_id=user) for user in range(100, 10_000)]
+    staging = write_tables(tmp_path / "staging", listen_events=fickle + steady, songs=[song()], state_codes=STATES)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    view = refresh_warehouse(spark, staging, f"{tmp_path}/warehouse", unique_name("warehouse")).read("wide_streams")
+
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = view.select("user_id", F.spark_partition_id().alias("task")).collect()
+    tasks = [row.task for row in rows if row.user_id == 7]
+    assert len(tasks) == 40 * 20 == len(rows) - len(steady)
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 2 and len(set(tasks)) >= 5

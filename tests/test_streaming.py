@@ -7,19 +7,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playlake.schemas import LISTENS, LOGINS, PAGE_VIEWS
+from playlake.schemas import LISTENS, LOGINS, MESSAGE_TABLES, PAGE_VIEWS, TOPICS
 from playlake.sources.dataset import Dataset
+from playlake.sources.files import Folder
 from playlake.sources.lake import Lake, TableLake
+from playlake.sources.table import Stamp, Table
 from playlake.sources.topics import ArchivedTopics, stream_table
 from playlake.staging.compaction import compact, file_report
-from playlake.streaming import live_table, queries, sql
+from playlake.streaming import journal, queries, sql
 from playlake.streaming.activity import HourlyActivity, TrendingSongs
 from playlake.streaming.ingest import ingest_topics
 from playlake.streaming.listens import DistinctListens, enrich_listens, start_appending
 from playlake.streaming.logins import FailedLoginAlerts, LoginToListen
 from playlake.streaming.members import CurrentUsers, Sittings
-from playlake.streaming.runner import CATCH_UP, supervise
-from tests.builders import TABLE_SCHEMAS, add_file, at, frame, listen, messages, write_tables
+from playlake.streaming.progress import SubscriptionProgress
+from playlake.streaming.runner import CATCH_UP, has_committed, supervise
+from playlake.workspace import Scratch, shared_folder
+from tests.builders import TABLE_SCHEMAS, add_file, at, frame, listen, messages, payload, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 
 LIVE_TABLES = {
@@ -50,7 +54,7 @@ def forget_commit(checkpoint: Path, batch_no: int) -> None:
 def test_live_table_survives_disorder_restarts_and_a_repeated_batch(
     spark, awkward_dir, tmp_path, monkeypatch, job_class
 ):
-    monkeypatch.setattr(live_table, "_MAX_APPENDS", 2)
+    monkeypatch.setattr(journal, "_MAX_APPENDS", 2)
     inputs, statement = LIVE_TABLES[job_class]
     for part in range(3):
         for table in inputs:
@@ -63,6 +67,40 @@ def test_live_table_survives_disorder_restarts_and_a_repeated_batch(
     assert_matches_sql(result, statement, awkward_dir)
 
 
+@pytest.mark.parametrize("job_class", [DistinctListens, Sittings, CurrentUsers, LoginToListen, HourlyActivity])
+def test_a_small_batch_adds_little_and_leaves_the_days_files_alone(spark, tmp_path, job_class):
+    job = job_class(spark, str(tmp_path))
+    topics = {table: topic for topic, table in MESSAGE_TABLES.items()}
+
+    def apply(events: list[dict], batch_no: int) -> None:
+        tables = LIVE_TABLES[job_class][0]
+        sent = {table: messages([payload(topics[table], event) for event in events]) for table in topics}
+        job.apply(job.select(*[frame(spark, table, sent.get(table, events)) for table in tables]), batch_no)
+
+    apply([listen(f"01-01 {hour:02}:00", user_id=user, success=True) for hour in range(24) for user in (7, 8, 9)], 0)
+    folders, rows = job.table().folders(), job.table().read().count()
+    apply([listen("01-01 23:05", success=True)], 1)
+    assert set(folders) < set(job.table().folders()) and job.table().read().count() <= rows + 3
+    assert Folder(spark, shared_folder(spark)).names("playlake/batch_*") == []
+
+
+def test_a_journal_merges_its_small_folders_and_spares_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "_MAX_APPENDS", 3)
+    table = Table(spark, str(tmp_path))
+    for batch_no, size in enumerate([50_000, 1, 1, 1, 1, 1]):
+        journal.Journal(table, lambda rows: rows).add(spark.range(size), Stamp("test", batch_no))
+        if not batch_no:
+            large = table.folders()
+    assert table.folders()[:1] == large and len(table.folders()) <= 4 and table.read().count() == 50_005
+
+
+def test_scratch_removes_nothing_outside_itself(spark, tmp_path):
+    with Scratch(spark, "test") as scratch:
+        for path in (str(tmp_path), f"{scratch.path}/..", f"{scratch.path}_other"):
+            with pytest.raises(ValueError, match="not inside"):
+                scratch.remove(path)
+
+
 def test_a_stop_between_the_table_and_its_evidence_counts_nothing_twice(spark, tmp_path, monkeypatch):
     job = HourlyActivity(spark, str(tmp_path))
     batch = job.select(frame(spark, PAGE_VIEWS, [listen("01-01 09:00")]))
@@ -148,3 +186,29 @@ def test_a_subscription_starts_at_given_offsets_and_counts_lost_ones(spark, tmp_
     inbox = write_tables(tmp_path, listen_topic=messages(["{}"] * 4) + messages(["{}"] * 2, first_offset=7))
     progress = queries.broker_subscription(spark, inbox, {LISTENS: {0: 2}})
     assert_rows(progress.select("first_offset", "last_offset", "messages", "lost_offsets"), [(2, 8, 4, 3)])
+
+
+def test_a_subscription_takes_a_backlog_in_limited_batches(spark, tmp_path, monkeypatch):
+    inbox = write_tables(tmp_path, listen_topic=messages(["{}"]))
+    for offset in (1, 2):
+        add_file(tmp_path, "listen_topic", messages(["{}"], offset))
+    batches, merge = [], SubscriptionProgress.merge
+    monkeypatch.setattr(SubscriptionProgress, "merge", lambda *given: batches.append(given[2].number) or merge(*given))
+    assert_rows(queries.broker_subscription(spark, inbox, batch_limit=1).select("messages"), [(3,)])
+    assert batches == [0, 1, 2]
+
+
+def test_all_streams_stop_with_files_pending_and_resume(spark, tmp_path):
+    for table in MESSAGE_TABLES.values():
+        for offset in range(3):
+            add_file(tmp_path / "inbox", table, messages([f'{{"userId":{offset}}}'], offset))
+    source, lake = ArchivedTopics(str(tmp_path / "inbox"), max_files_per_batch=1), Lake(spark, str(tmp_path / "lake"))
+
+    def landed() -> list[list[int]]:
+        return [sorted(row.user_id for row in lake.read(topic).collect()) for topic in TOPICS]
+
+    ingest_topics(source, lake, interval="1000 hours", until=lambda streams: all(map(has_committed, streams)))
+    assert list(map(len, landed())) == [1, 1, 1] and spark.streams.active == []
+    for _ in range(2):
+        ingest_topics(source, lake, interval=CATCH_UP)
+        assert landed() == [[0, 1, 2]] * 3
