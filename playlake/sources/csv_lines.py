@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StructType
 
 from playlake.functions.planning import evaluated_once
+from playlake.operators.ordered import with_running
+
+BAD_HEADER = "bad_header"
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _FIELD_AFTER_COMMA = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
@@ -37,24 +40,72 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Empty lines and headers are left out. An empty field is null, and so is a number that does not fit its
     column; such a line is still good.
     """
-    raw = F.col("line_text")
-    text = F.when(raw.startswith(_BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw)
-    split = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_AFTER_COMMA))
+    text, fields = _text(), F.col("_fields")
     is_header = F.substring_index(text, ",", 1).isin(schema.names[0], f'"{schema.names[0]}"')
-
-    fields = F.col("_fields")
-    fault = F.when(F.array_join(fields, ",") != text, "bad_quote").when(F.size(fields) != len(schema), "field_count")
     values = [_typed(F.get(fields, i), field.dataType).alias(field.name) for i, field in enumerate(schema)]
     return (
         lines.where((text != "") & ~is_header)
-        .withColumn("_fields", evaluated_once(split))
-        .select("line_no", "line_text", fault.alias("fault"), *values)
+        .withColumn("_fields", evaluated_once(_split(text)))
+        .select("line_no", "line_text", _fault(fields, F.lit(len(schema))).alias("fault"), *values)
+    )
+
+
+def parse_by_header(
+    lines: DataFrame, schema: StructType, other_names: dict[str, str], header_optional: bool = False
+) -> DataFrame:
+    """As `parse_lines`, but each column takes the first field that the nearest header before the line names so.
+
+    A header is a well-formed line that has the name of the first column in any position; `header_line_no` says where.
+    A line whose header is missing or lacks a column has the fault 'bad_header', unless `header_optional` allows it to
+    have none. Lines from `read_lines` never take the header of another file.
+    """
+    text, key = _text(), schema.names[0]
+
+    def layout(fields: Column) -> Column:
+        names = F.transform(fields, _unquoted)
+        renames = F.create_map(*[F.lit(name) for pair in other_names.items() for name in reversed(pair)])
+        proper = F.transform(names, lambda name: F.coalesce(renames[name], name))
+        places = F.transform(F.lit(schema.names), lambda name: F.array_position(proper, name).cast("int") - 1)
+        is_header = F.array_contains(names, key) & (F.array_join(fields, ",") == text)
+        return F.when(is_header, F.struct("line_no", F.size(fields).alias("width"), places.alias("places")))
+
+    # Only the few lines that mention the first column are split twice.
+    own_layout = F.when(text.contains(key), F.transform(F.array(_split(text)), layout)[0])
+    from_files = isinstance(lines.schema["line_no"].dataType, StructType)
+    file, part = ("line_no.file_path", "line_no.file_block_start") if from_files else ("''", "line_no >> 16")
+    filled = lines.where(text != "").withColumns({"_file": F.expr(file), "_own": own_layout})
+    headed = with_running(filled, ["_file"], ["line_no"], F.expr(part), maxima={"_header": F.col("_own")})
+
+    width, places, fields = F.col("_header.width"), F.col("_header.places"), F.col("_fields")
+    if header_optional:
+        width, places = F.coalesce(width, F.lit(len(schema))), F.coalesce(places, F.lit(list(range(len(schema)))))
+    fault = F.when(F.array_min(places) >= 0, _fault(fields, width)).otherwise(BAD_HEADER)
+    values = [_typed(F.get(fields, places[i]), field.dataType).alias(field.name) for i, field in enumerate(schema)]
+    return headed.where(F.isnull("_own")).withColumn("_fields", evaluated_once(_split(text))).select(
+        "line_no", "line_text", F.col("_header.line_no").alias("header_line_no"), fault.alias("fault"), *values
     )
 
 
+def _text() -> Column:
+    raw = F.col("line_text")
+    return F.when(raw.startswith(_BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw)
+
+
+def _split(text: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_AFTER_COMMA))
+
+
+def _fault(fields: Column, width: Column) -> Column:
+    return F.when(F.array_join(fields, ",") != _text(), "bad_quote").when(F.size(fields) != width, "field_count")
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
 def _typed(field: Column, kind: DataType) -> Column:
-    unquoted = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"'), unquoted).otherwise(field)
+    text = _unquoted(field)
     if isinstance(kind, IntegerType):
         return F.when(text.rlike(_INTEGER), text.try_cast(kind))
     if isinstance(kind, DoubleType):

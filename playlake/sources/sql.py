@@ -49,32 +49,37 @@ def lake_rows_sql(topic: str) -> str:
     """
 
 
-def csv_rows_sql(table: str, schema: StructType) -> str:
-    """The well-formed data lines of a table of CSV lines, typed, with their `line_no`."""
+def csv_fields_sql(table: str) -> str:
+    """The lines of a table of CSV lines that are not empty: `line_no`, and their `fields` unless a quote is amiss."""
     one_field = '("(?:[^"]|"")*"|[^,"]*)'
+    return f"""
+    SELECT line_no, CASE WHEN regexp_full_match(line, '{one_field}(,{one_field})*') THEN [
+        CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END
+        FOR f IN regexp_extract_all(',' || line, ',{one_field}', 1)
+    ] END AS fields
+    FROM (SELECT line_no, regexp_replace(line_text, '^' || chr(65279), '') AS line FROM {table})
+    WHERE line <> ''
+    """
 
-    def column(position: int, field: StructField) -> str:
-        text = f"fields[{position}]"
-        decimal = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
-        number = f"TRY_CAST({text} AS DOUBLE)"
-        value = {
-            "string": f"nullif({text}, '')",
-            "int": rf"CASE WHEN regexp_full_match({text}, ' *[+-]?\d+ *') THEN TRY_CAST({text} AS INTEGER) END",
-            "double": f"CASE WHEN regexp_full_match({text}, '{decimal}') AND isfinite({number}) THEN {number} END",
-        }[field.dataType.simpleString()]
-        return f"{value} AS {field.name}"
 
+def csv_value_sql(text: str, field: StructField) -> str:
+    """The text of a CSV field as a column of the field's name and type."""
+    decimal = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
+    number = f"TRY_CAST({text} AS DOUBLE)"
+    value = {
+        "string": f"nullif({text}, '')",
+        "int": rf"CASE WHEN regexp_full_match({text}, ' *[+-]?\d+ *') THEN TRY_CAST({text} AS INTEGER) END",
+        "double": f"CASE WHEN regexp_full_match({text}, '{decimal}') AND isfinite({number}) THEN {number} END",
+    }[field.dataType.simpleString()]
+    return f"{value} AS {field.name}"
+
+
+def csv_rows_sql(table: str, schema: StructType) -> str:
+    """The well-formed data lines of a table of CSV lines, typed, with their `line_no`."""
     return f"""
-    SELECT line_no, {", ".join(column(position, field) for position, field in enumerate(schema, 1))}
-    FROM (
-        SELECT line_no, [
-            CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END
-            FOR f IN regexp_extract_all(',' || line, ',{one_field}', 1)
-        ] AS fields
-        FROM (SELECT line_no, regexp_replace(line_text, '^' || chr(65279), '') AS line FROM {table})
-        WHERE regexp_full_match(line, '{one_field}(,{one_field}){{{len(schema) - 1}}}')
-    )
-    WHERE fields[1] <> '{schema.names[0]}'
+    SELECT line_no, {", ".join(csv_value_sql(f"fields[{place}]", field) for place, field in enumerate(schema, 1))}
+    FROM ({csv_fields_sql(table)})
+    WHERE len(fields) = {len(schema)} AND fields[1] <> '{schema.names[0]}'
     """
 
 

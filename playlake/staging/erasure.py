@@ -7,8 +7,8 @@ from playlake.functions.events import CLOSE_ACCOUNT_PAGE, is_member
 from playlake.operators.joins import salted_join, skew_join, stack
 from playlake.schemas import PAGE_VIEWS, TOPICS
 from playlake.session import run_together
-from playlake.sources.table import EVENT_DATE, Table
-from playlake.staging.tables import Staging
+from playlake.sources.table import EVENT_DATE, Stamp, Table
+from playlake.staging.tables import ERASED_ACCOUNTS, Staging
 from playlake.workspace import materialize
 
 
@@ -17,16 +17,23 @@ def closed_accounts(page_views: DataFrame) -> DataFrame:
     return page_views.where(is_member() & (F.col("page") == CLOSE_ACCOUNT_PAGE)).select("user_id").distinct()
 
 
+def saved_accounts(staging: Staging, ledger_path: str) -> Table:
+    """The accounts that one erasure is about: those that were closed when it first asked."""
+    ledger = Table(staging.spark, f"{ledger_path}/accounts")
+    if not ledger.exists():
+        ledger.replace(closed_accounts(staging.read(PAGE_VIEWS)))
+    return ledger
+
+
 def erase_closed_accounts(staging: Staging, ledger_path: str) -> DataFrame:
     """Remove every event of the closed accounts, and return per topic and day what went and what stayed.
 
     The request to close an account is one of the events that go. So the accounts and the counts are saved
     under `ledger_path` first: run again with the same path to finish after a stop, and take a new one for
-    each new erasure.
+    each new erasure. Staging keeps a list of all erased accounts as well, so that no later load brings them back.
     """
-    ledger = Table(staging.spark, f"{ledger_path}/accounts")
-    if not ledger.exists():
-        ledger.replace(closed_accounts(staging.read(PAGE_VIEWS)))
+    ledger = saved_accounts(staging, ledger_path)
+    staging.lookup(ERASED_ACCOUNTS).append(ledger.read(), stamp=Stamp(ledger.folders()[0]))
 
     def erase(topic: str) -> DataFrame:
         return _erase_topic(staging, topic, ledger.read(), Table(staging.spark, f"{ledger_path}/{topic}"))
@@ -35,7 +42,7 @@ def erase_closed_accounts(staging: Staging, ledger_path: str) -> DataFrame:
 
 
 def _erase_topic(staging: Staging, topic: str, accounts: DataFrame, proof: Table) -> DataFrame:
-    found = materialize(_tally(staging.read(topic), accounts))
+    found = materialize(tally(staging.read(topic), accounts))
     if not proof.exists():
         proof.replace(found.drop("rows_kept"))
 
@@ -47,14 +54,15 @@ def _erase_topic(staging: Staging, topic: str, accounts: DataFrame, proof: Table
         if not kept:
             staging.empty_day(topic, value)
 
-    left = materialize(_tally(staging.read(topic), accounts))
+    left = materialize(tally(staging.read(topic), accounts))
     if not left.where(F.col("rows_removed") > 0).isEmpty():
         raise RuntimeError(f"Rows of closed accounts remain in {staging.name(topic)}; run the erasure again")
     report = skew_join(proof.read(), left.select(EVENT_DATE, "rows_kept"), [EVENT_DATE], "left", nulls_match=True)
     return report.fillna({"rows_kept": 0})
 
 
-def _tally(events: DataFrame, accounts: DataFrame) -> DataFrame:
+def tally(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per day, what erasing the accounts would come to: `rows_removed`, `users_removed` and `rows_kept`."""
     per_user = events.groupBy(EVENT_DATE, "user_id").count()
     marked = skew_join(per_user, accounts.withColumn("is_closed", F.lit(True)), ["user_id"], "left")
     removed = F.sum(F.when(F.col("is_closed"), F.col("count")).otherwise(0))

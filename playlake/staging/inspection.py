@@ -1,6 +1,6 @@
 """A first look at the lake, through SQL."""
 
-import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +11,22 @@ from playlake.schemas import TOPICS
 from playlake.session import run_together
 from playlake.sources.lake import DATE_PARTS, Lake
 
-_log = logging.getLogger(__name__)
-
 _PREVIEW_ORDER = ("ts", "session_id", "item_in_session", "user_id")
 
 
 def register_view(lake: Lake, topic: str) -> str:
-    """Make a topic available to SQL as `lake_<topic>`, log its schema, and return the view's name."""
+    """Make a topic available to SQL as `lake_<topic>`, and return the view's name."""
     view = f"lake_{topic}"
-    events = lake.read(topic)
-    events.createOrReplaceTempView(view)
-    _log.info("%s\n%s", view, events.schema.treeString())
+    lake.read(topic).createOrReplaceTempView(view)
     return view
 
 
-def preview(lake: Lake, rows: int = 20) -> DataFrame:
-    """The earliest rows of each topic, with their partition and the size of the whole topic."""
+def preview(lake: Lake, rows: int = 20, report: Callable[[str], None] = print) -> DataFrame:
+    """The earliest rows of each topic, with their partition and the topic's size. Each schema goes to `report`."""
     views = run_together(lake.spark, lambda topic: register_view(lake, topic), TOPICS)
     previews = {}
     for topic, view in zip(TOPICS, views):
+        report(f"{view}\n{lake.spark.table(view).schema.treeString()}")
         events = lake.spark.sql(f"SELECT {', '.join([*_PREVIEW_ORDER, *DATE_PARTS])} FROM {view}")
         total = lake.spark.sql(f"SELECT count(*) FROM {view}").scalar()
         first = top(events, [F.asc_nulls_last(name) for name in _PREVIEW_ORDER], rows)

@@ -1,14 +1,26 @@
 """Loading the song catalogue and the state list from CSV deliveries."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import salted_join, skew_join
 from playlake.operators.ranking import top_per_group
 from playlake.schemas import SONG_SCHEMA, STATE_SCHEMA
-from playlake.sources.csv_lines import parse_lines
+from playlake.sources.csv_lines import BAD_HEADER, parse_by_header, parse_lines
 from playlake.sources.table import Table
-from playlake.workspace import materialize
+from playlake.workspace import materialize, materialize_measured
+
+# Other headers under which providers deliver a catalogue column.
+_OTHER_HEADERS = {"musical_key": "key", "release_year": "year", "song_hotness": "song_hotttnesss"}
+
+
+class Intake(NamedTuple):
+    """What became of a delivery: each of its `lines`, and whether the catalogue took them."""
+
+    lines: DataFrame
+    is_loaded: bool
 
 
 def load_state_codes(lines: DataFrame, table: Table, trim: bool = False) -> None:
@@ -18,9 +30,32 @@ def load_state_codes(lines: DataFrame, table: Table, trim: bool = False) -> None
 
 
 def load_song_catalog(lines: DataFrame, catalog: Table, quarantine: Table) -> None:
-    """Replace the catalogue with the delivery's good lines, repeats included, and quarantine the others."""
-    songs = _set_faults_aside(parse_lines(lines, SONG_SCHEMA), quarantine)
-    catalog.replace(songs.select(*SONG_SCHEMA.names))
+    """Replace the catalogue with the good lines of a delivery in its own column order, and quarantine the others."""
+    parsed, _ = _set_faults_aside(parse_lines(lines, SONG_SCHEMA), quarantine)
+    catalog.replace(_good_songs(parsed))
+
+
+def take_in_song_files(
+    lines: DataFrame, catalog: Table, quarantine: Table, header_optional: bool = False, merge: bool = False
+) -> Intake:
+    """Load files whose layouts differ, by the names in their headers; with `merge`, as `upsert_song_catalog` does.
+
+    Every data line gets a `status`: 'accepted', 'bad_line' or, if its file's header is missing or lacks a column,
+    'bad_header'. Those not accepted are quarantined. The catalogue stays as it is if any header is bad
+    or no line is accepted. With `header_optional`, lines without a header are in the catalogue's own order.
+    """
+    parsed = parse_by_header(lines, SONG_SCHEMA, _OTHER_HEADERS, header_optional)
+    parsed, found = _set_faults_aside(_requiring_ids(parsed) if merge else parsed, quarantine)
+    is_readable = found["good"] > 0 and found["unheaded"] == 0
+    if is_readable and merge:
+        _merge(parsed, catalog)
+    elif is_readable:
+        catalog.replace(_good_songs(parsed))
+
+    is_good = F.col("fault").isNull()
+    status = F.when(is_good, "accepted").when(F.col("fault") == BAD_HEADER, BAD_HEADER).otherwise("bad_line")
+    values = [F.when(is_good, F.col(name)).alias(name) for name in SONG_SCHEMA.names]
+    return Intake(parsed.select("line_no", "header_line_no", status.alias("status"), *values), is_readable)
 
 
 def upsert_song_catalog(lines: DataFrame, catalog: Table, quarantine: Table) -> DataFrame:
@@ -29,19 +64,39 @@ def upsert_song_catalog(lines: DataFrame, catalog: Table, quarantine: Table) ->
     The last line of an id replaces all stored rows of that id: it is 'inserted', 'updated' or 'unchanged'.
     Stored songs that the edition does not mention are 'kept'. Lines without an id are quarantined too.
     """
-    fault = F.coalesce("fault", F.when(F.col("song_id").isNull(), "no_song_id"))
-    songs = _set_faults_aside(parse_lines(lines, SONG_SCHEMA).withColumn("fault", fault), quarantine)
-    delivered = materialize(top_per_group(songs, ["song_id"], [F.desc("line_no")], 1).select(*SONG_SCHEMA.names))
-
+    parsed, _ = _set_faults_aside(_requiring_ids(parse_lines(lines, SONG_SCHEMA)), quarantine)
     stored = catalog.read()
-    catalog.replace(salted_join(stored, delivered.select("song_id"), ["song_id"], "left_anti").unionByName(delivered))
-    actions = materialize(_actions(stored, delivered))
+    actions = materialize(_actions(stored, _merge(parsed, catalog)))
     return salted_join(catalog.read(), actions, ["song_id"], "left").fillna({"action": "kept"})
 
 
-def _set_faults_aside(parsed: DataFrame, quarantine: Table) -> DataFrame:
-    quarantine.replace(parsed.where(F.col("fault").isNotNull()).select("line_no", "line_text", "fault"))
-    return parsed.where(F.col("fault").isNull())
+def _requiring_ids(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("fault", F.coalesce("fault", F.when(F.col("song_id").isNull(), "no_song_id")))
+
+
+def _set_faults_aside(parsed: DataFrame, quarantine: Table) -> tuple[DataFrame, dict]:
+    """Store the parsed lines, so that they are parsed once, and count the `good` and the `unheaded` ones."""
+    is_faulty = F.col("fault").isNotNull()
+    parsed, found = materialize_measured(
+        parsed.withColumn("line_text", F.when(is_faulty, F.col("line_text"))),
+        good=F.count_if(~is_faulty),
+        unheaded=F.count_if(F.col("fault") == BAD_HEADER),
+    )
+    quarantine.replace(parsed.where(is_faulty).select("line_no", "line_text", "fault"))
+    return parsed, found
+
+
+def _good_songs(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("fault").isNull()).select(*SONG_SCHEMA.names)
+
+
+def _merge(parsed: DataFrame, catalog: Table) -> DataFrame:
+    """Put the last good line of each id in place of its stored rows, and return those lines."""
+    last_lines = top_per_group(parsed.where(F.col("fault").isNull()), ["song_id"], [F.desc("line_no")], 1)
+    delivered = materialize(_good_songs(last_lines))
+    others = salted_join(catalog.read(), delivered.select("song_id"), ["song_id"], "left_anti")
+    catalog.replace(others.unionByName(delivered))
+    return delivered
 
 
 def _actions(stored: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The load and upkeep jobs, each run on a folder of tables into fresh storage."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +11,21 @@ from playlake.operators.joins import skew_join, stack
 from playlake.schemas import EVENT_IDENTITY, LISTENS, LOGINS, PAGE_VIEWS, TOPICS
 from playlake.session import run_together
 from playlake.sources.dataset import Dataset
-from playlake.sources.lake import Lake
+from playlake.sources.lake import Lake, TableLake
 from playlake.sources.payloads import decode, decode_for_lake
 from playlake.sources.table import EVENT_DATE, Table, with_event_date
 from playlake.staging.compaction import TARGET_FILE_BYTES, compact, file_report
 from playlake.staging.database import Database, append_day
 from playlake.staging.erasure import erase_closed_accounts
 from playlake.staging.inspection import partition_summary, preview
-from playlake.staging.lookups import load_song_catalog, load_state_codes, upsert_song_catalog
+from playlake.staging.lookups import load_song_catalog, load_state_codes, take_in_song_files, upsert_song_catalog
+from playlake.staging.retention import TOTALS_BY, expire_days, expired_totals
 from playlake.staging.tables import Staging, load_previous_day, merge_messages, reload_stale_days
-from playlake.workspace import materialize, new_folder, unique_name
+from playlake.workspace import Scratch, materialize, new_folder, unique_name
 
 RUN_DATE = date(2024, 12, 1)
 LOAD_DATE = date(2024, 11, 30)
+RETENTION_RUNS = (date(2024, 12, 12), date(2024, 12, 26), date(2024, 12, 26))
 
 DATABASE_URL_SETTING = "spark.playlake.database.url"
 
@@ -99,6 +102,12 @@ def song_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.read()
 
 
+def catalog_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the song catalogue from CSV files by the names in their headers, and account for every line."""
+    lines = Dataset(spark, data_dir).song_lines
+    return take_in_song_files(lines, _new_table(spark, "songs"), _new_table(spark, "rejected_songs")).lines
+
+
 def song_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalogue, merge its next edition in, and tell what happened to each song."""
     data, catalog = Dataset(spark, data_dir), _new_table(spark, "songs")
@@ -136,6 +145,24 @@ def lake_compaction(
     return skew_join(days, file_counts("files_after"), [EVENT_DATE], nulls_match=True)
 
 
+def lake_retention(
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date] = RETENTION_RUNS, keep_days: int = 30
+) -> DataFrame:
+    """Fill a lake, expire its old days on each of the run dates, and report the totals beside what is left."""
+    scratch = Scratch(spark, "lake")
+    lake = TableLake(spark, scratch.path)
+    lake.backfill(Dataset(spark, data_dir).events_by_topic)
+    for run_date in run_dates:
+        expire_days(lake, run_date, keep_days, scratch.remove)
+
+    def balance(topic: str) -> DataFrame:
+        kept = lake.read_dated(topic).select(*TOTALS_BY, F.lit(1).alias("kept_rows"))
+        both = expired_totals(lake, topic).unionByName(kept, allowMissingColumns=True).fillna(0)
+        return both.groupBy(*TOTALS_BY).agg(*[F.sum(name).alias(name) for name in ("expired_rows", "kept_rows")])
+
+    return stack({topic: balance(topic) for topic in TOPICS}, "topic")
+
+
 def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage all events, erase those of closed accounts, and report per topic and day what went."""
     data, staging = Dataset(spark, data_dir), _new_staging(spark)

@@ -7,6 +7,8 @@ from playlake.sources.sql import (
     DECODED_LISTENS_SQL,
     DELIVERED_SONGS_SQL,
     DELIVERED_STATES_SQL,
+    csv_fields_sql,
+    csv_value_sql,
     for_each_topic_sql,
     lake_rows_sql,
 )
@@ -128,3 +130,36 @@ LEFT JOIN (SELECT DISTINCT user_id AS closed_id FROM page_view_events WHERE page
     ON user_id = closed_id
 GROUP BY 2
 """)
+
+_VALUES_BY_HEADER = [
+    csv_value_sql(f"if(status = 'accepted', fields[list_position(names, '{field.name}')], NULL)", field)
+    for field in SONG_SCHEMA
+]
+
+CATALOG_FILE_INTAKE_SQL = f"""
+WITH lines AS (
+    SELECT *, coalesce(list_contains(fields, 'song_id'), false) AS is_header FROM ({csv_fields_sql("song_csv_lines")})
+),
+headers AS (
+    SELECT line_no AS header_line_no, [
+        CASE f WHEN 'key' THEN 'musical_key' WHEN 'year' THEN 'release_year' WHEN 'song_hotttnesss' THEN 'song_hotness'
+               ELSE f END
+        FOR f IN fields
+    ] AS names
+    FROM lines WHERE is_header
+)
+SELECT line_no, header_line_no, status, {", ".join(_VALUES_BY_HEADER)}
+FROM (
+    SELECT *, CASE WHEN names IS NULL OR NOT list_has_all(names, {SONG_SCHEMA.names}) THEN 'bad_header'
+                   WHEN len(fields) = len(names) THEN 'accepted' ELSE 'bad_line' END AS status
+    FROM lines ASOF LEFT JOIN headers ON line_no > header_line_no
+    WHERE NOT is_header
+)
+"""
+
+LAKE_RETENTION_SQL = for_each_topic_sql("""
+SELECT '{topic}' AS topic, ts::DATE AS event_date, level, state,
+       count(*) FILTER (ts < '2024-11-26') AS expired_rows, count(*) - expired_rows AS kept_rows
+FROM {topic}
+GROUP BY 2, 3, 4
+""")

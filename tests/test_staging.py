@@ -5,15 +5,17 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.schemas import LISTENS, LOGINS, PAGE_VIEWS, TOPICS
-from playlake.sources.lake import Lake
+from playlake.schemas import LISTENS, LOGINS, PAGE_VIEWS, SONG_SCHEMA, TOPICS
+from playlake.sources.lake import Lake, TableLake
 from playlake.sources.table import EVENT_DATE, Table
 from playlake.staging import compaction, queries
 from playlake.staging.database import Database, append_day
 from playlake.staging.erasure import erase_closed_accounts
-from playlake.staging.lookups import load_song_catalog, load_state_codes, upsert_song_catalog
+from playlake.staging.inspection import preview
+from playlake.staging.lookups import load_song_catalog, load_state_codes, take_in_song_files, upsert_song_catalog
+from playlake.staging.retention import expire_days, expired_totals
 from playlake.staging.sql import COMPACTED_DAYS_SQL
-from playlake.staging.tables import Staging, load_previous_day, merge_messages
+from playlake.staging.tables import Staging, load_previous_day, merge_messages, reload_stale_days
 from playlake.workspace import unique_name
 from tests.builders import at, frame, lines, listen, messages, on, payload
 from tests.compare import assert_matches_sql, assert_rows
@@ -90,6 +92,77 @@ def test_catalogue_loads_quarantine_bad_lines_and_can_be_repeated(spark, staging
     assert_rows(quarantine.read().select("line_no", "fault"), [(5, "no_song_id")])
 
 
+def test_files_are_read_by_their_own_headers_and_an_unreadable_one_changes_nothing(spark, staging):
+    catalog, quarantine, own = staging.lookup("songs"), staging.lookup("rejected"), ",".join(SONG_SCHEMA.names)
+    other = ",".join(["extra", "year", *reversed(SONG_SCHEMA.names)]).replace("title", '"title"')
+    good = [own, "S1,One" + "," * 12 + "1999", "", other, "x,2001,1900" + "," * 12 + "Two,S2", "few", 'song_id,"open']
+
+    intake = take_in_song_files(frame(spark, "song_csv_lines", lines(*good)), catalog, quarantine)
+    expected = [(2, 1, "accepted", "One"), (5, 4, "accepted", "Two"), *[(no, 4, "bad_line", None) for no in (6, 7)]]
+    assert_rows(intake.lines.select("line_no", "header_line_no", "status", "title"), expected)
+
+    bad = lines("S0,Headless" + "," * 12, own, "S3,Three" + "," * 12, "title,song_id", "Four,S4")
+    refused = take_in_song_files(frame(spark, "song_csv_lines", bad), catalog, quarantine)
+    assert intake.is_loaded and not refused.is_loaded
+    assert_rows(quarantine.read().select("line_no", "fault"), [(1, "bad_header"), (5, "bad_header")])
+    assert_rows(catalog.read().select("song_id", "release_year"), [("S1", 1999), ("S2", 2001)])
+
+
+def test_text_columns_hold_255_characters_in_a_server_database(spark):
+    columns = Database(spark, "jdbc:postgresql://database.invalid/music").columns(LOGINS)
+    assert columns[:3] == ["ts timestamp", "session_id bigint", "level VARCHAR(255)"]
+    assert not any("string" in column.lower() for column in columns)
+
+
+def test_inspection_reports_each_topics_schema(spark, tmp_path):
+    lake, reported = Lake(spark, str(tmp_path)), []
+    lake.backfill({topic: frame(spark, topic, [listen("01-01 09:00")]) for topic in TOPICS})
+    preview(lake, report=reported.append)
+    assert [text.split()[0] for text in reported] == [f"lake_{topic}" for topic in TOPICS]
+    assert "success: boolean" in reported[2] and all("day: integer" in text for text in reported)
+
+
+def test_no_load_brings_an_erased_account_back(spark, staging, tmp_path):
+    lake = TableLake(spark, str(tmp_path / "lake"))
+    events = [listen("01-01 09:00", page="Close Account"), listen("01-01 09:00", user_id=8)]
+    lake.backfill({topic: frame(spark, topic, events) for topic in TOPICS})
+    load_previous_day(lake, staging, date(2024, 1, 2))
+    erase_closed_accounts(staging, str(tmp_path / "ledger"))
+    assert reload_stale_days(lake, staging, LISTENS).isEmpty()
+
+    late = [listen(f"01-01 1{hour}:00", user_id=user) for hour in range(3) for user in (7, 9)]
+    merge_messages(staging, LISTENS, frame(spark, "listen_topic", messages([payload(LISTENS, row) for row in late])))
+    assert_rows(staging.read(LISTENS).select("user_id"), [(8,), (9,), (9,), (9,)])
+
+    lake.backfill({LISTENS: frame(spark, LISTENS, late[:2])})
+    assert_rows(reload_stale_days(lake, staging, LISTENS), [(date(2024, 1, 1), 2, 4)])
+    assert_rows(staging.read(LISTENS).select("user_id"), [(8,), (9,)])
+    load_previous_day(lake, staging, date(2024, 1, 2))
+    assert {row.user_id for topic in TOPICS for row in staging.read(topic).collect()} == {8, 9}
+
+
+def test_retention_counts_each_row_once_through_a_stop_and_a_late_arrival(spark, tmp_path, monkeypatch):
+    lake, discarded, replace = TableLake(spark, str(tmp_path)), [], Table.replace
+    events = list(map(listen, ["01-01 23:59", "01-01 23:59", "01-02 00:00", None]))
+    lake.backfill({topic: frame(spark, topic, events) for topic in TOPICS})
+    expired, *kept = lake.table(LISTENS).folders()
+
+    def stop_before_dropping_days(table, *given, **options):
+        if table.partition_by:
+            raise InterruptedError
+        replace(table, *given, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "replace", stop_before_dropping_days)
+        expire_days(lake, date(2024, 1, 5), 3, discarded.append)
+    assert discarded == []
+
+    lake.backfill({LISTENS: frame(spark, LISTENS, events[:1])})
+    expire_days(lake, date(2024, 1, 5), 3, discarded.append)
+    assert_rows(expired_totals(lake, LISTENS), [(date(2024, 1, 1), "free", "AA", 3)])
+    assert lake.table(LISTENS).folders() == kept and expired in discarded and len(discarded) == 4
+
+
 def test_state_codes_can_be_trimmed(spark, staging):
     states = staging.lookup("state_codes")
     load_state_codes(frame(spark, "state_csv_lines", lines("DC , Deeland")), states, trim=True)
