@@ -13,19 +13,24 @@ from pyspark.sql import SparkSession
 from playlake.jobs import JOBS
 from playlake.operators.joins import stack
 from playlake.plans.dimensions import DEFAULT_CALENDAR, Calendar
-from playlake.plans.warehouse import refresh_warehouse
+from playlake.plans.erasure import erase_everywhere
+from playlake.plans.extract import extract_dashboard
+from playlake.plans.restatement import restate
+from playlake.plans.warehouse import Warehouse, refresh_warehouse
 from playlake.schemas import LISTENS, LOGINS, PAGE_VIEWS, SONGS, STATE_CODES, TOPICS
 from playlake.session import start_session
 from playlake.sources.csv_lines import read_lines
+from playlake.sources.dataset import Dataset
 from playlake.sources.lake import Lake, TableLake
 from playlake.sources.payloads import decode
 from playlake.sources.table import Table
-from playlake.sources.topics import MAX_FILES_PER_BATCH, ArchivedTopics, KafkaTopics, TopicSource
+from playlake.sources.topics import TopicSource, open_topics
 from playlake.staging.compaction import TARGET_FILE_BYTES, compact
 from playlake.staging.database import Database, append_day
 from playlake.staging.erasure import erase_closed_accounts
 from playlake.staging.inspection import preview
-from playlake.staging.lookups import load_song_catalog, load_state_codes, upsert_song_catalog
+from playlake.staging.lookups import load_state_codes, take_in_song_files
+from playlake.staging.retention import expire_days
 from playlake.staging.tables import Staging, load_previous_day, reload_stale_days
 from playlake.streaming.activity import HourlyActivity, TrendingSongs
 from playlake.streaming.ingest import ingest_topics
@@ -55,9 +60,7 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
 
 
 def _source(args: Namespace) -> TopicSource:
-    if args.kafka:
-        return KafkaTopics(args.kafka, args.offsets, args.batch_limit)
-    return ArchivedTopics(args.archive, args.offsets, args.batch_limit or MAX_FILES_PER_BATCH)
+    return open_topics(args.kafka, args.archive, args.offsets, args.batch_limit)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -93,10 +96,11 @@ def _load_late(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_songs(spark: SparkSession, args: Namespace) -> None:
-    """Replace the staged song catalogue from CSV files, or merge them into it."""
+    """Replace the staged song catalogue from CSV files, or merge them into it. Headers name the columns."""
     staging = Staging(spark, args.staging)
-    load = upsert_song_catalog if args.merge else load_song_catalog
-    load(read_lines(spark, args.csv), staging.lookup(SONGS), staging.lookup("rejected_songs"))
+    lines, rejected = read_lines(spark, args.csv), staging.lookup("rejected_songs")
+    if not take_in_song_files(lines, staging.lookup(SONGS), rejected, header_optional=True, merge=args.merge).is_loaded:
+        raise SystemExit(f"The catalogue is unchanged: a header lacks a column or no line is good. See {rejected.path}")
 
 
 def _load_states(spark: SparkSession, args: Namespace) -> None:
@@ -118,6 +122,19 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     refresh_warehouse(spark, args.staging, args.warehouse, args.schema, Calendar(args.first_hour, args.last_hour))
 
 
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Carry the staged catalogue and state list into the star schema, rebuilding only the days that change."""
+    staging, warehouse = Dataset(spark, args.staging), Warehouse(spark, args.warehouse, args.schema)
+    effects = restate(warehouse, staging.listens, staging.songs, staging.state_codes)
+    warehouse.publish()
+    effects.orderBy("event_date").show(_SHOWN_ROWS)
+
+
+def _extract(spark: SparkSession, args: Namespace) -> None:
+    """Export the wide view as CSV files with a manifest."""
+    extract_dashboard(spark, args.warehouse, args.output).orderBy("play_date").show(_SHOWN_ROWS, truncate=False)
+
+
 def _erase(spark: SparkSession, args: Namespace) -> None:
     """Erase the staged events of closed accounts."""
     staging = Staging(spark, args.staging, args.schema)
@@ -125,6 +142,22 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
     erase_closed_accounts(staging, args.ledger).groupBy("topic").sum("rows_removed", "rows_kept").show()
 
 
+def _erase_all(spark: SparkSession, args: Namespace) -> None:
+    """Erase closed accounts from staging, a lake of tables and the star schema, and list the folders to delete."""
+    staging = Staging(spark, args.staging, args.staging_schema)
+    staging.create()
+    warehouse = Warehouse(spark, args.warehouse, args.schema)
+    erase_everywhere(TableLake(spark, args.table_lake), staging, warehouse, args.ledger, discard=print)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Fold the old days of a lake of tables into totals, and list the folders to delete."""
+    folders = []
+    expire_days(TableLake(spark, args.table_lake), args.run_date, args.keep_days, discard=folders.append)
+    for folder in sorted(folders):
+        print(folder)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of a partitioned table."""
     compact(Table(spark, args.table), args.target_bytes)
@@ -194,7 +227,18 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--first-hour", type=datetime.fromisoformat, default=DEFAULT_CALENDAR.first_hour)
     options.add_argument("--last-hour", type=datetime.fromisoformat, default=DEFAULT_CALENDAR.last_hour)
 
+    command("restate", _restate, "staging", "warehouse").add_argument("--schema", default="warehouse")
+    command("extract", _extract, "warehouse", "output")
     command("erase", _erase, "staging", "ledger").add_argument("--schema", default="staging")
+
+    options = command("erase-all", _erase_all, "table-lake", "staging", "warehouse", "ledger")
+    options.add_argument("--staging-schema", default="staging")
+    options.add_argument("--schema", default="warehouse")
+
+    options = command("expire", _expire, "table-lake")
+    options.add_argument("--run-date", type=date.fromisoformat, required=True)
+    options.add_argument("--keep-days", type=int, default=30)
+
     command("compact", _compact, "table").add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     command("superseded", _superseded, "table")
 

@@ -1,6 +1,6 @@
 """The artist, song, location and calendar dimensions."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.keys import decimal_text, surrogate_key
 from playlake.functions.text import clean_artist_name
-from playlake.functions.time import SECONDS_PER_HOUR, day_of_week, epoch_seconds, is_weekend
+from playlake.functions.time import SECONDS_PER_HOUR, day_of_week, epoch_seconds, instant, is_weekend
 from playlake.plans.user_history import build_dim_users
 
 DIM_USERS = "dim_users"
@@ -112,6 +112,12 @@ def build_dim_datetime(spark: SparkSession, calendar: Calendar = DEFAULT_CALENDA
     return keys.select(*calendar_attributes(F.timestamp_seconds("id")))
 
 
+def outside_calendar(listens: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """The listens whose time lies in no hour of the calendar, and which the dashboard therefore never shows."""
+    end = calendar.last_hour + timedelta(hours=1)
+    return listens.where((F.col("ts") < instant(calendar.first_hour)) | (F.col("ts") >= instant(end)))
+
+
 def calendar_attributes(hour: Column) -> list[Column]:
     """The columns of the calendar dimension for the hour that starts at `hour`."""
     return [

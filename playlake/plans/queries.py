@@ -1,5 +1,6 @@
 """The star-schema jobs, each run on a folder of tables into a fresh warehouse."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +10,40 @@ from playlake.functions.events import present
 from playlake.functions.time import instant
 from playlake.plans.chain import run_chain
 from playlake.plans.dimensions import (
+    DEFAULT_CALENDAR,
     DIM_ARTISTS,
+    DIM_DATETIME,
     DIM_LOCATION,
     DIM_SONGS,
     DIM_USERS,
     Calendar,
     Dimensions,
     build_dim_artists,
+    build_dim_datetime,
     build_dim_location,
     build_dim_songs,
     build_dimensions,
+    outside_calendar,
 )
+from playlake.plans.erasure import erase_everywhere
+from playlake.plans.extract import extract_dashboard
 from playlake.plans.incremental import merge_listens, merge_user_history
+from playlake.plans.restatement import restate
 from playlake.plans.user_history import build_dim_users
 from playlake.plans.warehouse import Warehouse, refresh_warehouse
 from playlake.plans.wide import FACT_STREAMS, WIDE_STREAMS
 from playlake.reports.dashboard import daily_figures, one_play_per_row
-from playlake.schemas import LISTENS
+from playlake.schemas import LISTENS, SONGS, STATE_CODES, TOPICS
+from playlake.session import run_together
 from playlake.sources.dataset import Dataset
+from playlake.sources.lake import TableLake
 from playlake.sources.payloads import decode
 from playlake.sources.topics import ArchivedTopics
-from playlake.workspace import materialize, new_folder, unique_name
+from playlake.staging.lookups import load_song_catalog, load_state_codes
+from playlake.staging.tables import Staging
+from playlake.workspace import Scratch, materialize, new_folder, unique_name
+
+_log = logging.getLogger(__name__)
 
 SECOND_DELIVERY_FROM = datetime(2024, 12, 29)
 EXTENDED_CALENDAR = Calendar(last_hour=datetime(2025, 12, 31, 23))
@@ -56,6 +70,14 @@ def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store(spark, {DIM_LOCATION: build_dim_location(data.listens, data.state_codes)}).read(DIM_LOCATION)
 
 
+def dim_datetime(spark: SparkSession, data_dir: str, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Store the hourly calendar, and warn of the listens that fall outside it."""
+    missed = outside_calendar(Dataset(spark, data_dir).listens, calendar).count()
+    level = logging.WARNING if missed else logging.INFO
+    _log.log(level, "%d listens fall outside the calendar from %s to %s", missed, *calendar)
+    return _store(spark, {DIM_DATETIME: build_dim_datetime(spark, calendar)}).read(DIM_DATETIME)
+
+
 def fact_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dimensions, then the listen fact partitioned by day."""
     data = Dataset(spark, data_dir)
@@ -107,6 +129,36 @@ def fact_streams_incremental(spark: SparkSession, data_dir: str, calendar: Calen
     return warehouse.read(FACT_STREAMS)
 
 
+def warehouse_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema, carry the next catalogue and state list into it, and tell what that does to each day."""
+    data, warehouse = Dataset(spark, data_dir), _refresh(spark, data_dir)
+    staging = Staging(spark, new_folder(spark, "staging"))
+    songs, states = staging.lookup(SONGS), staging.lookup(STATE_CODES)
+    load_song_catalog(data.song_lines, songs, staging.lookup("rejected_songs"))
+    load_state_codes(data.state_lines, states)
+    effects = restate(warehouse, data.listens, songs.read(), states.read())
+    warehouse.publish()
+    return effects
+
+
+def warehouse_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a lake, staging and the star schema, erase the closed accounts from all three, and report what went."""
+    data, scratch = Dataset(spark, data_dir), Scratch(spark, "erasure")
+    lake = TableLake(spark, f"{scratch.path}/lake")
+    lake.backfill(data.events_by_topic)
+    staging = Staging(spark, f"{scratch.path}/staging", unique_name("staging"))
+    staging.create()
+    staging.lookup(STATE_CODES).replace(data.state_codes)
+    run_together(spark, lambda topic: staging.replace_days(topic, data.events(topic)), TOPICS)
+    warehouse = refresh_warehouse(spark, data_dir, f"{scratch.path}/warehouse", unique_name("warehouse"))
+    return erase_everywhere(lake, staging, warehouse, f"{scratch.path}/ledger", scratch.remove)
+
+
+def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star schema, then export its wide view as CSV files from its location alone, and list the manifest."""
+    return extract_dashboard(spark, _refresh(spark, data_dir).path, new_folder(spark, "extract")).drop("folder")
+
+
 def topics_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chain from the listen topic and the CSV deliveries, and report the dashboard's daily figures."""
     data = Dataset(spark, data_dir)

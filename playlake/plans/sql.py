@@ -1,7 +1,13 @@
 """The star schema stated in DuckDB's SQL, with the time zone UTC: plain windows and joins, one model after another."""
 
 from playlake.functions.keys import NULL_MARKER
-from playlake.sources.sql import DECODED_LISTENS_SQL, DELIVERED_SONGS_SQL, DELIVERED_STATES_SQL, clean_name_sql
+from playlake.sources.sql import (
+    DECODED_LISTENS_SQL,
+    DELIVERED_SONGS_SQL,
+    DELIVERED_STATES_SQL,
+    clean_name_sql,
+    for_each_topic_sql,
+)
 
 
 def _key(*parts: str) -> str:
@@ -201,3 +207,62 @@ JOIN (
     ORDER BY top_song_plays DESC, top_artist, top_song
 ) USING (play_date)
 """
+
+DASHBOARD_EXTRACT_SQL = f"""
+{STAR_SQL}
+SELECT ts::DATE AS play_date, count(*) AS row_count, count(DISTINCT user_id) AS listeners,
+       sum(nulls)::BIGINT AS null_values,
+       sum(length(concat(first_name, last_name, artist_name, song_name, city, state)))::BIGINT AS text_length,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM (SELECT *, 25 - list_count([UNPACK(COLUMNS(*)::VARCHAR)]) AS nulls FROM wide_streams)
+GROUP BY 1
+"""
+
+_MATCHES_PER_LISTEN = """
+SELECT listen_no, any_value(ts)::DATE AS event_date, count(*) AS fact_rows,
+       count(user_key || artist_key || song_key || location_key || date_key) > 0 AS shown,
+       list_sort(list_distinct(list(COLUMNS('artist_key|song_key|location_key'))))
+FROM matches
+GROUP BY listen_no
+"""
+
+_LISTENS_IN_ORDER = "FROM listen_events ORDER BY ALL"
+
+WAREHOUSE_RESTATEMENT_SQL = f"""
+SELECT old.event_date, count(*) AS listens,
+       count(*) FILTER (new.shown > old.shown) AS gained, count(*) FILTER (new.shown < old.shown) AS lost,
+       count(*) FILTER (old.artist_key <> new.artist_key) AS artist_changed,
+       count(*) FILTER (old.song_key <> new.song_key) AS song_changed,
+       count(*) FILTER (old.location_key <> new.location_key) AS location_changed,
+       sum(old.fact_rows)::BIGINT AS fact_rows_before, sum(new.fact_rows)::BIGINT AS fact_rows_after
+FROM ({star_sql(_LISTENS_IN_ORDER)} {_MATCHES_PER_LISTEN}) AS old
+JOIN ({star_sql(_LISTENS_IN_ORDER, DELIVERED_SONGS_SQL, DELIVERED_STATES_SQL)} {_MATCHES_PER_LISTEN}) AS new
+    USING (listen_no)
+GROUP BY 1
+"""
+
+_IS_OPEN = """
+(user_id IN (SELECT user_id FROM page_view_events WHERE page = 'Close Account' AND user_id <> 0)) IS NOT TRUE
+"""
+
+_MODEL_ROWS = """
+SELECT 'dim_users' AS table_name, row_activation_date AS event_date FROM dim_users
+UNION ALL SELECT 'dim_location', NULL FROM dim_location
+UNION ALL SELECT 'fact_streams', ts::DATE FROM fact_streams
+"""
+
+_EVENT_ROWS = for_each_topic_sql(f"""
+SELECT unnest(['lake', 'staging']) AS layer, '{{topic}}' AS table_name, ts::DATE AS event_date,
+       1 AS was_there, ({_IS_OPEN})::INT AS stays
+FROM {{topic}}
+""")
+
+WAREHOUSE_ERASURE_SQL = f"""
+SELECT layer, table_name, event_date, sum(was_there - stays)::BIGINT AS rows_removed, sum(stays)::BIGINT AS rows_kept
+FROM (
+    {_EVENT_ROWS}
+    UNION ALL SELECT 'warehouse', *, 1, 0 FROM ({STAR_SQL} {_MODEL_ROWS})
+    UNION ALL SELECT 'warehouse', *, 0, 1 FROM ({star_sql(f"FROM listen_events WHERE {_IS_OPEN}")} {_MODEL_ROWS})
+)
+GROUP BY ALL
+"""

@@ -1,7 +1,9 @@
 """A day in the life of the service, through the command line."""
 
+import pytest
+
 from playlake.cli import main
-from playlake.schemas import LISTENS, LOGINS, MESSAGE_TABLES
+from playlake.schemas import LISTENS, LOGINS, MESSAGE_TABLES, SONG_SCHEMA
 from playlake.sources.table import Table
 from playlake.workspace import unique_name
 from tests.builders import listen, messages, payload, write_tables
@@ -28,6 +30,8 @@ def test_from_archive_and_csv_files_to_the_dashboard(spark, tmp_path, capsys):
     assert len(playlake("superseded --table ~/staging/songs").splitlines()) == 1
     playlake("load-states --csv ~/states.csv --staging ~/staging --trim")
     playlake(f"refresh --staging ~/staging --warehouse ~/warehouse --schema {warehouse}")
+    assert "2024-11-30" in playlake(f"restate --staging ~/staging --warehouse ~/warehouse --schema {warehouse}")
+    assert "play_date=2024-11-30" in playlake("extract --warehouse ~/warehouse --output ~/extract")
     playlake("compact --table ~/warehouse/fact_streams")
     assert_rows(spark.sql(f"SELECT user_id, state FROM {warehouse}.wide_streams"), [(7, "Aland"), (8, "Aland")])
 
@@ -36,6 +40,7 @@ def test_from_archive_and_csv_files_to_the_dashboard(spark, tmp_path, capsys):
 
     assert "2024-12-01" in playlake(f"load-late --lake ~/lake --staging ~/staging --schema {staging}")
     playlake(f"erase --staging ~/staging --ledger ~/ledger --schema {staging}")
+    assert "2024" not in playlake(f"load-late --lake ~/lake --staging ~/staging --schema {staging}")
     playlake("run most_played_songs --tables ~/staging --output ~/top")
     assert_rows(Table(spark, str(tmp_path / "top")).read(), [(1, "Ann", "One", 2)])
 
@@ -45,3 +50,15 @@ def test_a_live_table_from_raw_topics(spark, tmp_path, capsys):
     archive = write_tables(tmp_path / "archive", auth_topic=messages([login]), listen_topic=messages([play]))
     main(["live", "login-to-listen", "--archive", archive, "--output", str(tmp_path / "live"), "--once"])
     assert "|2024-11-30 09:00:00|2024-11-30 09:07:00|1 " in capsys.readouterr().out
+
+
+def test_songs_are_loaded_by_header_or_not_at_all(spark, tmp_path):
+    (tmp_path / "drop").mkdir()
+    (tmp_path / "drop" / "a.csv").write_text(",".join(reversed(SONG_SCHEMA.names)) + ",extra\n" + "," * 12 + "One,S1,x")
+    (tmp_path / "drop" / "b.csv").write_text("S2,Two" + "," * 12)
+    command = ["load-songs", "--csv", str(tmp_path / "drop"), "--staging", str(tmp_path)]
+    main(command)
+    (tmp_path / "drop" / "a.csv").write_text("title,song_id\nThree,S3")
+    with pytest.raises(SystemExit, match="unchanged"):
+        main(command)
+    assert_rows(Table(spark, str(tmp_path / "songs")).read().select("song_id", "title"), [("S1", "One"), ("S2", "Two")])

@@ -1,22 +1,33 @@
 """The star schema on cases worked out by hand, and its behaviour when a run fails or is repeated."""
 
+import csv
 import hashlib
+import shutil
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from playlake.plans import incremental
 from playlake.plans.chain import run_chain
 from playlake.plans.dimensions import build_dim_artists, build_dim_datetime, build_dim_location, build_dimensions
+from playlake.plans.erasure import erase_everywhere
+from playlake.plans.extract import extract_dashboard, read_extract
 from playlake.plans.facts import build_fact
+from playlake.plans.restatement import restate
 from playlake.plans.sql import DIM_DATETIME_SQL, TOPICS_TO_DASHBOARD_SQL
 from playlake.plans.user_history import OPEN_END, build_dim_users
-from playlake.plans.warehouse import refresh_warehouse
+from playlake.plans.warehouse import TABLES, Warehouse, refresh_warehouse
+from playlake.quality.star import level_attribution
 from playlake.reports.dashboard import daily_figures, one_play_per_row
+from playlake.schemas import TOPICS
 from playlake.sources.dataset import Dataset, MissingSource
+from playlake.sources.lake import TableLake
 from playlake.sources.table import Table
 from playlake.sources.topics import ArchivedTopics
+from playlake.staging.tables import Staging
 from playlake.workspace import unique_name
 from tests.builders import STATES, add_file, frame, listen, song, write_tables
 from tests.compare import assert_matches_sql, assert_rows
@@ -170,3 +181,77 @@ def test_the_chain_can_be_run_again(spark, tiny_dir, tmp_path):
         warehouse = run_chain(spark, ArchivedTopics(tiny_dir), data.song_lines, data.state_lines, str(tmp_path), name)
     figures = daily_figures(one_play_per_row(warehouse.read("wide_streams")))
     assert_matches_sql(figures, TOPICS_TO_DASHBOARD_SQL, tiny_dir)
+
+
+def test_level_attribution_counts_a_listen_once_however_many_versions_it_matches(spark):
+    flat = [listen("02-01 09:00", user_id=1), listen("02-02 09:00", user_id=1, level="paid")]
+    renamed = [listen("03-01 09:00", user_id=8), listen("03-02 09:00", user_id=8, level="paid", last_name="Roe")]
+    uncounted = [listen(None), listen("01-01", user_id=0)]
+    listens = frame(spark, "listen_events", [*FICKLE_USER[2:], *flat, *renamed, *uncounted])
+    found = level_attribution(listens, build_dim_users(listens)).withColumn("event_date", F.month("event_date"))
+    unchanged = [(month, level, level, 1) for month in (2, 3) for level in ("free", "paid")]
+    assert_rows(found, [(1, "free", "free", 2), (1, "paid", "free", 1), *unchanged])
+
+
+def test_a_new_catalog_reads_the_view_and_the_extract_keeps_every_value(spark, tmp_path):
+    names = [None, "", " ", '"', '""', 'a,"b"\\', "\\N", "one\ntwo", "one\r\ntwo\r", "\r", "#é🎵 "]
+    listens = [listen("01-01 09:00:00.000123", user_id=user, first_name=name) for user, name in enumerate(names, 10)]
+    path = refreshed(spark, tmp_path, listens, [song(tempo=0.1 + 0.2, duration=float("nan"))]).path
+    view = Warehouse(spark, path, unique_name("reader")).read("wide_streams")
+
+    day = extract_dashboard(spark, path, str(tmp_path / "extract")).first()
+    assert day.row_count == len(names)
+    assert_rows(read_extract(spark, day.folder, view.schema), view)
+    with next(Path(day.folder).glob("*.csv")).open(newline="", encoding="utf-8") as file:
+        assert sorted(row["first_name"] for row in csv.DictReader(file)) == sorted(name or "" for name in names)
+
+    refreshed(spark, tmp_path, [listen("01-02 09:00")])
+    assert extract_dashboard(spark, path, str(tmp_path / "extract")).count() == 2
+
+
+def test_a_restatement_rewrites_only_what_changes_and_only_once(spark, tmp_path):
+    events = [listen("01-01 09:00"), listen("01-02 09:00", song="Two"), listen("01-03 09:00", song="Old")]
+    warehouse = refreshed(spark, tmp_path, events, [song(), song(song_id="S0", title="Old")])
+    songs = frame(spark, "songs", [song(tempo=90.0), song(song_id="S2", title="Two"), song(song_id="S3", title="Two")])
+    inputs = frame(spark, "listen_events", events), songs, frame(spark, "state_codes", STATES)
+
+    def folders() -> list[str]:
+        return [folder for name in TABLES for folder in warehouse.table(name).folders()]
+
+    before = folders()
+    expected = [(1, 0, 0, 0, 0, 0, 1, 1), (1, 1, 0, 0, 1, 0, 1, 2), (1, 0, 1, 0, 1, 0, 1, 1)]
+    assert_rows(restate(warehouse, *inputs), [(january(day), *row) for day, row in enumerate(expected, 1)])
+    after = folders()
+    restate(warehouse, *inputs)
+    # Two days of the fact and the songs are new.
+    assert len(set(after) - set(before)) == 3 and folders() == after
+
+
+def test_erasure_reaches_every_layer_even_after_a_stop(spark, tmp_path, monkeypatch):
+    theirs = [listen(time, city="Secret", page="Close Account") for time in ("01-01 09:00", None)]
+    events = [*theirs, listen("01-01 10:00", user_id=8), listen("01-02 10:00", user_id=8)]
+    lake, staging = TableLake(spark, f"{tmp_path}/lake"), Staging(spark, f"{tmp_path}/staging", unique_name("staging"))
+    lake.backfill({topic: frame(spark, topic, events) for topic in TOPICS})
+    staging.create()
+    for topic in TOPICS:
+        staging.replace_days(topic, frame(spark, topic, events))
+    for name, rows in (("songs", [song()]), ("state_codes", STATES)):
+        staging.lookup(name).replace(frame(spark, name, rows))
+    warehouse = refresh_warehouse(spark, staging.path, f"{tmp_path}/warehouse", unique_name("warehouse"))
+    quiet = warehouse.table("fact_streams").folders(["2024-01-02"]) + lake.table(TOPICS[0]).folders(["2024-01-02"])
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(incremental, "build_fact", stop)
+        erase_everywhere(lake, staging, warehouse, f"{tmp_path}/ledger", shutil.rmtree)
+    report = erase_everywhere(lake, staging, warehouse, f"{tmp_path}/ledger", shutil.rmtree)
+
+    totals = report.groupBy("layer").sum("rows_removed", "rows_kept")
+    assert_rows(totals, [("lake", 6, 6), ("staging", 6, 6), ("warehouse", 4, 5)])
+    assert all(Path(folder).exists() for folder in quiet)
+    files = [file for file in tmp_path.rglob("*.parquet") if "accounts" not in file.parent.parent.name]
+    on_disk = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    traces = {"Secret", md5("7-2024-01-01-free")}
+    assert not [row for row in on_disk if row.get("user_id") == 7 or traces & {*row.values()}]
