@@ -1,6 +1,7 @@
 """Every job with one exact answer is compared with the plain SQL statement of that answer."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from importlib import import_module
 
 import pytest
@@ -17,31 +18,36 @@ STATEMENTS = {
     if name.endswith("_SQL")
 }
 
-# Jobs without a statement are tested elsewhere; here they only have to cope with empty tables.
+# Jobs without a statement are tested elsewhere; here they only have to cope with odd and empty tables.
 CASES = [
     *[(name, tables) for name in JOBS if name in STATEMENTS for tables in ("awkward", "small")],
-    *[(name, "empty") for name in JOBS],
+    *[(name, tables) for name in JOBS for tables in ("odd", "empty")],
 ]
 
 
-def check(spark, name: str, data_dir: str) -> None:
+def check(spark, name: str, tables: str, data_dir: str) -> None:
     result = JOBS[name](spark, data_dir)
     if name in STATEMENTS:
         assert_matches_sql(result, STATEMENTS[name], data_dir)
     else:
-        assert result.collect() == []
+        assert result.collect() == [] or tables != "empty"
 
 
 @pytest.fixture(scope="module")
 def checks(spark, request):
     """The selected cases, under way side by side: on tables this small, one job leaves most cores idle."""
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    folders = {tables: request.getfixturevalue(f"{tables}_dir") for _, tables in selected}
+    folders = {}
+    for tables in {tables for _, tables in selected}:
+        with suppress(pytest.skip.Exception):
+            folders[tables] = request.getfixturevalue(f"{tables}_dir")
+    selected = [(name, tables) for name, tables in selected if tables in folders]
     pool = ThreadPoolExecutor(6)
-    yield {(name, tables): pool.submit(check, spark, name, folders[tables]) for name, tables in selected}
+    yield {(name, tables): pool.submit(check, spark, name, tables, folders[tables]) for name, tables in selected}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_job_gives_the_stated_result(checks, case):
+def test_job_gives_the_stated_result(checks, case, request):
+    request.getfixturevalue(f"{case[1]}_dir")
     checks[case].result()
