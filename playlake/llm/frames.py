@@ -47,6 +47,13 @@ def array_literal(values: list, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
 
+def last_at_or_below(boundaries: list, element_type: str, key: Column) -> Column:
+    """The position of the last of the ascending boundaries that is not above `key`, or 0, by binary search."""
+    table = array_literal(boundaries, element_type)
+    steps = array_literal([1 << power for power in reversed(range(len(boundaries).bit_length()))], "int")
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(table, at + step) <= key, step).otherwise(0))
+
+
 def exact_share(share: float) -> Fraction:
     """A threshold as a fraction, so that a count exactly at it is not lost to floating point."""
     fraction = Fraction(share).limit_denominator(10_000)

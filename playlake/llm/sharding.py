@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.llm.frames import array_literal, store_measured
+from playlake.llm.frames import array_literal, last_at_or_below, store_measured
 from playlake.workspace import unique_name
 
 Key = tuple[int, int]
@@ -132,8 +132,5 @@ def _histogram(sizes: DataFrame, probes: list[Key]) -> list[_Bucket]:
 
 
 def _last_at_or_below(boundaries: list[Key], key: Column) -> Column:
-    """The position of the last of the ascending boundaries that is not above `key`, by binary search."""
     values = [{"group": group, "member": member} for group, member in boundaries]
-    table = array_literal(values, "struct<group: long, member: long>")
-    steps = array_literal([1 << power for power in reversed(range(len(boundaries).bit_length()))], "int")
-    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(table, at + step) <= key, step).otherwise(0))
+    return last_at_or_below(values, "struct<group: long, member: long>", key)

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlake.llm import varbyte
-from playlake.llm.arrays import offsets_of, pack_bytes
-from playlake.llm.frames import map_batches, store, texts_of
+from playlake.llm.arrays import offsets_of, pack_bytes, pack_lists
+from playlake.llm.frames import array_literal, last_at_or_below, map_batches, store, texts_of
 from playlake.llm.tokens import DocumentTokenizer
 from playlake.operators.joins import skew_join
 
@@ -39,12 +39,15 @@ def write_tokens(
     shared_tokenizer = spark.sparkContext.broadcast(tokenizer)
 
     def tokenize(batch: pa.RecordBatch) -> dict:
-        return _coded_rows(batch, *shared_tokenizer.value.encode(batch["text"]))
+        ids, offsets = shared_tokenizer.value.encode(batch["text"])
+        # The first row of a batch carries the counts of all its ids.
+        counts = np.bincount(ids)
+        return _coded_rows(batch, ids, offsets) | {"counts": pack_lists(counts, np.sign(offsets) * len(counts))}
 
-    unranked = store(map_batches(texts_of(documents), tokenize, _TOKENS_SCHEMA))
+    unranked = store(map_batches(texts_of(documents), tokenize, f"{_TOKENS_SCHEMA}, counts array<long>"))
+    counts = unranked.select(F.posexplode("counts").alias("token_id", "count")).where(F.col("count") > 0)
     # At most one row for each id of the vocabulary.
-    counts = map_batches(unranked, _count_ids, "token_id long, count long").groupBy("token_id")
-    vocabulary = counts.agg(F.sum("count").alias("count")).toArrow()
+    vocabulary = counts.groupBy(F.col("token_id").cast("long")).sum("count").toDF("token_id", "count").toArrow()
     vocabulary = vocabulary.sort_by([("count", "descending"), ("token_id", "ascending")])
     vocabulary = vocabulary.add_column(0, "rank", pa.array(np.arange(len(vocabulary))))
     spark.createDataFrame(vocabulary, _VOCABULARY_SCHEMA).coalesce(1).write.parquet(f"{path}/vocabulary")
@@ -56,8 +59,11 @@ def write_tokens(
         return _coded_rows(batch, rank_of.take(_values(batch)), offsets_of(batch["n_tokens"].to_numpy()))
 
     files = max(math.ceil(vocabulary["count"].to_numpy().sum() / tokens_per_file), 1)
-    ordered = map_batches(unranked, renumber, _TOKENS_SCHEMA).repartitionByRange(files, "doc_id")
-    ordered.sortWithinPartitions("doc_id", "data").write.parquet(f"{path}/tokens", compression="none")
+    quantiles = F.percentile_approx("doc_id", array_literal([no / files for no in range(files)], "double"), 100 * files)
+    file_no = last_at_or_below(unranked.agg(quantiles).first()[0] or [], "long", F.col("doc_id"))
+    ranked = map_batches(unranked.drop("counts"), renumber, _TOKENS_SCHEMA).withColumn("file_no", file_no)
+    ordered = ranked.repartitionById(files, "file_no").drop("file_no").sortWithinPartitions("doc_id", "data")
+    ordered.write.parquet(f"{path}/tokens", compression="none")
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

@@ -1,18 +1,21 @@
 """Token ids from a `tokenizers` definition file, computed once per distinct word."""
 
 import os
-from functools import cached_property, partial
+import re
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from playlake.llm.arrays import WordMemo, pack_bytes, unpack_bytes, unpack_lists
+from playlake.llm.arrays import WordMemo, pack_bytes, pack_lists, unpack_bytes, unpack_lists
 
-_WORDS_PER_CALL = 10_000
 _PROBE = "It's one  line.\nAnd\tone more: déjà vu, 12 345!"
 
+# The Latin, Greek and Cyrillic letters. None has more than two bytes, or combines with a letter before it.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+
 # Whether a character with this first byte can be white space; the four high bytes lead the non-ASCII spaces.
 _MAY_BE_SPACE = (np.arange(256) <= 0x20) | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -28,58 +31,76 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class DocumentTokenizer:
     """Gives each text the ids of `Tokenizer.encode(text, add_special_tokens=False)`, followed by `end_id`.
 
-    It suits tokenizers that start a new token at the white space before a word, as byte-level and word-level
-    BPE do, and refuses others. Broadcast it: the file is then read on one machine only, and each Python worker
-    keeps its memory of words from task to task.
+    It suits tokenizers that start a new token at the white space before a word and at the stop after it, as
+    byte-level and word-level BPE do, and refuses others. Broadcast it: the file is then read on one machine only,
+    and each Python worker keeps its memory of words from task to task.
     """
 
     def __init__(self, path: str | Path, end_id: int):
-        self._definition = Path(path).read_text(encoding="utf-8")
+        self._tokenizer = Tokenizer.from_file(str(path))
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self._end_id = end_id
-        tokenizer = self._load()
-        self.vocabulary_size = max(tokenizer.get_vocab_size(), end_id + 1)
-        words, _ = _cut_before_words(pa.array([_PROBE]))
-        if _encode(tokenizer, words).flatten().to_pylist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+        self.vocabulary_size = max(self._tokenizer.get_vocab_size(), end_id + 1)
+
+        # Normalising and splitting a word take four times as long as the model does. For a word of plain letters,
+        # their outcome is the letters' own spellings one after another.
+        spellings = {letter: self._spelling("a", letter) for letter in _LETTERS} | {" ": self._spelling("", " ")}
+        self._spellings = {ord(letter): spelling for letter, spelling in spellings.items() if spelling is not None}
+        letters = [letter for letter in _LETTERS if ord(letter) in self._spellings]
+        self._plain = re.compile(f" ?[a{''.join(letters)}]+")
+        self._ends_letter = np.zeros((256, 256), bool)
+        for *first, last in map(str.encode, letters):
+            self._ends_letter[first or slice(None), last] = True
+
+        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        by_words = self._encode_words(self._cut_into_words(pa.array([_PROBE]))[0]).flatten().to_pylist()
+        if by_words != whole or any(self._plain.fullmatch(text) or re.search(r"[\s.,]", text) for text in added):
             raise ValueError(f"The tokenizer in {path} does not treat each word on its own")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as little-endian 32-bit integers, and the offsets of each text among them."""
-        words, text_offsets = _cut_before_words(texts)
+        words, text_offsets = self._cut_into_words(texts)
         ids, word_offsets = unpack_lists(self._memo(words))
         offsets = word_offsets[text_offsets]
         return np.insert(ids, offsets[1:], self._end_id).astype("<u4", copy=False), offsets + np.arange(len(offsets))
 
     @cached_property
     def _memo(self) -> WordMemo:
-        # A task has one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return WordMemo(partial(_encode, self._load()))
-
-    def _load(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-
-def _encode(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
-    parts = [pa.array([], pa.list_(pa.uint32()))]
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words.slice(start, _WORDS_PER_CALL).to_pylist()
-        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-    return pa.concat_arrays(parts)
-
-
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut the texts, losing no byte, where white space follows a word and where a space leads into one."""
-    data, offsets = unpack_bytes(texts)
-    blanks = np.flatnonzero((data[1:-1] == 0x20) | (data[1:-1] == 0x0A)) + 1
-    before = data[blanks - 1]
-    ends_word = (before > 0x20) & (before < 0x7F)
-    leads_word = (data[blanks] == 0x20) & ~_MAY_BE_SPACE[data[blanks + 1]]
-
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[offsets] = is_cut[blanks[ends_word | leads_word]] = True
-    cuts = np.flatnonzero(is_cut)
-    return pack_bytes(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
+        return WordMemo(self._encode_words)
+
+    def _spelling(self, before: str, character: str) -> str | None:
+        """What the model gets to see of a character that an "a" follows; None if the word is split there."""
+        normalizer, splitter, word = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, f"{before}{character}a"
+        word = normalizer.normalize_str(word) if normalizer else word
+        parts = [part for part, _ in splitter.pre_tokenize_str(word)] if splitter else []
+        match = re.fullmatch(f"{before}(.*)a", parts[0]) if len(parts) == 1 else None
+        return match and match[1]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        tokenize, is_plain, ids, offsets = self._tokenizer.model.tokenize, self._plain.fullmatch, [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            if is_plain(word):
+                ids += [token.id for token in tokenize(word.translate(self._spellings))]
+            else:
+                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return pack_lists(np.array(ids, np.uint32), np.array(offsets))
+
+    def _cut_into_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut the texts, losing no byte: between a word and the blank or stop after it, and where the next begins."""
+        data, offsets = unpack_bytes(texts)
+        inner = data[2:-1]
+        blanks = np.flatnonzero((inner == ord(" ")) | (inner == ord("\n"))) + 2
+        stops = np.flatnonzero((inner == ord(".")) | (inner == ord(","))) + 2
+        before, is_space = data[blanks - 1], data[blanks] == ord(" ")
+        ends_word, leads_word = (before > 0x20) & (before < 0x7F), ~_MAY_BE_SPACE[data[blanks + 1]]
+
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
+        is_cut[blanks[ends_word | (leads_word & is_space)]] = True
+        is_cut[blanks[ends_word & leads_word & ~is_space] + 1] = True
+        is_cut[stops[self._ends_letter[data[stops - 2], data[stops - 1]]]] = True
+        cuts = np.flatnonzero(is_cut)
+        return pack_bytes(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)

@@ -18,7 +18,7 @@ from tests.compare import assert_rows, fetch
 from tests.llm.corpora import documents, prose
 
 FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", " ", " ", "　", "\x85", "\x1c", "\0", "'s", "'", "a", "The", "12"]
-FRAGMENTS += [".", "é", "́", "Σ", "мир", "日本", "😀", "<|endoftext|>"]
+FRAGMENTS += [".", "é", "́", "Σ", "İ", "×", ",", "ß", "ǅ", "мир", "日本", "😀", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -32,6 +32,13 @@ def test_ids_by_words_are_the_ids_of_the_whole_text(name):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_every_short_character_is_tokenized_as_in_a_whole_text(name):
+    by_words, whole = DocumentTokenizer(tokenizer_file(name), end_id=2), Tokenizer.from_file(str(tokenizer_file(name)))
+    text = "".join(f" {letter}{letter}, Α{letter}е.\n{letter}" for letter in map(chr, range(0x800)))
+    assert by_words.encode(pa.array([text]))[0].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_a_tokenizer_that_looks_across_words_is_refused(tmp_path):
     tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
