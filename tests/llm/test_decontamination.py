@@ -42,7 +42,7 @@ def test_items_are_found_in_documents_of_every_size(spark, broadcast_bytes):
 def test_odd_rows_and_the_exact_threshold(spark):
     twelve = words(random.Random(6), 12)
     items = [(1, " ".join(twelve)), (1, " ".join(twelve)), (2, None), (3, "?!"), (4, "Yes, indeed"), (None, "no id")]
-    rows = [(1, " ".join(twelve[:10])), (2, " ".join(twelve[:9])), (3, None), (4, ""), (5, "yes indeed"), (5, "yes indeed")]
+    rows = [(1, " ".join(twelve[:10])), (2, " ".join(twelve[:9])), (3, None), (4, ""), *[(5, "yes indeed")] * 2]
     rows += [(6, "yes indeed it is so"), (None, " ".join(twelve)), (7, "No id.")]
     assert_rows(
         flag_contamination(documents(spark, rows), benchmark(spark, items)),
@@ -59,7 +59,8 @@ def test_empty_tables(spark):
 def test_a_partition_fixes_the_length_of_its_signatures(spark):
     rows = [(count, prose(random.Random(count), count + 4)) for count in (90, 100, 5000)]
     found = signatures(documents(spark, rows), 5, rate=0.5).collect()
-    assert sorted((row.doc_id, row.upper_bound, len(row.signature)) for row in found) == [(90, 109, 55), (100, 109, 55), (5000, 6019, 3010)]
+    lengths = [(row.doc_id, row.upper_bound, len(row.signature)) for row in found]
+    assert_rows(lengths, [(90, 109, 55), (100, 109, 55), (5000, 6019, 3010)])
 
 
 def test_the_job_matches_brute_force_without_python_in_any_plan(spark, small_dir, monkeypatch):

@@ -33,7 +33,8 @@ def test_the_sums_are_those_over_all_segmentations():
         assert found == pytest.approx(np.log(chances.sum(axis=0)))
         for way, chance in zip(ways, chances[:, 0] / chances[:, 0].sum()):
             np.add.at(uses, np.array(way, int), chance)
-    assert np.bincount(lattice.pieces, lattice.edge_probabilities(table[lattice.pieces, 0]), len(table)) == pytest.approx(uses)
+    chances = lattice.edge_probabilities(table[lattice.pieces, 0])
+    assert np.bincount(lattice.pieces, chances, len(table)) == pytest.approx(uses)
 
 
 def examples(spark, rows):
@@ -48,9 +49,11 @@ def test_odd_rows_and_whole_texts(spark):
     assert np.exp(model.log_probabilities).sum(axis=0) == pytest.approx(1, abs=1e-4)
 
     turns_late = f"{prose(rng, 10_000, 'ab')} {prose(rng, 20_000, 'xy')}"
-    rows = [(1, "ABBA abab"), (2, "xyx"), (2, "xyx"), (3, None), (4, ""), (5, "1 + 2 😀"), (6, turns_late), (7, "ab" * 5000)]
+    rows = [(1, "ABBA abab"), (2, "xyx"), (2, "xyx"), (6, turns_late), (7, "ab" * 5000)]
+    rows += [(3, None), (4, ""), (5, "1 + 2 😀")]
     found = language.identify(documents(spark, [*rows, (None, "ab")]), model).collect()
-    expected = [(1, "aa", 1), (2, "xx", 1), (2, "xx", 1), *[(no, "und", 0) for no in (3, 4, 5)], (6, "xx", 1), (7, "aa", 1)]
+    expected = [(1, "aa", 1), (2, "xx", 1), (2, "xx", 1), (6, "xx", 1), (7, "aa", 1)]
+    expected += [(no, "und", 0) for no in (3, 4, 5)]
     assert_rows([(row.doc_id, row.lang_pred, round(row.score)) for row in found], expected)
     assert language.identify(documents(spark, []), model).collect() == []
     assert_rows(language.identify(documents(spark, [(1, None)]), model), [(1, "und", 0.0)])

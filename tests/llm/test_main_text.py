@@ -31,7 +31,8 @@ LAYOUTS = {
         <div><h3>Readers write</h3>{REMARKS}</div><div><h3>More</h3>{LINKS}</div></div><div>{NOTICE}</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><b>Headline</b><br>{ONE}<br><br>{TWO}<br>{THREE}<br>{FOUR}<td>{NOTICE}
         <tr><td><a href="/">Home</a></table>""",
-    "split": f"""<div>{LINKS}</div><div><h1>Headline</h1><div class="x1"><p>{ONE}<p>{TWO}</div><div class="x2">Buy now</div>
+    "split": f"""<div>{LINKS}</div><div><h1>Headline</h1>
+        <div class="x1"><p>{ONE}<p>{TWO}</div><div class="x2">Buy now</div>
         <div class="x1"><p>{THREE}</div><div class="x1"><p>{FOUR}</div></div><div>{NOTICE}</div>""",
     "sections": f"""<div>{LINKS}</div><article><h1>Headline</h1><section><p>{ONE}<p>{TWO}<p>{THREE}</section>
         <ul><li>{FOUR}</ul></article><article><h2><a href="/next">Next</a></h2><p>{NOTICE}</article>""",
@@ -52,7 +53,7 @@ def test_the_article_is_found_in_any_layout(layout):
     ("page", "text"),
     [
         ("<p>A&amp;B &lt;i&gt; &#233;&#xe9; &amp;amp;\n\t x&nbsp;y</p>", "A&B <i> éé &amp; x y"),
-        ('<p>un<b>bro</b><!-- <p>no -->ken<br>line <a title="a>b" href=/x/>link</a>, 1 < 2', "unbroken line link, 1 < 2"),
+        ('<p>un<b>bro</b><!-- <p>no -->ken<br>line <a title="a>b" href=/x/>link</a>, 1<2', "unbroken line link, 1<2"),
         ("no markup at all", "no markup at all"),
         ("<p>x", "x"),
         ("<p>cut off <a hre", "cut off"),
@@ -68,7 +69,7 @@ def test_small_pages(page, text):
 
 
 TAGS = "p div a li td tr h1 b article main nav form script".split()
-PARTS = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag}>" for tag in TAGS), "<a href>", "<", ">", '="', "<!--", "&", " ", "word"]
+PARTS = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")] + ["<a href>", "<", ">", '="', "<!--", "&", " ", "word"]
 
 
 @given(st.lists(st.sampled_from(PARTS), max_size=25))

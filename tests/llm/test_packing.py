@@ -38,7 +38,8 @@ def gapless_sequences(placed, capacity):
 def test_swaps_empty_a_bin_that_best_fit_needs():
     sizes = [4, 4, 3, 3, 3, 3]
     assert len(best_fit(sizes, 10)) == 3
-    assert [sorted(sizes[item] for item in items) for items in improve(best_fit(sizes, 10), sizes, 10)] == [[3, 3, 4]] * 2
+    improved = improve(best_fit(sizes, 10), sizes, 10)
+    assert [sorted(sizes[item] for item in items) for items in improved] == [[3, 3, 4]] * 2
 
 
 def test_two_items_give_way_to_one():
@@ -60,7 +61,8 @@ def test_the_search_keeps_every_item_and_ends_where_no_exchange_helps(sizes):
 
     for fuller, emptier in permutations(loads, 2):
         if sum(fuller) > sum(emptier):
-            assert not any(0 < taken - given <= 30 - sum(fuller) for given in totals(fuller) for taken in totals(emptier))
+            gains = {taken - given for given in totals(fuller) for taken in totals(emptier)}
+            assert not any(0 < gain <= 30 - sum(fuller) for gain in gains)
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +73,7 @@ def tokenizer():
 def test_odd_rows_are_packed_in_several_groups(spark, tokenizer):
     rng = random.Random(9)
     rows = [(no, prose(rng, rng.randrange(40))) for no in range(200)] + [(no, "a copy") for no in range(200, 300)]
-    rows += [(-1, None), (-2, ""), (-3, "twice"), (-3, "twice"), (-4, "a " * 63), (-5, "a " * 64), (-6, prose(rng, 9000))]
+    rows += [(-1, None), (-2, ""), *[(-3, "twice")] * 2, (-4, "a " * 63), (-5, "a " * 64), (-6, prose(rng, 9000))]
     pieces = cut_pieces(documents(spark, [*rows, (None, "no id")]), tokenizer, 64)
     packed = pack(pieces.selectExpr("*", "'stale' AS offset", "'stale' AS sequence_id"), 64, group_size=200)
     placed = packed.collect()

@@ -27,7 +27,7 @@ def boundary_errors(shards, count):
 
 def test_skewed_keys_meet_the_tolerance_in_one_exchange(spark):
     group = F.when(F.col("id") % 3 == 0, 1000).otherwise(F.pow(1.001, F.col("id")).cast("long"))
-    rows = spark.range(30_000).select("id", group.alias("key"), (F.col("id") % 7 + 1).alias("size"), F.lit("old").alias("slot"))
+    rows = spark.range(30_000).withColumns({"key": group, "size": F.col("id") % 7 + 1, "slot": F.lit("old")})
     sharded = assign_shards(rows, 5, F.col("key"), F.col("id"), F.col("size"))
     assert plan_of(sharded).count("Exchange") == 1
 
@@ -38,9 +38,11 @@ def test_skewed_keys_meet_the_tolerance_in_one_exchange(spark):
 
 
 def test_odd_rows_are_all_written(spark, tmp_path):
-    rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, prose(random.Random(1), 50_000)), (5, "é")]
+    long = prose(random.Random(1), 50_000)
+    rows = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, long), (5, "é")]
     written = write_shards(shard_documents(documents(spark, rows), 24), str(tmp_path / "shards")).collect()
-    assert_rows([(row.doc_id, row.text, row.size) for row in written], [(*row, len((row[1] or "").encode()) + 8) for row in rows])
+    expected = [(doc_id, text, len((text or "").encode()) + 8) for doc_id, text in rows]
+    assert_rows([(row.doc_id, row.text, row.size) for row in written], expected)
     for shard, own in in_slot_order(written).items():
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
         assert 0 <= shard < 24 and {row.source for row in own} == {"extra"}

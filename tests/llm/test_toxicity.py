@@ -17,6 +17,7 @@ from tests.llm.corpora import documents
 
 # The insults and the sentences around them are made up for these tests.
 INSULTS = ["idiot", "moron", "pathetic", "worthless"]
+DISGUISED = ["IDIOT", "i d i o t", "m.o.r.o.n", "id1iot", "idiiot", "idxiot", "patthetic", "worthzless"]
 HARMLESS = "you are a the this is what my our good idea more morning path worth world friend song today very".split()
 
 
@@ -39,8 +40,11 @@ def test_the_kernel_is_the_sum_over_shared_subsequences():
         length = np.linalg.norm(list(weights.values()))
         return Counter({key: weight / length for key, weight in weights.items()})
 
+    def similarity(one, other):
+        return sum(weight * other[key] for key, weight in one.items())
+
     landmarks, words = ["banana", "a", "café"], ["bandana", "a", "cxafé", "ананас", "banana"]
-    expected = [[sum(w * features(one)[key] for key, w in features(word).items()) ** 2 for one in landmarks] for word in words]
+    expected = [[similarity(features(word), features(one)) ** 2 for one in landmarks] for word in words]
     kernel = SubsequenceKernel(landmarks, decay=0.6, degree=2)
     assert kernel.project(words, np.eye(3)) == pytest.approx(np.array(expected), abs=1e-5)
     embedded = kernel.project(words, kernel.whitening()) @ kernel.project(landmarks, kernel.whitening()).T
@@ -62,17 +66,19 @@ def test_sentences_see_through_disguises():
     assert found.owners.tolist() == [1, 1, 1, 1, 3]
 
 
-@pytest.mark.parametrize("word", ["IDIOT", "i d i o t", "m.o.r.o.n", "id1iot", "idiiot", "idxiot", "patthetic", "worthzless"])
+@pytest.mark.parametrize("word", DISGUISED)
 def test_gaps_and_inserted_characters_are_tolerated(model, word):
-    disguised, harmless = model.margins(split_sentences(pa.array([f"this is what {word} today", "this idiom is worthy"])))
+    sentences = split_sentences(pa.array([f"this is what {word} today", "this idiom is worthy"]))
+    disguised, harmless = model.margins(sentences)
     assert disguised > 0 > harmless
 
 
 def test_odd_rows_and_whole_texts(spark, model):
     rng = random.Random(2)
     long = " ".join(sentence(rng) for _ in range(20_000))
-    rows = [(1, None), (2, ""), (3, "12 !"), (4, long), (5, f"{long} You moron. You moron!"), (6, "idiot"), (6, "idiot")]
-    found = toxicity.score(documents(spark, [*rows, (7, "more " * 999), (8, "q" * 99_999), (None, "x")]), model).collect()
+    rows = [(1, None), (2, ""), (3, "12 !"), (4, long), (5, f"{long} You moron. You moron!"), *[(6, "idiot")] * 2]
+    rows += [(7, "more " * 999), (8, "q" * 99_999), (None, "x")]
+    found = toxicity.score(documents(spark, rows), model).collect()
     assert sorted(row.doc_id for row in found if row.score >= toxicity.TOXIC_FROM) == [5, 6, 6] and len(found) == 9
     assert_rows([row for row in found if row.doc_id < 4], [(no, 0.0, None) for no in (1, 2, 3)])
     assert [row.worst_sentence for row in found if row.doc_id == 5] == ["you moron"]
@@ -96,11 +102,15 @@ def test_the_job_is_right_on_held_out_documents(spark, medium_dir):
     assert outcomes[0, 1] <= 0.03 * outcomes[0, 0]
 
 
+def is_held_out(doc_id):
+    return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+
 def test_held_out_labels_change_no_score(spark, odd_dir, tmp_path):
     shutil.copy(f"{odd_dir}/documents.parquet", tmp_path)
     labels = pq.read_table(f"{odd_dir}/labels.parquet")
-    lies = [row | {"toxic": 1} if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2 else row for row in labels.to_pylist()]
+    lies = [row | {"toxic": 1} if is_held_out(row["doc_id"]) else row for row in labels.to_pylist()]
     pq.write_table(pa.Table.from_pylist(lies, labels.schema), tmp_path / "labels.parquet")
     true, misled = (sorted(queries.toxicity_scores(spark, folder).collect()) for folder in (odd_dir, str(tmp_path)))
     assert [row.score for row in true] == pytest.approx([row.score for row in misled], abs=1e-4)
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in true)
+    assert all(row.held_out == is_held_out(row.doc_id) for row in true)
