@@ -12,12 +12,14 @@ from playlake.plans.warehouse import Warehouse, forget_runs, runs_table
 from playlake.plans.wide import FACT_STREAMS, WIDE_STREAMS
 from playlake.schemas import LISTENS, STATE_CODES, TOPICS
 from playlake.session import run_together
+from playlake.sources.files import Folder
 from playlake.sources.lake import TableLake
 from playlake.sources.table import EVENT_DATE, Table
 from playlake.staging.erasure import erase_closed_accounts, saved_accounts, tally
 from playlake.staging.tables import Staging
 from playlake.workspace import materialize
 
+_WAREHOUSE_DONE = "warehouse_done"
 _PLACE = ("layer", "table_name", EVENT_DATE)
 
 
@@ -39,7 +41,10 @@ def erase_everywhere(
     staged = erase_closed_accounts(staging, ledger_path)
     accounts = saved_accounts(staging, ledger_path).read()
     run_together(staging.spark, lambda topic: _erase_from_lake(lake, staging, topic, accounts), TOPICS)
-    _erase_from_warehouse(warehouse, staging, accounts, staged.where(F.col("topic") == LISTENS))
+    ledger = Folder(staging.spark, ledger_path)
+    if not ledger.exists(_WAREHOUSE_DONE):
+        _erase_from_warehouse(warehouse, staging, accounts, staged.where(F.col("topic") == LISTENS))
+        ledger.publish_text(_WAREHOUSE_DONE, warehouse.path)
 
     remaining = [*[lake.read(topic) for topic in TOPICS], warehouse.read(DIM_USERS), warehouse.read(WIDE_STREAMS)]
     if not union_all(rows.select("user_id") for rows in remaining).distinct().join(accounts, "user_id").isEmpty():

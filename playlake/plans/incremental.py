@@ -63,13 +63,15 @@ def revise(warehouse: Warehouse, listens: DataFrame, dimensions: Dimensions, aff
     they are. A run that follows a stop finds the note and finishes them.
     """
     stale, fact = warehouse.table(_STALE_DAYS), warehouse.table(FACT_STREAMS)
-    stale.append(union_all(rows.select(EVENT_DATE) for rows in affected).distinct())
+    named = materialize(union_all(rows.select(EVENT_DATE) for rows in affected).distinct())
+    if not named.isEmpty():
+        stale.append(named)
     warehouse.store_dimensions(dimensions)
 
-    days = fact.partitions_in(stale.read())
+    days = fact.partitions_in(stale.read_like(named))
     if days:
         fact.replace(with_event_date(build_fact(on_days_of(listens, stale.read()), warehouse.dimensions())), days)
-    stale.replace(stale.read().limit(0))
+        stale.replace(stale.read().limit(0))
     return days
 
 
