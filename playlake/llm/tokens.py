@@ -2,11 +2,14 @@
 
 import os
 import re
+import string
 from functools import cached_property
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from playlake.llm.arrays import WordMemo, pack_bytes, pack_lists, unpack_bytes, unpack_lists
@@ -46,17 +49,20 @@ class DocumentTokenizer:
         # Normalising and splitting a word take four times as long as the model does. For a word of plain letters,
         # their outcome is the letters' own spellings one after another.
         spellings = {letter: self._spelling("a", letter) for letter in _LETTERS} | {" ": self._spelling("", " ")}
-        self._spellings = {ord(letter): spelling for letter, spelling in spellings.items() if spelling is not None}
-        letters = [letter for letter in _LETTERS if ord(letter) in self._spellings]
-        self._plain = re.compile(f" ?[a{''.join(letters)}]+")
+        letters = [letter for letter in _LETTERS if spellings[letter]]
+        self._spellings = ["\n" if code == 10 else spellings.get(chr(code)) for code in range(ord(_LETTERS[-1]) + 1)]
+        self._plain = f"^ ?[a{''.join(letters)}]+$"
         self._ends_letter = np.zeros((256, 256), bool)
         for *first, last in map(str.encode, letters):
             self._ends_letter[first or slice(None), last] = True
 
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        stops = set(string.punctuation).difference("'", *added)
+        self._is_stop = np.isin(np.arange(256), [ord(stop) for stop in stops if self._spelling("a", stop) is None])
+
+        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         by_words = self._encode_words(self._cut_into_words(pa.array([_PROBE]))[0]).flatten().to_pylist()
-        if by_words != whole or any(self._plain.fullmatch(text) or re.search(r"[\s.,]", text) for text in added):
+        if by_words != whole or any(text.isalpha() or re.search(r"\s", text) for text in added):
             raise ValueError(f"The tokenizer in {path} does not treat each word on its own")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,21 +85,25 @@ class DocumentTokenizer:
         return match and match[1]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        tokenize, is_plain, ids, offsets = self._tokenizer.model.tokenize, self._plain.fullmatch, [], [0]
-        for word in words.to_numpy(zero_copy_only=False):
-            if is_plain(word):
-                ids += [token.id for token in tokenize(word.translate(self._spellings))]
-            else:
-                ids += self._tokenizer.encode(word, add_special_tokens=False).ids
+        is_plain = pc.match_substring_regex(words, self._plain).to_numpy(zero_copy_only=False)
+        plain, others = (words.filter(some).to_numpy(zero_copy_only=False) for some in (is_plain, ~is_plain))
+        spelled = "\n".join(plain).translate(self._spellings).split("\n")[: len(plain)]
+        ids, offsets, id_of = [], [0], attrgetter("id")
+        for tokens in map(self._tokenizer.model.tokenize, spelled):
+            ids += map(id_of, tokens)
+            offsets.append(len(ids))
+        for word in others:
+            ids += self._tokenizer.encode(word, add_special_tokens=False).ids
             offsets.append(len(ids))
-        return pack_lists(np.array(ids, np.uint32), np.array(offsets))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pack_lists(np.array(ids, np.uint32), np.array(offsets)).take(places)
 
     def _cut_into_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut the texts, losing no byte: between a word and the blank or stop after it, and where the next begins."""
         data, offsets = unpack_bytes(texts)
-        inner = data[2:-1]
-        blanks = np.flatnonzero((inner == ord(" ")) | (inner == ord("\n"))) + 2
-        stops = np.flatnonzero((inner == ord(".")) | (inner == ord(","))) + 2
+        marks = np.flatnonzero(data[2:-1] < ord("A")) + 2
+        found = data[marks]
+        blanks, stops = marks[(found == ord(" ")) | (found == ord("\n"))], marks[self._is_stop[found]]
         before, is_space = data[blanks - 1], data[blanks] == ord(" ")
         ends_word, leads_word = (before > 0x20) & (before < 0x7F), ~_MAY_BE_SPACE[data[blanks + 1]]
 

@@ -18,7 +18,7 @@ from tests.compare import assert_rows, fetch
 from tests.llm.corpora import documents, prose
 
 FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", " ", " ", "　", "\x85", "\x1c", "\0", "'s", "'", "a", "The", "12"]
-FRAGMENTS += [".", "é", "́", "Σ", "İ", "×", ",", "ß", "ǅ", "мир", "日本", "😀", "<|endoftext|>"]
+FRAGMENTS += [".", "é", "́", "Σ", "İ", "×", ",", "!", "@", "ß", "ǅ", "мир", "日本", "😀", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
