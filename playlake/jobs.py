@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +14,11 @@ def _is_job(member: object) -> bool:
     return inspect.isfunction(member) and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
 
 
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: job
-    for package in _PACKAGES
-    for name, job in vars(import_module(f"playlake.{package}.queries")).items()
-    if _is_job(job) and not name.startswith("_")
+def jobs_in(module: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public jobs of a module."""
+    return {name: job for name, job in vars(module).items() if _is_job(job) and not name.startswith("_")}
+
+
+JOBS = {
+    name: job for package in _PACKAGES for name, job in jobs_in(import_module(f"playlake.{package}.queries")).items()
 }
