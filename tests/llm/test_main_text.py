@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playlake.llm import queries
+from playlake.llm.__main__ import main
 from playlake.llm.main_text import extract_main_text, main_text
 from tests.compare import assert_rows, fetch
 from tests.llm.corpora import plan_of, prose
@@ -104,3 +105,8 @@ def test_the_job_returns_the_sample_articles(spark, odd_dir):
     texts = queries.page_texts(spark, odd_dir)
     assert plan_of(texts).count("extract(") == 1
     assert_rows(texts, [(*row, len(row[2])) for row in expected])
+
+
+def test_the_job_runs_from_the_command_line(spark, tiny_dir, tmp_path):
+    main(["page_texts", "--tables", tiny_dir, "--output", str(tmp_path / "texts")])
+    assert_rows(spark.read.parquet(str(tmp_path / "texts")), queries.page_texts(spark, tiny_dir))
