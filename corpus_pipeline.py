@@ -19,7 +19,7 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or are in no one of the corpus's languages more than not."""
+    """Drop the documents that are null or have no letter, and those that no language has an even chance for."""
     return _without(docs, predicted_languages(docs).where(F.col("score") < MIN_LANGUAGE_SCORE))
 
 
