@@ -7,8 +7,10 @@ overlap of at least t * n. That bound discards nearly all of the product before
 2. Of the other rows, two can only link if they share one of their (1 - t) * n + 1 rarest n-grams, their prefix.
 3. Rows are blocked by an n-gram of their prefix. A block is multiplied with itself and with those rows of smaller
    blocks that share a prefix n-gram with it, in tiles of bounded size.
+4. A large block is multiplied with one of its slices first. The rows that this connects need not meet each other,
+   so a crowd of near copies costs time in proportion to its size.
 
-Equal sets are one row of the matrix. A tile hands on a spanning forest and counts, and never its pairs.
+Equal sets are one row of the matrix. A tile hands on a spanning forest, and never its pairs.
 """
 
 from fractions import Fraction
@@ -22,26 +24,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.arrays import changes, offsets_of, pack_lists, scramble, split_words, unpack_lists
-from playlake.llm.frames import at_least, exact_share, map_batches, map_groups, store, texts_of
+from playlake.llm.frames import at_least, exact_share, map_batches, map_groups, store, store_measured, texts_of
 from playlake.llm.sparse import overlaps, smallest_reachable
 from playlake.operators.components import connected_components
-from playlake.operators.joins import salted_join, skew_join
+from playlake.operators.joins import salted_join, skew_join, union_all
 
 _SETS_SCHEMA = "doc_id long, digest binary, size long, ngrams array<long>"
 _LINKS_SCHEMA = "row long, doc_id long, root long, links long"
+_PROBE_SCHEMA = "row long, doc_id long, root long, block long, size long, shared int, resides boolean"
+_TILE = ["block", "left", "right"]
 _TILE_ROWS = 1024
 
 
-def jaccard_join(documents: DataFrame, threshold: float = 0.75, width: int = 5, tile_size: int = 400_000) -> DataFrame:
+def jaccard_join(
+    documents: DataFrame, threshold: float = 0.75, width: int = 5, tile_size: int = 400_000, count_links: bool = False
+) -> DataFrame:
     """Group the documents whose sets of word n-grams are linked by a Jaccard similarity of `threshold` or more.
 
     Words lie between ASCII white space, with A to Z in lower case. A text of fewer than `width` words is one
     n-gram; a text that is null or has no words links with nothing. N-grams are compared by 64-bit hashes.
 
-    Returns per row `doc_id`, `n_shingles` (the size of its set), `component_id` (the smallest id that links lead to)
-    and `n_links` (the other rows it links with). Repeated rows are copies; different texts under one id can tie
-    their components together. Rows without an id are left out, other columns are ignored, and an empty table gives
-    no rows. Each side of a tile has about `tile_size` n-grams.
+    Returns per row `doc_id`, `n_shingles` (the size of its set) and `component_id` (the smallest id that links lead
+    to). `count_links` adds `n_links`, the other rows it links with, at the price of multiplying every tile.
+
+    Repeated rows are copies; different texts under one id can tie their components together. Rows without an id are
+    left out, other columns are ignored, and an empty table gives no rows. A slice has about `tile_size` n-grams.
     """
     share = exact_share(threshold)
     texts = texts_of(documents)
@@ -55,25 +62,20 @@ def jaccard_join(documents: DataFrame, threshold: float = 0.75, width: int = 5,
     matrix = matrix.join(classes, ["digest", "doc_id"]).dropDuplicates(["digest", "doc_id"])
     matrix = store(matrix.withColumn("row", F.monotonically_increasing_id()))
 
-    tiles = _tiles(store(_blocked_rows(matrix, share)), share, tile_size)
-    linked = store(map_groups(tiles, ["block", "left", "right"], partial(_multiply_tile, share=share), _LINKS_SCHEMA))
+    rows = store(_blocked_rows(matrix, share))
+    multiply = _multiply_all if count_links else _multiply_until_connected
+    linked = multiply(_members(rows, share), rows, share, tile_size)
 
     # Components are labelled by their greatest node, and the complement of the ids reverses their order.
     components = connected_components(linked.select(F.bitwise_not("doc_id"), F.bitwise_not("root")).toDF("a", "b"))
     components = components.select(F.bitwise_not("node").alias("doc_id"), F.bitwise_not("component").alias("root"))
-    links = linked.groupBy("row").agg(F.sum("links").alias("links"))
-    outcomes = matrix.join(links, "row", "left").join(components, "doc_id", "left")
-    outcomes = outcomes.select(
-        "digest",
-        F.coalesce("root", "doc_id").alias("component_id"),
-        (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
-    )
-    return salted_join(sets.drop("ngrams"), outcomes, ["digest"], "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
-    )
+    outcomes = matrix.join(components, "doc_id", "left")
+    outcomes = outcomes.select("digest", "row", "copies", F.coalesce("root", "doc_id").alias("root"))
+    columns = ["doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")]
+    if count_links:
+        outcomes = outcomes.join(linked.groupBy("row").agg(F.sum("links").alias("links")), "row", "left")
+        columns.append((F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"))
+    return salted_join(sets.drop("ngrams"), outcomes, ["digest"], "left").select(*columns)
 
 
 def _ngram_sets(batch: pa.RecordBatch, width: int, columns: float = 1.0) -> dict:
@@ -146,29 +148,55 @@ def _visits(rows: DataFrame, share: Fraction) -> DataFrame:
     return met.select("row", F.col("host").alias("block")).distinct()
 
 
-def _tiles(rows: DataFrame, share: Fraction, tile_size: int) -> DataFrame:
+def _members(rows: DataFrame, share: Fraction) -> DataFrame:
+    """Each `row` with every `block` that it `resides` in or visits, its `size` and its number of `shared` n-grams."""
+    residents = rows.select("row", "block", F.lit(True).alias("resides"))
+    members = residents.unionByName(_visits(rows, share).withColumn("resides", F.lit(False)))
+    return store(members.join(rows.select("row", "size", F.size("ngrams").alias("shared")), "row"))
+
+
+def _multiply_all(members: DataFrame, rows: DataFrame, share: Fraction, tile_size: int) -> DataFrame:
+    tiles = _tiles(members, rows, share, tile_size, first_slice_only=False)
+    return store(map_groups(tiles, _TILE, partial(_multiply_tile, share=share), _LINKS_SCHEMA))
+
+
+def _multiply_until_connected(members: DataFrame, rows: DataFrame, share: Fraction, tile_size: int) -> DataFrame:
+    """Pairs of `doc_id` and `root` with the components of all links.
+
+    The rows that the first slice leaves apart then stand in for the block's own, and the others only visit them.
+    """
+    tiles = _tiles(members, rows, share, tile_size, first_slice_only=True)
+    probed = map_groups(tiles, _TILE, partial(_probe_tile, share=share), _PROBE_SCHEMA)
+    probed, found = store_measured(probed, apart=F.count_if("resides"))
+    forests = [probed]
+    if found["apart"]:
+        forests.append(_multiply_all(probed.select(members.columns).dropna(), rows, share, tile_size))
+    return union_all(forest.select("doc_id", "root") for forest in forests)
+
+
+def _tiles(members: DataFrame, rows: DataFrame, share: Fraction, tile_size: int, first_slice_only: bool) -> DataFrame:
     """The rows once for each tile (`block`, `left`, `right`) that needs them, with the `slice` they belong to.
 
-    A block's own rows are dealt into slices, and its visitors into further ones. A tile pairs one of the block's
+    A block's own rows are dealt into `own` slices, and its visitors into further ones. A tile pairs one of the block's
     own slices with itself or with a later one.
     """
-    residents = rows.select("row", "block", F.lit(True).alias("resides"))
-    members = residents.unionByName(_visits(rows, share).withColumn("resides", F.lit(False)))
-    weights = rows.select("row", F.greatest(F.col("size") / tile_size, F.lit(1 / _TILE_ROWS)).alias("weight"))
-    members = store(members.join(weights, "row"))
 
     def slices(of: Column) -> Column:
-        return F.ceil(F.sum(F.when(of, F.least("weight", F.lit(1.0))).otherwise(0)))
+        weight = F.least(F.greatest(F.col("size") / tile_size, F.lit(1 / _TILE_ROWS)), F.lit(1.0))
+        return F.ceil(F.sum(F.when(of, weight).otherwise(0)))
 
     resides, own, visiting, here = F.col("resides"), F.col("own"), F.col("visiting"), F.col("slice")
-    blocks = members.groupBy("block").agg(
-        slices(resides).alias("own"), slices(~resides).alias("visiting"), F.count("*").alias("members")
-    )
+    blocks = members.groupBy("block").agg(slices(resides), slices(~resides), F.count("*"), F.min("size"))
+    blocks = blocks.toDF("block", "own", "visiting", "members", "smallest").where((F.col("members") > 1) & (own > 0))
+    may_link = F.col("shared") >= at_least(share / (1 + share), F.col("size") + F.col("smallest"))
     dealt = F.when(resides, F.pmod(F.xxhash64("row"), own)).otherwise(own + F.pmod(F.xxhash64("row"), visiting))
-    members = skew_join(members, blocks.where(F.col("members") > 1), ["block"]).withColumn("slice", dealt)
-    partners = F.explode(F.sequence(F.lit(0), F.when(resides, own + visiting).otherwise(own) - 1))
-    places = members.withColumn("partner", partners).select(
-        "row", "block", here, F.least(here, "partner").alias("left"), F.greatest(here, "partner").alias("right")
+    members = skew_join(members, blocks, ["block"], where=may_link).withColumn("slice", dealt)
+
+    partners = F.when(resides, own + visiting).otherwise(own)
+    if first_slice_only:
+        partners = F.when(here == 0, partners).otherwise(1)
+    places = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).select(
+        "row", "block", own, here, F.least(here, "partner").alias("left"), F.greatest(here, "partner").alias("right")
     )
     return places.join(rows.select("row", "doc_id", "size", "copies", "ngrams"), "row")
 
@@ -176,13 +204,8 @@ def _tiles(rows: DataFrame, share: Fraction, tile_size: int) -> DataFrame:
 def _multiply_tile(tile: pa.RecordBatch, share: Fraction) -> dict:
     """Each row that has a link in the tile, with its number of linked documents and the smallest id it reaches."""
     tile = tile.sort_by("doc_id")
-    slices, sizes, copies = (tile[name].to_numpy() for name in ("slice", "size", "copies"))
-    left, right = (np.flatnonzero(slices == tile[side][0].as_py()) for side in ("left", "right"))
-    common = overlaps(unpack_lists(tile["ngrams"].take(left)), unpack_lists(tile["ngrams"].take(right)))
-    is_link = common * share.denominator >= (sizes[left, None] + sizes[right] - common) * share.numerator
-    ones, others = np.nonzero(np.triu(is_link, 1) if tile["left"][0] == tile["right"][0] else is_link)
-    ones, others = left[ones], right[others]
-
+    slices, copies = tile["slice"].to_numpy(), tile["copies"].to_numpy()
+    ones, others = _links(tile, *[slices == tile[side][0].as_py() for side in ("left", "right")], share)
     links = np.bincount(ones, copies[others], len(tile)) + np.bincount(others, copies[ones], len(tile))
     linked = np.flatnonzero(links)
     return {
@@ -191,3 +214,33 @@ def _multiply_tile(tile: pa.RecordBatch, share: Fraction) -> dict:
         "root": tile["doc_id"].take(smallest_reachable(len(tile), ones, others)[linked]),
         "links": links[linked].astype(np.int64),
     }
+
+
+def _probe_tile(tile: pa.RecordBatch, share: Fraction) -> dict:
+    """Each row of a tile with the first slice, and the smallest id it reaches.
+
+    `resides` tells if it stays apart from that slice's largest component, which is the same in all such tiles of a
+    block. It is null for a row that has now met all the rows it has to.
+    """
+    tile = tile.sort_by([("doc_id", "ascending"), ("row", "ascending")])
+    is_first = tile["slice"].to_numpy() == 0
+    within, across = _links(tile, is_first, is_first, share), _links(tile, is_first, ~is_first, share)
+    hub = np.bincount(smallest_reachable(len(tile), *within)[is_first], minlength=1).argmax()
+    roots = smallest_reachable(len(tile), *np.concatenate([within, across], axis=1))
+    is_apart = (roots != roots[hub]) | ~is_first[hub]
+    return {name: tile[name] for name in ("row", "doc_id", "block", "size")} | {
+        "root": tile["doc_id"].take(roots),
+        "shared": pc.list_value_length(tile["ngrams"]),
+        "resides": pa.array(is_apart, mask=is_first | (tile["own"].to_numpy() == 1)),
+    }
+
+
+def _links(tile: pa.RecordBatch, is_left: np.ndarray, is_right: np.ndarray, share: Fraction) -> np.ndarray:
+    """The two ends of each link between two slices of a tile, or within one."""
+    left, right, sizes = np.flatnonzero(is_left), np.flatnonzero(is_right), tile["size"].to_numpy()
+    if not (len(left) and len(right)):
+        return np.empty((2, 0), int)
+    common = overlaps(unpack_lists(tile["ngrams"].take(left)), unpack_lists(tile["ngrams"].take(right)))
+    is_link = common * share.denominator >= (sizes[left, None] + sizes[right] - common) * share.numerator
+    ones, others = np.nonzero(np.triu(is_link, 1) if left[0] == right[0] else is_link)
+    return np.stack([left[ones], right[others]])

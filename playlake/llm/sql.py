@@ -27,8 +27,7 @@ reached AS (
     UNION SELECT doc_id, links.other FROM reached JOIN links ON reached.other = links.one
 )
 SELECT doc_id, size AS n_shingles,
-    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+    (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 

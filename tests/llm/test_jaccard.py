@@ -46,7 +46,7 @@ def test_odd_rows_and_the_exact_threshold(spark):
     texts += [" ".join(long), edited(rng, long, 300), edited(rng, long, 3000)]
     texts += [" ".join(chain[start : start + 100]) for start in range(300, -1, -10)]
     rows = [(no - 5, text) for no, text in enumerate(texts)] + [(900, "twice the same row")] * 2
-    result = jaccard_join(documents(spark, [*rows, (None, "One two")])).collect()
+    result = jaccard_join(documents(spark, [*rows, (None, "One two")]), count_links=True).collect()
 
     assert_rows(result, brute_force(rows))
     components = {row.doc_id: row.component_id for row in result}
@@ -54,19 +54,35 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert components[-4] == -4 and components[len(texts) - 6] == 14
 
 
-@pytest.mark.parametrize(("percent", "width"), [(75, 5), (50, 2)])
-def test_a_large_family_is_split_into_tiles_and_loses_no_link(spark, monkeypatch, percent, width):
+@pytest.fixture
+def tiles(monkeypatch):
+    """The rows that are sent to tiles, one frame for each multiplication."""
+    sent, plain = [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda *given, **options: sent.append(plain(*given, **options)) or sent[-1])
+    return sent
+
+
+@pytest.mark.parametrize(("percent", "width", "count_links"), [(75, 5, True), (75, 5, False), (85, 2, False)])
+def test_a_large_family_is_split_into_tiles_and_loses_no_link(spark, tiles, percent, width, count_links):
     rng = random.Random(percent)
     base, passage = words(rng, 80), prose(rng, 40)
     texts = [edited(rng, base, rng.randint(0, 6)) for _ in range(150)] + [" ".join(base[:30])] * 100
+    texts += [edited(rng, text.split(), 1) for text in texts[:60]]
     texts += [f"{prose(rng, rng.randint(0, 25))} {passage}" for _ in range(60)]
     rng.shuffle(texts)
-    rows, tiles, plain_tiles = list(enumerate(texts)), [], jaccard._tiles
-    monkeypatch.setattr(jaccard, "_tiles", lambda *arguments: tiles.append(plain_tiles(*arguments)) or tiles[0])
+    rows = list(enumerate(texts))
+
+    result = jaccard_join(documents(spark, rows), percent / 100, width, tile_size=1500, count_links=count_links)
+    assert_rows(result, [row[: 3 + count_links] for row in brute_force(rows, percent, width)])
+    assert len(tiles) == 2 - count_links
+    assert all(sent.groupBy("block", "left", "right").count().agg(F.max("count")).first()[0] < 70 for sent in tiles)
+
 
-    result = jaccard_join(documents(spark, rows), percent / 100, width, tile_size=1500)
-    assert_rows(result, brute_force(rows, percent, width))
-    assert tiles[0].groupBy("block", "left", "right").count().agg(F.max("count")).first()[0] < 70
+def test_a_crowd_of_near_copies_costs_in_proportion_to_its_size(spark, tiles):
+    base = prose(random.Random(2), 40)
+    result = jaccard_join(documents(spark, [(no, f"{base} {no}") for no in range(3000)]), tile_size=1000)
+    assert_rows(result, [(no, 37, 0) for no in range(3000)])
+    assert sum(sent.count() for sent in tiles) < 3 * 3000
 
 
 def test_an_empty_table_gives_no_rows(spark):
