@@ -52,7 +52,8 @@ _FURNITURE_NAMES = frozenset(
 )
 # Names such as "has-sidebar" or "tag-social" describe a page or a topic, and not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+(?![a-z\d])|[A-Z]+(?![A-Za-z\d])|[A-Za-z\d]+")
+# A word may be numbered, as in "sidebar2". A few letters among digits are part of a generated name.
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]{4,}|[A-Z]?[a-z]+(?![a-z\d])|[A-Z]+(?![A-Za-z\d])|[A-Za-z\d]+")
 
 
 @dataclass(slots=True, eq=False)

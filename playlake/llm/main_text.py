@@ -134,15 +134,20 @@ def _article_parts(blocks: list[Element], density: dict, density_sum: dict) -> s
     peak = max(in_story or blocks, key=lambda block: (density_sum[block], block.depth))
     if density_sum[peak] <= 0:
         return set()
+
+    headlines = [block for block in blocks if block.tag == "h1" and density[block] > 0]
+    headlines = headlines if len(headlines) == 1 else []
+    for titled in (headline.parent.block for headline in headlines):
+        # A long notice can outweigh a short article, which the page's only headline then gives away.
+        if titled not in _path_to_body(peak) and 2 * density_sum[titled] >= density_sum[peak]:
+            peak = titled
     # One long quotation, list or section can outweigh the article around it.
     if peak.story and peak.story.tag == "article":
         peak = peak.story
     while peak.tag in PROSE:
         peak = peak.parent.block
 
-    path = [peak]
-    while path[-1].parent:
-        path.append(path[-1].parent.block)
+    path = _path_to_body(peak)
     threshold = min(density[block] for block in path)
     dense, paragraphs = {path[-1]}, Counter()
     for block in blocks[1:]:
@@ -160,6 +165,11 @@ def _article_parts(blocks: list[Element], density: dict, density_sum: dict) -> s
         is_telling = bool(block.style_class) or block.tag == "section" or paragraphs[block] > 1
         return block in dense and is_alike and is_telling and block.story is peak.story
 
-    parts = {peak, *filter(continues_article, blocks[1:])}
-    headlines = [block for block in blocks if block.tag == "h1" and density[block] > 0]
-    return parts | set(headlines) if len(headlines) == 1 else parts
+    return {peak, *headlines, *filter(continues_article, blocks[1:])}
+
+
+def _path_to_body(block: Element) -> list[Element]:
+    path = [block]
+    while path[-1].parent:
+        path.append(path[-1].parent.block)
+    return path

@@ -66,7 +66,7 @@ def fit_sentences(
         offsets = sentences.offsets[first : first + _SENTENCES_PER_STEP + 1]
         features.append(sum_rows(vectors[sentences.words[offsets[0] : offsets[-1]]], offsets - offsets[0]))
     weights, bias = fit_svm(np.concatenate(features, dtype=np.float32), np.where(is_toxic, 1.0, -1.0), cost)
-    return ToxicityModel(kernel, (whitening @ weights).astype(np.float32), bias)
+    return ToxicityModel(kernel, whitening @ weights, bias)
 
 
 def train(

@@ -50,6 +50,11 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"{head}<BODY>{LAYOUTS[layout]}") == ARTICLE
 
 
+def test_a_short_article_beats_a_longer_notice():
+    page = f"<div>{LINKS}</div><div><h1>Headline</h1><p>{FOUR}</div><div><p>{TWO}</div><div id=sidebar2>{ESSAYS}</div>"
+    assert main_text(page) == f"Headline {FOUR}"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
@@ -97,7 +102,7 @@ def article_of(page):
 def test_density_alone_finds_the_sample_articles(small_dir):
     pages = [page for (page,) in fetch(small_dir, "SELECT html FROM pages")]
     unnamed = [re.sub(r"<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", page) for page in pages]
-    assert sum(main_text(bare) == article_of(page) for bare, page in zip(unnamed, pages)) >= 0.85 * len(pages)
+    assert sum(main_text(bare) == article_of(page) for bare, page in zip(unnamed, pages)) >= 0.95 * len(pages)
 
 
 def test_the_job_returns_the_sample_articles(spark, odd_dir):
