@@ -46,8 +46,9 @@ def erase_everywhere(
         _erase_from_warehouse(warehouse, staging, accounts, staged.where(F.col("topic") == LISTENS))
         ledger.publish_text(_WAREHOUSE_DONE, warehouse.path)
 
-    remaining = [*[lake.read(topic) for topic in TOPICS], warehouse.read(DIM_USERS), warehouse.read(WIDE_STREAMS)]
-    if not union_all(rows.select("user_id") for rows in remaining).distinct().join(accounts, "user_id").isEmpty():
+    in_lake = union_all(lake.read(topic).select("user_id") for topic in TOPICS).distinct()
+    remaining = [in_lake, warehouse.read(DIM_USERS), warehouse.read(WIDE_STREAMS)]
+    if not all(rows.join(accounts, "user_id", "left_semi").isEmpty() for rows in remaining):
         raise RuntimeError("Rows of closed accounts remain; run the erasure again")
 
     tables = [*map(lake.table, TOPICS), *map(warehouse.table, (DIM_USERS, DIM_LOCATION, FACT_STREAMS))]
