@@ -26,6 +26,9 @@ from playlake.operators.joins import skew_join
 _TOKENS_SCHEMA = "doc_id long, n_tokens long, control binary, data binary"
 _VOCABULARY_SCHEMA = "rank long, token_id long, count long"
 
+# A corpus that would need more files gets larger ones.
+_MOST_FILES = 100_000
+
 
 def write_tokens(
     documents: DataFrame, tokenizer: DocumentTokenizer, path: str, tokens_per_file: int = 16_000_000
@@ -58,8 +61,8 @@ def write_tokens(
     def renumber(batch: pa.RecordBatch) -> dict:
         return _coded_rows(batch, rank_of.take(_values(batch)), offsets_of(batch["n_tokens"].to_numpy()))
 
-    files = max(math.ceil(vocabulary["count"].to_numpy().sum() / tokens_per_file), 1)
-    quantiles = F.percentile_approx("doc_id", array_literal([no / files for no in range(files)], "double"), 100 * files)
+    files = min(max(math.ceil(vocabulary["count"].to_numpy().sum() / tokens_per_file), 1), _MOST_FILES)
+    quantiles = F.percentile_approx("doc_id", array_literal([no / files for no in range(files)], "double"), 20 * files)
     file_no = last_at_or_below(unranked.agg(quantiles).first()[0] or [], "long", F.col("doc_id"))
     ranked = map_batches(unranked.drop("counts"), renumber, _TOKENS_SCHEMA).withColumn("file_no", file_no)
     ordered = ranked.repartitionById(files, "file_no").drop("file_no").sortWithinPartitions("doc_id", "data")
@@ -103,8 +106,3 @@ def _coded_rows(batch: pa.RecordBatch, values: np.ndarray, offsets: np.ndarray)
 
 def _values(batch: pa.RecordBatch) -> np.ndarray:
     return varbyte.decode(batch["control"], batch["data"], batch["n_tokens"].to_numpy())
-
-
-def _count_ids(batch: pa.RecordBatch) -> dict:
-    counts = np.bincount(_values(batch))
-    return {"token_id": np.flatnonzero(counts), "count": counts[counts > 0]}

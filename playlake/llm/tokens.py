@@ -46,16 +46,18 @@ class DocumentTokenizer:
         self._end_id = end_id
         self.vocabulary_size = max(self._tokenizer.get_vocab_size(), end_id + 1)
 
-        # Normalising and splitting a word take four times as long as the model does. For a word of plain letters,
-        # their outcome is the letters' own spellings one after another.
-        spellings = {letter: self._spelling("a", letter) for letter in _LETTERS} | {" ": self._spelling("", " ")}
-        letters = [letter for letter in _LETTERS if spellings[letter]]
-        self._spellings = ["\n" if code == 10 else spellings.get(chr(code)) for code in range(ord(_LETTERS[-1]) + 1)]
-        self._plain = f"^ ?[a{''.join(letters)}]+$"
+        # Normalising and splitting a word take longer than the model does. For a word of plain letters, their outcome
+        # is just the letters' own spellings, so such words are translated in bulk, one to a line.
+        spellings = {letter: self._spelling("a", letter) for letter in _LETTERS}
+        letters = "".join(filter(spellings.get, _LETTERS))
+        spellings |= {" ": self._spelling("", " "), "\n": "\n"}
+        self._translation = [spellings.get(chr(code)) for code in range(ord(_LETTERS[-1]) + 1)]
+        self._plain_word = f"^ ?[a{letters}]+$"
+
+        # By its last two bytes, whether a character is such a letter; and by byte, whether it then ends the word.
         self._ends_letter = np.zeros((256, 256), bool)
         for *first, last in map(str.encode, letters):
             self._ends_letter[first or slice(None), last] = True
-
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         stops = set(string.punctuation).difference("'", *added)
         self._is_stop = np.isin(np.arange(256), [ord(stop) for stop in stops if self._spelling("a", stop) is None])
@@ -85,9 +87,9 @@ class DocumentTokenizer:
         return match and match[1]
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        is_plain = pc.match_substring_regex(words, self._plain).to_numpy(zero_copy_only=False)
+        is_plain = pc.match_substring_regex(words, self._plain_word).to_numpy(zero_copy_only=False)
         plain, others = (words.filter(some).to_numpy(zero_copy_only=False) for some in (is_plain, ~is_plain))
-        spelled = "\n".join(plain).translate(self._spellings).split("\n")[: len(plain)]
+        spelled = "\n".join(plain).translate(self._translation).split("\n")[: len(plain)]
         ids, offsets, id_of = [], [0], attrgetter("id")
         for tokens in map(self._tokenizer.model.tokenize, spelled):
             ids += map(id_of, tokens)
@@ -101,14 +103,15 @@ class DocumentTokenizer:
     def _cut_into_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Cut the texts, losing no byte: between a word and the blank or stop after it, and where the next begins."""
         data, offsets = unpack_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[offsets] = True
+
         marks = np.flatnonzero(data[2:-1] < ord("A")) + 2
         found = data[marks]
         blanks, stops = marks[(found == ord(" ")) | (found == ord("\n"))], marks[self._is_stop[found]]
         before, is_space = data[blanks - 1], data[blanks] == ord(" ")
-        ends_word, leads_word = (before > 0x20) & (before < 0x7F), ~_MAY_BE_SPACE[data[blanks + 1]]
-
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
+        ends_word = (before > 0x20) & (before < 0x7F)
+        leads_word = ~_MAY_BE_SPACE[data[blanks + 1]] & ~is_cut[blanks + 1]
         is_cut[blanks[ends_word | (leads_word & is_space)]] = True
         is_cut[blanks[ends_word & leads_word & ~is_space] + 1] = True
         is_cut[stops[self._ends_letter[data[stops - 2], data[stops - 1]]]] = True
