@@ -50,7 +50,7 @@ def restate(warehouse: Warehouse, listens: DataFrame, songs: DataFrame, state_co
 
 
 def _effects(listens: DataFrame, old: Dimensions, new: Dimensions) -> DataFrame:
-    """Each dimension is reduced to one verdict per match first, so no listen is multiplied and no fact is built."""
+    """Each dimension is reduced to one outcome per match first, so no listen is multiplied and no fact is built."""
     rows, hot = match_values(listens), hot_matches(listens, old)
     user_day = ["user_id", EVENT_DATE]
     known = LINKS[DIM_USERS].candidates(old[DIM_USERS])
@@ -59,7 +59,7 @@ def _effects(listens: DataFrame, old: Dimensions, new: Dimensions) -> DataFrame:
     hours = LINKS[DIM_DATETIME].candidates(old[DIM_DATETIME])
     rows = LINKS[DIM_DATETIME].join(rows, hours, "left", hot.get(DIM_DATETIME))
     for name in _RESTATED:
-        rows = LINKS[name].join(rows, _verdicts(name, LINKS[name], old[name], new[name]), "left", hot.get(name))
+        rows = LINKS[name].join(rows, _outcomes(name, LINKS[name], old[name], new[name]), "left", hot.get(name))
 
     def is_shown(edition: str) -> Column:
         matches = [F.col("has_user"), F.col("date_key").isNotNull(), *[F.col(f"{name}_{edition}") for name in new]]
@@ -75,7 +75,7 @@ def _effects(listens: DataFrame, old: Dimensions, new: Dimensions) -> DataFrame:
     )
 
 
-def _verdicts(name: str, link: Link, old: DataFrame, new: DataFrame) -> DataFrame:
+def _outcomes(name: str, link: Link, old: DataFrame, new: DataFrame) -> DataFrame:
     before, after = map(F.col, _EDITIONS)
     return _copies(link.candidates(old), link.candidates(new)).groupBy(*link.criteria).agg(
         *[F.bool_or(F.col(edition) > 0).alias(f"{name}_{edition}") for edition in _EDITIONS],
