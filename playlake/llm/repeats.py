@@ -91,7 +91,9 @@ def _repeated_ranges(sources: DataFrame, window: int, anchor_lengths: list[int],
     if load["sortable_bytes"]:
         shard = F.pmod(F.xxhash64("anchor"), F.lit(math.ceil(load["sortable_bytes"] / shard_bytes)))
         sortable = skew_join(pieces, anchors.where(~is_crowded), ["anchor"], "semi")
-        shards = sortable.select(shard.alias("shard"), "piece", "body")
+        # Spark would merge tasks by their compressed size, and these bytes compress far better than they sort.
+        tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        shards = sortable.select(shard.alias("shard"), "piece", "body").repartition(tasks, "shard")
         search = partial(_search_shard, window=window)
         found.append(map_groups(shards, ["shard"], search, "piece binary, start int, end int"))
     if load["crowded"]:

@@ -9,6 +9,8 @@ import numpy as np
 from playlake.llm.arrays import changes, offsets_of, places_in_runs, ranges
 
 _EMPTY = -1
+# Below this many slots, a plain loop is quicker than array operations.
+_SHORT_STRETCH = 128
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -87,20 +89,26 @@ def _induce(text: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.n
 def _scan(slots: np.ndarray, free: np.ndarray, bucket_of: np.ndarray) -> None:
     """Pass over `slots` once, putting the suffix before each into the next free slot of its bucket, if it has one.
 
-    All slots up to the next empty one are final, so each such stretch is handled in one step.
+    All slots up to the next empty one are final, so a long such stretch is handled in one step.
     """
-    done, reach = 0, 64
+    slot_at, free_at, bucket_at = map(memoryview, (slots, free, bucket_of))
+    done, reach = 0, _SHORT_STRETCH
     while done < len(slots):
         ahead = slots[done : done + reach]
         lowest = ahead.argmin()
         stretch = ahead[:lowest] if ahead[lowest] == _EMPTY else ahead
-        done, reach = done + len(stretch), 4 * len(stretch) + 256
-
-        suffixes = stretch - 1
-        buckets = bucket_of.take(suffixes)
-        moving = np.flatnonzero(buckets != _EMPTY)
-        moving = moving[buckets[moving].argsort(kind="stable")]
-        buckets = buckets[moving]
-        places = free.take(buckets) + places_in_runs(changes(buckets))
-        slots[places] = suffixes[moving]
-        free[buckets] = places + 1
+        if len(stretch) < _SHORT_STRETCH:
+            for suffix in slot_at[done : done + _SHORT_STRETCH]:
+                bucket = bucket_at[suffix - 1]
+                if bucket != _EMPTY:
+                    slot_at[free_at[bucket]] = suffix - 1
+                    free_at[bucket] += 1
+        else:
+            buckets = bucket_of.take(stretch - 1)
+            moving = np.flatnonzero(buckets != _EMPTY)
+            by_bucket = np.sort(buckets.take(moving).astype(np.int64) << 32 | moving)
+            buckets, moving = by_bucket >> 32, by_bucket & 0xFFFFFFFF
+            places = free.take(buckets) + places_in_runs(changes(buckets))
+            slots[places] = stretch.take(moving) - 1
+            free[buckets] = places + 1
+        done, reach = done + max(len(stretch), _SHORT_STRETCH), 4 * len(stretch) + 1024
