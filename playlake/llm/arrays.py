@@ -84,7 +84,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class WordMemo:
     """Applies a costly function of words once per distinct word, and remembers about `capacity` results."""
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 1_000_000):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 750_000):
         self._compute = compute
         self._capacity = capacity
         self._words = pa.array([], pa.string())

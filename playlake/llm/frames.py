@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from playlake.workspace import materialize, materialize_measured
 
 # Array code needs many times the memory of its input, so tasks take their rows in small batches.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -68,10 +68,12 @@ def at_least(share: Fraction, size: Column) -> Column:
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let Python tasks import the package from a checkout as well, and have Spark send them small batches."""
+    """Let Python tasks import the package from a checkout as well, and keep their memory small."""
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+    # With one allocator for Arrow and numpy, each can reuse what the other has freed.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     if spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
@@ -86,6 +88,8 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], dict], sch
             step = math.ceil(len(batch) / max(1, batch.nbytes // BATCH_BYTES))
             for start in range(0, len(batch), step):
                 yield pa.RecordBatch.from_pydict(function(batch.slice(start, step)), arrow_schema)
+        # The worker outlives its task, and the executor may need the memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(apply, schema)
 
@@ -96,7 +100,10 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.RecordBa
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(function(pa.concat_batches(group.to_batches())), arrow_schema)
+        result = pa.Table.from_pydict(function(pa.concat_batches(group.to_batches())), arrow_schema)
+        if group.nbytes > BATCH_BYTES // 4:
+            pa.default_memory_pool().release_unused()
+        return result
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 

@@ -25,7 +25,7 @@ MAX_LANGUAGES = 256
 # Besides its own counts, a language gives these shares to the mean of all languages and to all pieces alike.
 _BORROWED, _UNIFORM = 0.02, 0.001
 # How many numbers a task keeps per lattice edge table, per step of summing and in its memory of words.
-_LATTICE_CELLS, _SUM_CELLS, _MEMO_CELLS = 400_000, 4_000_000, 4_000_000
+_LATTICE_CELLS, _SUM_CELLS, _MEMO_CELLS = 200_000, 2_000_000, 3_000_000
 
 
 @dataclass(frozen=True)
