@@ -1,5 +1,6 @@
 """Texts as sentences of lower-case words, read through the usual disguises of an insult."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,10 +30,11 @@ class Sentences:
         return pc.binary_join(spelled, " ")
 
 
-def split_sentences(texts: pa.Array) -> Sentences:
+def split_sentences(texts: pa.Array, broken_words: Sequence[tuple[str, str]] = ()) -> Sentences:
     """Cut at line ends and after `.`, `!` or `?`.
 
-    Words keep their letters only, spaced-out letters are joined, and a sentence has each of its words once.
+    Words keep their letters only, and a sentence has each of its words once. Spaced-out letters are joined, and so are
+    the two parts of any of the `broken_words` where they follow each other in a sentence.
     """
     bounded = pc.replace_substring_regex(texts, rf"\S{{{WORD_LENGTH}}}", r"\0 ")
     lines = pc.split_pattern(bounded, "\n")
@@ -49,6 +51,7 @@ def split_sentences(texts: pa.Array) -> Sentences:
 
     # A lone letter joins the lone letter before it.
     joins = is_letter & ~changes(is_letter) & ~changes(line)
+    joins |= _are_second_parts(letters, tokens, broken_words) & ~changes(sentence)
     joins &= places_in_runs(~joins) % WORD_LENGTH > 0
     spaced = np.flatnonzero(joins | np.roll(joins, -1))
     firsts = np.flatnonzero(~joins[spaced])
@@ -64,3 +67,14 @@ def split_sentences(texts: pa.Array) -> Sentences:
     is_used = np.bincount(words, minlength=len(vocabulary.dictionary)) > 0
     words = offsets_of(is_used)[words]
     return Sentences(vocabulary.dictionary.filter(is_used), words, np.append(starts, len(words)), owners)
+
+
+def _are_second_parts(vocabulary: pa.Array, words: np.ndarray, pairs: Sequence[tuple[str, str]]) -> np.ndarray:
+    """Whether each word forms one of the pairs with the word before it."""
+    parts = pa.array([part for pair in pairs for part in pair], pa.string()).dictionary_encode()
+    firsts, seconds = parts.indices.to_numpy().astype(np.int64).reshape(-1, 2).T
+    part = pc.index_in(vocabulary, parts.dictionary).fill_null(-1).to_numpy().astype(np.int64)[words]
+    at = np.flatnonzero((part[:-1] >= 0) & (part[1:] >= 0)) + 1
+    found = np.zeros(len(words), bool)
+    found[at] = np.isin(part[at - 1] * len(parts) + part[at], firsts * len(parts) + seconds)
+    return found

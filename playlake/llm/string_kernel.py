@@ -4,6 +4,7 @@ See Lodhi et al., "Text Classification using String Kernels" (2002), and William
 Method to Speed Up Kernel Machines" (2001).
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -19,7 +20,7 @@ class SubsequenceKernel:
     and does not break it. The sum is normalised to 1 for equal words and raised to the power `degree`.
     """
 
-    def __init__(self, landmarks: Sequence[str], decay: float = 0.7, degree: int = 2):
+    def __init__(self, landmarks: Sequence[str], decay: float = 0.8, degree: int = 4):
         self.landmarks, self.decay, self.degree = list(landmarks), decay, degree
         self._alphabet = np.unique([ord(character) for character in " " + "".join(landmarks)])
 
@@ -44,7 +45,8 @@ class SubsequenceKernel:
                 at = np.flatnonzero(middles == middle)
                 matches[at] = ((lefts[at] @ left) * (rights[at] @ right)) @ to_landmark
             similarities = matches.reshape(len(some), -1, len(self.landmarks)).sum(axis=1)
-            result[some] = similarities**self.degree @ weights
+            # A few multiplications take far less time than numpy's general power.
+            result[some] = math.prod([similarities] * self.degree) @ weights
         return result
 
     def whitening(self) -> np.ndarray:

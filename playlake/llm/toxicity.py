@@ -3,8 +3,13 @@
 The kernel of two sentences is the sum of `SubsequenceKernel` over their pairs of words, so that "idiiot", "i.d.i.o.t"
 and "i d i o t" all lie close to the word they stand for. With Nyström landmarks, a sentence's margin is a sum of one
 number per word, which a task computes once per distinct word. A document is as toxic as its worst sentence.
+
+Closeness alone does not put a disguise on the toxic side of the boundary. So the machine also learns from copies of
+the toxic sentences with a letter inserted; see DeCoste and Schölkopf, "Training Invariant Support Vector Machines"
+(2002).
 """
 
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -32,11 +37,15 @@ _SENTENCES_PER_STEP = 500
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is `bias` plus, for each word, its similarities to the landmarks times `weights`."""
+    """A sentence's margin is `bias` plus, for each word, its similarities to the landmarks times `weights`.
+
+    `broken_words` are the pairs of neighbouring words, such as "idi ot", that are read as one.
+    """
 
     kernel: SubsequenceKernel
     weights: np.ndarray
     bias: float
+    broken_words: list[tuple[str, str]]
 
     def margins(self, sentences: Sentences) -> np.ndarray:
         return sum_rows(self._memo(sentences.vocabulary).to_numpy()[sentences.words], sentences.offsets) + self.bias
@@ -50,23 +59,36 @@ class ToxicityModel:
 
 
 def fit_sentences(
-    toxic: Sequence[str], clean: Sequence[str], landmarks: int = 384, cost: float = 3.0
+    toxic: Sequence[str], clean: Sequence[str], landmarks: int = 384, cost: float = 3.0, disguises: int = 1
 ) -> ToxicityModel | None:
-    """Train on labelled sentences. Gives None unless both kinds have a word."""
+    """Train on labelled sentences, and on `disguises` copies of each toxic one with a letter put into its worst word.
+
+    Gives None unless both kinds of sentence have a word.
+    """
     sentences = split_sentences(pa.array([*toxic, *clean], pa.string()))
     is_toxic = sentences.owners < len(toxic)
     if is_toxic.all() or not is_toxic.any():
         return None
 
-    kernel = SubsequenceKernel(_choose_landmarks(sentences, is_toxic, landmarks))
+    vocabulary, sentence = sentences.vocabulary.to_numpy(zero_copy_only=False), row_numbers(sentences.offsets)
+    blamed = sentences.words[_first_maxima(_suspicion(sentences, is_toxic)[sentences.words], sentence)[is_toxic]]
+    harmless = sentences.words[~is_toxic[sentence]]
+    insults, lookalikes = _choose_landmarks(vocabulary, blamed, harmless, landmarks)
+
+    kernel = SubsequenceKernel(insults + lookalikes)
     whitening = kernel.whitening()
-    vectors = kernel.project(sentences.vocabulary.to_pylist(), whitening)
+    vectors = kernel.project(vocabulary, whitening)
     features = []
     for first in range(0, len(is_toxic), _SENTENCES_PER_STEP):
         offsets = sentences.offsets[first : first + _SENTENCES_PER_STEP + 1]
         features.append(sum_rows(vectors[sentences.words[offsets[0] : offsets[-1]]], offsets - offsets[0]))
-    weights, bias = fit_svm(np.concatenate(features, dtype=np.float32), np.where(is_toxic, 1.0, -1.0), cost)
-    return ToxicityModel(kernel, whitening @ weights, bias)
+    surroundings = np.concatenate(features)[is_toxic] - vectors[blamed]
+    for seed in range(disguises):
+        features.append(surroundings + kernel.project(_with_inserted_letters(vocabulary[blamed], seed), whitening))
+
+    signs = np.append(np.where(is_toxic, 1.0, -1.0), np.ones(disguises * len(blamed)))
+    weights, bias = fit_svm(np.concatenate(features, dtype=np.float32), signs, cost)
+    return ToxicityModel(kernel, whitening @ weights, bias, _breaks(insults, set(vocabulary[harmless])))
 
 
 def train(
@@ -115,7 +137,7 @@ def score(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
     shared_model = documents.sparkSession.sparkContext.broadcast(model)
 
     def score_batch(batch: pa.RecordBatch) -> dict:
-        sentences = split_sentences(batch["text"])
+        sentences = split_sentences(batch["text"], shared_model.value.broken_words)
         margins = shared_model.value.margins(sentences)
         worst = _first_maxima(margins, sentences.owners)
         log_odds = _SLOPE * margins[worst] + np.log(TOXIC_FROM / (1 - TOXIC_FROM))
@@ -166,20 +188,31 @@ def _suspicion(sentences: Sentences, is_toxic: np.ndarray) -> np.ndarray:
     return suspicion
 
 
-def _choose_landmarks(sentences: Sentences, is_toxic: np.ndarray, count: int) -> list[str]:
+def _choose_landmarks(
+    vocabulary: np.ndarray, blamed: np.ndarray, harmless: np.ndarray, count: int
+) -> tuple[list[str], list[str]]:
     """The words most often to blame for a toxic sentence, and the common harmless words that look most like them."""
-    vocabulary = sentences.vocabulary.to_numpy(zero_copy_only=False)
-    sentence = row_numbers(sentences.offsets)
-    blamed = sentences.words[_first_maxima(_suspicion(sentences, is_toxic)[sentences.words], sentence)[is_toxic]]
     blamed, votes = np.unique(blamed, return_counts=True)
     blamed = blamed[np.argsort(-votes, kind="stable")[: (count + 1) // 2]]
 
-    harmless = sentences.words[~is_toxic[sentence]]
     harmless, uses = np.unique(harmless[~np.isin(harmless, blamed)], return_counts=True)
     kernel = SubsequenceKernel(vocabulary[blamed])
     likeness = kernel.project(vocabulary[harmless], np.eye(len(blamed), dtype=np.float32)).max(axis=1)
     lookalikes = harmless[np.argsort(-likeness * np.log1p(uses), kind="stable")[: count - len(blamed)]]
-    return vocabulary[np.concatenate([blamed, lookalikes])].tolist()
+    return vocabulary[blamed].tolist(), vocabulary[lookalikes].tolist()
+
+
+def _with_inserted_letters(words: Sequence[str], seed: int) -> list[str]:
+    """Each word with one more letter somewhere after its first, drawn from the letters of all the words."""
+    rng, alphabet = random.Random(seed), sorted(set("".join(words)))
+    places = [rng.randint(1, max(len(word) - 1, 1)) for word in words]
+    return [word[:at] + rng.choice(alphabet) + word[at:] for word, at in zip(words, places)]
+
+
+def _breaks(insults: list[str], harmless: set[str]) -> list[tuple[str, str]]:
+    """The ways to break an insult in two, except into two harmless words, which may well meet by chance."""
+    pairs = [(word[:at], word[at:]) for word in insults for at in range(1, len(word))]
+    return [pair for pair in pairs if not harmless.issuperset(pair)]
 
 
 def _first_maxima(values: np.ndarray, groups: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 import random
 import shutil
+import string
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from playlake.llm import queries, toxicity
+from playlake.llm.corpus import Corpus
 from playlake.llm.sentences import split_sentences
 from playlake.llm.string_kernel import SubsequenceKernel, fit_svm
 from tests.compare import assert_rows, fetch
@@ -73,6 +75,29 @@ def test_gaps_and_inserted_characters_are_tolerated(model, word):
     assert disguised > 0 > harmless
 
 
+def test_the_parts_of_a_broken_word_are_joined_within_a_sentence():
+    texts = pa.array(["so IDI ot!", "idi. ot", "idi\not", "ot idi", "ot", "idi on"])
+    found = split_sentences(texts, [("idi", "ot"), ("mor", "on")])
+    assert found.spell(np.arange(8)).to_pylist() == ["so idiot", "idi", "ot", "idi", "ot", "ot idi", "ot", "idi on"]
+
+
+def test_an_insult_broken_in_two_is_found_unless_both_parts_are_harmless(spark):
+    rng = random.Random(3)
+    clean = [sentence(rng) for _ in range(400)] + [sentence(rng, "less") for _ in range(20)]
+    model = toxicity.fit_sentences([sentence(rng, word) for word in INSULTS * 25], clean)
+    texts = [f"this is {word[:at]} {word[at:]} today" for word in INSULTS for at in range(1, len(word))]
+    found = toxicity.score(documents(spark, list(enumerate(texts))), model).collect()
+    assert [texts[row.doc_id] for row in found if row.score < toxicity.TOXIC_FROM] == ["this is worth less today"]
+
+
+def test_a_model_of_the_corpus_tolerates_inserted_letters(spark, medium_dir):
+    corpus = Corpus(spark, medium_dir)
+    model = toxicity.train(corpus.documents, corpus.table("labels"))
+    breaks = [(word[:at], word[at:]) for word in INSULTS for at in range(1, len(word))]
+    texts = [f"that is the {letter.join(parts)}" for parts in breaks for letter in string.ascii_lowercase]
+    assert np.mean(model.margins(split_sentences(pa.array(texts))) > 0) >= 0.9
+
+
 def test_odd_rows_and_whole_texts(spark, model):
     rng = random.Random(2)
     long = " ".join(sentence(rng) for _ in range(20_000))
