@@ -6,12 +6,40 @@ Method to Speed Up Kernel Machines" (2001).
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 
+from playlake.llm.arrays import changes, offsets_of, places_in_runs
+
 _CELLS_PER_STEP = 2_000_000
 
 
+class _Occurrences:
+    """The places where the landmarks have one character, with the weights of the characters on either side.
+
+    They are kept in layers: every landmark's first place, then the second ones, and so on. Landmarks with more places
+    come first in each layer, so that a later layer adds onto the start of the first.
+    """
+
+    def __init__(self, owners: np.ndarray, lefts: np.ndarray, rights: np.ndarray, n_landmarks: int):
+        layer = places_in_runs(changes(owners))
+        order = np.lexsort((owners, -np.bincount(owners)[owners], layer))
+        self._edges = offsets_of(np.bincount(layer))[1:].tolist()
+        # A last column of zeros serves the landmarks that lack the character.
+        self._lefts, self._rights = (np.pad(side[order], ((0, 1), (0, 0))).T.copy() for side in (lefts, rights))
+        self._columns = np.full(n_landmarks, len(owners))
+        self._columns[owners[order[: self._edges[0]]]] = np.arange(self._edges[0])
+
+    def match(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """For other places of the character, the weight of the subsequences around it that each landmark shares."""
+        shared = lefts @ self._lefts
+        shared *= rights @ self._rights
+        for start, end in pairwise(self._edges):
+            shared[:, : end - start] += shared[:, start:end]
+        return shared.take(self._columns, axis=1, mode="clip")
+
+
 class SubsequenceKernel:
     """The similarity of words to fixed landmark words.
 
@@ -28,9 +56,8 @@ class SubsequenceKernel:
         # keep the weight of each character on its left and on its right, filed under the character in the middle.
         parts = [(some.repeat(codes.shape[1] - 2), *self._contexts(codes)) for some, codes in self._coded(landmarks)]
         owners, middles, lefts, rights = (np.concatenate(part) for part in zip(*parts))
-        to_landmark = np.eye(len(landmarks), dtype=np.float32)[owners]
         self._by_middle = {
-            middle: (lefts[middles == middle].T, rights[middles == middle].T, to_landmark[middles == middle])
+            middle: _Occurrences(*(part[middles == middle] for part in (owners, lefts, rights)), len(landmarks))
             for middle in np.unique(middles).tolist()
         }
 
@@ -41,9 +68,8 @@ class SubsequenceKernel:
             middles, lefts, rights = self._contexts(codes)
             matches = np.zeros((len(middles), len(self.landmarks)), np.float32)
             for middle in self._by_middle.keys() & np.unique(middles).tolist():
-                left, right, to_landmark = self._by_middle[middle]
                 at = np.flatnonzero(middles == middle)
-                matches[at] = ((lefts[at] @ left) * (rights[at] @ right)) @ to_landmark
+                matches[at] = self._by_middle[middle].match(lefts[at], rights[at])
             similarities = matches.reshape(len(some), -1, len(self.landmarks)).sum(axis=1)
             # A few multiplications take far less time than numpy's general power.
             result[some] = math.prod([similarities] * self.degree) @ weights
