@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import salted_join, skew_join, union_all
+from playlake.operators.layout import laid_out_by
 from playlake.plans.dimensions import DIM_LOCATION, DIM_USERS, build_dim_location
 from playlake.plans.incremental import days_with_second_places, revise
 from playlake.plans.warehouse import Warehouse, forget_runs, runs_table
@@ -70,7 +71,8 @@ def _erase_from_lake(lake: TableLake, staging: Staging, topic: str, accounts: Da
         # rerun costs no more than a reload.
         shrunk = staging.loaded_days(topic).join(found, EVENT_DATE)
         staging.note_loaded(topic, shrunk.select(EVENT_DATE, F.col("lake_rows") - F.col("rows_removed")))
-        table.replace(salted_join(table.read(days), accounts, ["user_id"], "left_anti"), days)
+        kept = salted_join(table.read(days), accounts, ["user_id"], "left_anti")
+        table.replace(laid_out_by(kept, EVENT_DATE), days, rebalance=False)
 
 
 def _erase_from_warehouse(warehouse: Warehouse, staging: Staging, accounts: DataFrame, listen_days: DataFrame) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from playlake.functions.time import time_parts
+from playlake.operators.layout import laid_out_by
 from playlake.schemas import EVENT_SCHEMAS, LAKE_SCHEMAS
 from playlake.session import run_together
 from playlake.sources.table import EVENT_DATE, Table, with_event_date
@@ -58,7 +59,7 @@ class Lake:
         run_together(self.spark, write, events_by_topic)
 
     def _write(self, topic: str, events: DataFrame) -> None:
-        writer = events.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        writer = laid_out_by(events, *self.partition_by).write.partitionBy(*self.partition_by)
         writer.format(self.file_format).save(self.folder(topic))
 
 
@@ -83,4 +84,4 @@ class TableLake(Lake):
         return events.writeStream.foreachBatch(append)
 
     def _write(self, topic: str, events: DataFrame) -> None:
-        self.table(topic).append(with_event_date(events))
+        self.table(topic).replace_folders(laid_out_by(with_event_date(events), EVENT_DATE), [])
