@@ -4,8 +4,13 @@ Both models are neighbourhood models over the steps from song to song. Their cos
 where scoring a factor model would pair every member with every song.
 """
 
+import math
+from collections.abc import Callable
 from datetime import datetime
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +31,13 @@ _RANKS_PER_ROW = 1024
 _TIER_RATIO = 4.0
 _FIRST_DEPTH = 2
 
+# Members are scored in blocks of about this many library entries. A library too long for a block is spread by song.
+BLOCK_ENTRIES = 200_000
+LONG_LIBRARY = 20_000
+
+# From libraries with a `depth` and a `margin` to scores, at least all within that margin of a member's k-th best.
+_Scorer = Callable[[DataFrame], DataFrame]
+
 
 def predict_next_songs(listens: DataFrame, cutoff: datetime, k: int = 5) -> DataFrame:
     """The `k` likeliest successors of every song that was followed by another before `cutoff`.
@@ -69,7 +81,13 @@ def predict_next_songs(listens: DataFrame, cutoff: datetime, k: int = 5) -> Data
     return best.select(*SONG, "position", *NEXT_SONG, score.alias("score"))
 
 
-def recommend_songs(listens: DataFrame, cutoff: datetime, k: int = 10) -> DataFrame:
+def recommend_songs(
+    listens: DataFrame,
+    cutoff: datetime,
+    k: int = 10,
+    block_entries: int = BLOCK_ENTRIES,
+    long_library: int = LONG_LIBRARY,
+) -> DataFrame:
     """For each member, `k` songs that they had not heard by `cutoff`.
 
     The model links every two songs that members played one after the other. A song's `score` is the chance of
@@ -85,14 +103,29 @@ def recommend_songs(listens: DataFrame, cutoff: datetime, k: int = 10) -> DataFr
     popularity = songs.select("node", (F.col("count") / F.lit(totals["entries"])).alias("popularity"))
     links = materialize(skew_join(_links(numbered_steps(song_successions(history), songs)), popularity, ["node"]))
 
-    members = heard.groupBy("user_id").agg(F.count("*").alias("songs_heard"), F.sum("plays").alias("all_plays"))
+    members, sizes = materialize_measured(
+        heard.groupBy("user_id").agg(F.count("*").alias("songs_heard"), F.sum("plays").alias("all_plays")),
+        longest=F.zeroifnull(F.max("songs_heard")),
+    )
+    # Each member is offered twice as many popular songs as it takes for `k` to be unheard.
+    members = members.withColumn("last_popular", F.least(2 * (F.col("songs_heard") + k), F.lit(totals["songs"])))
+    is_long = F.col("songs_heard") > long_library
+    taste = (F.col("plays") / F.col("all_plays")).alias("taste")
     library = skew_join(skew_join(heard, songs, SONG), members, ["user_id"])
-    library = library.select("user_id", "node", F.col("plays") / F.col("all_plays")).toDF("user_id", "source", "taste")
-    last_tiers = links.groupBy("source").agg(F.max("tier").alias("last_tier"))
+    library = library.select("user_id", "songs_heard", "last_popular", F.col("node").alias("source"), taste)
+    lists = materialize(_link_lists(links))
+    last_tiers = lists.groupBy("source").agg(F.max("tier").alias("last_tier"))
     library = materialize(skew_join(library, last_tiers, ["source"], "left").fillna(0, "last_tier"))
-    popular = materialize(skew_join(_popular_songs(members, k, totals["songs"]), popularity, ["node"]))
+    in_blocks = _block_scorer(lists, popularity, k, math.ceil((totals["entries"] or 1) / block_entries))
 
-    chosen = _best_unheard(library, links, popular, k)
+    def score(rows: DataFrame) -> DataFrame:
+        if sizes["longest"] <= long_library:
+            return in_blocks(rows)
+        popular = skew_join(_popular_songs(members.where(is_long)), popularity, ["node"])
+        return in_blocks(rows.where(~is_long)).unionByName(_scores(rows.where(is_long), links, popular))
+
+    others = skew_join(members.select("user_id", F.col("last_popular").alias("node")), popularity, ["node"])
+    chosen = _best_unheard(library, links, others.select("user_id", F.col("popularity").alias("others")), score, k)
     return skew_join(chosen, songs, ["node"]).select("user_id", "position", *SONG, "score")
 
 
@@ -107,22 +140,31 @@ def _links(steps: DataFrame) -> DataFrame:
     )
 
 
-def _best_unheard(library: DataFrame, links: DataFrame, popular: DataFrame, k: int) -> DataFrame:
+def _link_lists(links: DataFrame) -> DataFrame:
+    """The links of each source and tier as arrays of `nodes` and `shares`. A tier that can be long comes in pieces."""
+    pieces = F.ceil(F.pow(F.lit(_TIER_RATIO), F.col("tier") + 1) / _RANKS_PER_ROW)
+    lists = links.groupBy("source", "tier", F.pmod(F.xxhash64("node"), pieces)).agg(
+        F.sort_array(F.collect_list(F.struct("share", "node"))).alias("links")
+    )
+    return lists.select("source", "tier", F.col("links.node").alias("nodes"), F.col("links.share").alias("shares"))
+
+
+def _best_unheard(library: DataFrame, links: DataFrame, others: DataFrame, score: _Scorer, k: int) -> DataFrame:
     """The exact top `k` in three passes, after Cao and Wang, "Efficient Top-K Query Calculation" (2004).
 
     A member's tastes add up to 1, so the links beyond some tier add no more to a score than one of them could.
     """
     # The strong links show by how much the list's last score must lead any song that is neither linked nor popular.
-    others = popular.groupBy("user_id").agg(F.min("popularity").alias("others"))
-    first_scores = _scores(library.withColumn("depth", F.lit(_FIRST_DEPTH)), links, popular)
+    first_scores = score(library.withColumns({"depth": F.lit(_FIRST_DEPTH), "margin": F.lit(0.0)}))
     lead = F.greatest(F.col("last_score") - F.col("others"), F.lit(1e-30))
     depth = F.greatest(F.ceil(F.log(_TIER_RATIO, 2 / lead)) - 1, F.lit(_FIRST_DEPTH)).cast("int")
     depths = materialize(_last_scores(first_scores, k).join(others, "user_id").select("user_id", depth.alias("depth")))
 
     # Links that are too weak to make up half of that lead cannot bring in a new song, only reorder the close ones.
     library = skew_join(library, depths, ["user_id"])
-    scores = materialize(_scores(library, links, popular))
-    reach = F.col("score") + F.pow(F.lit(_TIER_RATIO), -1 - F.col("depth")) + 1e-11
+    margin = F.pow(F.lit(_TIER_RATIO), -1 - F.col("depth")) + 1e-11
+    scores = materialize(score(library.withColumn("margin", margin)))
+    reach = F.col("score") + margin
     limits = _last_scores(scores, k).join(depths, "user_id")
     close = materialize(skew_join(scores, limits, ["user_id"], "left_semi", where=reach >= F.col("last_score")))
 
@@ -134,6 +176,53 @@ def _best_unheard(library: DataFrame, links: DataFrame, popular: DataFrame, k: i
     return top_per_group(exact, ["user_id"], [F.desc("score"), "node"], k)
 
 
+def _block_scorer(lists: DataFrame, popularity: DataFrame, k: int, blocks: int) -> _Scorer:
+    """Like `_scores`, but a member's many candidates never leave the task that adds them up.
+
+    A block of members fetches each list of links once, however many of them follow it.
+    """
+    # Popularity falls in steps along the song numbers, and n library entries make fewer than sqrt(2 n) steps.
+    steps = sorted(popularity.groupBy("popularity").agg(F.max("node")).collect(), reverse=True)
+    levels, last_nodes = np.array([step[0] for step in steps]), np.array([step[1] for step in steps])
+
+    def leading(library: pa.Table, fetched: pa.Table) -> pa.Table:
+        library = library.sort_by([("user_id", "ascending"), ("source", "ascending")])
+        fetched = fetched.sort_by([("source", "ascending"), ("tier", "ascending")])
+        users, sources, tastes, depths, margins, last_popular = (
+            library[name].to_numpy() for name in ("user_id", "source", "taste", "depth", "margin", "last_popular")
+        )
+        nodes, shares = (pc.list_flatten(fetched[name]).to_numpy() for name in ("nodes", "shares"))
+        offsets = np.append(0, pc.list_value_length(fetched["nodes"]).to_numpy().cumsum())
+        tiers = depths.max() + 1
+        filed = fetched["source"].to_numpy() * tiers + fetched["tier"].to_numpy()
+        ends = offsets[filed.searchsorted(sources * tiers + depths, "right")]
+        counts = ends - offsets[filed.searchsorted(sources * tiers)]
+
+        kept, firsts = [], np.unique(users, return_index=True)[1]
+        for own in map(slice, firsts, [*firsts[1:], len(users)]):
+            at = np.repeat(ends[own] - counts[own].cumsum(), counts[own]) + np.arange(counts[own].sum())
+            found, index = np.unique(np.append(nodes[at], np.arange(last_popular[own.start]) + 1), return_inverse=True)
+            reach = np.bincount(index[: len(at)], np.repeat(tastes[own], counts[own]) * shares[at], len(found))
+            unheard = ~np.isin(found, sources[own])
+            found, scores = found[unheard], (reach + levels[last_nodes.searchsorted(found)])[unheard]
+            last_score = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+            close = scores + margins[own.start] >= last_score
+            kept.append((np.full(close.sum(), users[own.start]), found[close], scores[close]))
+        return pa.table([np.concatenate(parts) for parts in zip(*kept)], ["user_id", "node", "score"])
+
+    def score(library: DataFrame) -> DataFrame:
+        block, depth = F.pmod(F.xxhash64("user_id"), F.lit(blocks)), F.least("depth", "last_tier")
+        library = library.select(
+            block.alias("block"), "user_id", "source", "taste", depth.alias("depth"), "margin", "last_popular"
+        )
+        wanted = materialize(library.groupBy("block", "source").agg(F.max("depth").alias("depth")))
+        fetched = skew_join(wanted, lists.hint("merge"), ["source"], where=F.col("tier") <= F.col("depth"))
+        together = library.groupBy("block").cogroup(fetched.drop("depth").groupBy("block"))
+        return together.applyInArrow(leading, "user_id bigint, node bigint, score double")
+
+    return score
+
+
 def _scores(library: DataFrame, links: DataFrame, popular: DataFrame) -> DataFrame:
     """The `score` of each unheard song that is popular or linked, counting the tiers down to the member's `depth`."""
     tiers = library.withColumn("tier", F.explode(F.sequence(F.lit(0), F.least("depth", "last_tier"))))
@@ -156,9 +245,9 @@ def _last_scores(scores: DataFrame, k: int) -> DataFrame:
     return best.groupBy("user_id").agg(F.min("score").alias("last_score"))
 
 
-def _popular_songs(members: DataFrame, k: int, song_count: int) -> DataFrame:
-    """Twice as many popular songs as it takes for `k` to be unheard, in pieces for the sake of huge libraries."""
-    last = F.least(2 * (F.col("songs_heard") + k), F.lit(song_count))
+def _popular_songs(members: DataFrame) -> DataFrame:
+    """The songs up to each member's `last_popular`, in pieces for the sake of huge libraries."""
+    last = F.col("last_popular")
     pieces = members.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, last))
     return pieces.repartition("user_id", "first").select("user_id", F.explode(ranks).alias("node"))

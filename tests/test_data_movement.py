@@ -1,11 +1,14 @@
 """What the heavy jobs send through shuffles and into intermediate results. All listens here are made up."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from playlake.learning.queries import CUTOFF
+from playlake.learning.recommendations import recommend_songs
 from playlake.schemas import LISTENS
 from playlake.sources.lake import Lake, TableLake
 from playlake.staging.tables import Staging
@@ -57,3 +60,17 @@ def test_events_are_shuffled_into_days_only_if_they_are_scattered(spark, tmp_pat
     for layer in (staging, *lakes):
         assert_rows(layer.read(LISTENS).select("user_id", "ts"), events.select("user_id", "ts"))
     assert len(list(tmp_path.rglob("*.parquet"))) == 3 * 18
+
+
+def test_recommendations_keep_few_candidates_and_do_not_depend_on_the_blocks(spark, written):
+    rng, members = random.Random(2), 200
+    plays = [
+        listen(f"11-01 10:0{minute}", user_id=user, session_id=session, song=title)
+        for user in range(1, members + 1)
+        for session in range(2 + user % 8)
+        for minute, title in enumerate(["Hit", f"Song {int(300 * rng.random() ** 2)}"])
+    ]
+    listens = frame(spark, LISTENS, [*plays, listen("11-01 10:00", user_id=members + 1, song="Unlinked")])
+    expected = recommend_songs(listens, CUTOFF).collect()
+    assert max(rows.count() for rows in written if "score" in rows.columns) < 50 * members
+    assert_rows(recommend_songs(listens, CUTOFF, block_entries=2, long_library=7), expected)
