@@ -16,3 +16,16 @@ def surrogate_key(*parts: Column | str) -> Column:
 def decimal_text(number: Column) -> Column:
     """A double as SQL databases print it: '40' for 40.0, and '0' for either zero."""
     return F.regexp_replace((number + 0.0).cast("string"), r"\.0$", "")
+
+
+def packed_sql(key: str) -> str:
+    """SQL for the 16 bytes of a surrogate key, which a shuffle moves at half the cost of its 32 digits.
+
+    They are typed as text because the planner takes any binary value for 100 bytes, and would broadcast less.
+    """
+    return f"CAST(unhex({key}) AS STRING)"
+
+
+def unpacked_sql(key: str) -> str:
+    """SQL for the surrogate key that `packed_sql` was given."""
+    return f"lower(hex({key}))"

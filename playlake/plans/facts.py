@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.keys import packed_sql, unpacked_sql
 from playlake.functions.text import clean_artist_name
 from playlake.operators.joins import fits_broadcast, hot_keys, skew_join
 from playlake.operators.ranking import top_per_group
@@ -23,7 +24,7 @@ from playlake.plans.dimensions import (
     unknown_key,
 )
 from playlake.plans.user_history import is_nonempty_version, is_valid_on
-from playlake.sources.table import EVENT_DATE
+from playlake.sources.table import EVENT_DATE, with_event_date
 
 
 @dataclass(frozen=True)
@@ -60,14 +61,31 @@ LINKS = {
 }
 
 FACT_COLUMNS = [*[link.key for link in LINKS.values()], "ts"]
+SURROGATE_KEYS = [link.key for name, link in LINKS.items() if name != DIM_DATETIME]
+
+# Joins that trade long texts for a key come before those that widen the row.
+_NARROWING_FIRST = (DIM_LOCATION, DIM_SONGS, DIM_ARTISTS, DIM_USERS, DIM_DATETIME)
+
+
+def pack_keys(rows: DataFrame) -> DataFrame:
+    """Shorten whichever surrogate keys the rows have, for their way through shuffles."""
+    return rows.withColumns({key: F.expr(packed_sql(key)) for key in SURROGATE_KEYS if key in rows.columns})
+
+
+def unpack_keys(rows: DataFrame) -> DataFrame:
+    """Undo `pack_keys`."""
+    return rows.withColumns({key: F.expr(unpacked_sql(key)) for key in SURROGATE_KEYS if key in rows.columns})
+
+
+def _time_values() -> dict[str, Column]:
+    return {EVENT_DATE: F.to_date("ts"), "date_hour": F.date_trunc("hour", "ts")}
 
 
 def match_values(listens: DataFrame) -> DataFrame:
     """What each listen is matched by."""
     return listens.select(
         "ts",
-        F.to_date("ts").alias(EVENT_DATE),
-        F.date_trunc("hour", "ts").alias("date_hour"),
+        *[value.alias(name) for name, value in _time_values().items()],
         clean_artist_name("artist").alias("artist_name"),
         *["song", "user_id", "level", "city", "state", "lat", "lon"],
     )
@@ -80,14 +98,18 @@ def hot_matches(listens: DataFrame, dimensions: Dimensions) -> dict[str, Column]
 
 
 def build_fact(listens: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """One row per listen and combination of matching dimension rows.
+    """One row per listen and combination of matching dimension rows, laid out to be written by day.
 
     No listen is lost: a dimension without a match gives a null key. Several matches multiply the listen.
     """
     rows, hot = match_values(listens), hot_matches(listens, dimensions)
-    for name, link in LINKS.items():
-        rows = link.join(rows, link.candidates(dimensions[name]), "left", hot.get(name))
-    return rows.select(*FACT_COLUMNS)
+    for name in _NARROWING_FIRST:
+        link = LINKS[name]
+        # The day and hour are derived anew for each join, so that no other join's shuffle carries them.
+        rows = rows.withColumns(_time_values())
+        rows = link.join(rows, pack_keys(link.candidates(dimensions[name])), "left", hot.get(name))
+    by_day = with_event_date(rows.select(*FACT_COLUMNS)).hint("rebalance", EVENT_DATE)
+    return unpack_keys(by_day).select(*FACT_COLUMNS)
 
 
 def build_fact_one_per_listen(listens: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -70,7 +70,8 @@ def revise(warehouse: Warehouse, listens: DataFrame, dimensions: Dimensions, aff
 
     days = fact.partitions_in(stale.read_like(named))
     if days:
-        fact.replace(with_event_date(build_fact(on_days_of(listens, stale.read()), warehouse.dimensions())), days)
+        rebuilt = build_fact(on_days_of(listens, stale.read()), warehouse.dimensions())
+        fact.replace(with_event_date(rebuilt), days, rebalance=False)
         stale.replace(stale.read().limit(0))
     return days
 

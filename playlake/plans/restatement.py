@@ -50,19 +50,22 @@ def restate(warehouse: Warehouse, listens: DataFrame, songs: DataFrame, state_co
 
 
 def _effects(listens: DataFrame, old: Dimensions, new: Dimensions) -> DataFrame:
-    """Each dimension is reduced to one outcome per match first, so no listen is multiplied and no fact is built."""
+    """Each dimension is reduced to one outcome per match first, so no listen is multiplied and no fact is built.
+
+    Every join trades some of a listen's columns for flags. The user is looked up last, when no text is left.
+    """
     rows, hot = match_values(listens), hot_matches(listens, old)
     user_day = ["user_id", EVENT_DATE]
     known = LINKS[DIM_USERS].candidates(old[DIM_USERS])
     known = LINKS[DIM_USERS].join(rows.select(*user_day).distinct(), known, "left_semi")
-    rows = skew_join(rows, known.withColumn("has_user", F.lit(True)), user_day, "left", hot=hot.get(DIM_USERS))
-    hours = LINKS[DIM_DATETIME].candidates(old[DIM_DATETIME])
+    hours = LINKS[DIM_DATETIME].candidates(old[DIM_DATETIME]).select("date_hour", F.lit(True).alias("has_hour"))
     rows = LINKS[DIM_DATETIME].join(rows, hours, "left", hot.get(DIM_DATETIME))
-    for name in _RESTATED:
+    for name in (DIM_LOCATION, DIM_SONGS, DIM_ARTISTS):
         rows = LINKS[name].join(rows, _outcomes(name, LINKS[name], old[name], new[name]), "left", hot.get(name))
+    rows = skew_join(rows, known.withColumn("has_user", F.lit(True)), user_day, "left", hot=hot.get(DIM_USERS))
 
     def is_shown(edition: str) -> Column:
-        matches = [F.col("has_user"), F.col("date_key").isNotNull(), *[F.col(f"{name}_{edition}") for name in new]]
+        matches = [F.col("has_user"), F.col("has_hour"), *[F.col(f"{name}_{edition}") for name in new]]
         return reduce(operator.and_, matches)
 
     before, after = map(is_shown, _EDITIONS)

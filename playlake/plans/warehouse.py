@@ -67,7 +67,7 @@ class Warehouse:
 
     def store_fact(self, listens: DataFrame) -> None:
         """Replace the fact, resolving the listens against the stored dimensions."""
-        self.table(FACT_STREAMS).replace(with_event_date(build_fact(listens, self.dimensions())))
+        self.table(FACT_STREAMS).replace(with_event_date(build_fact(listens, self.dimensions())), rebalance=False)
 
     def store_fact_one_per_listen(self, listens: DataFrame) -> None:
         """Replace the fact with one row per listen. It is published only if the row counts agree."""

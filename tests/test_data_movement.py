@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from playlake.learning.queries import CUTOFF
 from playlake.learning.recommendations import recommend_songs
+from playlake.plans.restatement import restate
+from playlake.plans.warehouse import Warehouse, refresh_warehouse
 from playlake.schemas import LISTENS
 from playlake.sources.lake import Lake, TableLake
 from playlake.staging.tables import Staging
 from playlake.workspace import unique_name
-from tests.builders import frame, listen
+from tests.builders import STATES, frame, listen, song, write_tables
 from tests.compare import assert_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+EVENTS = [listen("01-01 09:00"), listen("01-02 09:00", user_id=1), listen("01-03 09:00", song="Two")]
+
 
 def shuffles(rows: DataFrame) -> list[tuple[set[str], set[str]]]:
     """For each shuffle of the plan, the columns that it carries and those that it partitions by."""
@@ -43,6 +47,12 @@ def written(monkeypatch) -> list[DataFrame]:
     return frames
 
 
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    staging = write_tables(tmp_path / "staging", listen_events=EVENTS, songs=[song()], state_codes=STATES)
+    return refresh_warehouse(spark, staging, f"{tmp_path}/warehouse", unique_name("warehouse"))
+
+
 @pytest.mark.parametrize(("day", "expected"), [("id DIV 18", 0), ("id % 18", 1)], ids=["in_order", "scattered"])
 def test_events_are_shuffled_into_days_only_if_they_are_scattered(spark, tmp_path, settings, written, day, expected):
     settings(NO_BROADCAST)
@@ -74,3 +84,12 @@ def test_recommendations_keep_few_candidates_and_do_not_depend_on_the_blocks(spa
     expected = recommend_songs(listens, CUTOFF).collect()
     assert max(rows.count() for rows in written if "score" in rows.columns) < 50 * members
     assert_rows(recommend_songs(listens, CUTOFF, block_entries=2, long_library=7), expected)
+
+
+def test_a_restatement_looks_users_up_without_the_texts_of_their_listens(spark, warehouse, settings, written):
+    settings(NO_BROADCAST)
+    songs = frame(spark, "songs", [song(), song(song_id="S2", title="Two")])
+    effects = restate(warehouse, frame(spark, LISTENS, EVENTS), songs, frame(spark, "state_codes", STATES))
+    by_user = [carried for rows in written for carried, keys in shuffles(rows) if "user_id" in keys]
+    assert by_user and not any(carried & {"song", "artist_name", "city"} for carried in by_user)
+    assert_rows(effects.select("gained", "fact_rows_after"), [(0, 1), (0, 2), (1, 1)])
