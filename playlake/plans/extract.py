@@ -1,9 +1,10 @@
 """The wide view as CSV files, for a dashboard that cannot read the warehouse itself."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playlake.plans.facts import pack_keys, unpack_keys
 from playlake.plans.warehouse import Warehouse
 from playlake.plans.wide import WIDE_STREAMS
 from playlake.sources.table import Table
@@ -33,11 +34,14 @@ def extract_dashboard(spark: SparkSession, warehouse_path: str, path: str) -> Da
     """
     view = Warehouse.open(spark, warehouse_path).read(WIDE_STREAMS).withColumn(PLAY_DATE, F.to_date("ts"))
     folder = f"{path}/{unique_name('files')}"
-    writer = view.hint("rebalance", PLAY_DATE).write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT)
+    # The view's rows are counted on their way to the files, which saves running its joins a second time.
+    shown = Observation()
+    by_day = unpack_keys(pack_keys(view).hint("rebalance", PLAY_DATE)).observe(shown, F.count("*").alias("rows"))
+    writer = by_day.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT)
     writer.partitionBy(PLAY_DATE).csv(folder)
 
     def check(days: DataFrame) -> None:
-        written, expected = days.agg(F.zeroifnull(F.sum("row_count"))).first()[0], view.count()
+        written, expected = days.agg(F.zeroifnull(F.sum("row_count"))).first()[0], shown.get["rows"]
         if written != expected:
             raise RuntimeError(f"The files in {folder} have {written} rows, and the view has {expected}")
 

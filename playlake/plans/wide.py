@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.events import present
 from playlake.operators.joins import skew_join
 from playlake.plans.dimensions import DIM_ARTISTS, DIM_DATETIME, DIM_LOCATION, DIM_SONGS, DIM_USERS, Dimensions
 from playlake.plans.facts import LINKS, Link, hot_matches, match_values
-from playlake.workspace import materialize_measured
+from playlake.workspace import materialize, materialize_measured
 
 FACT_STREAMS = "fact_streams"
 WIDE_STREAMS = "wide_streams"
@@ -55,13 +56,17 @@ def wide_view_definition(schema: str, hot: HotKeys) -> str:
 def hot_wide_keys(fact: DataFrame, dimensions: Dimensions, slices: int) -> DataFrame:
     """The keys with more than one in `slices` of the view's rows: their `dimension`, `key_hash` and number of `salts`.
 
-    It counts the rows that come out of the joins. Adaptive execution sees only those that go in.
+    It counts the rows that come out of the joins. Adaptive execution sees only those that go in. The fact takes its
+    keys from these dimensions, so only the few keys that repeat there need to be looked up, and only by their hash.
     """
     keys = [link.key for link in LINKS.values()]
-    tally = fact.groupBy(*keys).agg(F.count("*").alias("row_count"), F.lit(1).alias("distinct_rows"))
-    weighted = tally_wide_rows(tally, dimensions).where(F.col("row_count").isNotNull())
-    hashes = F.map_from_arrays(F.lit(list(LINKS)), F.array(*map(F.hash, keys)))
-    by_key = weighted.select(F.explode(hashes).alias("dimension", "key_hash"), "row_count")
+    weighted = fact.where(present(*keys)).select(*[F.hash(key).alias(key) for key in keys], F.lit(1).alias("plays"))
+    for name, link in LINKS.items():
+        repeated = dimensions[name].groupBy(link.key).count().where(F.col("count") > 1)
+        factors = materialize(repeated.groupBy(F.hash(link.key).alias(link.key)).agg(F.max("count").alias("count")))
+        weighted = _weighted(skew_join(weighted, factors, [link.key], "left").fillna(1, "count"))
+    hashes = F.map_from_arrays(F.lit(list(LINKS)), F.array(*keys))
+    by_key = weighted.select(F.explode(hashes).alias("dimension", "key_hash"), F.col("plays").alias("row_count"))
     by_key, measured = materialize_measured(
         by_key.groupBy("dimension", "key_hash").agg(F.sum("row_count").alias("rows")), rows=F.sum("rows") / len(keys)
     )

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from playlake.learning.queries import CUTOFF
 from playlake.learning.recommendations import recommend_songs
+from playlake.plans import extract
 from playlake.plans.restatement import restate
 from playlake.plans.warehouse import Warehouse, refresh_warehouse
+from playlake.plans.wide import FACT_STREAMS, hot_wide_keys
 from playlake.schemas import LISTENS
 from playlake.sources.lake import Lake, TableLake
 from playlake.staging.tables import Staging
@@ -93,3 +95,17 @@ def test_a_restatement_looks_users_up_without_the_texts_of_their_listens(spark,
     by_user = [carried for rows in written for carried, keys in shuffles(rows) if "user_id" in keys]
     assert by_user and not any(carried & {"song", "artist_name", "city"} for carried in by_user)
     assert_rows(effects.select("gained", "fact_rows_after"), [(0, 1), (0, 2), (1, 1)])
+
+
+def test_hot_keys_are_weighed_without_shuffling_the_fact(warehouse, written):
+    hot = hot_wide_keys(warehouse.read(FACT_STREAMS), warehouse.dimensions(), 10)
+    assert not any({"user_key", "song_key"} <= carried for rows in written for carried, _ in shuffles(rows))
+    # User 1 has four of the view's five rows.
+    assert_rows(hot.where("dimension = 'dim_users'").select("salts"), [(8,), (2,)])
+
+
+def test_an_extract_whose_files_lack_a_row_is_refused(spark, warehouse, tmp_path, monkeypatch):
+    read = extract.read_extract
+    monkeypatch.setattr(extract, "read_extract", lambda *args: read(*args).where("user_id = 1"))
+    with pytest.raises(RuntimeError, match="have 4 rows, and the view has 5"):
+        extract.extract_dashboard(spark, warehouse.path, f"{tmp_path}/extract")
