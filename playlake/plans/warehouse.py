@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playlake import schemas
 from playlake.operators.joins import fits_broadcast, union_all
 from playlake.plans.dimensions import DEFAULT_CALENDAR, DIM_USERS, Calendar, Dimensions, build_dimensions
-from playlake.plans.facts import LINKS, build_fact, build_fact_one_per_listen
+from playlake.plans.facts import LINKS, build_fact, build_fact_one_per_listen, pack_keys
 from playlake.plans.wide import FACT_STREAMS, WIDE_STREAMS, hot_wide_keys, tally_wide_rows, wide_view_definition
 from playlake.session import configure, run_together
 from playlake.sources.dataset import Dataset
@@ -61,6 +61,9 @@ class Warehouse:
     def dimensions(self) -> Dimensions:
         return {name: self.read(name) for name in LINKS}
 
+    def _large_dimensions(self) -> list[str]:
+        return [name for name, rows in self.dimensions().items() if not fits_broadcast(rows)]
+
     def store_dimensions(self, dimensions: Dimensions) -> None:
         """Replace the given dimensions, all at the same time."""
         run_together(self.spark, lambda name: self.table(name).replace(dimensions[name]), dimensions)
@@ -82,10 +85,10 @@ class Warehouse:
 
     def store_hot_keys(self) -> None:
         """Note the keys that the wide view must spread. Dimensions that are broadcast need none."""
-        dimensions = self.dimensions()
-        large = [name for name, rows in dimensions.items() if not fits_broadcast(rows)]
+        large = self._large_dimensions()
         if large:
-            hot = hot_wide_keys(self.read(FACT_STREAMS), dimensions, _VIEW_SLICES)
+            dimensions = {name: pack_keys(rows) for name, rows in self.dimensions().items()}
+            hot = hot_wide_keys(pack_keys(self.read(FACT_STREAMS)), dimensions, _VIEW_SLICES)
             self.table(_HOT_KEYS).replace(hot.where(F.col("dimension").isin(large)))
 
     def publish(self) -> None:
@@ -96,7 +99,7 @@ class Warehouse:
         noted, hot = self.table(_HOT_KEYS), defaultdict(dict)
         for name, key_hash, salts in noted.read().collect() if noted.exists() else []:
             hot[name][key_hash] = salts
-        definition = wide_view_definition(self.schema, hot)
+        definition = wide_view_definition(self.schema, hot, self._large_dimensions())
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.schema}.{WIDE_STREAMS} AS {definition}")
 
     def summary(self) -> DataFrame:

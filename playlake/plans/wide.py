@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.events import present
+from playlake.functions.keys import packed_sql, unpacked_sql
 from playlake.operators.joins import skew_join
 from playlake.plans.dimensions import DIM_ARTISTS, DIM_DATETIME, DIM_LOCATION, DIM_SONGS, DIM_USERS, Dimensions
-from playlake.plans.facts import LINKS, Link, hot_matches, match_values
+from playlake.plans.facts import FACT_COLUMNS, LINKS, SURROGATE_KEYS, Link, hot_matches, match_values
 from playlake.workspace import materialize, materialize_measured
 
 FACT_STREAMS = "fact_streams"
 WIDE_STREAMS = "wide_streams"
 
-# By dimension and by the hash of a key: the number of tasks that share the key's rows.
+# By dimension and by the hash of a packed key: the number of tasks that share the key's rows.
 HotKeys = dict[str, dict[int, int]]
 
 # What the view shows of each dimension after its key: the name in the view, and the name in the dimension.
@@ -34,23 +35,34 @@ SHOWN = {
 }
 
 
-def wide_view_definition(schema: str, hot: HotKeys) -> str:
+def wide_view_definition(schema: str, hot: HotKeys, large: Sequence[str] = ()) -> str:
     """The SELECT that joins the fact of a catalog schema back to its five dimensions.
 
-    A null key drops the fact row, and a key that repeats in its dimension multiplies it. Users multiply most, so they
-    are joined last. The fact rows of a `hot` key are dealt out by time, to as many copies of its dimension rows.
+    A null key drops the fact row, and a key that repeats in its dimension multiplies it. The `large` dimensions take a
+    shuffle each, so they are joined before the others widen the rows, and keys travel packed. Users multiply most, so
+    no shuffle follows theirs. The fact rows of a `hot` key are dealt out by time, to as many copies of its dimension
+    rows.
     """
-    columns, joins = [], []
+    packed = SURROGATE_KEYS if large or hot else []
+
+    def table(name: str, columns: Sequence[str]) -> str:
+        values = [f"{packed_sql(column)} AS {column}" if column in packed else column for column in columns]
+        return f"(SELECT {', '.join(values)} FROM {schema}.{name})"
+
+    columns, joins = [], {}
     for name, link in LINKS.items():
-        columns += [f"fact.{link.key}", *[f"{name}.{source} AS {shown}" for shown, source in SHOWN[name].items()]]
-        rows, condition = f"{schema}.{name}", f"fact.{link.key} = {name}.{link.key}"
+        fact_key = f"fact.{link.key}"
+        columns.append(f"{unpacked_sql(fact_key)} AS {link.key}" if link.key in packed else fact_key)
+        columns += [f"{name}.{source} AS {shown}" for shown, source in SHOWN[name].items()]
+        rows, condition = table(name, [link.key, *SHOWN[name].values()]), f"{fact_key} = {name}.{link.key}"
         if hot.get(name):
             cases = " ".join(f"WHEN {key_hash} THEN {salts}" for key_hash, salts in sorted(hot[name].items()))
-            own, of_fact = (f"CASE hash({key}) {cases} ELSE 1 END" for key in (link.key, f"fact.{link.key}"))
+            own, of_fact = (f"CASE hash({key}) {cases} ELSE 1 END" for key in (link.key, fact_key))
             rows = f"(SELECT *, explode(sequence(0, {own} - 1)) AS salt FROM {rows})"
             condition += f" AND pmod(hash(fact.ts), {of_fact}) = {name}.salt"
-        joins.insert(0, f"JOIN {rows} AS {name} ON {condition}")
-    return f"SELECT {', '.join(columns)}, fact.ts FROM {schema}.{FACT_STREAMS} AS fact {' '.join(joins)}"
+        joins[name] = f"JOIN {rows} AS {name} ON {condition}"
+    in_order = " ".join(joins[name] for name in sorted(reversed(LINKS), key=lambda name: name not in large))
+    return f"SELECT {', '.join(columns)}, fact.ts FROM {table(FACT_STREAMS, FACT_COLUMNS)} AS fact {in_order}"
 
 
 def hot_wide_keys(fact: DataFrame, dimensions: Dimensions, slices: int) -> DataFrame:

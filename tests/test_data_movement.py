@@ -12,7 +12,7 @@ from playlake.learning.recommendations import recommend_songs
 from playlake.plans import extract
 from playlake.plans.restatement import restate
 from playlake.plans.warehouse import Warehouse, refresh_warehouse
-from playlake.plans.wide import FACT_STREAMS, hot_wide_keys
+from playlake.plans.wide import FACT_STREAMS, WIDE_STREAMS, hot_wide_keys
 from playlake.schemas import LISTENS
 from playlake.sources.lake import Lake, TableLake
 from playlake.staging.tables import Staging
@@ -109,3 +109,15 @@ def test_an_extract_whose_files_lack_a_row_is_refused(spark, warehouse, tmp_path
     monkeypatch.setattr(extract, "read_extract", lambda *args: read(*args).where("user_id = 1"))
     with pytest.raises(RuntimeError, match="have 4 rows, and the view has 5"):
         extract.extract_dashboard(spark, warehouse.path, f"{tmp_path}/extract")
+
+
+def test_the_view_joins_a_large_dimension_before_small_ones_widen_its_rows(spark, warehouse, settings):
+    expected, songs = warehouse.read(WIDE_STREAMS).collect(), warehouse.read("dim_songs")
+    unplayed = spark.range(30_000).select(F.md5(F.col("id").cast("string")).alias("song_key"))
+    warehouse.store_dimensions({"dim_songs": songs.unionByName(unplayed, allowMissingColumns=True)})
+    settings({"spark.sql.autoBroadcastJoinThreshold": "150k"})
+    warehouse.publish()
+
+    of_fact = [carried for carried, _ in shuffles(warehouse.read(WIDE_STREAMS)) if "ts" in carried]
+    assert of_fact == [set(warehouse.read(FACT_STREAMS).columns)]
+    assert_rows(warehouse.read(WIDE_STREAMS), expected)
