@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playlake.learning.queries import CUTOFF
 from playlake.learning.recommendations import recommend_songs
 from playlake.plans import extract
+from playlake.plans.incremental import merge_listens
 from playlake.plans.restatement import restate
 from playlake.plans.warehouse import Warehouse, refresh_warehouse
 from playlake.plans.wide import FACT_STREAMS, WIDE_STREAMS, hot_wide_keys
@@ -121,3 +122,14 @@ def test_the_view_joins_a_large_dimension_before_small_ones_widen_its_rows(spark
     of_fact = [carried for carried, _ in shuffles(warehouse.read(WIDE_STREAMS)) if "ts" in carried]
     assert of_fact == [set(warehouse.read(FACT_STREAMS).columns)]
     assert_rows(warehouse.read(WIDE_STREAMS), expected)
+
+
+def test_a_merge_shuffles_no_user_or_artist_key_beside_a_title(spark, warehouse, settings, written):
+    before, late = warehouse.read(FACT_STREAMS).collect(), EVENTS[:1]
+    settings(NO_BROADCAST)
+    listens, delivery = frame(spark, LISTENS, EVENTS + late), frame(spark, LISTENS, late)
+    merge_listens(warehouse, listens, delivery, frame(spark, "state_codes", STATES))
+
+    with_title = [carried for rows in written for carried, _ in shuffles(rows) if {"ts", "song"} <= carried]
+    assert with_title and not any(carried & {"user_key", "artist_key", "date_hour"} for carried in with_title)
+    assert_rows(warehouse.read(FACT_STREAMS), [*before, min(before, key=lambda row: row.ts)])
