@@ -104,7 +104,7 @@ class Warehouse:
 
     def summary(self) -> DataFrame:
         """For each published model: its rows, its distinct rows and the distinct values of its first column."""
-        tables = {name: self.spark.table(f"{self.schema}.{name}").drop(EVENT_DATE) for name in TABLES}
+        tables = {name: pack_keys(self.spark.table(f"{self.schema}.{name}").drop(EVENT_DATE)) for name in TABLES}
         tallies = {
             name: rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"), F.lit(1).alias("distinct_rows"))
             for name, rows in tables.items()

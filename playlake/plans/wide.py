@@ -87,12 +87,16 @@ def hot_wide_keys(fact: DataFrame, dimensions: Dimensions, slices: int) -> DataF
 
 
 def tally_wide_rows(fact_tally: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Turn the `row_count` and `distinct_rows` of distinct fact rows into those of their rows in the view.
+    """Turn the `row_count` and `distinct_rows` of distinct fact rows into those of each `user_key` in the view.
 
     An account that changes level a thousand times a day multiplies each of its listens hundreds of times in the
-    view. Here that costs one multiplication. Both counts become null for a fact row that the view drops.
+    view. Here that costs one multiplication. Both counts become null for a key that the view drops. Each join
+    leaves its key behind, so the small dimensions come first, and the rows are added up before they meet the users.
     """
-    for name, link in LINKS.items():
+    for name, link in reversed(LINKS.items()):
+        if name == DIM_USERS:
+            totals = [F.sum(count).alias(count) for count in ("row_count", "distinct_rows")]
+            fact_tally = fact_tally.groupBy(link.key).agg(*totals)
         variants = dimensions[name].groupBy(link.key, *SHOWN[name].values()).count()
         factors = variants.groupBy(link.key).agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
         scaled = {

@@ -133,3 +133,11 @@ def test_a_merge_shuffles_no_user_or_artist_key_beside_a_title(spark, warehouse,
     with_title = [carried for rows in written for carried, _ in shuffles(rows) if {"ts", "song"} <= carried]
     assert with_title and not any(carried & {"user_key", "artist_key", "date_hour"} for carried in with_title)
     assert_rows(warehouse.read(FACT_STREAMS), [*before, min(before, key=lambda row: row.ts)])
+
+
+def test_the_summary_adds_the_fact_up_before_it_meets_the_users(warehouse, settings):
+    settings(NO_BROADCAST)
+    summary = warehouse.summary()
+    by_user = [carried for carried, keys in shuffles(summary) if keys == {"user_key"}]
+    assert by_user and not any("song_key" in carried for carried in by_user)
+    assert_rows(summary.where("kind = 'view'").select("row_count", "distinct_keys"), [(5, 2)])
