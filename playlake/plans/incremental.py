@@ -6,6 +6,9 @@ listen can rewrite the past, and applying a delivery twice or out of order does
 
 Beside the user dimension lie the hourly runs that it is connected from. The first merge derives them from the whole
 history. Every later one reads only the listens of the days that change.
+
+A few late listens can touch most days of the fact, so such days are patched. A fact row has its listen's `ts`, and
+thus its slot: the listens in the slots that change are resolved again, and the rows in all other slots are copied.
 """
 
 from pyspark.sql import DataFrame
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from playlake.functions.events import present
 from playlake.operators.joins import salted_join, skew_join, union_all
 from playlake.operators.periods import on_days_of
+from playlake.operators.slots import SLOT, SlotSet, slot_of
 from playlake.plans.dimensions import DIM_LOCATION, DIM_USERS, NOT_AVAILABLE, Dimensions, distinct_places, location_rows
 from playlake.plans.facts import LINKS, build_fact, match_values
 from playlake.plans.user_history import connect_runs, hourly_runs
@@ -24,6 +28,11 @@ from playlake.sources.table import EVENT_DATE, Table, with_event_date
 from playlake.workspace import materialize
 
 _STALE_DAYS = "stale_days"
+_USER_DAY = ("user_id", EVENT_DATE)
+
+# Each patch adds a file to a day. It is rebuilt once it has this many files more than its rows call for.
+_SPARE_FILES = 8
+_ROWS_PER_FILE = 100_000
 
 
 def merge_user_history(dim_users: Table, listens: DataFrame, delivery: DataFrame) -> None:
@@ -44,34 +53,39 @@ def merge_listens(warehouse: Warehouse, listens: DataFrame, delivery: DataFrame,
     unseen_places = location_rows(distinct_places(delivery, state_codes)).exceptAll(old_places)
     revised, new_places = run_together(warehouse.spark, materialize, [connect_runs(their_runs), unseen_places])
 
+    their_versions = skew_join(old_users, users, ["user_id"], "left_semi")
+    user_days = materialize(_days_with_other_versions(their_runs, their_versions, revised))
     affected = [
         with_event_date(delivery),
-        _days_with_other_versions(their_runs, skew_join(old_users, users, ["user_id"], "left_semi"), revised),
+        salted_join(on_days_of(listens, user_days), user_days, _USER_DAY, "left_semi"),
         days_with_second_places(listens, new_places),
     ]
     dimensions = {
         DIM_USERS: skew_join(old_users, users, ["user_id"], "left_anti").unionByName(revised),
         DIM_LOCATION: old_places.unionByName(new_places),
     }
-    return revise(warehouse, listens, dimensions, affected)
+    return revise(warehouse, listens, dimensions, [rows.withColumn(SLOT, slot_of("ts")) for rows in affected])
 
 
 def revise(warehouse: Warehouse, listens: DataFrame, dimensions: Dimensions, affected: list[DataFrame]) -> list[str]:
-    """Replace some dimensions, and rebuild the fact for each `event_date` in `affected`. Returns the days rebuilt.
+    """Replace some dimensions, and rewrite the fact for each `event_date` in `affected`. Returns those days.
+
+    A row with a `slot` says that only the day's listens whose `ts` lies in it have changed.
 
     The days are noted in a table before the dimensions move on, since only the old dimensions can tell which
     they are. A run that follows a stop finds the note and finishes them.
     """
     stale, fact = warehouse.table(_STALE_DAYS), warehouse.table(FACT_STREAMS)
-    named = materialize(union_all(rows.select(EVENT_DATE) for rows in affected).distinct())
+    named = materialize(union_all(map(_as_notes, affected)).distinct())
     if not named.isEmpty():
         stale.append(named)
     warehouse.store_dimensions(dimensions)
 
-    days = fact.partitions_in(stale.read_like(named))
+    notes = _as_notes(stale.read_like(named))
+    days = fact.partitions_in(notes)
     if days:
-        rebuilt = build_fact(on_days_of(listens, stale.read()), warehouse.dimensions())
-        fact.replace(with_event_date(rebuilt), days, rebalance=False)
+        revised = _revised_rows(fact, on_days_of(listens, notes), warehouse.dimensions(), notes)
+        fact.replace(with_event_date(revised), days, rebalance=False)
         stale.replace(stale.read().limit(0))
     return days
 
@@ -87,6 +101,33 @@ def days_with_second_places(listens: DataFrame, places: DataFrame) -> DataFrame:
     return link.join(ambiguous, link.candidates(unlisted), "left_semi")
 
 
+def _as_notes(rows: DataFrame) -> DataFrame:
+    """The day and slot of each row. A null slot stands for the whole day."""
+    return rows.select(EVENT_DATE, SLOT if SLOT in rows.columns else F.lit(None).cast("int").alias(SLOT))
+
+
+def _revised_rows(fact: Table, listens: DataFrame, dimensions: Dimensions, notes: DataFrame) -> DataFrame:
+    """The fact's new rows for the noted days, given all `listens` of those days."""
+    patched = _days_to_patch(fact, notes)
+    if not patched:
+        return build_fact(listens, dimensions)
+    is_patched = fact.partition_value().isin(patched)
+    slots = SlotSet(notes.where(is_patched))
+    rebuilt = build_fact(slots.flag(listens, "ts", "is_stale").where(F.col("is_stale") | ~is_patched), dimensions)
+    kept = slots.flag(fact.read(patched), "ts", "is_stale").where(~F.col("is_stale"))
+    return rebuilt.unionByName(kept.select(*rebuilt.columns))
+
+
+def _days_to_patch(fact: Table, notes: DataFrame) -> list[str]:
+    """The stored days that are noted by slots alone, fewer than half as many as they have rows."""
+    noted = notes.groupBy(EVENT_DATE).agg(F.count("*").alias("slots"), F.bool_and(present(SLOT)).alias("is_partial"))
+    partial = noted.where("is_partial")
+    stored = fact.read_like(notes, fact.partitions_in(partial)).select(EVENT_DATE, F.input_file_name().alias("file"))
+    sizes = stored.groupBy(EVENT_DATE).agg(F.count("*").alias("rows"), F.count_distinct("file").alias("files"))
+    is_compact = F.col("files") < _SPARE_FILES + F.col("rows") / _ROWS_PER_FILE
+    return fact.partitions_in(partial.join(sizes, EVENT_DATE).where((2 * F.col("slots") < F.col("rows")) & is_compact))
+
+
 def _revise_runs(dim_users: Table, listens: DataFrame, delivery: DataFrame) -> DataFrame:
     """Bring the stored hourly runs up to date, and return all those of the users that the delivery names."""
     runs, users = runs_table(dim_users), _named_users(delivery)
@@ -105,9 +146,9 @@ def _named_users(delivery: DataFrame) -> DataFrame:
 
 
 def _days_with_other_versions(runs: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Days on which some listen resolves to other user keys in the new history than in the old."""
+    """The users and days whose listens resolve to other user keys in the new history than in the old."""
     link = LINKS[DIM_USERS]
     signed = union_all(link.candidates(rows).withColumn("sign", F.lit(sign)) for rows, sign in ((old, -1), (new, 1)))
-    active_days = runs.select("user_id", EVENT_DATE).distinct()
-    balance = link.join(active_days, signed).groupBy(EVENT_DATE, link.key).agg(F.sum("sign").alias("change"))
-    return balance.where(F.col("change") != 0)
+    active_days = runs.select(*_USER_DAY).distinct()
+    balance = link.join(active_days, signed).groupBy(*_USER_DAY, link.key).agg(F.sum("sign").alias("change"))
+    return balance.where(F.col("change") != 0).select(*_USER_DAY).distinct()

@@ -79,6 +79,17 @@ def flat_versions(states: DataFrame) -> DataFrame:
     return _as_versions(first_seen, F.lit(OPEN_END), F.lit(True))
 
 
+def _instants_by_hour(states: DataFrame) -> DataFrame:
+    """The distinct states with their `hour`. An hour that an identity spends in one state needs only one instant.
+
+    The instants of an hour travel as a list, so names and levels are not shuffled again with every listen.
+    """
+    hours = states.groupBy(epoch_hour("ts").alias("hour"), *IDENTITY, *_STATE).agg(F.collect_set("ts").alias("times"))
+    is_steady = F.count("*").over(Window.partitionBy("hour", *IDENTITY)) == 1
+    needed = hours.withColumn("times", F.when(is_steady, F.array(F.array_min("times"))).otherwise(F.col("times")))
+    return needed.select(*IDENTITY, F.explode("times").alias("ts"), *_STATE, "hour")
+
+
 def _runs_by_hour(states: DataFrame) -> DataFrame:
     """Find the runs inside each hour of each identity, so that a very busy account spreads over many tasks.
 
@@ -87,15 +98,11 @@ def _runs_by_hour(states: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("hour", *IDENTITY).orderBy("ts", *map(F.asc_nulls_last, _STATE))
     by_instant = in_order.orderBy("ts")
     whole = (Window.unboundedPreceding, Window.unboundedFollowing)
-    changes = (
-        states.distinct()
-        .withColumn("hour", epoch_hour("ts"))
-        .select(
-            "*",
-            (F.lag("level").over(in_order) != F.col("level")).alias("changed"),
-            F.first("level").over(in_order.rowsBetween(*whole)).alias("opening_level"),
-            F.last("level").over(in_order.rowsBetween(*whole)).alias("closing_level"),
-        )
+    changes = _instants_by_hour(states).select(
+        "*",
+        (F.lag("level").over(in_order) != F.col("level")).alias("changed"),
+        F.first("level").over(in_order.rowsBetween(*whole)).alias("opening_level"),
+        F.last("level").over(in_order.rowsBetween(*whole)).alias("closing_level"),
     )
     runs = changes.select(
         "*",
