@@ -3,10 +3,13 @@
 import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.workspace import materialize
+
 
 def skew_join(
     rows: DataFrame,
@@ -70,10 +73,29 @@ def hot_keys(rows: DataFrame, key_sets: dict[str, Sequence[str]], min_share: flo
     return {name: value.isin(found) for (name, value), found in zip(hashes.items(), frequent)}
 
 
+def most_used(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], room: int) -> DataFrame:
+    """The rows of `lookup` whose keys are among the `room` most frequent in `rows`. A tie for last is left out.
+
+    Keys are counted by their hash, so no text of `rows` is shuffled. Those that share a hash count as one.
+    """
+    key_hash = F.hash(*keys).alias("_hash")
+    uses = materialize(rows.groupBy(key_hash).agg(F.count("*").alias("uses")))
+    # A histogram of counts that add up to n has fewer than sqrt(2n) bars.
+    bars = sorted(uses.groupBy("uses").count().collect(), reverse=True)
+    taken = accumulate(bar["count"] for bar in bars)
+    too_few = next((bar["uses"] for bar, total in zip(bars, taken) if total > room), 0)
+    frequent = uses.where(F.col("uses") > too_few)
+    return lookup.select("*", key_hash).join(frequent, "_hash", "left_semi").drop("_hash")
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasts are turned off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's estimate of the size is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= broadcast_limit(rows.sparkSession)
 
 
 def tiled_self_join(rows: DataFrame, keys: Sequence[str], item: str, tile_size: int = 256) -> DataFrame:

@@ -2,8 +2,12 @@
 
 Users, artists, songs and places all grow with the service, so no join is forced to broadcast. Spark does it
 for a dimension whose stored size allows. For a larger one, the hot keys (guests, the top artist) are salted.
+
+Most plays go to a small part of the catalogue. Where the whole is too large to broadcast, that part is resolved
+once and broadcast alone, and only the listens of the other songs are shuffled to find their song and artist.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.keys import packed_sql, unpacked_sql
 from playlake.functions.text import clean_artist_name
-from playlake.operators.joins import fits_broadcast, hot_keys, skew_join
+from playlake.operators.joins import broadcast_limit, fits_broadcast, hot_keys, most_used, skew_join
 from playlake.operators.ranking import top_per_group
 from playlake.plans.dimensions import (
     DIM_ARTISTS,
@@ -25,6 +29,7 @@ from playlake.plans.dimensions import (
 )
 from playlake.plans.user_history import is_nonempty_version, is_valid_on
 from playlake.sources.table import EVENT_DATE, with_event_date
+from playlake.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -63,8 +68,8 @@ LINKS = {
 FACT_COLUMNS = [*[link.key for link in LINKS.values()], "ts"]
 SURROGATE_KEYS = [link.key for name, link in LINKS.items() if name != DIM_DATETIME]
 
-# Joins that trade long texts for a key come before those that widen the row.
-_NARROWING_FIRST = (DIM_LOCATION, DIM_SONGS, DIM_ARTISTS, DIM_USERS, DIM_DATETIME)
+# The stored size of an artist's name and a title with their two packed keys.
+_BYTES_PER_HIT = 64
 
 
 def pack_keys(rows: DataFrame) -> DataFrame:
@@ -103,15 +108,38 @@ def build_fact(listens: DataFrame, dimensions: Dimensions) -> DataFrame:
     No listen is lost: a dimension without a match gives a null key. Several matches multiply the listen.
     """
     rows, hot = match_values(listens), hot_matches(listens, dimensions)
-    for name in _NARROWING_FIRST:
-        link = LINKS[name]
-        # The day and hour are derived anew for each join, so that no other join's shuffle carries them.
-        rows = rows.withColumns(_time_values())
-        rows = link.join(rows, pack_keys(link.candidates(dimensions[name])), "left", hot.get(name))
-    by_day = with_event_date(rows.select(*FACT_COLUMNS)).hint("rebalance", EVENT_DATE)
+    lookups = {name: pack_keys(link.candidates(dimensions[name])) for name, link in LINKS.items()}
+
+    def resolve(part: DataFrame, names: Iterable[str]) -> DataFrame:
+        for name in names:
+            # The day and hour are derived anew for each join, so that no other join's shuffle carries them.
+            part = LINKS[name].join(part.withColumns(_time_values()), lookups[name], "left", hot.get(name))
+        return part
+
+    # Joins that trade long texts for a key come before those that widen the row.
+    hits, song = _resolved_hits(rows, lookups), LINKS[DIM_SONGS].criteria
+    others = rows if hits is None else skew_join(rows, hits, song, "left_anti")
+    keyed = resolve(others, [DIM_LOCATION, DIM_SONGS, DIM_ARTISTS])
+    if hits is not None:
+        keyed = keyed.unionByName(resolve(skew_join(rows, hits, song), [DIM_LOCATION]))
+    keyed = resolve(keyed, [DIM_USERS, DIM_DATETIME])
+    by_day = with_event_date(keyed.select(*FACT_COLUMNS)).hint("rebalance", EVENT_DATE)
     return unpack_keys(by_day).select(*FACT_COLUMNS)
 
 
+def _resolved_hits(rows: DataFrame, lookups: Dimensions) -> DataFrame | None:
+    """As many of the most played songs as can be broadcast, with each combination of their song and artist keys.
+
+    None if the whole catalogue can be broadcast, or not even they can.
+    """
+    room = broadcast_limit(rows.sparkSession) // _BYTES_PER_HIT
+    if room <= 0 or fits_broadcast(lookups[DIM_SONGS]):
+        return None
+    songs = most_used(rows, lookups[DIM_SONGS], LINKS[DIM_SONGS].criteria, room)
+    hits = materialize(LINKS[DIM_ARTISTS].join(songs, lookups[DIM_ARTISTS], "left"))
+    return hits if fits_broadcast(hits) else None
+
+
 def build_fact_one_per_listen(listens: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Exactly one row per listen, so that plays add up.
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from playlake.learning.queries import CUTOFF
 from playlake.learning.recommendations import recommend_songs
+from playlake.operators.joins import most_used
 from playlake.plans import extract
+from playlake.plans.facts import build_fact
 from playlake.plans.incremental import merge_listens
 from playlake.plans.restatement import restate
 from playlake.plans.warehouse import Warehouse, refresh_warehouse
@@ -33,6 +35,17 @@ def shuffles(rows: DataFrame) -> list[tuple[set[str], set[str]]]:
     return [tuple(set(re.findall(r"(\w+)#", part)) for part in parts) for parts in found]
 
 
+def rows_shuffled_with(rows: DataFrame, columns: set[str]) -> int:
+    """How many rows with these columns a collected frame has shuffled, if adaptive execution was off."""
+    nodes, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+        if node.nodeName() == "Exchange" and columns <= set(node.schema().fieldNames()):
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+    return total
+
+
 @pytest.fixture
 def written(monkeypatch) -> list[DataFrame]:
     """The frames that the test has written so far."""
@@ -135,6 +148,29 @@ def test_a_merge_shuffles_no_user_or_artist_key_beside_a_title(spark, warehouse,
     assert_rows(warehouse.read(FACT_STREAMS), [*before, min(before, key=lambda row: row.ts)])
 
 
+def test_listens_of_the_most_played_songs_are_not_shuffled_to_meet_a_large_catalogue(spark, tmp_path, settings):
+    unplayed = [song(song_id=f"U{number}", title=f"Unplayed {number}") for number in range(10_000)]
+    # The hit is listed twice, under two spellings of its artist that clean to the same name.
+    hit = [song(song_id=name, artist_id=name, artist_name=name, title="Hit") for name in ("Duo", '"Duo"')]
+    unmatched = [listen("01-02 09:00", artist="Duo", song=title) for title in ("Unlisted", None)]
+    events = [*[listen("01-01 09:00", artist="Duo", song="Hit")] * 20, *unmatched, listen(None, artist=None)]
+    staging = write_tables(tmp_path / "staging", listen_events=events, songs=hit + unplayed, state_codes=STATES)
+    warehouse = refresh_warehouse(spark, staging, f"{tmp_path}/warehouse", unique_name("warehouse"))
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "50k", "spark.sql.adaptive.enabled": "false"})
+    fact = build_fact(frame(spark, LISTENS, events), warehouse.dimensions())
+    rows = fact.collect()
+    assert rows_shuffled_with(fact, {"ts", "song"}) == 3
+    assert len(rows) == 20 * 4 + 2 * 2 + 1
+    assert_rows(warehouse.read(FACT_STREAMS), rows)
+
+
+@pytest.mark.parametrize(("room", "expected"), [(0, ""), (1, "aa"), (2, "aa"), (3, "aabc"), (9, "aabcd")])
+def test_the_most_used_keys_stay_within_their_room_and_keep_all_their_rows(spark, room, expected):
+    rows, lookup = (spark.createDataFrame([(key,) for key in keys], "key string") for keys in ("aaabbccdx", "aabcde"))
+    assert sorted(row.key for row in most_used(rows, lookup, ["key"], room).collect()) == list(expected)
+
+
 def test_the_summary_adds_the_fact_up_before_it_meets_the_users(warehouse, settings):
     settings(NO_BROADCAST)
     summary = warehouse.summary()
