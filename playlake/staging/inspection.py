@@ -1,6 +1,7 @@
 """A first look at the lake, through SQL."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from playlake.sources.lake import DATE_PARTS, Lake
 
 _PREVIEW_ORDER = ("ts", "session_id", "item_in_session", "user_id")
 
+# All lakes share the view names, so one preview must resolve its queries before another replaces the views.
+_VIEWS_LOCK = Lock()
+
 
 def register_view(lake: Lake, topic: str) -> str:
     """Make a topic available to SQL as `lake_<topic>`, and return the view's name."""
@@ -23,14 +27,15 @@ def register_view(lake: Lake, topic: str) -> str:
 
 def preview(lake: Lake, rows: int = 20, report: Callable[[str], None] = print) -> DataFrame:
     """The earliest rows of each topic, with their partition and the topic's size. Each schema goes to `report`."""
-    views = run_together(lake.spark, lambda topic: register_view(lake, topic), TOPICS)
-    previews = {}
-    for topic, view in zip(TOPICS, views):
-        report(f"{view}\n{lake.spark.table(view).schema.treeString()}")
-        events = lake.spark.sql(f"SELECT {', '.join([*_PREVIEW_ORDER, *DATE_PARTS])} FROM {view}")
-        total = lake.spark.sql(f"SELECT count(*) FROM {view}").scalar()
-        first = top(events, [F.asc_nulls_last(name) for name in _PREVIEW_ORDER], rows)
-        previews[topic] = first.select("position", *events.columns, total.alias("total_rows"))
+    with _VIEWS_LOCK:
+        views = run_together(lake.spark, lambda topic: register_view(lake, topic), TOPICS)
+        previews = {}
+        for topic, view in zip(TOPICS, views):
+            report(f"{view}\n{lake.spark.table(view).schema.treeString()}")
+            events = lake.spark.sql(f"SELECT {', '.join([*_PREVIEW_ORDER, *DATE_PARTS])} FROM {view}")
+            total = lake.spark.sql(f"SELECT count(*) FROM {view}").scalar()
+            first = top(events, [F.asc_nulls_last(name) for name in _PREVIEW_ORDER], rows)
+            previews[topic] = first.select("position", *events.columns, total.alias("total_rows"))
     return stack(previews, "topic")
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake.schemas import LISTENS, LOGINS, PAGE_VIEWS, SONG_SCHEMA, TOPICS
+from playlake.session import run_together
 from playlake.sources.lake import Lake, TableLake
 from playlake.sources.table import EVENT_DATE, Table
 from playlake.staging import compaction, queries
@@ -122,6 +123,15 @@ def test_inspection_reports_each_topics_schema(spark, tmp_path):
     assert "success: boolean" in reported[2] and all("day: integer" in text for text in reported)
 
 
+def test_lakes_inspected_at_the_same_time_each_show_their_own_rows(spark, tmp_path):
+    lakes = {size: Lake(spark, str(tmp_path / str(size))) for size in (1, 2, 3)}
+    for size, lake in lakes.items():
+        lake.backfill({topic: frame(spark, topic, [listen("01-01 09:00", user_id=size)] * size) for topic in TOPICS})
+
+    for size, shown in zip(lakes, run_together(spark, preview, lakes.values())):
+        assert_rows(shown.select("topic", "user_id", "total_rows"), [(topic, size, size) for topic in TOPICS] * size)
+
+
 def test_no_load_brings_an_erased_account_back(spark, staging, tmp_path):
     lake = TableLake(spark, str(tmp_path / "lake"))
     events = [listen("01-01 09:00", page="Close Account"), listen("01-01 09:00", user_id=8)]
